@@ -1,0 +1,45 @@
+"""Projections and filters that several jobs share."""
+
+from collections.abc import Iterable
+from functools import reduce
+from operator import and_, or_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def all_of(conditions: Iterable[Column]) -> Column:
+    """True where every condition is."""
+    return reduce(and_, conditions, F.lit(True))
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """True where at least one condition is."""
+    return reduce(or_, conditions, F.lit(False))
+
+
+def among(column: Column, values: Iterable) -> Column:
+    """Like `isin`, except that a None among the values matches nulls."""
+    values = list(values)
+    listed = column.isin([value for value in values if value is not None])
+    return listed | column.isNull() if None in values else listed
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the frames, with columns matched by name."""
+    return reduce(lambda left, right: left.unionByName(right), frames)
+
+
+def with_evaluated(rows: DataFrame, name: str, costly: Column) -> DataFrame:
+    """Add a column that is computed once per row.
+
+    A filter on an ordinary derived column is pushed down with a copy of its expression, which would parse
+    a JSON document again for every test. Filters stay above a generator.
+    """
+    return rows.select("*", F.explode(F.array(costly)).alias(name))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a scan out to all cores if it has too few files to occupy them, ahead of costly parsing."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 0 < 2 * len(rows.inputFiles()) <= cores else rows
