@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailyard.functions.times import MINUTE, seconds_between
-from hailyard.plans.jobs import plan_facts
+from hailyard.plans.core import plan_facts
 from hailyard.plans.marts import valid_fares
 
 MAX_FARE = 300

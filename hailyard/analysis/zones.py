@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from hailyard.operators.graphs import page_rank
 from hailyard.operators.joins import join_summary
-from hailyard.plans.core import is_known
-from hailyard.plans.jobs import plan_facts
+from hailyard.plans.core import is_known, plan_facts
 from hailyard.services import SERVICES
 from hailyard.session import checkpoint
 from hailyard.sources.datasets import read_trips, read_zones

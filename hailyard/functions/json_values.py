@@ -1,30 +1,70 @@
 """Reading loosely typed JSON.
 
-Producers send numbers as text, integers as `1.0` and nulls as `NaN`. Fields are therefore parsed as
-`variant`, which keeps their JSON type and exact digits, and converted one by one, so that an unreadable
-field never costs its neighbours. A missing key is a SQL null; an explicit null is a variant null.
+Producers send numbers as text, integers as `1.0` and nulls as `NaN`. Fields are therefore parsed without a
+type and converted one by one, so that an unreadable field never costs its neighbours.
 """
 
 import json
 from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hailyard.functions.macros import quote_name
 from hailyard.functions.times import parse_time
 from hailyard.services import Kind
 
 EXACT_NUMBER = "decimal(38,18)"
 
-_PLAIN_DECIMAL = r"\A *[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+) *\z"
-_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
-_NOT_FINITE = ("NaN", "Infinity", "-Infinity")
+_DIGITS = r"\A[0-9]{1,9}\z"
+_PLAIN_DECIMAL = r"\A *[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++) *\z"
+_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 
 
-def object_of(keys: Iterable[str]) -> str:
-    """The type that picks the given keys, whatever they hold, out of a JSON object."""
-    return "struct<" + ", ".join(f"{quote_name(key)}: variant" for key in keys) + ">"
+@dataclass(frozen=True)
+class JsonValue:
+    """A JSON value as `text`, which is null for a missing key, a null and a bare NaN.
+
+    `is_unquoted` tells the number `1e3` from the same text, and is evaluated for such spellings only.
+    """
+
+    text: Column
+    is_unquoted: Column
+
+    @classmethod
+    def of_variant(cls, value: Column) -> "JsonValue":
+        """A value that was parsed as `variant`."""
+        return cls(value.try_cast("string"), F.schema_of_variant(value) != "STRING")
+
+    @classmethod
+    def of_string(cls, value: Column, document: Column) -> "JsonValue":
+        """A value of `document` that was parsed as `string`, which is the faster way.
+
+        The parser renders a bare NaN with quotes around it, and large numbers with an exponent.
+        """
+        quoted = F.concat(F.lit('"'), value, F.lit('"'))
+        return cls(F.when(value != '"NaN"', value), ~document.contains(quoted))
+
+    def number(self, data_type: str = "double") -> Column:
+        """A JSON number, or text holding a plain decimal; otherwise null."""
+        readable = self.text.rlike(_PLAIN_DECIMAL) | (self.text.rlike(rf"\A{_JSON_NUMBER}\z") & self.is_unquoted)
+        return F.when(readable, self.text.try_cast(data_type))
+
+    def integer(self, data_type: str = "int") -> Column:
+        """A number that is whole and fits `data_type`, such as `1.0` or `"02"`; otherwise null."""
+        number = self.number("double" if data_type == "int" else EXACT_NUMBER)
+        return F.when(self.text.rlike(_DIGITS), self.text.cast(data_type)).when(number % 1 == 0, number.try_cast(data_type))
+
+    def read(self, kind: Kind) -> Column:
+        """The value read as `kind`, or null if it cannot be."""
+        match kind:
+            case Kind.INTEGER:
+                return self.integer()
+            case Kind.NUMBER:
+                return self.number()
+            case Kind.TIME:
+                return parse_time(self.text)
+        return self.text
 
 
 def parse_document(text: Column, data_type: str, allow_nan: bool = False) -> Column:
@@ -58,44 +98,6 @@ def keep_number_spelling(text: Column, keys: Iterable[str]) -> Column:
     return F.regexp_replace(text, rf"((?:{any_key})\s*:\s*)({_JSON_NUMBER})(?=\s*[,}}])", '$1"$2"')
 
 
-def as_text(value: Column) -> Column:
-    """A JSON string's content, or the JSON text of any other value that is not null."""
-    return value.try_cast("string")
-
-
-def as_number(value: Column, data_type: str = "double") -> Column:
-    """A JSON number, or text holding a plain decimal; otherwise null."""
-    text = as_text(value)
-    exponent_form = (F.schema_of_variant(value) == "DOUBLE") & ~text.isin(*_NOT_FINITE)
-    return F.when(text.rlike(_PLAIN_DECIMAL) | exponent_form, text.try_cast(data_type))
-
-
-def as_integer(value: Column, data_type: str = "int") -> Column:
-    """A number that is whole and fits `data_type`, such as `1.0` or `"02"`; otherwise null."""
-    number = as_number(value, "double" if data_type == "int" else EXACT_NUMBER)
-    whole = number.try_cast(data_type)
-    return F.when(whole == number, whole)
-
-
-def as_time(value: Column) -> Column:
-    """Text holding a real `yyyy-MM-dd HH:mm:ss`; otherwise null."""
-    return parse_time(as_text(value))
-
-
-_READERS = {Kind.INTEGER: as_integer, Kind.NUMBER: as_number, Kind.TIME: as_time, Kind.TEXT: as_text}
-
-
-def as_kind(value: Column, kind: Kind) -> Column:
-    """The value read as `kind`, or null if it cannot be."""
-    return _READERS[kind](value)
-
-
-def is_blank(value: Column) -> Column:
-    """True where a producer meant "no value": a missing key, null, a bare NaN or empty text."""
-    text = as_text(value)
-    return text.isNull() | (text == "") | ((text == "NaN") & (F.schema_of_variant(value) == "DOUBLE"))
-
-
 def encode_object(values: Mapping[str, Column]) -> Column:
     """One JSON object per row, with nulls written out rather than omitted."""
     return F.to_json(F.struct(*(value.alias(key) for key, value in values.items())), {"ignoreNullFields": "false"})

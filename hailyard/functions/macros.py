@@ -20,6 +20,12 @@ def quote_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def without_carriage_return(line: str) -> str:
+    """A line without the one final carriage return that a CRLF line end leaves on it."""
+    shortened = f"CAST(substr(CAST({line} AS binary), 1, octet_length({line}) - 1) AS string)"
+    return f"if(endswith({line}, chr(13)), {shortened}, {line})"
+
+
 def surrogate_key(*columns: str) -> str:
     """Hex MD5 of the columns' text with dashes in between."""
     parts = ", ".join(f"coalesce(CAST({column} AS string), {quote_text(NULL_KEY_PART)})" for column in columns)

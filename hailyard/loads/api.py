@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailyard.functions.json_values import as_kind, as_text
+from hailyard.functions.json_values import JsonValue
 from hailyard.functions.names import column_name
 from hailyard.functions.times import MINUTE, boundaries_crossed
 from hailyard.loads.evolving import EvolvingTable
@@ -57,19 +57,15 @@ def load_rides(warehouse: Warehouse, requests: DataFrame, load_no: int = 1) -> D
     Each load is a partition, so repeating one under the same `load_no` does not double it.
     """
     records = read_records(warehouse, requests, ["rides"], Paging.NUMBERED, load_no)
-    kinds = {column_name(path): kind for path, kind in RIDE_FIELDS.items()}
-    rides = (
-        records.select(*RECORD_KEY, *(_member(*path).alias(column_name(path)) for path in RIDE_FIELDS))
-        .withColumns({name: as_kind(F.col(name), kind) for name, kind in kinds.items()})
-        .withColumn("passenger_count", F.col("passenger_count").cast("bigint"))
-    )
+    fields = (_member(*path).read(kind).alias(column_name(path)) for path, kind in RIDE_FIELDS.items())
+    rides = records.select(*RECORD_KEY, *fields).withColumn("passenger_count", F.col("passenger_count").cast("bigint"))
     return _append_load(warehouse, "rides", rides, load_no)
 
 
 def load_catalog(warehouse: Warehouse, requests: DataFrame, endpoints: Sequence[str], load_no: int = 1) -> DataFrame:
     """Append each endpoint's names and links to a table of its own, and return those tables together."""
     records = read_records(warehouse, requests, endpoints, Paging.LINKED, load_no)
-    entries = records.select("endpoint", *RECORD_KEY, *(as_text(_member(key)).alias(key) for key in ("name", "url")))
+    entries = records.select("endpoint", *RECORD_KEY, *(_member(key).text.alias(key) for key in ("name", "url")))
 
     def load(endpoint: str) -> DataFrame:
         rows = entries.where(F.col("endpoint") == endpoint).drop("endpoint")
@@ -97,6 +93,14 @@ def api_catalog_load(spark: SparkSession, data_dir: str, endpoints: Sequence[str
     return load_catalog(Warehouse.scratch(spark, "api"), read_table(spark, data_dir, "api_pages"), endpoints)
 
 
+def api_listing_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show on which page each listing ends and why, to find those that must be fetched again."""
+    requests = read_table(spark, data_dir, "api_pages")
+    is_rides = F.col("endpoint") == "rides"
+    numbered = listing_ends(requests.where(is_rides), LISTING, Paging.NUMBERED)
+    return numbered.unionByName(listing_ends(requests.where(~is_rides), LISTING, Paging.LINKED))
+
+
 def api_load_evolving_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the rides without a declared schema, first pages first, and describe the tables that result."""
     warehouse = Warehouse.scratch(spark, "api")
@@ -107,8 +111,8 @@ def api_load_evolving_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return rides.describe()
 
 
-def _member(*path: str) -> Column:
-    return F.try_variant_get("record", ".".join(["$", *path]), "variant")
+def _member(*path: str) -> JsonValue:
+    return JsonValue.of_variant(F.try_variant_get("record", ".".join(["$", *path]), "variant"))
 
 
 def _report(warehouse: Warehouse) -> Table:
@@ -117,6 +121,6 @@ def _report(warehouse: Warehouse) -> Table:
 
 
 def _append_load(warehouse: Warehouse, name: str, rows: DataFrame, load_no: int) -> DataFrame:
-    table = warehouse.table(name, partition_by=["load_no"])
+    table = warehouse.table(name, partition_by=["load_no"], regroup=False)
     table.refill(rows.withColumn("load_no", F.lit(load_no)), partitions=[(load_no,)])
     return table.read().drop("load_no")

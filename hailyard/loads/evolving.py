@@ -10,9 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hailyard.functions.json_values import as_text, as_time
-from hailyard.functions.macros import quote_name
 from hailyard.functions.names import column_name
+from hailyard.functions.times import parse_time
 from hailyard.operators.columns import union_all
 from hailyard.operators.profiling import null_profile
 from hailyard.session import cached, run_concurrently
@@ -123,7 +122,7 @@ class EvolvingTable:
         return columns[len(known) :]
 
     def _table(self, columns: Sequence[_StoredColumn]) -> Table:
-        return self.warehouse.table(columns[0].table_name, partition_by=["load_no"])
+        return self.warehouse.table(columns[0].table_name, partition_by=["load_no"], regroup=False)
 
     def _store(self, records: DataFrame, columns: Sequence[_StoredColumn], load_no: int) -> None:
         rows, key, node = records, list(self.key), F.col("record")
@@ -152,12 +151,12 @@ def _elements(node: Column) -> Column:
 
 def _type_of(node: Column) -> Column:
     """The column type that a value calls for; null for a null and for an empty list or object."""
-    json_type = F.schema_of_variant(node)
+    json_type, text = F.schema_of_variant(node), node.try_cast("string")
     return (
-        F.when(json_type == "STRING", F.when(as_time(node).isNull(), "string").otherwise("timestamp_ntz"))
+        F.when(json_type == "STRING", F.when(parse_time(text).isNull(), "string").otherwise("timestamp_ntz"))
         .when(json_type.isin("BIGINT", "BOOLEAN", "DOUBLE"), F.lower(json_type))
         .when(json_type.startswith("DECIMAL"), "double")
-        .when(~as_text(node).isin("[]", "{}"), "variant")
+        .when(~text.isin("[]", "{}"), "variant")
     )
 
 

@@ -10,7 +10,7 @@ from hailyard.operators.joins import join_summary
 from hailyard.operators.ranking import first_per_key
 from hailyard.sources.datasets import read_table
 from hailyard.storage.merge import KeyedTable
-from hailyard.storage.warehouse import Warehouse
+from hailyard.storage.warehouse import Table, Warehouse
 
 LOOK_BACK = timedelta(days=30)
 
@@ -27,7 +27,7 @@ def newest_versions(records: DataFrame, *tie_breakers: str) -> DataFrame:
 
 def merge_issues(warehouse: Warehouse, served: DataFrame) -> KeyedTable:
     """Merge one batch into the `issues` table. An id's newest version in the batch replaces the stored one."""
-    issues = KeyedTable.hashed(warehouse, "issues", ["id"])
+    issues = KeyedTable.by_id_range(warehouse, "issues")
     issues.upsert(newest_versions(served, "title", "issue_state", "issue_number"))
     return issues
 
@@ -68,7 +68,7 @@ def merge_comments(warehouse: Warehouse, parents: DataFrame, comments: DataFrame
     """Merge the comments of the parent issues into `issue_comments`, each tagged with its parent's id."""
     parent_ids = parents.groupBy("issue_number").agg(F.min("id").alias("_issues_id"))
     tagged = join_summary(comments, parent_ids, ["issue_number"])
-    table = KeyedTable.hashed(warehouse, "issue_comments", ["id"])
+    table = KeyedTable.by_id_range(warehouse, "issue_comments")
     table.upsert(newest_versions(tagged, "body", "author.login", "issue_number"))
     return table
 
@@ -78,7 +78,7 @@ def issues_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, versions = Warehouse.scratch(spark, "tracker"), read_table(spark, data_dir, "issue_versions")
     for served in _polls(versions).values():
         merge_issues(warehouse, served)
-    issues = KeyedTable.hashed(warehouse, "issues", ["id"]).ensure(versions).read()
+    issues = KeyedTable.by_id_range(warehouse, "issues").ensure(versions).read()
     return issues.select("id", "issue_number", "poll_date", "issue_state", "title", "updated_at")
 
 
@@ -87,7 +87,7 @@ def issues_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, versions = Warehouse.scratch(spark, "tracker"), read_table(spark, data_dir, "issue_versions")
     for poll_date, served in _polls(versions).items():
         load_open_issues(warehouse, served, poll_date)
-    issues = KeyedTable.hashed(warehouse, "issues", ["id"]).ensure(versions).read()
+    issues = KeyedTable.by_id_range(warehouse, "issues").ensure(versions).read()
     return issues.select("id", "issue_number", "title", "updated_at", "poll_date")
 
 
@@ -107,7 +107,7 @@ def _initial_cursor(first_run: date) -> datetime:
     return datetime.combine(first_run, time.min) - LOOK_BACK
 
 
-def _cursors(warehouse: Warehouse):
+def _cursors(warehouse: Warehouse) -> Table:
     return warehouse.table("issue_cursors").ensure("run_date date, updated_at timestamp_ntz")
 
 

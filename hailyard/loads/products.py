@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailyard.functions.json_values import EXACT_NUMBER, as_number, as_text, keep_number_spelling
+from hailyard.functions.json_values import EXACT_NUMBER, JsonValue, keep_number_spelling
 from hailyard.functions.macros import quote_name
+from hailyard.operators.columns import spread
 from hailyard.session import scratch_folder
 from hailyard.sources.datasets import read_table
 from hailyard.sources.documents import product_values
@@ -17,14 +18,14 @@ from hailyard.storage.warehouse import Warehouse
 def product_texts(documents: DataFrame, keys: Sequence[str], default: str = "N/A") -> DataFrame:
     """Like `product_values`, with every value as text and numbers spelt as their document spells them."""
     products = product_values(documents.withColumn("body", keep_number_spelling(F.col("body"), keys)), keys, default)
-    return products.withColumns({key: as_text(F.col(quote_name(key))) for key in keys})
+    return products.withColumns({key: JsonValue.of_variant(F.col(quote_name(key))).text for key in keys})
 
 
 def average_prices(products: DataFrame) -> DataFrame:
     """The exact mean of each brand's readable prices, rounded half away from zero to cents."""
-    price = as_number(F.col("price"), EXACT_NUMBER)
+    brand, price = (JsonValue.of_variant(F.col(key)) for key in ("brand", "price"))
     return (
-        products.select(as_text(F.col("brand")).alias("brand"), price.alias("price"))
+        products.select(brand.text.alias("brand"), price.number(EXACT_NUMBER).alias("price"))
         .groupBy("brand")
         .agg(F.round(F.try_divide(F.sum("price"), F.count("price")), 2).cast("double").alias("avg_price"))
     )
@@ -38,7 +39,7 @@ def products_keep_columns(
     folder: str | None = None,
 ) -> DataFrame:
     """Write the products, reduced to the given keys, as JSON files, and return them as read back."""
-    products = product_texts(read_table(spark, data_dir, "product_docs"), keys, default)
+    products = product_texts(spread(read_table(spark, data_dir, "product_docs")), keys, default)
     return write_json_lines(products, folder or scratch_folder(spark, "products"))
 
 
@@ -49,6 +50,6 @@ def brand_avg_price(
     if not {"brand", "price"} <= set(keys):
         raise ValueError(f"the keys to keep must include brand and price: {list(keys)}")
     warehouse = warehouse or Warehouse.scratch(spark, "products")
-    reduced = product_values(read_table(spark, data_dir, "product_docs"), keys)
+    reduced = product_values(spread(read_table(spark, data_dir, "product_docs")), keys)
     products = write_json_lines(reduced, f"{warehouse.folder}/products.json")
     return warehouse.table("brand_avg_price").replace(average_prices(products)).orderBy(F.desc("avg_price"), "brand")

@@ -1,24 +1,2 @@
--- The records of all listings, found by walking each one page by page.
-WITH RECURSIVE contents AS (
-    SELECT DISTINCT ON (endpoint, fleet_id, page_no) endpoint, fleet_id, page_no,
-           CASE WHEN json_valid(body) THEN body::JSON END AS page
-    FROM api_pages
-    WHERE http_status = 200
-    ORDER BY attempt
-),
-pages AS (
-    SELECT endpoint, fleet_id, page_no,
-           if(endpoint = 'rides', json_extract(page, '$[*]'), json_extract(page, '$.results[*]')) AS records,
-           if(endpoint = 'rides', len(records) > 0, (page ->> 'next') IS NOT NULL) AS leads_on
-    FROM contents
-),
-walked AS (
-    SELECT * FROM pages WHERE page_no = 1
-    UNION ALL
-    SELECT pages.*
-    FROM walked
-    JOIN pages ON (pages.endpoint, pages.fleet_id, pages.page_no) = (walked.endpoint, walked.fleet_id, walked.page_no + 1)
-    WHERE walked.leads_on
-)
 SELECT endpoint, fleet_id, page_no, generate_subscripts(records, 1) AS record_no, unnest(records) AS record
-FROM walked
+FROM (${loads/api_pages_reached})

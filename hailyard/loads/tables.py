@@ -16,14 +16,16 @@ from hailyard.storage.warehouse import Warehouse
 
 
 def load_zone_lookup(warehouse: Warehouse, path: str) -> DataFrame:
-    """Replace the zone lookup table from a headed CSV file, and keep an all-text Parquet copy beside it."""
-    as_text = read_headed_csv(warehouse.spark, path, infer_types=False)
-    warehouse.table("taxi_zone_lookup_text").replace(as_text)
-    typed = read_headed_csv(warehouse.spark, path).select(
-        F.col("locationid").cast("bigint").alias("locationid"),
-        *(F.col(name).cast("string").alias(name) for name in ("borough", "zone", "service_zone")),
-    )
-    return warehouse.table("taxi_zone_lookup").replace(typed)
+    """Replace the zone lookup table from a headed CSV file, and keep an all-text Parquet copy beside it.
+
+    The ids must be inferred as integers. Names stay text even where all of them look like numbers.
+    """
+    (id_type,) = (kind for name, kind in read_headed_csv(warehouse.spark, path).dtypes if name.lower() == "locationid")
+    if id_type not in ("int", "bigint"):
+        raise ValueError(f"the location ids in {path} are of type {id_type}, not integers")
+    as_text = warehouse.table("taxi_zone_lookup_text").replace(read_headed_csv(warehouse.spark, path, infer_types=False))
+    zones = as_text.toDF(*(name.lower() for name in as_text.columns))
+    return warehouse.table("taxi_zone_lookup").replace(zones.withColumn("locationid", F.col("locationid").cast("bigint")))
 
 
 def load_for_hire_files(warehouse: Warehouse, patterns: Sequence[str]) -> DataFrame:

@@ -7,6 +7,8 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """True where every condition is."""
@@ -39,7 +41,21 @@ def with_evaluated(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     return rows.select("*", F.explode(F.array(costly)).alias(name))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a scan out to all cores if it has too few files to occupy them, ahead of costly parsing."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < 2 * len(rows.inputFiles()) <= cores else rows
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size of `rows` by Spark's statistics, which for a scan is that of its files. Runs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def is_too_small_to_split(rows: DataFrame) -> bool:
+    """Whether `rows` are so few that Spark, going by bytes, would leave some cores without a task."""
+    return estimated_bytes(rows) < rows.sparkSession.sparkContext.defaultParallelism * _SMALLEST_SPLIT_BYTES
+
+
+def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+    """Deal a small scan out to all cores ahead of costly parsing. A large one is left as it is.
+
+    A stream has no size of its own; pass the batch view of its source as `sized_like`.
+    """
+    if is_too_small_to_split(rows if sized_like is None else sized_like):
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return rows

@@ -2,27 +2,28 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hailyard.operators.columns import all_of
+from hailyard.operators.columns import all_of, estimated_bytes
 
 BROADCAST_BYTES = 16 * 1024 * 1024
 
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Mark `rows` for broadcast if Spark's statistics put them under `max_bytes`; else leave them to shuffle."""
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return F.broadcast(rows) if size <= max_bytes else rows
+    return F.broadcast(rows) if estimated_bytes(rows) <= max_bytes else rows
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `rows` to a summary with one row per key. A null key matches a null key.
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner", also: Sequence[Column] = ()
+) -> DataFrame:
+    """Join `rows` to a summary with one row per key, on the keys and any conditions in `also`. Null matches null.
 
     The summary may grow with the data, so adaptive execution decides from its real size whether to broadcast
     it. Beyond that size the partition of a hot key is split. Splitting needs a shuffle directly under both
     sides; the null-safe comparison provides it, as it cannot reuse the partitioning of the aggregation.
     """
     renamed = {key: f"_summary_{key}" for key in keys}
-    same_key = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
-    return rows.join(summary.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+    same_key = (F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
+    return rows.join(summary.withColumnsRenamed(renamed), all_of([*same_key, *also]), how).drop(*renamed.values())

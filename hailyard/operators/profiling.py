@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailyard.functions.macros import quote_name
@@ -38,15 +38,11 @@ def duplicate_audit(rows: DataFrame, candidates: Mapping[str, Sequence[str]]) ->
 
     Nulls equal each other. All candidates share one scan and one shuffle, in which repeats are already counted.
     """
-    columns = list(dict.fromkeys(column for key in candidates.values() for column in key))
-    distinct_sets = {frozenset(key): list(key) for key in candidates.values()}
-    groups = rows.groupingSets(list(distinct_sets.values()), *columns).agg(
-        F.grouping_id().alias("_set"), F.count("*").alias("_size")
-    )
+    keys = rows.select(*(F.struct(*columns).alias(name) for name, columns in candidates.items()))
+    groups = keys.groupingSets([[name] for name in candidates], *candidates).agg(F.count("*").alias("_size"))
 
-    def figures(name: str, key: Sequence[str]):
-        set_id = sum(1 << bit for bit, column in enumerate(reversed(columns)) if column not in key)
-        size = F.when(F.col("_set") == set_id, F.col("_size"))
+    def figures(name: str) -> Column:
+        size = F.when(F.col(name).isNotNull(), F.col("_size"))
         return F.struct(
             F.lit(name).alias("key_name"),
             F.coalesce(F.sum(size), F.lit(0)).alias("row_count"),
@@ -55,7 +51,7 @@ def duplicate_audit(rows: DataFrame, candidates: Mapping[str, Sequence[str]]) ->
         )
 
     return (
-        groups.agg(F.array(*(figures(name, key) for name, key in candidates.items())).alias("audit"))
+        groups.agg(F.array(*map(figures, candidates)).alias("audit"))
         .select(F.inline("audit"))
         .withColumn("duplicate_rows", F.col("row_count") - F.col("distinct_keys"))
     )

@@ -9,26 +9,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailyard.plans import core, marts
+from hailyard.plans import marts
 from hailyard.plans.build import DEFAULTS, ModelParameters, build_models, publish_staging_view
+from hailyard.plans.core import MONTH_PARTITIONS, plan_facts, plan_for_hire_trips, zone_dimension
 from hailyard.plans.refresh import refresh_facts
-from hailyard.plans.staging import stage
 from hailyard.services import FHV, GREEN, METERED, YELLOW
 from hailyard.sources.datasets import read_table, read_zones
 from hailyard.storage.warehouse import Warehouse
 
 
-def plan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table as a plan over the raw tables, not stored."""
-    staged = {service: stage(read_table(spark, data_dir, service.table), service) for service in METERED}
-    return core.trip_facts(staged, read_zones(spark, data_dir))
-
-
-def plan_for_hire_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The for-hire trip table as a plan over the raw tables, not stored."""
-    return core.for_hire_trips(stage(read_table(spark, data_dir, FHV.table), FHV), read_zones(spark, data_dir))
-
-
 def stg_green_tripdata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the view of deduplicated, keyed and typed green trips."""
     return publish_staging_view(Warehouse.scratch(spark, "models"), data_dir, GREEN)
@@ -52,17 +41,17 @@ def staging_test_run(spark: SparkSession, data_dir: str, test_run: bool = True,
 
 def dim_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the zone dimension."""
-    return _store("dim_zones", core.zone_dimension(read_zones(spark, data_dir)))
+    return _store("dim_zones", zone_dimension(read_zones(spark, data_dir)))
 
 
 def fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact table of green and yellow trips, partitioned by pickup month."""
-    return _store("fact_trips", plan_facts(spark, data_dir), core.MONTH_PARTITIONS)
+    return _store("fact_trips", plan_facts(spark, data_dir), MONTH_PARTITIONS)
 
 
 def dim_fhv_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the for-hire trips between known zones, partitioned by pickup month."""
-    return _store("dim_fhv_trips", plan_for_hire_trips(spark, data_dir), core.MONTH_PARTITIONS)
+    return _store("dim_fhv_trips", plan_for_hire_trips(spark, data_dir), MONTH_PARTITIONS)
 
 
 def recent_trips(

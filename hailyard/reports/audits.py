@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hailyard.functions.keys import run_together
-from hailyard.operators.columns import all_of, union_all
+from hailyard.functions.times import month_start
+from hailyard.operators.columns import all_of, spread, union_all
 from hailyard.operators.joins import broadcast_if_small
 from hailyard.operators.profiling import duplicate_audit
 from hailyard.plans.core import is_known, join_both_ends
@@ -35,6 +36,21 @@ def rows_per_source_file(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stray_trips_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each file's trips by whether they began before, in or after the month that it is named for.
+
+    This explains why totals by file and by pickup month differ, and how many months loading a file touches.
+    """
+    trips = read_trips(spark, data_dir, "filename", "pickup_datetime", services=SERVICES.values())
+    per_month = trips.groupBy("filename", month_start(F.col("pickup_datetime")).alias("month")).count()
+    month, named = F.col("month"), F.regexp_extract("filename", r"_(\d{4}-\d{2})\.", 1).try_cast("date")
+    classes = {"earlier": month < named, "in_month": month == named, "later": month > named, "undated": month.isNull()}
+    return per_month.groupBy("filename").agg(
+        *(F.sum(F.when(applies, F.col("count")).otherwise(0)).alias(f"{name}_trips") for name, applies in classes.items()),
+        F.count(month).alias("pickup_months"),
+    )
+
+
 def approx_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate distinct trips and routes per file, and distinct trips per service, in one scan.
 
@@ -64,7 +80,7 @@ def approx_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the column types of every raw trip file, with the counts that show why a column is only text."""
-    return profile_column_types(read_table(spark, data_dir, "trip_file_lines"))
+    return profile_column_types(spread(read_table(spark, data_dir, "trip_file_lines")))
 
 
 def orphan_pickup_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hailyard.operators.columns import union_all
 from hailyard.services import METERED, SERVICES, Kind, Service
-from hailyard.storage.files import escape_glob
+from hailyard.storage.files import FILES_OF_ANY_AGE, escape_glob
 
 _STORED_TYPES = {Kind.TEXT: "string", Kind.INTEGER: "int", Kind.NUMBER: "double", Kind.TIME: "timestamp_ntz"}
 _AUTHOR = "author struct<login: string, is_bot: boolean>"
@@ -53,7 +53,8 @@ def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A Parquet file, or a folder that files keep arriving in, as a stream."""
     folder, _, name = path.rstrip("/").rpartition("/")
     # The file source takes a single file only if it is named by a pattern.
-    return spark.readStream.schema(schema).parquet(f"{escape_glob(folder or '.')}/{{{escape_glob(name)}}}")
+    pattern = f"{escape_glob(folder or '.')}/{{{escape_glob(name)}}}"
+    return spark.readStream.schema(schema).options(**FILES_OF_ANY_AGE).parquet(pattern)
 
 
 def read_zones(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,13 +27,13 @@ def station_readings(feed: DataFrame, fields: Sequence[str] = tuple(STATION_FIEL
 
     Documents that are not whole JSON give no rows. Works on streams as well.
     """
-    document = parse_document(F.col("body"), "struct<last_updated: variant, data: struct<stations: array<variant>>>")
-    station_type = "struct<" + ", ".join(f"{name}: {STATION_FIELDS[name]}" for name in fields) + ">"
+    station = ", ".join(f"{name}: {STATION_FIELDS[name]}" for name in fields)
+    shape = f"struct<last_updated: bigint, data: struct<stations: array<struct<{station}>>>>"
+    # The typed parse is fast but all or nothing; the second keeps a document in which some value is mistyped.
+    document = F.coalesce(parse_document(F.col("body"), shape), parse_document(F.col("body"), "variant").try_cast(shape))
     return (
         feed.select("snapshot_id", F.inline(F.array(document)))
-        .select("snapshot_id", F.col("last_updated").try_cast("bigint").alias("last_updated"), "data")
         .select("snapshot_id", "last_updated", F.posexplode("data.stations").alias("place", "station"))
-        .withColumn("station", F.col("station").try_cast(station_type))
         .select("snapshot_id", "last_updated", "place", "station.*")
     )
 

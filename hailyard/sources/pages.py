@@ -11,7 +11,7 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hailyard.functions.json_values import as_text, object_of, parse_document
+from hailyard.functions.json_values import parse_document
 from hailyard.operators.columns import with_evaluated
 from hailyard.operators.joins import join_summary
 
@@ -33,7 +33,8 @@ class Paging(Enum):
 
     def parse(self, body: Column) -> Column:
         """The page in a body, or null if it is unreadable."""
-        return parse_document(body, "array<variant>" if self is Paging.NUMBERED else object_of(["next", "results"]))
+        shape = "array<variant>" if self is Paging.NUMBERED else "struct<next: string, results: variant>"
+        return parse_document(body, shape)
 
     def records(self, page: Column) -> Column:
         """The records of a parsed page."""
@@ -41,7 +42,7 @@ class Paging(Enum):
 
     def leads_on(self, page: Column) -> Column:
         """Whether the page after a parsed page is to be read."""
-        return F.size(page) > 0 if self is Paging.NUMBERED else as_text(page["next"]).isNotNull()
+        return F.size(page) > 0 if self is Paging.NUMBERED else page["next"].isNotNull()
 
 
 def listing_ends(requests: DataFrame, listing: Sequence[str], paging: Paging) -> DataFrame:

@@ -5,11 +5,12 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
 from itertools import pairwise
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailyard.session import unique_name
+from hailyard.session import is_single_process, scratch_folder, unique_name
 
 URL_SETTING = "spark.hailyard.jdbc.url"
 _WRITE_ATTEMPTS = 3
@@ -38,12 +39,13 @@ class Database:
     def from_session(cls, spark: SparkSession) -> "Database":
         """The database named by `spark.hailyard.jdbc.url`.
 
-        Without the setting it is a new in-memory Derby database, which only a single-machine session can use.
+        Without the setting it is a new embedded Derby database, which only a single-process session can use.
         """
-        url = spark.conf.get(URL_SETTING, None)
-        if not url and spark.sparkContext.master.partition("[")[0] != "local":
+        if url := spark.conf.get(URL_SETTING, None):
+            return cls(spark, url)
+        if not is_single_process(spark):
             raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
-        return cls(spark, url or f"jdbc:derby:memory:{unique_name('trips')};create=true")
+        return cls(spark, f"jdbc:derby:{urlsplit(scratch_folder(spark, 'database')).path};create=true")
 
     def create(self, table: str, rows: DataFrame) -> int:
         """Write a new table and return its row count. An existing table is an error and stays as it is."""

@@ -4,6 +4,9 @@ import re
 
 from pyspark.sql import SparkSession
 
+# By default a file stream silently passes over files dated a week before the newest one it has seen.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that serves `path`, and `path` in its terms."""
@@ -11,6 +14,12 @@ def hadoop_path(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located
 
 
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """`path` in full. The catalog would resolve a relative one against its own folder instead."""
+    system, located = hadoop_path(spark, str(path))
+    return system.makeQualified(located).toString()
+
+
 def escape_glob(text: str) -> str:
     """`text` as a wildcard pattern that matches only itself."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", text)

@@ -37,9 +37,7 @@ def append_new_rows(target: Table, batch: DataFrame, key: str, delivery: str, st
     )
     with cached(contested):
         if contested.count():
-            batch = join_summary(batch, contested, [key], "left").where(
-                F.col("_first").isNull() | (F.col("_first") == F.col(delivery))
-            )
+            batch = join_summary(batch, contested, [key], "left_anti", also=[F.col(delivery) > F.col("_first")])
         target.append(batch)
 
 
@@ -59,8 +57,18 @@ class KeyedTable:
     @classmethod
     def hashed(cls, warehouse: Warehouse, name: str, key: Sequence[str], buckets: int = 8) -> "KeyedTable":
         """A table spread over hash buckets, for keys without a natural order. Keep `buckets` fixed."""
-        bucket = F.pmod(F.xxhash64(*key), F.lit(buckets))
-        return cls(warehouse.table(name, partition_by=["key_bucket"]), tuple(key), bucket)
+        return cls(warehouse.table(name, ["key_bucket"]), tuple(key), F.pmod(F.xxhash64(*key), F.lit(buckets)))
+
+    @classmethod
+    def by_id_range(
+        cls, warehouse: Warehouse, name: str, key: str = "id", range_size: int = 1_000_000, buckets: int = 1024
+    ) -> "KeyedTable":
+        """A table for ids that grow over time: changes to recent records leave the old ranges untouched.
+
+        Ranges wrap around after `buckets`, which bounds the number of partitions however sparse the ids are.
+        """
+        bucket = F.pmod(F.floor(F.col(key) / range_size), F.lit(buckets))
+        return cls(warehouse.table(name, ["key_bucket"]), (key,), bucket)
 
     def ensure(self, like: DataFrame) -> "KeyedTable":
         """Create the table for rows with the columns of `like`, unless it exists."""

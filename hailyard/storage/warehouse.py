@@ -4,12 +4,12 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from hailyard.functions.macros import quote_name, quote_text
+from hailyard.operators.columns import is_too_small_to_split
 from hailyard.session import shared_folder, unique_name
-from hailyard.storage.files import escape_glob, matching_paths
+from hailyard.storage.files import absolute_path, escape_glob, matching_paths
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -20,6 +20,10 @@ class Table:
 
     The files are the truth and the catalog entry only names them, so a job finds its tables again in a
     session whose catalog does not persist. Rows inside each file are sorted by `cluster_by`.
+
+    A write regroups its rows by partition first, which gives a small partition one file and splits a hot one
+    over as many tasks as it needs. Turn `regroup` off to save that shuffle where each task's rows already fall
+    in one partition or a few.
     """
 
     spark: SparkSession
@@ -27,6 +31,7 @@ class Table:
     path: str
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
+    regroup: bool = True
 
     def read(self) -> DataFrame:
         """The rows stored now, partition columns last."""
@@ -88,8 +93,8 @@ class Table:
         return matching_paths(self.spark, f"{escape_glob(self._folder_of(values))}/part-*")
 
     def _no_rows(self) -> DataFrame:
-        columns = self.spark.table(self.name).dtypes
-        return self.spark.range(1).selectExpr([f"CAST(NULL AS {kind}) AS {quote_name(name)}" for name, kind in columns]).limit(0)
+        nulls = [f"CAST(NULL AS {kind}) AS {quote_name(name)}" for name, kind in self.spark.table(self.name).dtypes]
+        return self.spark.range(1).selectExpr(nulls).limit(0)
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         self.ensure(rows.schema)
@@ -100,9 +105,12 @@ class Table:
         self._laid_out(aligned).write.insertInto(self.name, overwrite=overwrite)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        # Rebalancing gives a small partition one file and splits a hot one over as many tasks as it needs.
-        if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
+        if self.partition_by and self.regroup:
+            if is_too_small_to_split(rows):
+                # The cost of a small write is in creating files, which rebalancing would leave to one task.
+                rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
+            else:
+                rows = rows.hint("rebalance", *self.partition_by)
         return rows.sortWithinPartitions(*self.partition_by, *self.cluster_by) if self.cluster_by else rows
 
 
@@ -112,7 +120,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, schema: str, folder: str):
         self.spark = spark
         self.schema = schema
-        self.folder = folder.rstrip("/")
+        self.folder = absolute_path(spark, folder)
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote_name(schema)} LOCATION {quote_text(self.folder)}")
 
     @classmethod
@@ -125,17 +133,20 @@ class Warehouse:
         """The name by which SQL finds a table or view of this warehouse."""
         return f"{quote_name(self.schema)}.{quote_name(name)}"
 
-    def table(self, name: str, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()) -> Table:
+    def table(
+        self, name: str, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = (), regroup: bool = True
+    ) -> Table:
         """A handle on a table, which need not exist yet."""
         path = f"{self.folder}/{name}"
-        return Table(self.spark, self.qualified(name), path, tuple(partition_by), tuple(cluster_by))
+        return Table(self.spark, self.qualified(name), path, tuple(partition_by), tuple(cluster_by), regroup)
 
     def declare_external(
         self, name: str, path: str, file_format: str, columns: str, options: Mapping[str, str] | None = None
     ) -> str:
         """Name files as a table without copying them, and return the qualified name."""
         qualified = self.qualified(name)
-        settings = ", ".join(f"{key} {quote_text(value)}" for key, value in {**(options or {}), "path": path}.items())
+        options = {**(options or {}), "path": absolute_path(self.spark, path)}
+        settings = ", ".join(f"{key} {quote_text(value)}" for key, value in options.items())
         self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
         self.spark.sql(f"CREATE TABLE {qualified} ({columns}) USING {file_format} OPTIONS ({settings})")
         return qualified

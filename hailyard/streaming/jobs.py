@@ -7,14 +7,15 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hailyard.operators.columns import spread
 from hailyard.plans.core import join_both_ends
-from hailyard.services import GREEN, Kind
+from hailyard.services import GREEN
 from hailyard.session import scratch_folder
 from hailyard.sources.datasets import SCHEMAS, read_table, read_zones, stream_parquet, table_path
 from hailyard.storage.warehouse import Warehouse
 from hailyard.streaming.audits import audit_decoding, audit_lateness
 from hailyard.streaming.ingest import copy_messages, track_station_status
-from hailyard.streaming.messages import EVENTS, FORMATS, FULL_TRIPS, SHORT_TRIPS, MessageFormat
+from hailyard.streaming.messages import EVENTS, FORMATS, FULL_TRIPS_AS_SENT, SHORT_TRIPS, MessageFormat
 from hailyard.streaming.publish import publish_trips
 from hailyard.streaming.runs import StreamRun
 from hailyard.streaming.topics import FolderTopic
@@ -44,8 +45,7 @@ def stream_trips_etl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_trips_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the full trip messages into a table, with numbers typed and times kept as they were sent."""
-    as_sent = {**FULL_TRIPS.fields, GREEN.pickup: Kind.TEXT, GREEN.dropoff: Kind.TEXT}
-    return _copy(spark, data_dir, replace(FULL_TRIPS, fields=as_sent), "full_trips")
+    return _copy(spark, data_dir, FULL_TRIPS_AS_SENT, "full_trips")
 
 
 def stream_minute_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +66,7 @@ def longest_streak(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_station_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the status feed into a table of every bike station's newest reading."""
     snapshots = stream_parquet(spark, table_path(data_dir, "station_feed"), SCHEMAS["station_feed"])
+    snapshots = spread(snapshots, sized_like=read_table(spark, data_dir, "station_feed"))
     return track_station_status(snapshots, *fresh_target(spark))
 
 

@@ -1,12 +1,14 @@
 """The JSON messages of each topic, and how they are decoded."""
 
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hailyard.functions import json_values
+from hailyard.functions.json_values import EXACT_NUMBER, JsonValue, parse_document
+from hailyard.functions.macros import quote_name
 from hailyard.functions.times import from_epoch_millis
 from hailyard.operators.columns import any_of, with_evaluated
 from hailyard.services import GREEN, Kind
@@ -25,50 +27,76 @@ class MessageFormat:
     lateness_seconds: int
     integer_type: str = "int"
 
-    def decode(self, messages: DataFrame, keys: Iterable[str] | None = None, keep: Iterable[str] = ()) -> DataFrame:
+    def decode(self, messages: DataFrame, keys: Iterable[str] | None = None, keep: Sequence[str] = ()) -> DataFrame:
         """The `keep` columns and the typed fields, or just `keys`, of every message that is one JSON object."""
         keys = list(keys or self.fields)
-        objects = _with_object(messages, keys).where(F.col("object").isNotNull())
-        return objects.select(*keep, *(self._typed(key).alias(key.lower()) for key in keys))
+        # One loop per kind, not one expression per field, keeps the generated code small enough to be JIT-compiled.
+        loops, fields = [], {}
+        for kind, group in self._by_kind(keys).items():
+            raw = F.array(*(F.col("object")[key] for key in group))
+            loops.append(F.transform(raw, self._reader(kind)).alias(kind.value))
+            fields.update({key: F.col(kind.value)[place] for place, key in enumerate(group)})
+        if self.time_key in fields and self.fields[self.time_key] is Kind.NUMBER:
+            fields[self.time_key] = from_epoch_millis(fields[self.time_key])
+        return (
+            _with_object(messages, _struct_of(keys))
+            .where(F.col("object").isNotNull())
+            .select(*keep, *loops)
+            .select(*keep, *(fields[key].alias(key.lower()) for key in keys))
+        )
 
     def undecodable(self, messages: DataFrame) -> DataFrame:
         """The messages that `decode` leaves out."""
-        return _with_object(messages, self.fields).where(F.col("object").isNull()).drop("object")
+        return _with_object(messages, _struct_of([self.time_key])).where(F.col("object").isNull()).drop("object")
 
     def outcomes(self, messages: DataFrame, strict: bool = False) -> DataFrame:
         """Each message's `topic` and `outcome`: undecodable, missing_field, unreadable_value or clean.
 
-        With `strict`, an undecodable message or an unreadable value fails the job and says where it is.
+        Null, NaN and empty text are not unreadable; they are how producers say "no value". With `strict`, an
+        undecodable message or an unreadable value fails the job and says where it is.
         """
-        values = {key: F.col("object")[key] for key in self.fields}
-        unreadable = any_of(
-            json_values.as_kind(values[key], kind).isNull() & ~json_values.is_blank(values[key])
-            for key, kind in self.fields.items()
-        )
+
+        def is_unreadable(key: Column, raw: Column) -> Column:
+            by_kind = self._by_kind(self.fields).items()
+            misread = any_of(key.isin(group) & self._reader(kind)(raw).isNull() for kind, group in by_kind)
+            return (_value(raw).text != "") & misread
+
         undecodable = F.col("object").isNull()
+        unreadable = F.size(F.map_filter("object", is_unreadable)) > 0
+        missing = F.size(F.array_except(F.lit(list(self.fields)), F.map_keys("object"))) > 0
         outcome = (
             F.when(undecodable, "undecodable")
-            .when(any_of(value.isNull() for value in values.values()), "missing_field")
+            .when(missing, "missing_field")
             .when(unreadable, "unreadable_value")
             .otherwise("clean")
         )
         if strict:
             where = F.format_string("bad message in %s, partition %d, offset %d", "topic", "partition_no", "msg_offset")
             outcome = F.when(undecodable | unreadable, F.raise_error(where)).otherwise(outcome)
-        return _with_object(messages, self.fields).select("topic", outcome.alias("outcome"))
+        return _with_object(messages, "map<string, string>").select("topic", outcome.alias("outcome"))
+
+    def _by_kind(self, keys: Iterable[str]) -> dict[Kind, list[str]]:
+        groups = defaultdict(list)
+        for key in keys:
+            groups[self.fields[key]].append(key)
+        return groups
 
-    def _typed(self, key: str) -> Column:
-        value, kind = F.col("object")[key], self.fields[key]
-        if key == self.time_key and kind is Kind.NUMBER:
-            return from_epoch_millis(json_values.as_number(value, json_values.EXACT_NUMBER))
+    def _reader(self, kind: Kind) -> Callable[[Column], Column]:
         if kind is Kind.INTEGER:
-            return json_values.as_integer(value, self.integer_type)
-        return json_values.as_kind(value, kind)
+            return lambda raw: _value(raw).integer(self.integer_type)
+        return lambda raw: _value(raw).read(kind)
 
 
-def _with_object(messages: DataFrame, keys: Iterable[str]) -> DataFrame:
-    parsed = json_values.parse_document(F.col("payload"), json_values.object_of(keys), allow_nan=True)
-    return with_evaluated(messages, "object", parsed)
+def _struct_of(keys: Iterable[str]) -> str:
+    return "struct<" + ", ".join(f"{quote_name(key)}: string" for key in keys) + ">"
+
+
+def _with_object(messages: DataFrame, data_type: str) -> DataFrame:
+    return with_evaluated(messages, "object", parse_document(F.col("payload"), data_type, allow_nan=True))
+
+
+def _value(raw: Column) -> JsonValue:
+    return JsonValue.of_string(raw, F.col("payload"))
 
 
 EVENTS = MessageFormat(
@@ -103,4 +131,7 @@ FULL_TRIPS = MessageFormat(
     lateness_seconds=15,
 )
 
+# The archive of full trips keeps both times exactly as they were sent.
+FULL_TRIPS_AS_SENT = replace(FULL_TRIPS, fields={**FULL_TRIPS.fields, GREEN.pickup: Kind.TEXT, GREEN.dropoff: Kind.TEXT})
+
 FORMATS = {message_format.topic: message_format for message_format in (EVENTS, SHORT_TRIPS, FULL_TRIPS)}

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailyard.functions.times import from_epoch_millis
+from hailyard.operators.columns import spread
+from hailyard.operators.joins import broadcast_if_small
 from hailyard.sources.datasets import SCHEMAS, stream_parquet
 from hailyard.storage.files import escape_glob, matching_paths
 from hailyard.streaming.runs import StreamRun
@@ -36,14 +38,9 @@ class FolderTopic:
     def stream(self, run: StreamRun) -> DataFrame:
         """The messages from the run's start on."""
         messages = stream_parquet(self.spark, self.path, _LOG_COLUMNS).where(F.col("topic") == self.name)
-        if run.start == "earliest":
-            return messages
-        skipped = run.location(f"skipped_offsets/{self.name}")
-        if not matching_paths(self.spark, f"{escape_glob(skipped)}/part-*"):
-            self._end_offsets().repartition(1).write.parquet(skipped, mode="overwrite")
-        ends = self.spark.read.schema("partition_no bigint, end_offset bigint").parquet(skipped)
-        is_new = F.col("end_offset").isNull() | (F.col("msg_offset") > F.col("end_offset"))
-        return messages.join(ends, "partition_no", "left").where(is_new).select(*messages.columns)
+        if run.start == "latest":
+            messages = self._after_first_start(messages, run)
+        return spread(messages, sized_like=self.read()) if run.every is None and self._exists() else messages
 
     def publish(self, messages: DataFrame) -> None:
         """Append the `payload` of every row. Each task writes a partition of its own, without a shuffle."""
@@ -57,6 +54,15 @@ class FolderTopic:
             "payload",
         ).write.parquet(self.path, mode="append")
 
+    def _after_first_start(self, messages: DataFrame, run: StreamRun) -> DataFrame:
+        """Leave out what the topic held when the run's checkpoint was first used."""
+        skipped = run.location(f"skipped_offsets/{self.name}")
+        if not matching_paths(self.spark, f"{escape_glob(skipped)}/part-*"):
+            self._end_offsets().repartition(1).write.parquet(skipped, mode="overwrite")
+        ends = self.spark.read.schema("partition_no bigint, end_offset bigint").parquet(skipped)
+        is_new = F.col("end_offset").isNull() | (F.col("msg_offset") > F.col("end_offset"))
+        return messages.join(broadcast_if_small(ends), "partition_no", "left").where(is_new).select(*messages.columns)
+
     def _exists(self) -> bool:
         return bool(matching_paths(self.spark, escape_glob(self.path)))
 
