@@ -23,7 +23,8 @@ def base_networks(trips: DataFrame) -> DataFrame:
     The trips are scanned once, into counts per pair of bases; everything after works on those.
     """
     written = ("dispatching_base_num", "affiliated_base_number")
-    pairs = checkpoint(trips.groupBy(*written).count().select(*map(base_code, written), "count").toDF("src", "dst", "trips"))
+    counts = trips.groupBy(*written).count()
+    pairs = checkpoint(counts.select(*map(base_code, written), "count").toDF("src", "dst", "trips"))
     bases = (
         pairs.select(F.posexplode(F.array("src", "dst")).alias("side", "node"), "trips")
         .where(F.col("node").isNotNull())

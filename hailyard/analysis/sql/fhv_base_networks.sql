@@ -1,6 +1,8 @@
 WITH RECURSIVE trips AS (
-    SELECT translate(trim(dispatching_base_num, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS sender,
-           translate(trim(affiliated_base_number, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS home
+    SELECT translate(trim(dispatching_base_num, ' '),
+                     'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS sender,
+           translate(trim(affiliated_base_number, ' '),
+                     'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS home
     FROM fhv_tripdata
 ),
 links AS (SELECT sender AS one, home AS other FROM trips UNION SELECT home, sender FROM trips),

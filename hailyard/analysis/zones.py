@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailyard.operators.graphs import page_rank
@@ -12,7 +12,7 @@ from hailyard.services import SERVICES
 from hailyard.session import checkpoint
 from hailyard.sources.datasets import read_trips, read_zones
 
-_HOURS = range(24)
+_HOURS = 24
 _SEEDS = range(1, 21)
 _MAX_ITERATIONS = 1000
 
@@ -27,10 +27,13 @@ def zone_flow_rank(spark: SparkSession, data_dir: str, damping: float = 0.85) ->
 
 def demand_profiles(pickups: DataFrame, min_pickups: int) -> DataFrame:
     """Per location with enough pickups: their count, the `peak_hour`, and the `profile` of 24 hourly shares."""
-    hour = F.hour("pickup_datetime")
+
+    def share(hour: Column) -> Column:
+        return F.coalesce(F.col("by_hour")[hour], F.lit(0)) / F.col("pickup_count")
+
     return (
         pickups.dropna(subset=["pulocationid", "pickup_datetime"])
-        .groupBy("pulocationid", hour.alias("hour"))
+        .groupBy("pulocationid", F.hour("pickup_datetime").alias("hour"))
         .count()
         .groupBy("pulocationid")
         .agg(
@@ -39,10 +42,7 @@ def demand_profiles(pickups: DataFrame, min_pickups: int) -> DataFrame:
             F.map_from_entries(F.collect_list(F.struct("hour", "count"))).alias("by_hour"),
         )
         .where(F.col("pickup_count") >= min_pickups)
-        .withColumn(
-            "profile",
-            F.transform(F.lit(list(_HOURS)), lambda h: F.coalesce(F.col("by_hour")[h], F.lit(0)) / F.col("pickup_count")),
-        )
+        .withColumn("profile", F.transform(F.sequence(F.lit(0), F.lit(_HOURS - 1)), share))
         .drop("by_hour")
     )
 
@@ -53,9 +53,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
     A cluster is named by its smallest location, and `distance` is from a profile to its cluster's mean.
     """
     labelled = _label_by_kmeans(checkpoint(profiles), clusters)
-    centres = labelled.groupBy("label").agg(
-        F.min("pulocationid").alias("cluster_id"), F.array(*(F.avg(F.col("profile")[h]) for h in _HOURS)).alias("centre")
-    )
+    centre = F.array(*(F.avg(F.col("profile")[hour]) for hour in range(_HOURS)))
+    centres = labelled.groupBy("label").agg(F.min("pulocationid").alias("cluster_id"), centre.alias("centre"))
     squares = F.zip_with("profile", "centre", lambda share, mean: F.pow(share - mean, 2))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
     return join_summary(labelled, centres, ["label"]).select(

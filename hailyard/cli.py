@@ -123,7 +123,7 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument("--warehouse", required=True, help="folder of the tables")
             options.add_argument("--schema", default="hailyard", help="catalog schema of the tables")
         if streaming:
-            options.add_argument("--every", help="keep running at an interval like '10 seconds'; else catch up and stop")
+            options.add_argument("--every", help="keep running at an interval, like '10 seconds'")
         return options
 
     options = command("run", _run, stores=False)

@@ -53,7 +53,8 @@ class JsonValue:
     def integer(self, data_type: str = "int") -> Column:
         """A number that is whole and fits `data_type`, such as `1.0` or `"02"`; otherwise null."""
         number = self.number("double" if data_type == "int" else EXACT_NUMBER)
-        return F.when(self.text.rlike(_DIGITS), self.text.cast(data_type)).when(number % 1 == 0, number.try_cast(data_type))
+        usual_spelling = F.when(self.text.rlike(_DIGITS), self.text.cast(data_type))
+        return usual_spelling.when(number % 1 == 0, number.try_cast(data_type))
 
     def read(self, kind: Kind) -> Column:
         """The value read as `kind`, or null if it cannot be."""

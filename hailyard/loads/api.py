@@ -1,4 +1,8 @@
-"""Loading the fleet API's listings, rides and catalogues, from a log of its answers."""
+"""Loading the fleet API's rides and catalogues.
+
+Loads work on a log of requests, refused tries included. `request_listings` makes one from the live API, and a
+data folder keeps a recorded one as `api_pages`.
+"""
 
 from collections.abc import Sequence
 from functools import partial
@@ -13,6 +17,7 @@ from hailyard.loads.evolving import EvolvingTable
 from hailyard.operators.columns import union_all
 from hailyard.services import Kind
 from hailyard.session import run_concurrently
+from hailyard.sources.crawler import Api
 from hailyard.sources.datasets import read_table
 from hailyard.sources.pages import Paging, listing_ends, listing_records
 from hailyard.storage.warehouse import Table, Warehouse
@@ -36,6 +41,12 @@ RIDE_FIELDS = {
 }
 
 
+def request_listings(api: Api, fleets: DataFrame, endpoints: Sequence[str], paging: Paging) -> DataFrame:
+    """Page through the endpoints of every `fleet_id`, retrying refused requests, and return the request log."""
+    listings = fleets.select(F.col("fleet_id").cast("bigint"), F.explode(F.lit(list(endpoints))).alias("endpoint"))
+    return api.crawl(listings, "{fleet_id}/{endpoint}?page={page_no}", paging)
+
+
 def read_records(
     warehouse: Warehouse, requests: DataFrame, endpoints: Sequence[str], paging: Paging, load_no: int
 ) -> DataFrame:

@@ -2,7 +2,8 @@ WITH members AS (
     SELECT fleet_id, page_no, record_no, path, json_extract(record, '$.' || path) AS value
     FROM (
         SELECT *, unnest(['vendor_name', 'Trip_Pickup_DateTime', 'Trip_Dropoff_DateTime', 'Passenger_Count',
-                          'Trip_Distance', 'Payment_Type', 'Total_Amt', 'SurchargeAmt', 'Start.Lat', 'Start.Lon']) AS path
+                          'Trip_Distance', 'Payment_Type', 'Total_Amt', 'SurchargeAmt',
+                          'Start.Lat', 'Start.Lon']) AS path
         FROM (${loads/api_records})
         WHERE endpoint = 'rides'
     )

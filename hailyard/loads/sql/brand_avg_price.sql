@@ -5,7 +5,11 @@ WITH prices AS (
            END AS billionths
     FROM (${loads/products_keep_columns})
 ),
-totals AS (SELECT brand, sum(billionths) AS total, nullif(count(billionths), 0) * 10000000 AS cent FROM prices GROUP BY brand)
+totals AS (
+    SELECT brand, sum(billionths) AS total, nullif(count(billionths), 0) * 10000000 AS cent
+    FROM prices
+    GROUP BY brand
+)
 SELECT brand, sign(total) * ((2 * abs(total) + cent) // (2 * cent)) / 100 AS avg_price
 FROM totals
 ORDER BY avg_price DESC NULLS LAST, brand NULLS FIRST

@@ -23,9 +23,10 @@ def load_zone_lookup(warehouse: Warehouse, path: str) -> DataFrame:
     (id_type,) = (kind for name, kind in read_headed_csv(warehouse.spark, path).dtypes if name.lower() == "locationid")
     if id_type not in ("int", "bigint"):
         raise ValueError(f"the location ids in {path} are of type {id_type}, not integers")
-    as_text = warehouse.table("taxi_zone_lookup_text").replace(read_headed_csv(warehouse.spark, path, infer_types=False))
-    zones = as_text.toDF(*(name.lower() for name in as_text.columns))
-    return warehouse.table("taxi_zone_lookup").replace(zones.withColumn("locationid", F.col("locationid").cast("bigint")))
+    as_text = read_headed_csv(warehouse.spark, path, infer_types=False)
+    copy = warehouse.table("taxi_zone_lookup_text").replace(as_text.toDF(*map(str.lower, as_text.columns)))
+    zones = copy.withColumn("locationid", F.col("locationid").cast("bigint"))
+    return warehouse.table("taxi_zone_lookup").replace(zones)
 
 
 def load_for_hire_files(warehouse: Warehouse, patterns: Sequence[str]) -> DataFrame:

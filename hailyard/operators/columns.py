@@ -46,16 +46,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def is_too_small_to_split(rows: DataFrame) -> bool:
-    """Whether `rows` are so few that Spark, going by bytes, would leave some cores without a task."""
-    return estimated_bytes(rows) < rows.sparkSession.sparkContext.defaultParallelism * _SMALLEST_SPLIT_BYTES
-
-
 def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
-    """Deal a small scan out to all cores ahead of costly parsing. A large one is left as it is.
+    """Deal a scan out to all cores, ahead of costly parsing, if it is too small to be split among them.
 
     A stream has no size of its own; pass the batch view of its source as `sized_like`.
     """
-    if is_too_small_to_split(rows if sized_like is None else sized_like):
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-    return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = estimated_bytes(rows if sized_like is None else sized_like)
+    return rows.repartition(cores) if size < cores * _SMALLEST_SPLIT_BYTES else rows

@@ -76,12 +76,12 @@ def for_hire_trips(staged: DataFrame, zones: DataFrame) -> DataFrame:
 def plan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table as a plan over the raw tables, not stored."""
     staged = {service: stage(read_table(spark, data_dir, service.table), service) for service in METERED}
-    return core.trip_facts(staged, read_zones(spark, data_dir))
+    return trip_facts(staged, read_zones(spark, data_dir))
 
 
 def plan_for_hire_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The for-hire trip table as a plan over the raw tables, not stored."""
-    return core.for_hire_trips(stage(read_table(spark, data_dir, FHV.table), FHV), read_zones(spark, data_dir))
+    return for_hire_trips(stage(read_table(spark, data_dir, FHV.table), FHV), read_zones(spark, data_dir))
 
 
 def _between_known_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:

@@ -124,7 +124,8 @@ def route_travel_times(trips: DataFrame) -> DataFrame:
     """Exact 90th-percentile travel time in seconds for every route and month."""
     timed = _with_duration(trips).where(F.col("duration").isNotNull())
     keys = ("trip_year", "trip_month", *_ROUTE, *_ROUTE_NAMES)
-    return exact_percentiles(timed, keys, "duration", DURATION_PERCENTILE).withColumnRenamed("value_count", "trip_count")
+    percentiles = exact_percentiles(timed, keys, "duration", DURATION_PERCENTILE)
+    return percentiles.withColumnRenamed("value_count", "trip_count")
 
 
 def estimated_route_travel_times(trips: DataFrame, rank_error: float = 0.005) -> DataFrame:
@@ -134,7 +135,9 @@ def estimated_route_travel_times(trips: DataFrame, rank_error: float = 0.005) ->
     return estimates.withColumnRenamed("value_count", "trip_count")
 
 
-def slowest_routes(trips: DataFrame, year: int, month: int, pickup_zones: Sequence[str], per_zone: int = 2) -> DataFrame:
+def slowest_routes(
+    trips: DataFrame, year: int, month: int, pickup_zones: Sequence[str], per_zone: int = 2
+) -> DataFrame:
     """For each named pickup zone, the destinations with the longest 90th-percentile travel time in a month.
 
     Percentiles are taken per pair of ids. Some ids share a name, and routes that then read alike become one.

@@ -45,10 +45,8 @@ def stray_trips_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     per_month = trips.groupBy("filename", month_start(F.col("pickup_datetime")).alias("month")).count()
     month, named = F.col("month"), F.regexp_extract("filename", r"_(\d{4}-\d{2})\.", 1).try_cast("date")
     classes = {"earlier": month < named, "in_month": month == named, "later": month > named, "undated": month.isNull()}
-    return per_month.groupBy("filename").agg(
-        *(F.sum(F.when(applies, F.col("count")).otherwise(0)).alias(f"{name}_trips") for name, applies in classes.items()),
-        F.count(month).alias("pickup_months"),
-    )
+    totals = (F.sum(F.when(test, F.col("count")).otherwise(0)).alias(f"{name}_trips") for name, test in classes.items())
+    return per_month.groupBy("filename").agg(*totals, F.count(month).alias("pickup_months"))
 
 
 def approx_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 -- The exact numbers that the sketches estimate.
 WITH pairs AS (
-    SELECT service_type, filename, vendorid || '|' || pickup_datetime AS trip, pulocationid || '|' || dolocationid AS route
+    SELECT service_type, filename,
+           vendorid || '|' || pickup_datetime AS trip, pulocationid || '|' || dolocationid AS route
     FROM (${reports/metered_trips})
 ),
 services AS (SELECT service_type, count(DISTINCT trip) AS service_trips FROM pairs GROUP BY service_type)

@@ -15,6 +15,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.checkpoint.compress": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -28,6 +29,7 @@ def build_session(cores: int | None = None, settings: Mapping[str, str] | None =
             builder.master(f"local[{cores}]")
             .config("spark.sql.shuffle.partitions", cores)
             .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
+            .config("spark.driver.defaultJavaOptions", "-XX:+UseParallelGC")
         )
     return builder.config(map=dict(settings or {})).getOrCreate()
 

@@ -75,7 +75,8 @@ class Api:
         log_columns = f"{listings.schema.toNullable().toDDL()}, {_ANSWER_COLUMNS}"
         return checkpoint(work.repartition(self.connections, *work.columns).mapInArrow(fetch, log_columns))
 
-    def _read_lane(self, path: str, listing: Mapping, paging: Paging, page_no: int, stride: int) -> Iterator[list[dict]]:
+    def _read_lane(self, path: str, listing: Mapping, paging: Paging, page_no: int, stride: int) -> Iterator[list]:
+        """The tries for each page in turn, until a page leads nowhere or back to one already read."""
         values = {name: quote(str(value), safe="") for name, value in listing.items()}
         url, visited = urljoin(self.base_url, path.format(**values, page_no=page_no)), set()
         while url not in visited:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailyard.functions.json_values import parse_document
@@ -22,6 +22,12 @@ STATION_FIELDS = {
 }
 
 
+def read_documents(spark: SparkSession, path: str, id_column: str) -> DataFrame:
+    """Downloaded JSON files, one document each, as rows of an id made from the path and the `body`."""
+    files = spark.read.text(path, wholetext=True)
+    return files.select(F.xxhash64("_metadata.file_path").alias(id_column), F.col("value").alias("body"))
+
+
 def station_readings(feed: DataFrame, fields: Sequence[str] = tuple(STATION_FIELDS)) -> DataFrame:
     """One row per station listed in a snapshot: `snapshot_id`, `last_updated`, its `place` and the `fields`.
 
@@ -29,8 +35,9 @@ def station_readings(feed: DataFrame, fields: Sequence[str] = tuple(STATION_FIEL
     """
     station = ", ".join(f"{name}: {STATION_FIELDS[name]}" for name in fields)
     shape = f"struct<last_updated: bigint, data: struct<stations: array<struct<{station}>>>>"
+    body = F.col("body")
     # The typed parse is fast but all or nothing; the second keeps a document in which some value is mistyped.
-    document = F.coalesce(parse_document(F.col("body"), shape), parse_document(F.col("body"), "variant").try_cast(shape))
+    document = F.coalesce(parse_document(body, shape), parse_document(body, "variant").try_cast(shape))
     return (
         feed.select("snapshot_id", F.inline(F.array(document)))
         .select("snapshot_id", "last_updated", F.posexplode("data.stations").alias("place", "station"))

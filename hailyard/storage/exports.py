@@ -1,16 +1,21 @@
-"""Writing rows as plain files for other tools to pick up."""
+"""Writing rows as plain files for other tools to pick up.
+
+An export replaces an earlier export in its folder, and refuses a folder that holds anything else.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailyard.operators.ranking import number_rows
+from hailyard.storage.files import hadoop_path
 
 
 def write_even_files(rows: DataFrame, folder: str, files: int) -> DataFrame:
     """Overwrite `folder` with that many evenly filled Parquet files, and report on each from what was written."""
     spark = rows.sparkSession
+    _require_export_folder(spark, folder)
     rows.repartition(files).write.option("maxRecordsPerFile", 0).parquet(folder, mode="overwrite")
     per_file = (
         spark.read.schema(rows.schema)
@@ -31,6 +36,7 @@ def write_sorted_files(rows: DataFrame, folder: str, order: Sequence[Column]) ->
     Rows are numbered in `row_no`. They must come straight from a file scan: their place in it, which is the
     same on every retry, breaks ties, so that a mass of equal rows is still divided among tasks.
     """
+    _require_export_folder(rows.sparkSession, folder)
     placed = rows.withColumn("_place", F.monotonically_increasing_id())
     numbered = number_rows(placed, [*order, F.asc("_place")], "row_no").select("row_no", *rows.columns)
     numbered.write.parquet(folder, mode="overwrite")
@@ -39,5 +45,13 @@ def write_sorted_files(rows: DataFrame, folder: str, order: Sequence[Column]) ->
 
 def write_json_lines(rows: DataFrame, folder: str) -> DataFrame:
     """Overwrite `folder` with one JSON object per line, nulls written out, and return it as read back."""
+    _require_export_folder(rows.sparkSession, folder)
     rows.write.json(folder, mode="overwrite", ignoreNullFields=False)
     return rows.sparkSession.read.schema(rows.schema).json(folder, mode="FAILFAST")
+
+
+def _require_export_folder(spark: SparkSession, folder: str) -> None:
+    system, located = hadoop_path(spark, folder)
+    names = [entry.getPath().getName() for entry in system.listStatus(located)] if system.exists(located) else []
+    if foreign := [name for name in names if not name.startswith(("part-", "_SUCCESS", "_temporary"))]:
+        raise FileExistsError(f"{folder} holds {foreign[0]}, which is not part of an export")

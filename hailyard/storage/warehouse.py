@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from hailyard.functions.macros import quote_name, quote_text
-from hailyard.operators.columns import is_too_small_to_split
+from hailyard.operators.columns import estimated_bytes
 from hailyard.session import shared_folder, unique_name
 from hailyard.storage.files import absolute_path, escape_glob, matching_paths
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_SMALL_WRITE_BYTES = 8 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -106,7 +107,7 @@ class Table:
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         if self.partition_by and self.regroup:
-            if is_too_small_to_split(rows):
+            if estimated_bytes(rows) < _SMALL_WRITE_BYTES:
                 # The cost of a small write is in creating files, which rebalancing would leave to one task.
                 rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
             else:

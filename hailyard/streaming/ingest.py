@@ -21,7 +21,12 @@ _STATUS_FIELDS = ("num_bikes_available", "num_docks_available", "is_installed",
 
 
 def copy_messages(
-    topic: Topic, message_format: MessageFormat, warehouse: Warehouse, table: str, run: StreamRun, keep: Sequence[str] = ()
+    topic: Topic,
+    message_format: MessageFormat,
+    warehouse: Warehouse,
+    table: str,
+    run: StreamRun,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Append a topic's decoded messages to `table` and the others to `<table>_quarantine`; return the former.
 
@@ -73,8 +78,9 @@ def track_station_status(snapshots: DataFrame, warehouse: Warehouse, run: Stream
 
     The table is the only state. Stored and incoming readings compete by age, so arrival order plays no role.
     """
-    readings = station_readings(snapshots, ("station_id", *_STATUS_FIELDS)).dropna(subset=["station_id", "last_updated"])
+    readings = station_readings(snapshots, ("station_id", *_STATUS_FIELDS))
+    usable = readings.dropna(subset=["station_id", "last_updated"])
     status = KeyedTable.hashed(warehouse, "station_status", ["station_id"])
     newest_first = [F.desc("last_updated"), F.desc("snapshot_id"), F.desc("place")]
-    run.execute(warehouse.spark, {"status": upsert_into(status, readings, prefer=newest_first)})
+    run.execute(warehouse.spark, {"status": upsert_into(status, usable, prefer=newest_first)})
     return status.read().select("station_id", "last_updated", *_STATUS_FIELDS)

@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hailyard.functions.json_values import EXACT_NUMBER, JsonValue, parse_document
+from hailyard.functions.json_values import JsonValue, parse_document
 from hailyard.functions.macros import quote_name
 from hailyard.functions.times import from_epoch_millis
 from hailyard.operators.columns import any_of, with_evaluated
@@ -132,6 +132,8 @@ FULL_TRIPS = MessageFormat(
 )
 
 # The archive of full trips keeps both times exactly as they were sent.
-FULL_TRIPS_AS_SENT = replace(FULL_TRIPS, fields={**FULL_TRIPS.fields, GREEN.pickup: Kind.TEXT, GREEN.dropoff: Kind.TEXT})
+FULL_TRIPS_AS_SENT = replace(
+    FULL_TRIPS, fields={**FULL_TRIPS.fields, GREEN.pickup: Kind.TEXT, GREEN.dropoff: Kind.TEXT}
+)
 
 FORMATS = {message_format.topic: message_format for message_format in (EVENTS, SHORT_TRIPS, FULL_TRIPS)}

@@ -7,9 +7,12 @@ from typing import Literal
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from hailyard.session import scoped_settings
+from hailyard.session import is_single_process, scoped_settings
 from hailyard.storage.files import escape_glob, matching_paths
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -43,7 +46,7 @@ class StreamRun:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         running = []
         try:
-            with scoped_settings(spark, settings or {}):
+            with scoped_settings(spark, {**_state_settings(spark), **(settings or {})}):
                 for name, writer in writers.items():
                     running.append(writer.option("checkpointLocation", self.location(name)).trigger(**trigger).start())
             while running:
@@ -51,3 +54,8 @@ class StreamRun:
         finally:
             for query in running:
                 query.stop()
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """All windows of a backlog are open at once, so a cluster keeps them on disk unless it is told otherwise."""
+    return {} if is_single_process(spark) or spark.conf.get(_STATE_STORE, None) else {_STATE_STORE: _ROCKSDB}

@@ -12,5 +12,8 @@ timed AS (
 )
 SELECT topic, partition_no, count(*) AS timed_messages, count(*) FILTER (behind > allowed_ms) AS late_messages,
        max(behind) AS max_behind_ms
-FROM (SELECT *, max(event_ms) OVER (PARTITION BY topic, partition_no ORDER BY msg_offset) - event_ms AS behind FROM timed)
+FROM (
+    SELECT *, max(event_ms) OVER (PARTITION BY topic, partition_no ORDER BY msg_offset) - event_ms AS behind
+    FROM timed
+)
 GROUP BY topic, partition_no

@@ -4,6 +4,7 @@ Both kinds give the columns `topic`, `partition_no`, `msg_offset`, `appended_at`
 unchanged on live messages and on an archive of them.
 """
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -12,9 +13,8 @@ from pyspark.sql import functions as F
 
 from hailyard.functions.times import from_epoch_millis
 from hailyard.operators.columns import spread
-from hailyard.operators.joins import broadcast_if_small
 from hailyard.sources.datasets import SCHEMAS, stream_parquet
-from hailyard.storage.files import escape_glob, matching_paths
+from hailyard.storage.files import escape_glob, matching_paths, read_marker, write_marker
 from hailyard.streaming.runs import StreamRun
 
 _LOG_COLUMNS = SCHEMAS["topic_messages"]
@@ -39,12 +39,12 @@ class FolderTopic:
         """The messages from the run's start on."""
         messages = stream_parquet(self.spark, self.path, _LOG_COLUMNS).where(F.col("topic") == self.name)
         if run.start == "latest":
-            messages = self._after_first_start(messages, run)
+            messages = messages.where(~F.col("_metadata.file_name").isin(self._files_at_first_start(run)))
         return spread(messages, sized_like=self.read()) if run.every is None and self._exists() else messages
 
     def publish(self, messages: DataFrame) -> None:
         """Append the `payload` of every row. Each task writes a partition of its own, without a shuffle."""
-        last_offset = self._end_offsets().agg(F.max("end_offset")).first()[0] if self._exists() else None
+        last_offset = self.read().agg(F.max("msg_offset")).first()[0] if self._exists() else None
         first_offset = 0 if last_offset is None else last_offset + 1
         messages.select(
             F.lit(self.name).alias("topic"),
@@ -54,22 +54,17 @@ class FolderTopic:
             "payload",
         ).write.parquet(self.path, mode="append")
 
-    def _after_first_start(self, messages: DataFrame, run: StreamRun) -> DataFrame:
-        """Leave out what the topic held when the run's checkpoint was first used."""
-        skipped = run.location(f"skipped_offsets/{self.name}")
-        if not matching_paths(self.spark, f"{escape_glob(skipped)}/part-*"):
-            self._end_offsets().repartition(1).write.parquet(skipped, mode="overwrite")
-        ends = self.spark.read.schema("partition_no bigint, end_offset bigint").parquet(skipped)
-        is_new = F.col("end_offset").isNull() | (F.col("msg_offset") > F.col("end_offset"))
-        return messages.join(broadcast_if_small(ends), "partition_no", "left").where(is_new).select(*messages.columns)
+    def _files_at_first_start(self, run: StreamRun) -> list[str]:
+        """The files there were when the run's checkpoint was first used; that is the folder's "latest"."""
+        marker = run.location(f"first_start/{self.name}")
+        if not read_marker(self.spark, marker):
+            paths = self.read().inputFiles() if self._exists() else []
+            write_marker(self.spark, marker, json.dumps([path.rpartition("/")[2] for path in paths]))
+        return json.loads(read_marker(self.spark, marker))
 
     def _exists(self) -> bool:
         return bool(matching_paths(self.spark, escape_glob(self.path)))
 
-    def _end_offsets(self) -> DataFrame:
-        messages = self.read() if self._exists() else self.spark.createDataFrame([], _LOG_COLUMNS)
-        return messages.groupBy("partition_no").agg(F.max("msg_offset").alias("end_offset"))
-
 
 @dataclass(frozen=True)
 class KafkaTopic:

@@ -28,7 +28,8 @@ def test_a_tariff_is_recovered_unless_miles_and_minutes_move_together(spark, tmp
 
     green = priced(GREEN, [(1.0, 5), (2.0, 20), (4.5, 9), (8.0, 30), (101.0, 30)])
     yellow = priced(YELLOW, [(0.1, 3), (0.7, 21), (1.3, 39)])
-    fitted, collinear = tuples(fare_rate_fit(spark, write_tables(tmp_path, green_tripdata=green, yellow_tripdata=yellow)))
+    folder = write_tables(tmp_path, green_tripdata=green, yellow_tripdata=yellow)
+    fitted, collinear = tuples(fare_rate_fit(spark, folder))
     assert fitted[1:] == pytest.approx((4, 3, 2, 0.5, 0), abs=1e-6)
     assert collinear == ("Yellow", 3, None, None, None, None)
 
@@ -37,7 +38,8 @@ def test_a_tariff_is_recovered_unless_miles_and_minutes_move_together(spark, tmp
 def test_travel_times_beat_the_median_on_later_trips(spark, tmp_path, scale):
     data_dir, path = sample_data(scale), str(tmp_path / "model")
     predicted = trip_duration_model(spark, data_dir, model_path=path)
-    assert_matches_sql(predicted.drop("predicted_seconds"), data_dir, f"{USABLE_TRIPS} AND year(tpep_pickup_datetime) >= 2020")
+    held_out = f"{USABLE_TRIPS} AND year(tpep_pickup_datetime) >= 2020"
+    assert_matches_sql(predicted.drop("predicted_seconds"), data_dir, held_out)
     training = f"SELECT median(actual_seconds) FROM ({USABLE_TRIPS} AND year(tpep_pickup_datetime) < 2020)"
     (median,) = connect(data_dir).execute(training).fetchone()
     actual, guessed = np.array(predicted.select("actual_seconds", "predicted_seconds").collect()).T
@@ -51,7 +53,8 @@ def test_travel_times_beat_the_median_on_later_trips(spark, tmp_path, scale):
 
 def test_zone_scores_equal_a_plain_power_iteration(spark, data_dir):
     database = connect(data_dir)
-    ids = [zone for (zone,) in database.sql("SELECT locationid FROM taxi_zone_lookup WHERE borough <> 'Unknown'").fetchall()]
+    known = database.sql("SELECT locationid FROM taxi_zone_lookup WHERE borough <> 'Unknown'")
+    ids = [zone for (zone,) in known.fetchall()]
     facts = expected_sql("plans/fact_trips")
     moves = database.sql(f"SELECT pickup_locationid, dropoff_locationid FROM ({facts})").fetchall()
     src, dst = np.array([[ids.index(zone) for zone in move] for move in moves]).T

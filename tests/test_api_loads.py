@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from hailyard.expected import expected_sql
 from hailyard.loads import api, issues
 from hailyard.loads.evolving import EvolvingTable
-from hailyard.loads.products import brand_avg_price, products_keep_columns
+from hailyard.loads.products import brand_avg_price, product_texts, products_keep_columns
 from hailyard.sources.crawler import Api
+from hailyard.sources.documents import read_documents
 from hailyard.sources.pages import Paging, listing_ends, listing_records
 from hailyard.storage.merge import KeyedTable
 from hailyard.storage.warehouse import Table
@@ -22,8 +23,9 @@ def rides_page(*vendors):
 
 
 def test_numbered_listings_stop_at_their_first_dead_end(spark, warehouse):
+    retried_and_answered_twice = [(1, 1, 429, "[1]"), (1, 2, 200, rides_page("a", "a")), (1, 3, 200, "[]")]
     answers = {
-        1: [(1, 1, 429, "[1]"), (1, 2, 200, rides_page("a", "a")), (1, 3, 200, "[]"), (2, 1, 200, "[]"), (3, 1, 200, "[1]")],
+        1: [*retried_and_answered_twice, (2, 1, 200, "[]"), (3, 1, 200, rides_page("stale"))],
         2: [(1, 1, 200, rides_page("b")), (3, 1, 200, rides_page("after the gap"))],
         3: [(1, 1, 200, rides_page("cut off")[:-1]), (1, 2, 200, rides_page("second answer"))],
         4: [(1, 1, 503, None)],
@@ -51,7 +53,8 @@ def test_an_unreadable_value_costs_only_itself(spark, warehouse):
     requests = frame(spark, "api_pages", [(1, "rides", 1, 1, 200, json.dumps([ride, {"Start": 3}, None, 7]))])
     rides = api.load_rides(warehouse, requests)
     columns = ("record_no", "passenger_count", "total_amt", "trip_pickup_date_time", "start__lat")
-    assert tuples(rides.select(*columns)) == [(1, 2, None, None, 1.5), *((n, None, None, None, None) for n in (2, 3, 4))]
+    blank_rides = [(number, None, None, None, None) for number in (2, 3, 4)]
+    assert tuples(rides.select(*columns)) == [(1, 2, None, None, 1.5), *blank_rides]
 
 
 def test_linked_listings_include_their_last_page_and_nothing_after(spark, warehouse):
@@ -60,8 +63,8 @@ def test_linked_listings_include_their_last_page_and_nothing_after(spark, wareho
         {"next": None, "results": [{"name": "last"}, {"url": "u"}]},
         {"next": None, "results": [{"name": "stale"}]},
     ]
-    requests = frame(spark, "api_pages", [(1, "depots", n, 1, 200, json.dumps(page)) for n, page in enumerate(pages, 1)])
-    loaded = api.load_catalog(warehouse, requests, ["depots", "tariffs"])
+    answers = [(1, "depots", number, 1, 200, json.dumps(page)) for number, page in enumerate(pages, 1)]
+    loaded = api.load_catalog(warehouse, frame(spark, "api_pages", answers), ["depots", "tariffs"])
     assert tuples(loaded) == [("depots", 1, 2, 1, "last", None), ("depots", 1, 2, 2, None, "u")]
     assert api.failed_listings(warehouse).isEmpty()
 
@@ -111,6 +114,16 @@ def test_the_crawler_gives_up_on_lasting_refusals(spark):
         assert tuples(client.crawl(parents, path, Paging.NUMBERED)) == [(1, 1, 1, status, None)]
 
 
+def test_rides_are_loaded_from_a_live_api(spark, warehouse):
+    def answer(request):
+        return 200, json.dumps([{"vendor_name": request.full_url}] if request.full_url.endswith("=1") else [])
+
+    live = Api("https://fleets.invalid/", transport=answer)
+    requests = api.request_listings(live, frame(spark, "fleet_id int", [(4,)]), ["rides"], Paging.NUMBERED)
+    rides = api.load_rides(warehouse, requests)
+    assert tuples(rides.select("fleet_id", "vendor_name")) == [(4, "https://fleets.invalid/4/rides?page=1")]
+
+
 def records(spark, *documents, first_id=1):
     texts = frame(spark, "id int, text string", enumerate(map(json.dumps, documents), first_id))
     return texts.select("id", F.parse_json("text").alias("record"))
@@ -181,7 +194,8 @@ def test_incremental_loads_take_open_issues_from_the_cursor_on(spark, tmp_path):
 
 def test_plain_upserts_let_the_later_batch_win(spark, tmp_path):
     merged = issues.issues_upsert(spark, write_tables(tmp_path, issue_versions=VERSIONS))
-    assert [title for _, title in tuples(merged.select("id", "title"))] == ["too old", "closed", "served late", "on the cursor"]
+    titles = dict(tuples(merged.select("id", "title")))
+    assert titles == {1: "too old", 2: "closed", 3: "served late", 4: "on the cursor"}
 
 
 def test_the_cursor_moves_only_after_the_merge(spark, warehouse, monkeypatch):
@@ -211,10 +225,41 @@ def test_comments_get_one_parent_and_their_newest_version(spark, tmp_path):
     assert tuples(loaded) == [(10, 3, 3, None, "edited", at("2025-01-03"))]
 
 
+def test_a_live_sync_resolves_comments_and_keeps_its_cursor_on_failure(warehouse):
+    def tracker(comment_status):
+        def answer(request):
+            url = urlsplit(request.full_url)
+            if parse_qs(url.query)["page"] != ["1"]:
+                return 200, "[]"
+            updated = {"updated_at": "2025-02-01T10:00:00Z"}
+            if url.path == "/issues":
+                return 200, json.dumps([{"id": 70, "issue_number": 7, "issue_state": "open", **updated}])
+            return comment_status, json.dumps([{"id": 1, "body": url.path, **updated}])
+
+        return Api("https://tracker.invalid/", connections=2, attempts=1, transport=answer)
+
+    run_date = date(2025, 2, 4)
+    with pytest.raises(ConnectionError, match="comments"):
+        issues.sync_tracker(tracker(403), warehouse, run_date)
+    assert issues.issue_cursor(warehouse, run_date) == at("2025-01-05")
+    issues.sync_tracker(tracker(200), warehouse, run_date)
+    assert issues.issue_cursor(warehouse, run_date) == at("2025-02-01 10:00:00")
+    comments = KeyedTable.by_id_range(warehouse, "issue_comments").read()
+    assert tuples(comments.select("id", "_issues_id", "issue_number", "body")) == [(1, 70, 7, "/issues/7/comments")]
+
+
+def test_downloaded_files_are_read_as_documents(spark, tmp_path):
+    (tmp_path / "catalogue.json").write_text(json.dumps({"products": [{"brand": "a"}, {}]}, indent=2))
+    products = product_texts(read_documents(spark, str(tmp_path), "download_id"), ["brand"])
+    assert tuples(products.drop("download_id")) == [(1, "a"), (2, "N/A")]
+
+
 # Catalogue documents, the last four deliberately unusable, made up for the tests.
 CATALOGUES = [
-    '{"products": [{"brand": "\\u00c9", "price": 1.50}, {"brand": "É", "price": " 0.51"}, {"Brand": "x", "price": 1E1}]}',
-    '{"products": [{"brand": null, "price": -1.005}, {"brand": "N/A", "price": "1E1"}, {"brand": "", "price": null}, 5]}',
+    '{"products": [{"brand": "\\u00c9", "price": 1.50}, {"brand": "É", "price": " 0.51"},'
+    ' {"Brand": "x", "price": 1E1}]}',
+    '{"products": [{"brand": null, "price": -1.005}, {"brand": "N/A", "price": "1E1"},'
+    ' {"brand": "", "price": null}, 5]}',
     '{"products": [{"brand": "cut off", "price": 1}',
     '{"products": {"brand": "not a list"}}',
     '{"message": "try later"}',

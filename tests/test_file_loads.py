@@ -170,7 +170,8 @@ def test_overlapping_patterns_read_a_file_once(warehouse, tmp_path):
 
 def test_zone_names_survive_a_csv_load(warehouse, tmp_path):
     path = tmp_path / "zones.csv"
-    path.write_text('LocationID,Borough,Zone,service_zone\n1,NA,"A, ""B"" \\",01\n2,,"",02\n3," é ","x\ny",03\n', "utf-8")
+    header = "LocationID,Borough,Zone,service_zone\n"
+    path.write_text(header + '1,NA,"A, ""B"" \\",01\n2,,"",02\n3," é ","x\ny",03\n', "utf-8")
     for _ in range(2):
         zones = load_zone_lookup(warehouse, str(path))
     assert zones.dtypes[0] == ("locationid", "bigint")
@@ -178,7 +179,7 @@ def test_zone_names_survive_a_csv_load(warehouse, tmp_path):
 
 
 def test_the_clustered_table_is_sorted_and_pruned(warehouse, tmp_path):
-    rows = [trip(YELLOW, f"2024-03-{day}", vendorid=vendor) for day in (10, 20) for vendor in (str(day), "3", "02", "4")]
+    rows = [trip(YELLOW, f"2024-03-{day}", vendorid=code) for day in (10, 20) for code in (str(day), "3", "02", "4")]
     pq.write_table(arrow_table(YELLOW.table, [*rows, trip(YELLOW, None)]), tmp_path / "march.parquet")
     stored = cluster_yellow_trips(warehouse, str(tmp_path))
     assert stored.count() == 9

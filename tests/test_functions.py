@@ -29,8 +29,9 @@ def test_only_real_times_are_parsed(spark):
     years = (0, 1, 4, 1900, 1996, 2000, 2019, 2020, 2100, 9999)
     days = [f"{y:04}-{m:02}-{d:02} 02:30:00" for y, m, d in product(years, range(14), (0, 1, 10, 28, 29, 30, 31, 32))]
     clocks = [f"2019-03-10 {clock}" for clock in ("23:59:59", "24:00:01", "00:60:00", "00:00:60")]
-    misspelt = ["2019-1-5 10:00:00", "2019-01-05T10:00:00", " 2019-01-05 10:00:00", "2019-01-05 10:00:00\n", "2019-01-05"]
-    expected = {**{text: parsed(text) for text in days + clocks}, **dict.fromkeys([*misspelt, "", None])}
+    misspelt = ["2019-1-5 10:00:00", "2019-01-05T10:00:00", " 2019-01-05 10:00:00", "2019-01-05 10:00:00\n"]
+    partial = ["2019-01-05", "", None]
+    expected = {**{text: parsed(text) for text in days + clocks}, **dict.fromkeys([*misspelt, *partial])}
     assert apply(spark, times.parse_time(F.col("x")), expected) == expected
 
 
@@ -47,7 +48,8 @@ def test_only_real_times_are_parsed(spark):
 def test_durations_follow_the_wall_clock(spark, start, end, expected):
     a, b = F.col("a"), F.col("b")
     measures = times.seconds_between(a, b), times.whole_units(a, b, times.HOUR), times.boundaries_crossed(a, b, 60)
-    assert frame(spark, "a timestamp_ntz, b timestamp_ntz", [(at(start), at(end))]).select(*measures).first() == expected
+    pair = frame(spark, "a timestamp_ntz, b timestamp_ntz", [(at(start), at(end))])
+    assert pair.select(*measures).first() == expected
 
 
 def test_a_range_of_days_includes_all_of_its_last_day(spark):
@@ -72,7 +74,7 @@ def test_epoch_millis_are_cut_and_read_as_utc(spark):
 
 
 def test_numbers_are_spelt_in_their_shortest_plain_form(spark):
-    expected = {8.0: "8", 0.2: "0.2", 0.0: "0", 100.0: "100", -0.5: "-0.5", 1e-6: "0.000001", 123456789.25: "123456789.25"}
+    expected = {float(text): text for text in ("8", "0.2", "0", "100", "-0.5", "0.000001", "123456789.25")}
     assert apply(spark, keys.plain_number(F.col("x")), expected, "double") == expected
 
 

@@ -44,8 +44,8 @@ def test_the_same_duplicate_survives_in_any_input_order(spark):
 
 
 def test_for_hire_repeats_stay_and_a_test_run_takes_the_earliest(spark):
-    rows = [trip(FHV), trip(FHV), trip(FHV, "2019-01-01", dispatching_base_num=""), trip(FHV, dispatching_base_num=None)]
-    raw = frame(spark, FHV.table, rows)
+    odd_bases = [trip(FHV, "2019-01-01", dispatching_base_num=base) for base in ("", None)]
+    raw = frame(spark, FHV.table, [trip(FHV), trip(FHV), *odd_bases])
     assert tuples(stage(raw, FHV).select("dispatching_base_num")) == [("",), ("B1",), ("B1",)]
     assert tuples(stage(raw, FHV, row_cap=1).select("dispatching_base_num")) == [("",)]
 
@@ -151,7 +151,8 @@ def assert_within_rank_error(estimate, values, fraction, error):
 
 def sorted_groups(data_dir, columns, statement):
     groups = defaultdict(list)
-    for *key, value in connect(data_dir).sql(f"SELECT {columns} FROM ({expected_sql(statement)}) ORDER BY ALL").fetchall():
+    query = f"SELECT {columns} FROM ({expected_sql(statement)}) ORDER BY ALL"
+    for *key, value in connect(data_dir).sql(query).fetchall():
         if value is not None:
             groups[tuple(key)].append(value)
     return groups
@@ -182,4 +183,5 @@ def test_estimates_hold_for_a_route_far_larger_than_its_summary(spark):
         start.alias("pickup_datetime"),
         (start + F.make_dt_interval(secs=F.col("id") * 7919 % size)).alias("dropoff_datetime"),
     )
-    assert_within_rank_error(marts.estimated_route_travel_times(trips).first().p90_trip_duration, range(size), 0.9, 0.005)
+    estimate = marts.estimated_route_travel_times(trips).first().p90_trip_duration
+    assert_within_rank_error(estimate, range(size), 0.9, 0.005)

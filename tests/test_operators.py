@@ -133,4 +133,5 @@ def test_page_rank_satisfies_its_equations(spark, direct_solve_nodes):
         passed[dst] += scores[src] / departures[src]
     idle = sum(scores[node] for node in nodes if node not in departures) / len(nodes)
     assert sum(scores.values()) == pytest.approx(1)
-    assert scores == pytest.approx({n: (1 - damping) / len(nodes) + damping * (passed[n] + idle) for n in nodes}, abs=1e-4)
+    implied = {node: (1 - damping) / len(nodes) + damping * (passed[node] + idle) for node in nodes}
+    assert scores == pytest.approx(implied, abs=1e-4)

@@ -109,6 +109,15 @@ def test_even_files_are_overwritten_and_measured(spark, tmp_path):
     assert all(abs(row.row_count - 250) <= 4 for row in report)
 
 
+def test_an_export_refuses_to_replace_anything_but_an_export(spark, tmp_path):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep")
+    for target in (tmp_path, notes):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            write_even_files(spark.range(9), str(target), 2)
+    assert notes.read_text() == "keep"
+
+
 def test_sorted_files_divide_a_mass_of_equal_rows(spark, tmp_path):
     rows = spark.range(9000).selectExpr("if(id % 3 = 0, id, 4500) AS v")
     with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

@@ -1,8 +1,10 @@
 import json
+import math
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -23,7 +25,7 @@ from tests.samples import at, csv_line, deliver, dropoff, event, for_hire_line,
 from tests.support import assert_matches_sql, final_plan, tuples
 
 # Deliberately corrupted payloads, made up for the tests.
-UNDECODABLE = ["", "17", '[{"test_data": 1}]', "ping", '{"test_data": 1, "event_timestamp":', '{"test_data": 1} x', None]
+UNDECODABLE = ["", "17", '[{"test_data": 1}]', "ping", '{"test_data": 1, "event', '{"test_data": 1} x', None]
 
 
 @pytest.fixture
@@ -52,7 +54,7 @@ def test_messages_are_copied_once_and_undecodable_ones_quarantined(events, wareh
 
 
 def test_full_trips_keep_their_times_as_sent(spark):
-    sent = {"VendorID": " 2", GREEN.pickup: "", GREEN.dropoff: "soon", "store_and_fwd_flag": float("nan"), "extra": ".5"}
+    sent = {"VendorID": " 2", GREEN.pickup: "", GREEN.dropoff: "soon", "store_and_fwd_flag": math.nan, "extra": ".5"}
     row = FULL_TRIPS_AS_SENT.decode(frame(spark, "payload string", [(json.dumps(sent),)])).first()
     filled = {name: value for name, value in row.asDict().items() if value is not None}
     assert filled == {"vendorid": 2, GREEN.pickup: "", GREEN.dropoff: "soon", "extra": 0.5}
@@ -126,24 +128,31 @@ def test_sessions_do_not_depend_on_the_epoch_or_on_daylight_saving(trips, wareho
     assert tuples(sessions) == [(at(start), 2) for start in starts]
 
 
-def test_a_restart_extends_open_sessions_and_never_damages_closed_ones(trips, warehouse, run):
+@pytest.mark.parametrize("state_on_disk", [False, True])
+def test_a_restart_extends_open_sessions_and_spares_closed_ones(trips, warehouse, run, monkeypatch, state_on_disk):
+    monkeypatch.setattr("hailyard.streaming.runs.is_single_process", lambda _: not state_on_disk)
     other = (3, 4)
     track_route_sessions(deliver(trips, *[dropoff(0)] * 5, dropoff(400, other)), warehouse, run)
     deliver(trips, dropoff(0), dropoff(200), dropoff(398, other), dropoff(600, other))
     expected = [(0, 0, 1, 2, 5), (200, 200, 1, 2, 1), (398, 600, *other, 3)]
     for _ in range(2):
         assert spans(track_route_sessions(trips, warehouse, run)) == expected
+    assert any(Path(run.checkpoint).rglob("*.delta")) != state_on_disk
 
 
 def test_the_audit_names_the_first_defect_and_strict_mode_stops(events, warehouse, run):
-    clean = [event(0), '{"test_data": NaN, "event_timestamp": "", "other": []}', '{"test_data": null, "event_timestamp": 1}']
+    clean = [
+        event(0),
+        '{"test_data": NaN, "event_timestamp": "", "other": []}',
+        '{"test_data": null, "event_timestamp": 1}',
+    ]
     unreadable = ['{"test_data": 1.5, "event_timestamp": 1}', '{"test_data": 1, "event_timestamp": "NaN"}']
     audit_decoding([deliver(events, *clean, "{}")], warehouse, run, strict=True)
     deliver(events, '{"test_data": "many"}')
     with pytest.raises(StreamingQueryException, match="test-topic, partition 0, offset 4"):
         audit_decoding([events], warehouse, run, strict=True)
     counts = audit_decoding([deliver(events, *unreadable, *UNDECODABLE)], warehouse, run).drop("topic")
-    assert dict(tuples(counts)) == {"clean": 3, "missing_field": 2, "unreadable_value": 2, "undecodable": len(UNDECODABLE)}
+    assert dict(tuples(counts)) == {"clean": 3, "missing_field": 2, "unreadable_value": 2, "undecodable": 7}
 
 
 def test_lateness_is_measured_within_a_partition_in_one_scan(events):
