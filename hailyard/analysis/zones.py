@@ -76,7 +76,7 @@ def _label_by_kmeans(profiles: DataFrame, clusters: int) -> DataFrame:
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
     # An unlucky start can leave a centre without members; another seed then gives all clusters some.
     for seed in _SEEDS:
-        model = KMeans(k=clusters, seed=seed, tol=0, maxIter=_MAX_ITERATIONS, predictionCol="label").fit(points)
+        model = KMeans(k=clusters, seed=seed, tol=1e-9, maxIter=_MAX_ITERATIONS, predictionCol="label").fit(points)
         if all(model.summary.clusterSizes):
             return model.transform(points)
     raise RuntimeError(f"k-means found no split into {clusters} non-empty clusters")

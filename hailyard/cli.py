@@ -16,18 +16,35 @@ from hailyard.services import METERED, SERVICES
 from hailyard.session import build_session
 from hailyard.storage.database import URL_SETTING, Database
 from hailyard.storage.warehouse import Warehouse
+from hailyard.streaming import database as database_streams
 from hailyard.streaming import ingest, windows
 from hailyard.streaming import jobs as streams
 from hailyard.streaming.messages import EVENTS, FULL_TRIPS_AS_SENT, SHORT_TRIPS
 from hailyard.streaming.runs import StreamRun
-from hailyard.streaming.topics import FolderTopic, KafkaTopic
-
-_JOB_MODULES = (models, trips, audits, bikes, tables, database, products, api, issues, streams)
-_ANALYSIS_MODULES = (fares, travel_time, zones, bases)
-_COPIED_STREAMS = {"events": EVENTS, "short_trips": SHORT_TRIPS, "full_trips": FULL_TRIPS_AS_SENT}
-_WINDOWED_STREAMS = {
-    "minute_hits": (EVENTS, windows.count_minute_hits),
-    "route_sessions": (SHORT_TRIPS, windows.track_route_sessions),
+from hailyard.streaming.topics import FolderTopic, KafkaTopic, Topic
+
+_JOB_MODULES = (
+    models,
+    trips,
+    audits,
+    bikes,
+    tables,
+    database,
+    products,
+    api,
+    issues,
+    streams,
+    fares,
+    travel_time,
+    zones,
+    bases,
+)
+_STREAM_FORMATS = {
+    "events": EVENTS,
+    "short_trips": SHORT_TRIPS,
+    "full_trips": FULL_TRIPS_AS_SENT,
+    "minute_hits": EVENTS,
+    "route_sessions": SHORT_TRIPS,
 }
 
 
@@ -35,7 +52,7 @@ def folder_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job that needs no more than a session and a data folder, by name."""
     return {
         name: function
-        for module in (*_JOB_MODULES, *_ANALYSIS_MODULES)
+        for module in _JOB_MODULES
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and _required_parameters(function) == ["spark", "data_dir"]
     }
@@ -87,50 +104,66 @@ def _files_to_revenue(spark: SparkSession, args: argparse.Namespace) -> DataFram
 
 def _to_database(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """replace a database table with the good lines of trip files"""
-    target = Database(spark, spark.conf.get(URL_SETTING))
-    return database.ingest_files(SERVICES[args.service], args.files, args.table, target, _warehouse(spark, args))
+    rejects = _warehouse(spark, args)
+    return database.ingest_files(SERVICES[args.service], args.files, args.table, _database(spark), rejects)
 
 
 def _watch_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """load each trip file once as it lands"""
-    run = _stream_run(args, f"{args.service}_files")
-    return ingest.watch_trip_files(_warehouse(spark, args), args.landing, SERVICES[args.service], run)
+    warehouse = _warehouse(spark, args)
+    run = StreamRun(f"{warehouse.folder}/checkpoints/{args.service}_files", every=args.every)
+    return ingest.watch_trip_files(warehouse, args.landing, SERVICES[args.service], run)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """keep a table up to date from a topic"""
-    message_format, windowed = _WINDOWED_STREAMS.get(args.table) or (_COPIED_STREAMS[args.table], None)
-    name = args.topic or message_format.topic
-    topic = KafkaTopic(spark, args.kafka, name) if args.kafka else FolderTopic(spark, args.log, name)
-    warehouse, run = _warehouse(spark, args), _stream_run(args, args.table, args.start)
-    if windowed:
-        return windowed(topic, warehouse, run)
-    return ingest.copy_messages(topic, message_format, warehouse, args.table, run)
+    """keep a warehouse table up to date from a topic"""
+    topic, warehouse = _topic(spark, args), _warehouse(spark, args)
+    run = StreamRun(f"{warehouse.folder}/checkpoints/{args.table}", args.start, args.every)
+    if args.table == "minute_hits":
+        return windows.count_minute_hits(topic, warehouse, run)
+    if args.table == "route_sessions":
+        return windows.track_route_sessions(topic, warehouse, run)
+    return ingest.copy_messages(topic, _STREAM_FORMATS[args.table], warehouse, args.table, run)
+
+
+def _stream_to_database(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """keep a database table up to date from a topic"""
+    topic, target, run = _topic(spark, args), _database(spark), StreamRun(args.checkpoint, args.start, args.every)
+    if args.table == "minute_hits":
+        return database_streams.count_minute_hits_in_database(topic, target, run)
+    if args.table == "route_sessions":
+        return database_streams.track_route_sessions_in_database(topic, target, run)
+    return database_streams.copy_messages_to_database(topic, _STREAM_FORMATS[args.table], target, args.table, run)
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="hailyard", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
+    epilog = f"Commands that use a database take its JDBC address from the Spark setting {URL_SETTING}."
+    parser = argparse.ArgumentParser(prog="hailyard", description=__doc__, epilog=epilog)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     commands.add_parser("list", help="list the jobs that run over a data folder")
-    metered = [service.name for service in METERED]
+    _add_folder_commands(commands)
+    _add_load_commands(commands)
+    _add_stream_commands(commands)
+    return parser
+
 
-    def command(name: str, action: Callable, stores: bool = True, streaming: bool = False) -> argparse.ArgumentParser:
-        options = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
-        options.set_defaults(action=action)
-        options.add_argument("--cores", type=int, help="run on this many local cores instead of the submitted master")
-        options.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
-        if stores:
-            options.add_argument("--warehouse", required=True, help="folder of the tables")
-            options.add_argument("--schema", default="hailyard", help="catalog schema of the tables")
-        if streaming:
-            options.add_argument("--every", help="keep running at an interval, like '10 seconds'")
-        return options
-
-    options = command("run", _run, stores=False)
+def _add_command(commands, name: str, action: Callable, stores: bool = True) -> argparse.ArgumentParser:
+    options = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+    options.set_defaults(action=action)
+    options.add_argument("--cores", type=int, help="run on this many local cores instead of the submitted master")
+    options.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
+    if stores:
+        options.add_argument("--warehouse", required=True, help="folder of the tables")
+        options.add_argument("--schema", default="hailyard", help="catalog schema of the tables")
+    return options
+
+
+def _add_folder_commands(commands) -> None:
+    options = _add_command(commands, "run", _run, stores=False)
     options.add_argument("job", choices=folder_jobs(), metavar="job")
     options.add_argument("data_dir")
 
-    options = command("build-models", _build_models)
+    options = _add_command(commands, "build-models", _build_models)
     options.add_argument("data_dir")
     options.add_argument("--revenue-years", type=int, nargs="+", default=build.DEFAULTS.revenue_years)
     options.add_argument("--fare-month", type=_month, default=build.DEFAULTS.fare_month, metavar="YYYY-MM")
@@ -138,40 +171,49 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--route-zones", nargs="+", default=build.DEFAULTS.route_pickup_zones)
     options.add_argument("--test-run", action="store_true", help="cap the staging views, for development")
 
-    options = command("load-month", _load_month)
+
+def _add_load_commands(commands) -> None:
+    metered = [service.name for service in METERED]
+
+    options = _add_command(commands, "load-month", _load_month)
     options.add_argument("service", choices=metered)
     options.add_argument("month", type=_month, help="YYYY-MM")
     options.add_argument("landing", help="folder of the monthly files")
     options.add_argument("--operational", action="store_true", help="load the operational table instead")
 
-    options = command("backfill", _backfill)
+    options = _add_command(commands, "backfill", _backfill)
     options.add_argument("service", choices=metered)
     options.add_argument("first", type=_month, help="YYYY-MM")
     options.add_argument("last", type=_month, help="YYYY-MM")
     options.add_argument("landing", help="folder of the monthly files")
 
-    options = command("files-to-revenue", _files_to_revenue)
+    options = _add_command(commands, "files-to-revenue", _files_to_revenue)
     options.add_argument("landing", help="folder of the monthly files")
     options.add_argument("zones_csv")
 
-    options = command("to-database", _to_database)
-    options.epilog = f"The JDBC address is taken from the Spark setting {URL_SETTING}."
+    options = _add_command(commands, "to-database", _to_database)
     options.add_argument("service", choices=SERVICES)
     options.add_argument("table")
     options.add_argument("files", nargs="+", help="paths or wildcard patterns")
 
-    options = command("watch-files", _watch_files, streaming=True)
-    options.add_argument("service", choices=SERVICES)
-    options.add_argument("landing", help="folder of the monthly files")
 
-    options = command("stream", _stream, streaming=True)
-    options.add_argument("table", choices=[*_COPIED_STREAMS, *_WINDOWED_STREAMS])
-    source = options.add_mutually_exclusive_group(required=True)
-    source.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers of the broker")
-    source.add_argument("--log", metavar="PATH", help="Parquet message log to read instead of a broker")
-    options.add_argument("--topic", help="name of the topic, if not the usual one")
-    options.add_argument("--start", choices=["earliest", "latest"], default="earliest", help="for the first run")
-    return parser
+def _add_stream_commands(commands) -> None:
+    files = _add_command(commands, "watch-files", _watch_files)
+    files.add_argument("service", choices=SERVICES)
+    files.add_argument("landing", help="folder of the monthly files")
+
+    to_warehouse = _add_command(commands, "stream", _stream)
+    to_database = _add_command(commands, "stream-to-database", _stream_to_database, stores=False)
+    to_database.add_argument("--checkpoint", required=True, help="shared folder in which the job keeps its place")
+    for options in (to_warehouse, to_database):
+        options.add_argument("table", choices=_STREAM_FORMATS)
+        source = options.add_mutually_exclusive_group(required=True)
+        source.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers of the broker")
+        source.add_argument("--log", metavar="PATH", help="Parquet message log to read instead of a broker")
+        options.add_argument("--topic", help="name of the topic, if not the usual one")
+        options.add_argument("--start", choices=["earliest", "latest"], default="earliest", help="for the first run")
+    for options in (files, to_warehouse, to_database):
+        options.add_argument("--every", help="keep running at an interval like '10 seconds'; else catch up and stop")
 
 
 def _month(text: str) -> tuple[int, int]:
@@ -187,5 +229,10 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.schema, args.warehouse)
 
 
-def _stream_run(args: argparse.Namespace, job: str, start: str = "earliest") -> StreamRun:
-    return StreamRun(f"{args.warehouse}/checkpoints/{job}", start, args.every)
+def _database(spark: SparkSession) -> Database:
+    return Database(spark, spark.conf.get(URL_SETTING))
+
+
+def _topic(spark: SparkSession, args: argparse.Namespace) -> Topic:
+    name = args.topic or _STREAM_FORMATS[args.table].topic
+    return KafkaTopic(spark, args.kafka, name) if args.kafka else FolderTopic(spark, args.log, name)

@@ -161,12 +161,16 @@ def _type_of(node: Column) -> Column:
 
 
 def _types_to_add(seen: Counter, stored: set[str]) -> list[str]:
-    """The types that values at one path need beyond those stored, the most used first."""
+    """The types that values at one path need beyond those stored, the most used first.
+
+    Integers share a column with doubles. Times share one with text only if they are the fewer.
+    """
     needed = Counter()
     for data_type, values in seen.items():
         wider = _FITS_INTO.get(data_type)
         if data_type not in stored and wider not in stored:
-            needed[wider if wider in seen else data_type] += values
+            shared = seen[wider] >= (values if wider == "string" else 1)
+            needed[wider if shared else data_type] += values
     return [data_type for data_type, _ in needed.most_common()]
 
 

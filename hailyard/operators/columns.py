@@ -1,11 +1,12 @@
-"""Projections and filters that several jobs share."""
+"""Small helpers for filters, unions and the layout of rows."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
@@ -27,6 +28,11 @@ def among(column: Column, values: Iterable) -> Column:
     return listed | column.isNull() if None in values else listed
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame of nullable columns, which the optimizer knows to be empty."""
+    return spark.range(1).select(F.lit(None).cast(schema.toNullable()).alias("row")).select("row.*").limit(0)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, with columns matched by name."""
     return reduce(lambda left, right: left.unionByName(right), frames)
@@ -54,3 +60,16 @@ def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(rows if sized_like is None else sized_like)
     return rows.repartition(cores) if size < cores * _SMALLEST_SPLIT_BYTES else rows
+
+
+def regrouped(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Bring rows with equal values together for a partitioned write, splitting groups too large for one task.
+
+    A write that is only a fraction of one task's share spends its time on creating files. Rebalancing would
+    leave all of those to a single task, so such a write is hashed over the cores instead.
+    """
+    spark = rows.sparkSession
+    task_share = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    if 8 * estimated_bytes(rows) < spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(task_share):
+        return rows.repartition(spark.sparkContext.defaultParallelism, *columns)
+    return rows.hint("rebalance", *columns)

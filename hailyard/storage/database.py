@@ -9,7 +9,9 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from hailyard.operators.columns import no_rows
 from hailyard.session import is_single_process, scratch_folder, unique_name
 
 URL_SETTING = "spark.hailyard.jdbc.url"
@@ -47,6 +49,10 @@ class Database:
             raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
         return cls(spark, f"jdbc:derby:{urlsplit(scratch_folder(spark, 'database')).path};create=true")
 
+    def ensure(self, table: str, schema: StructType) -> None:
+        """Create an empty table unless one of that name exists."""
+        no_rows(self.spark, schema).write.jdbc(self.url, table, "ignore", self._properties)
+
     def create(self, table: str, rows: DataFrame) -> int:
         """Write a new table and return its row count. An existing table is an error and stays as it is."""
         return self._fill(table, rows, "errorifexists")
@@ -62,13 +68,17 @@ class Database:
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Add rows to a table in place of the stored rows with the same key, nulls matching each other."""
+        names = [_quoted(name) for name in key]
+        equal = " AND ".join(f"s.{name} = {table}.{name}" for name in names)
+        has_null = " OR ".join(f"{table}.{name} IS NULL" for name in names)
+        alike = " AND ".join(
+            f"(s.{name} = {table}.{name} OR s.{name} IS NULL AND {table}.{name} IS NULL)" for name in names
+        )
         with self._staged(table, rows) as stage:
-            same_key = " AND ".join(
-                f"(s.{name} = {table}.{name} OR (s.{name} IS NULL AND {table}.{name} IS NULL))"
-                for name in map(_quoted, key)
-            )
+            # Only plain equality can use an index or a hash join, so the few keys with a null are matched apart.
             self.execute(
-                f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {stage} s WHERE {same_key})",
+                f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {stage} s WHERE {equal})",
+                f"DELETE FROM {table} WHERE ({has_null}) AND EXISTS (SELECT 1 FROM {stage} s WHERE {alike})",
                 self._copy_statement(stage, table, rows.columns),
             )
 
@@ -137,7 +147,7 @@ class Database:
 
     @contextmanager
     def _staged(self, table: str, rows: DataFrame) -> Iterator[str]:
-        rows.limit(0).write.jdbc(self.url, table, "ignore", self._properties)
+        self.ensure(table, rows.schema)
         stage = unique_name(table)
         self.create(stage, rows)
         try:

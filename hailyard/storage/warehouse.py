@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from hailyard.functions.macros import quote_name, quote_text
-from hailyard.operators.columns import estimated_bytes
+from hailyard.operators.columns import no_rows, regrouped
 from hailyard.session import shared_folder, unique_name
 from hailyard.storage.files import absolute_path, escape_glob, matching_paths
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_SMALL_WRITE_BYTES = 8 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -79,7 +78,8 @@ class Table:
     def empty_partition(self, values: tuple) -> None:
         """Leave the partition with these values (numbers, dates, plain words or None) without rows."""
         if self._files_of(values):
-            self._no_rows().drop(*self.partition_by).write.parquet(self._folder_of(values), mode="overwrite")
+            empty = no_rows(self.spark, self.spark.table(self.name).schema)
+            empty.drop(*self.partition_by).write.parquet(self._folder_of(values), mode="overwrite")
 
     def add_columns(self, columns: Mapping[str, str]) -> None:
         """Add columns, given with their types. Rows stored earlier read as null in them."""
@@ -93,25 +93,18 @@ class Table:
     def _files_of(self, values: tuple) -> list[str]:
         return matching_paths(self.spark, f"{escape_glob(self._folder_of(values))}/part-*")
 
-    def _no_rows(self) -> DataFrame:
-        nulls = [f"CAST(NULL AS {kind}) AS {quote_name(name)}" for name, kind in self.spark.table(self.name).dtypes]
-        return self.spark.range(1).selectExpr(nulls).limit(0)
-
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
-        self.ensure(rows.schema)
-        aligned = rows.selectExpr([quote_name(name) for name in self.spark.table(self.name).columns])
+        stored = self.spark.table(self.ensure(rows.schema).name).schema
+        aligned = rows.selectExpr([quote_name(name) for name in stored.names])
         if self.partition_by and rows.sparkSession is not self.spark:
-            # A stream's batches come in a session without adaptive execution, which could not split a hot partition.
-            aligned = self._no_rows().union(aligned)
+            # A stream's batches come in a session without adaptive execution, which could not split a hot
+            # partition. A union runs in the session of its left side.
+            aligned = no_rows(self.spark, stored).union(aligned)
         self._laid_out(aligned).write.insertInto(self.name, overwrite=overwrite)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         if self.partition_by and self.regroup:
-            if estimated_bytes(rows) < _SMALL_WRITE_BYTES:
-                # The cost of a small write is in creating files, which rebalancing would leave to one task.
-                rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
-            else:
-                rows = rows.hint("rebalance", *self.partition_by)
+            rows = regrouped(rows, self.partition_by)
         return rows.sortWithinPartitions(*self.partition_by, *self.cluster_by) if self.cluster_by else rows
 
 

@@ -23,7 +23,8 @@ def upsert_into(table: KeyedTable, rows: DataFrame, prefer: Sequence[Column] = (
 
 
 def upsert_into_database(database: Database, table: str, rows: DataFrame, key: Sequence[str]) -> DataStreamWriter:
-    """Merge every batch into a database table. Keyed by partition and offset, this appends messages once."""
+    """Merge every batch into a database table."""
+    database.ensure(table, rows.schema)
 
     def merge(batch: DataFrame, _: int) -> None:
         with cached(batch):

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from hailyard.session import build_session
@@ -12,6 +14,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
+        "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.maxMetadataStringLength": "2000",

@@ -151,6 +151,13 @@ def test_a_table_grows_columns_and_children_without_losing_values(spark, warehou
     assert ("rides__stops", "wait", "$.Stops[*].Wait", "bigint", 2, 0, 1) in tuples(table.describe())
 
 
+def test_a_stray_word_does_not_turn_times_into_text(spark, warehouse):
+    table, moment = EvolvingTable(warehouse, "notes", ["id"]), "2019-06-01 10:00:00"
+    table.load(records(spark, *[{"at": moment, "note": "word"}] * 2, {"at": "pending", "note": moment}), 1)
+    columns = table.describe().select("column_name", "data_type", "null_count")
+    assert tuples(columns) == [("at", "timestamp_ntz", 1), ("at__as_string", "string", 2), ("note", "string", 0)]
+
+
 def test_deep_values_are_kept_whole_and_runaway_schemas_refused(spark, warehouse):
     table = EvolvingTable(warehouse, "deep", ["id"], max_depth=1, max_columns=3)
     table.load(records(spark, {"a": {"b": [1]}}), 1)

@@ -5,6 +5,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,15 +13,16 @@ from pyspark.errors import StreamingQueryException
 from hailyard.services import FHV, GREEN
 from hailyard.sources.datasets import SCHEMAS, stream_parquet
 from hailyard.storage.database import Database
+from hailyard.storage.merge import KeyedTable
+from hailyard.streaming import database as database_streams
 from hailyard.streaming.audits import audit_decoding, audit_lateness
 from hailyard.streaming.ingest import copy_messages, track_station_status, watch_trip_files
 from hailyard.streaming.jobs import publish_green_trips
 from hailyard.streaming.messages import EVENTS, FULL_TRIPS, FULL_TRIPS_AS_SENT, SHORT_TRIPS
 from hailyard.streaming.publish import publish_csv_rows, publish_trips
 from hailyard.streaming.runs import StreamRun
-from hailyard.streaming.sinks import upsert_into_database
 from hailyard.streaming.topics import FolderTopic, from_kafka_records
-from hailyard.streaming.windows import HITS_KEY, count_minute_hits, longest_session, minute_hits, track_route_sessions
+from hailyard.streaming.windows import count_minute_hits, longest_session, track_route_sessions
 from tests.samples import at, csv_line, deliver, dropoff, event, for_hire_line, frame, land_file, trip
 from tests.support import assert_matches_sql, final_plan, tuples
 
@@ -53,6 +55,29 @@ def test_messages_are_copied_once_and_undecodable_ones_quarantined(events, wareh
     assert tuples(warehouse.table("events_quarantine").read().select("payload")) == list(zip(UNDECODABLE))
 
 
+def test_files_left_by_a_failed_task_are_not_part_of_the_table(events, warehouse, run):
+    (written,) = copy_messages(deliver(events, event(0)), EVENTS, warehouse, "events", run).collect()
+    sink = warehouse.table("events")
+    folder = Path(urlsplit(sink.path).path)
+    for number, path in enumerate(list(folder.glob("part-*"))):
+        (folder / f"part-uncommitted-{number}.parquet").write_bytes(path.read_bytes())
+    assert sink.read().collect() == [written]
+
+
+def test_a_batch_that_fails_after_its_upsert_is_replayed_harmlessly(events, warehouse, run, monkeypatch):
+    count_minute_hits(deliver(events, event(0)), warehouse, run)
+    upsert = KeyedTable.upsert
+
+    def upsert_and_fail(table, batch, prefer):
+        upsert(table, batch, prefer)
+        raise RuntimeError("stopped before the commit")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(KeyedTable, "upsert", upsert_and_fail)
+        count_minute_hits(deliver(events, event(1)), warehouse, run)
+    assert minutes(count_minute_hits(events, warehouse, run)) == [(0, 1, 2)]
+
+
 def test_full_trips_keep_their_times_as_sent(spark):
     sent = {"VendorID": " 2", GREEN.pickup: "", GREEN.dropoff: "soon", "store_and_fwd_flag": math.nan, "extra": ".5"}
     row = FULL_TRIPS_AS_SENT.decode(frame(spark, "payload string", [(json.dumps(sent),)])).first()
@@ -98,14 +123,6 @@ def test_minutes_close_a_second_after_their_end(events, warehouse, run):
     assert events.spark.read.format("statestore").load(run.location("hits")).count() == 2
 
 
-def test_minute_hits_can_be_kept_in_a_database(spark, events, run):
-    database = Database.from_session(spark)
-    for batch in ([event(0), event(0, None)], [event(1, None)]):
-        hits = minute_hits(deliver(events, *batch).stream(run))
-        run.execute(spark, {"hits": upsert_into_database(database, "hits", hits, HITS_KEY).outputMode("update")})
-    assert minutes(database.read_table("hits")) == [(0, 1, 1), (0, None, 2)]
-
-
 def spans(sessions):
     origin = at("2019-10-01")
     return [((a - origin).total_seconds(), (b - origin).total_seconds(), *rest) for a, b, *rest in tuples(sessions)]
@@ -140,6 +157,21 @@ def test_a_restart_extends_open_sessions_and_spares_closed_ones(trips, warehouse
     assert any(Path(run.checkpoint).rglob("*.delta")) != state_on_disk
 
 
+def test_streams_can_end_in_a_database(spark, events, trips, run):
+    database = Database.from_session(spark)
+    for batch in ([event(0), event(0, None), "ping"], [event(1, None)]):
+        hits = database_streams.count_minute_hits_in_database(deliver(events, *batch), database, run)
+    assert minutes(hits) == [(0, 1, 1), (0, None, 2)]
+
+    for attempt in (run, StreamRun(f"{run.checkpoint}_anew")):
+        copied = database_streams.copy_messages_to_database(events, EVENTS, database, "events", attempt)
+    assert tuples(copied.select("msg_offset", "test_data")) == [(0, 1), (1, None), (3, None)]
+    assert tuples(database.read_table("events_quarantine").select("payload")) == [("ping",)]
+
+    deliver(trips, dropoff(0), dropoff(10), dropoff(999))
+    assert spans(database_streams.track_route_sessions_in_database(trips, database, run)) == [(0, 10, 1, 2, 2)]
+
+
 def test_the_audit_names_the_first_defect_and_strict_mode_stops(events, warehouse, run):
     clean = [
         event(0),
