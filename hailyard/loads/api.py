@@ -14,7 +14,7 @@ from hailyard.functions.json_values import JsonValue
 from hailyard.functions.names import column_name
 from hailyard.functions.times import MINUTE, boundaries_crossed
 from hailyard.loads.evolving import EvolvingTable
-from hailyard.operators.columns import union_all
+from hailyard.operators.frames import union_all
 from hailyard.services import Kind
 from hailyard.session import run_concurrently
 from hailyard.sources.crawler import Api

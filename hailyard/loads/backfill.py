@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hailyard.loads.monthly import merge_into_warehouse, warehouse_layout, warehouse_table, with_warehouse_key
 from hailyard.loads.quarantine import quarantine, quarantine_table
-from hailyard.operators.columns import union_all
+from hailyard.operators.frames import union_all
 from hailyard.plans.core import MONTH_PARTITIONS, trip_facts
 from hailyard.plans.marts import revenue_by_month
 from hailyard.plans.staging import stage

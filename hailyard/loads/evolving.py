@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hailyard.functions.names import column_name
 from hailyard.functions.times import parse_time
-from hailyard.operators.columns import union_all
+from hailyard.operators.frames import union_all
 from hailyard.operators.profiling import null_profile
 from hailyard.session import cached, run_concurrently
 from hailyard.storage.warehouse import Table, Warehouse

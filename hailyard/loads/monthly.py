@@ -15,7 +15,7 @@ from hailyard.functions.keys import fingerprint_bytes, fingerprint_hex, plain_nu
 from hailyard.functions.money import EXACT
 from hailyard.functions.times import month_start
 from hailyard.loads.quarantine import quarantine
-from hailyard.operators.columns import among
+from hailyard.operators.frames import among
 from hailyard.services import TRIP_COLUMNS, Kind, Service
 from hailyard.session import run_concurrently
 from hailyard.sources.trip_files import Layout, delivered_files, read_lines

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hailyard.functions.json_values import EXACT_NUMBER, JsonValue, keep_number_spelling
 from hailyard.functions.macros import quote_name
-from hailyard.operators.columns import spread
+from hailyard.operators.layout import spread
 from hailyard.session import scratch_folder
 from hailyard.sources.datasets import read_table
 from hailyard.sources.documents import product_values

@@ -1,6 +1,6 @@
-"""Small helpers for filters, unions and the layout of rows."""
+"""Small helpers for filtering and combining DataFrames."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from functools import reduce
 from operator import and_, or_
 
@@ -8,8 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """True where every condition is."""
@@ -45,31 +43,3 @@ def with_evaluated(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     a JSON document again for every test. Filters stay above a generator.
     """
     return rows.select("*", F.explode(F.array(costly)).alias(name))
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size of `rows` by Spark's statistics, which for a scan is that of its files. Runs no job."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
-    """Deal a scan out to all cores, ahead of costly parsing, if it is too small to be split among them.
-
-    A stream has no size of its own; pass the batch view of its source as `sized_like`.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(rows if sized_like is None else sized_like)
-    return rows.repartition(cores) if size < cores * _SMALLEST_SPLIT_BYTES else rows
-
-
-def regrouped(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Bring rows with equal values together for a partitioned write, splitting groups too large for one task.
-
-    A write that is only a fraction of one task's share spends its time on creating files. Rebalancing would
-    leave all of those to a single task, so such a write is hashed over the cores instead.
-    """
-    spark = rows.sparkSession
-    task_share = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    if 8 * estimated_bytes(rows) < spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(task_share):
-        return rows.repartition(spark.sparkContext.defaultParallelism, *columns)
-    return rows.hint("rebalance", *columns)

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hailyard.operators.columns import all_of, estimated_bytes
+from hailyard.operators.frames import all_of
+from hailyard.operators.layout import estimated_bytes
 
 BROADCAST_BYTES = 16 * 1024 * 1024
 

@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hailyard.operators.columns import any_of
+from hailyard.operators.frames import any_of
 from hailyard.operators.joins import join_summary
 
 # Bands per factor of e, which makes a band about 3% wide.
@@ -22,7 +22,7 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, fraction
 
     The built-in `percentile` keeps all of a group's distinct values in one task's memory. Here equal values
     are counted before the shuffle, the counts are summed into narrow bands, and only the few bands that hold
-    a wanted rank are put in order. No step sees a whole group.
+    a wanted rank are put in order. A window holds one row per band, or the distinct values of one band.
     """
     positions = {name: F.lit(Decimal(str(p))) * (F.col("value_count") - 1) for name, p in fractions.items()}
     magnitude = F.col("_value").cast("double")

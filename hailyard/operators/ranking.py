@@ -45,7 +45,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFram
 
 
 def with_running_max(
-    rows: DataFrame, keys: Sequence[str], position: str, value: str, name: str, block_size: int = 1_000_000
+    rows: DataFrame, keys: Sequence[str], position: str, value: str, name: str, block_size: int = 50_000
 ) -> DataFrame:
     """Add the greatest `value` up to and including each row's `position` within its group.
 

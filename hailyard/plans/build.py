@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailyard.operators.columns import union_all
+from hailyard.operators.frames import union_all
 from hailyard.plans import core, marts
 from hailyard.plans.staging import staging_query
 from hailyard.services import FHV, METERED, SERVICES, Service

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailyard.functions.times import calendar_columns, month_columns
-from hailyard.operators.columns import union_all
+from hailyard.operators.frames import union_all
 from hailyard.operators.joins import broadcast_if_small
 from hailyard.plans.staging import stage
 from hailyard.services import FHV, METERED, Service

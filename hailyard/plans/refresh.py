@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailyard.functions.times import month_columns
-from hailyard.operators.columns import among, union_all
+from hailyard.operators.frames import among, union_all
 from hailyard.plans.core import MONTH_PARTITIONS, trip_facts
 from hailyard.plans.staging import stage
 from hailyard.services import Service

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from hailyard.functions.keys import run_together
 from hailyard.functions.times import month_start
-from hailyard.operators.columns import all_of, spread, union_all
+from hailyard.operators.frames import all_of, union_all
 from hailyard.operators.joins import broadcast_if_small
+from hailyard.operators.layout import spread
 from hailyard.operators.profiling import duplicate_audit
 from hailyard.plans.core import is_known, join_both_ends
 from hailyard.plans.staging import stage

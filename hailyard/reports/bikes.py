@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailyard.operators.columns import spread
+from hailyard.operators.layout import spread
 from hailyard.operators.profiling import null_profile, ranked_counts
 from hailyard.sources.datasets import read_table
 from hailyard.sources.documents import station_readings

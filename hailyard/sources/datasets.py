@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailyard.operators.columns import union_all
+from hailyard.operators.frames import union_all
 from hailyard.services import METERED, SERVICES, Kind, Service
 from hailyard.storage.files import FILES_OF_ANY_AGE, escape_glob
 

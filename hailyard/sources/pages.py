@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailyard.functions.json_values import parse_document
-from hailyard.operators.columns import with_evaluated
+from hailyard.operators.frames import with_evaluated
 from hailyard.operators.joins import join_summary
 
 HTTP_OK = 200

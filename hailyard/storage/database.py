@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hailyard.operators.columns import no_rows
+from hailyard.operators.frames import no_rows
 from hailyard.session import is_single_process, scratch_folder, unique_name
 
 URL_SETTING = "spark.hailyard.jdbc.url"

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailyard.operators.ranking import number_rows
-from hailyard.storage.files import hadoop_path
+from hailyard.storage.files import holds_only
 
 
 def write_even_files(rows: DataFrame, folder: str, files: int) -> DataFrame:
@@ -51,7 +51,5 @@ def write_json_lines(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def _require_export_folder(spark: SparkSession, folder: str) -> None:
-    system, located = hadoop_path(spark, folder)
-    names = [entry.getPath().getName() for entry in system.listStatus(located)] if system.exists(located) else []
-    if foreign := [name for name in names if not name.startswith(("part-", "_SUCCESS", "_temporary"))]:
-        raise FileExistsError(f"{folder} holds {foreign[0]}, which is not part of an export")
+    if not holds_only(spark, folder, "{part-*,_SUCCESS,_temporary}"):
+        raise FileExistsError(f"{folder} holds something other than an earlier export")

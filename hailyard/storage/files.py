@@ -25,10 +25,27 @@ def escape_glob(text: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", text)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    system, located = hadoop_path(spark, path)
+    return system.exists(located)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a wildcard pattern, in name order."""
-    system, located = hadoop_path(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(located) or [])
+    return [status.getPath().toString() for status in _glob(spark, pattern)]
+
+
+def first_match(spark: SparkSession, pattern: str) -> str | None:
+    """The first of `matching_paths`, without fetching what may be a great many others."""
+    return next((status.getPath().toString() for status in _glob(spark, pattern)), None)
+
+
+def holds_only(spark: SparkSession, folder: str, names: str) -> bool:
+    """Whether `folder` is absent, or a folder whose entries all match the wildcard pattern `names`."""
+    system, located = hadoop_path(spark, folder)
+    entries = len(system.listStatus(located)) if system.exists(located) else 0
+    return entries == len(_glob(spark, f"{escape_glob(folder)}/{names}"))
 
 
 def read_marker(spark: SparkSession, path: str) -> str:
@@ -51,3 +68,8 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
+
+
+def _glob(spark: SparkSession, pattern: str):
+    system, located = hadoop_path(spark, pattern)
+    return system.globStatus(located) or []

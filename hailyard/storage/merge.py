@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hailyard.operators.columns import among
+from hailyard.operators.frames import among
 from hailyard.operators.joins import join_summary
 from hailyard.operators.ranking import first_per_key
 from hailyard.session import cached
@@ -47,7 +47,8 @@ class KeyedTable:
 
     An upsert rewrites only the partitions that its batch falls in. They are first written beside the table
     and then published; if the job stops while publishing, the next use of the table finishes it, so rows that
-    merely shared a partition with the batch are never lost.
+    merely shared a partition with the batch are never lost. This handle is for the job that owns the table;
+    everyone else reads it through the catalog.
     """
 
     table: Table
@@ -61,7 +62,7 @@ class KeyedTable:
 
     @classmethod
     def by_id_range(
-        cls, warehouse: Warehouse, name: str, key: str = "id", range_size: int = 1_000_000, buckets: int = 1024
+        cls, warehouse: Warehouse, name: str, key: str = "id", range_size: int = 10_000, buckets: int = 1024
     ) -> "KeyedTable":
         """A table for ids that grow over time: changes to recent records leave the old ranges untouched.
 

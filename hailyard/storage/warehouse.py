@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from hailyard.functions.macros import quote_name, quote_text
-from hailyard.operators.columns import no_rows, regrouped
+from hailyard.operators.frames import no_rows
+from hailyard.operators.layout import regrouped
 from hailyard.session import shared_folder, unique_name
-from hailyard.storage.files import absolute_path, escape_glob, matching_paths
+from hailyard.storage.files import absolute_path, escape_glob, exists, first_match
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -42,7 +43,7 @@ class Table:
         """Create the table if the catalog lacks it, adopting any files already at its path."""
         if self.spark.catalog.tableExists(self.name):
             return self
-        adopting = bool(matching_paths(self.spark, escape_glob(self.path)))
+        adopting = exists(self.spark, self.path)
         columns = _described(StructType.fromDDL(schema) if isinstance(schema, str) else schema, descriptions or {})
         partitioning = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
         self.spark.sql(
@@ -69,15 +70,16 @@ class Table:
 
         Those listed in `partitions` are replaced even if no row falls in them, which leaves them empty.
         """
-        files_before = {values: self._files_of(values) for values in partitions}
+        before = {values: self._first_file(values) for values in partitions}
         self._insert(rows, overwrite=True)
-        for values, files in files_before.items():
-            if files == self._files_of(values):
+        # Every write names its files anew, so a partition that still has its old first file got no rows.
+        for values, old_file in before.items():
+            if old_file and old_file == self._first_file(values):
                 self.empty_partition(values)
 
     def empty_partition(self, values: tuple) -> None:
         """Leave the partition with these values (numbers, dates, plain words or None) without rows."""
-        if self._files_of(values):
+        if self._first_file(values):
             empty = no_rows(self.spark, self.spark.table(self.name).schema)
             empty.drop(*self.partition_by).write.parquet(self._folder_of(values), mode="overwrite")
 
@@ -90,8 +92,8 @@ class Table:
         names = (_NULL_PARTITION if value is None else value for value in values)
         return self.path + "".join(f"/{column}={name}" for column, name in zip(self.partition_by, names))
 
-    def _files_of(self, values: tuple) -> list[str]:
-        return matching_paths(self.spark, f"{escape_glob(self._folder_of(values))}/part-*")
+    def _first_file(self, values: tuple) -> str | None:
+        return first_match(self.spark, f"{escape_glob(self._folder_of(values))}/part-*")
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         stored = self.spark.table(self.ensure(rows.schema).name).schema

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailyard.functions.times import millis_between
-from hailyard.operators.columns import union_all
+from hailyard.operators.frames import union_all
 from hailyard.operators.ranking import with_running_max
 from hailyard.storage.warehouse import Warehouse
 from hailyard.streaming.messages import FORMATS

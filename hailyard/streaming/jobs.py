@@ -7,7 +7,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hailyard.operators.columns import spread
+from hailyard.operators.layout import spread
 from hailyard.plans.core import join_both_ends
 from hailyard.services import GREEN
 from hailyard.session import scratch_folder

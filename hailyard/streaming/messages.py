@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hailyard.functions.json_values import JsonValue, parse_document
 from hailyard.functions.macros import quote_name
 from hailyard.functions.times import from_epoch_millis
-from hailyard.operators.columns import any_of, with_evaluated
+from hailyard.operators.frames import any_of, with_evaluated
 from hailyard.services import GREEN, Kind
 
 

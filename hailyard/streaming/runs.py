@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from hailyard.session import is_single_process, scoped_settings
-from hailyard.storage.files import escape_glob, matching_paths
+from hailyard.storage.files import escape_glob, first_match
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -37,7 +37,7 @@ class StreamRun:
 
     def has_progress(self, spark: SparkSession, query: str) -> bool:
         """Whether a query has completed a batch in this or an earlier run."""
-        return bool(matching_paths(spark, f"{escape_glob(self.location(query))}/commits/[0-9]*"))
+        return bool(first_match(spark, f"{escape_glob(self.location(query))}/commits/[0-9]*"))
 
     def execute(
         self, spark: SparkSession, writers: Mapping[str, DataStreamWriter], settings: Mapping[str, str] | None = None

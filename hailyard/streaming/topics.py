@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailyard.functions.times import from_epoch_millis
-from hailyard.operators.columns import spread
+from hailyard.operators.layout import spread
 from hailyard.sources.datasets import SCHEMAS, stream_parquet
-from hailyard.storage.files import escape_glob, matching_paths, read_marker, write_marker
+from hailyard.storage.files import exists, read_marker, write_marker
 from hailyard.streaming.runs import StreamRun
 
 _LOG_COLUMNS = SCHEMAS["topic_messages"]
@@ -40,11 +40,12 @@ class FolderTopic:
         messages = stream_parquet(self.spark, self.path, _LOG_COLUMNS).where(F.col("topic") == self.name)
         if run.start == "latest":
             messages = messages.where(~F.col("_metadata.file_name").isin(self._files_at_first_start(run)))
-        return spread(messages, sized_like=self.read()) if run.every is None and self._exists() else messages
+        has_backlog = run.every is None and exists(self.spark, self.path)
+        return spread(messages, sized_like=self.read()) if has_backlog else messages
 
     def publish(self, messages: DataFrame) -> None:
         """Append the `payload` of every row. Each task writes a partition of its own, without a shuffle."""
-        last_offset = self.read().agg(F.max("msg_offset")).first()[0] if self._exists() else None
+        last_offset = self.read().agg(F.max("msg_offset")).first()[0] if exists(self.spark, self.path) else None
         first_offset = 0 if last_offset is None else last_offset + 1
         messages.select(
             F.lit(self.name).alias("topic"),
@@ -58,13 +59,10 @@ class FolderTopic:
         """The files there were when the run's checkpoint was first used; that is the folder's "latest"."""
         marker = run.location(f"first_start/{self.name}")
         if not read_marker(self.spark, marker):
-            paths = self.read().inputFiles() if self._exists() else []
+            paths = self.read().inputFiles() if exists(self.spark, self.path) else []
             write_marker(self.spark, marker, json.dumps([path.rpartition("/")[2] for path in paths]))
         return json.loads(read_marker(self.spark, marker))
 
-    def _exists(self) -> bool:
-        return bool(matching_paths(self.spark, escape_glob(self.path)))
-
 
 @dataclass(frozen=True)
 class KafkaTopic:

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hailyard.operators.columns import among, with_evaluated
+from hailyard.operators.frames import among, with_evaluated
 from hailyard.operators.graphs import connected_components, page_rank
 from hailyard.operators.joins import broadcast_if_small, join_summary
 from hailyard.operators.percentiles import exact_percentiles

@@ -59,11 +59,16 @@ def test_tables_are_found_again_by_a_catalog_that_never_knew_them(spark, warehou
     assert tuples(later.ensure(rows.schema).read()) == tuples(rows)
 
 
-def test_a_hot_partition_is_written_by_several_tasks(spark, warehouse):
-    rows = spark.range(0, 3_000_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id % 20) AS p")
-    with scoped_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "2m"}):
-        stored = warehouse.table("t", ["p"]).replace(rows)
-    assert sum("/p=0/" in path for path in stored.inputFiles()) > 2
+@pytest.mark.parametrize("from_a_stream", [False, True])
+def test_a_hot_partition_is_written_by_several_tasks(spark, warehouse, from_a_stream):
+    source = spark
+    if from_a_stream:
+        source = spark.newSession()
+        source.conf.set("spark.sql.adaptive.enabled", "false")
+    table = warehouse.table("t", ["p"])
+    with scoped_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
+        table.append(source.range(0, 300_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id % 20) AS p"))
+    assert sum("/p=0/" in path for path in table.read().inputFiles()) > 2
 
 
 def test_only_the_first_delivery_of_a_key_goes_in_with_all_its_repeats(spark, warehouse):
@@ -113,7 +118,7 @@ def test_an_export_refuses_to_replace_anything_but_an_export(spark, tmp_path):
     notes = tmp_path / "notes.txt"
     notes.write_text("keep")
     for target in (tmp_path, notes):
-        with pytest.raises(FileExistsError, match="notes.txt"):
+        with pytest.raises(FileExistsError, match="other than an earlier export"):
             write_even_files(spark.range(9), str(target), 2)
     assert notes.read_text() == "keep"
 
