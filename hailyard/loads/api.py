@@ -132,6 +132,6 @@ def _report(warehouse: Warehouse) -> Table:
 
 
 def _append_load(warehouse: Warehouse, name: str, rows: DataFrame, load_no: int) -> DataFrame:
-    table = warehouse.table(name, partition_by=["load_no"], regroup=False)
+    table = warehouse.table(name, partition_by=["load_no"], regroup=None)
     table.refill(rows.withColumn("load_no", F.lit(load_no)), partitions=[(load_no,)])
     return table.read().drop("load_no")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from hailyard.loads.monthly import merge_into_warehouse, warehouse_layout, warehouse_table, with_warehouse_key
 from hailyard.loads.quarantine import quarantine, quarantine_table
 from hailyard.operators.frames import union_all
-from hailyard.plans.core import MONTH_PARTITIONS, trip_facts
+from hailyard.plans.build import fact_table
+from hailyard.plans.core import trip_facts
 from hailyard.plans.marts import revenue_by_month
 from hailyard.plans.staging import stage
 from hailyard.services import METERED, Service
@@ -63,7 +64,7 @@ def files_to_revenue(warehouse: Warehouse, landing: str, zones: DataFrame) -> Da
     """Load all new yellow and green files, rebuild the fact table, and store and return monthly revenue."""
     backfill_services(warehouse, landing)
     staged = {service: stage(warehouse_table(warehouse, service).read(), service) for service in METERED}
-    facts = warehouse.table("fact_trips", MONTH_PARTITIONS).replace(trip_facts(staged, zones))
+    facts = fact_table(warehouse).replace(trip_facts(staged, zones))
     return warehouse.table("monthly_revenue").replace(revenue_by_month(facts.where(F.col("trip_year").isNotNull())))
 
 

@@ -122,7 +122,7 @@ class EvolvingTable:
         return columns[len(known) :]
 
     def _table(self, columns: Sequence[_StoredColumn]) -> Table:
-        return self.warehouse.table(columns[0].table_name, partition_by=["load_no"], regroup=False)
+        return self.warehouse.table(columns[0].table_name, partition_by=["load_no"], regroup=None)
 
     def _store(self, records: DataFrame, columns: Sequence[_StoredColumn], load_no: int) -> None:
         rows, key, node = records, list(self.key), F.col("record")

@@ -16,6 +16,7 @@ from hailyard.functions.money import EXACT
 from hailyard.functions.times import month_start
 from hailyard.loads.quarantine import quarantine
 from hailyard.operators.frames import among
+from hailyard.operators.layout import regroup_by_count
 from hailyard.services import TRIP_COLUMNS, Kind, Service
 from hailyard.session import run_concurrently
 from hailyard.sources.trip_files import Layout, delivered_files, read_lines
@@ -48,7 +49,7 @@ def load_month(warehouse: Warehouse, landing: str, service: Service, year: int,
         lambda: staging.refill(rows),
         lambda: quarantine(warehouse, service, layout.bad_lines(lines), [name]),
     )
-    final = warehouse.table(f"{service.name}_trips", partition_by=["pickup_month"])
+    final = warehouse.table(f"{service.name}_trips", ["pickup_month"], regroup=regroup_by_count)
     _merge(final.ensure(rows.schema, DESCRIPTIONS), staging.read(), service, month_start)
     return final
 
@@ -90,7 +91,7 @@ def with_warehouse_key(rows: DataFrame, service: Service) -> DataFrame:
 def warehouse_table(warehouse: Warehouse, service: Service) -> Table:
     """A service's warehouse table, created with its column descriptions if it is absent."""
     columns = f"unique_row_id binary, filename string, {warehouse_layout(service).columns}, pickup_date date"
-    return warehouse.table(service.table, partition_by=["pickup_date"]).ensure(columns, DESCRIPTIONS)
+    return warehouse.table(service.table, ["pickup_date"], regroup=regroup_by_count).ensure(columns, DESCRIPTIONS)
 
 
 def merge_into_warehouse(warehouse: Warehouse, batch: DataFrame, service: Service) -> DataFrame:

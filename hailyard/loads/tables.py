@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailyard.loads.quarantine import quarantine
+from hailyard.operators.layout import regroup_by_count
 from hailyard.services import FHV, YELLOW
-from hailyard.session import run_concurrently, scratch_folder
+from hailyard.session import cached, run_concurrently, scratch_folder
 from hailyard.sources.datasets import SCHEMAS, read_table, read_trips
 from hailyard.sources.headed_csv import read_headed_csv
 from hailyard.sources.trip_files import Layout, matching_deliveries, read_lines
@@ -36,11 +37,13 @@ def load_for_hire_files(warehouse: Warehouse, patterns: Sequence[str]) -> DataFr
         raise FileNotFoundError(f"no file matches {list(patterns)}")
     layout, lines = Layout(FHV.kinds), read_lines(warehouse.spark, list(files.values()))
     trips = layout.good_rows(lines).select(*FHV.columns, F.col(FHV.pickup).cast("date").alias("pickup_date"))
-    stored, _ = run_concurrently(
-        warehouse.spark,
-        lambda: warehouse.table(FHV.table, partition_by=["pickup_date"]).replace(trips),
-        lambda: quarantine(warehouse, FHV, layout.bad_lines(lines), files),
-    )
+    table = warehouse.table(FHV.table, partition_by=["pickup_date"], regroup=regroup_by_count)
+    with cached(trips):
+        stored, _ = run_concurrently(
+            warehouse.spark,
+            lambda: table.replace(trips),
+            lambda: quarantine(warehouse, FHV, layout.bad_lines(lines), files),
+        )
     return stored
 
 
@@ -52,7 +55,9 @@ def cluster_yellow_trips(warehouse: Warehouse, path: str) -> DataFrame:
     """
     external = warehouse.declare_external(f"{YELLOW.table}_ext", path, "parquet", SCHEMAS[YELLOW.table])
     trips = warehouse.spark.table(external)
-    clustered = warehouse.table(f"{YELLOW.table}_clustered", partition_by=["dropoff_date"], cluster_by=["vendorid"])
+    clustered = warehouse.table(
+        f"{YELLOW.table}_clustered", partition_by=["dropoff_date"], cluster_by=["vendorid"], regroup=regroup_by_count
+    )
     stored, _ = run_concurrently(
         warehouse.spark,
         lambda: clustered.replace(trips.withColumn("dropoff_date", F.col(YELLOW.dropoff).cast("date"))),

@@ -1,6 +1,7 @@
 """Small helpers for filtering and combining DataFrames."""
 
-from collections.abc import Iterable
+import json
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_, or_
 
@@ -26,6 +27,11 @@ def among(column: Column, values: Iterable) -> Column:
     return listed | column.isNull() if None in values else listed
 
 
+def pick(numbers: Sequence[int], index: Column) -> Column:
+    """`numbers[index]`. The list travels as one literal, not as one expression per element."""
+    return F.get(F.from_json(F.lit(json.dumps(numbers)), "array<bigint>"), index)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame of nullable columns, which the optimizer knows to be empty."""
     return spark.range(1).select(F.lit(None).cast(schema.toNullable()).alias("row")).select("row.*").limit(0)

@@ -1,10 +1,19 @@
 """How rows are dealt out to tasks, decided from their size."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hailyard.operators.frames import pick
+
+Regrouping = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+_ROWS_PER_WRITE_TASK = 2_000_000
+_SLOTS = 4096
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -22,7 +31,7 @@ def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     return rows.repartition(cores) if size < cores * _SMALLEST_SPLIT_BYTES else rows
 
 
-def regrouped(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def regroup_by_size(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Bring rows with equal values together for a partitioned write, splitting groups too large for one task.
 
     A write that is only a fraction of one task's share spends its time on creating files. Rebalancing would
@@ -33,3 +42,24 @@ def regrouped(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     if 8 * estimated_bytes(rows) < spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(task_share):
         return rows.repartition(spark.sparkContext.defaultParallelism, *columns)
     return rows.hint("rebalance", *columns)
+
+
+def regroup_by_count(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Like `regroup_by_size`, for rows that may hold masses of exact copies and are cheap to read twice.
+
+    Copies compress to almost nothing, so a split by bytes would not notice them. Here the groups, hashed to a
+    fixed number of slots, are counted and laid end to end, and that line is cut into equal tasks.
+    """
+    slot = F.pmod(F.hash(*columns), F.lit(_SLOTS))
+    counted = dict(rows.groupBy(slot).count().collect())
+    sizes = [counted.get(number, 0) for number in range(_SLOTS)]
+    starts = [0, *accumulate(sizes)]
+    total = starts.pop()
+    if total == 0:
+        return rows
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(total / _ROWS_PER_WRITE_TASK))
+    place = pick(starts, slot) + F.pmod(F.xxhash64(F.monotonically_increasing_id()), pick(sizes, slot))
+    # Sorting first gives a retried task the same row ids, in whatever order its input arrives.
+    in_fixed_order = rows.sortWithinPartitions(F.xxhash64(*rows.columns), *rows.columns)
+    assigned = in_fixed_order.withColumn("_task", (place / total * tasks).cast("int"))
+    return assigned.repartitionById(tasks, "_task").drop("_task")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hailyard.operators.frames import pick
 from hailyard.operators.joins import join_summary
 from hailyard.session import checkpoint
 
@@ -40,8 +41,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFram
     for range_no, first_id, size in extents:
         shifts[range_no] = rows_ahead + 1 - first_id
         rows_ahead += size
-    shift = F.get(F.from_json(F.lit(str(shifts)), "array<bigint>"), F.col("_range"))
-    return ranges.withColumn(name, F.col(name) + shift).drop("_range")
+    return ranges.withColumn(name, F.col(name) + pick(shifts, F.col("_range"))).drop("_range")
 
 
 def with_running_max(

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailyard.operators.frames import union_all
+from hailyard.operators.layout import regroup_by_count
 from hailyard.plans import core, marts
 from hailyard.plans.staging import staging_query
 from hailyard.services import FHV, METERED, SERVICES, Service
 from hailyard.session import run_concurrently
 from hailyard.sources.datasets import SCHEMAS, read_zones, table_path
-from hailyard.storage.warehouse import Warehouse
+from hailyard.storage.warehouse import Table, Warehouse
 
 VIEWS = tuple(f"stg_{service.table}" for service in SERVICES.values())
 TABLES = (
@@ -44,6 +45,16 @@ class ModelParameters:
 DEFAULTS = ModelParameters()
 
 
+def fact_table(warehouse: Warehouse) -> Table:
+    """Where the trip facts are stored, by pickup month."""
+    return warehouse.table("fact_trips", core.MONTH_PARTITIONS)
+
+
+def for_hire_table(warehouse: Warehouse) -> Table:
+    """Where the for-hire trips are stored, by pickup month. Unlike the facts, they keep their repeats."""
+    return warehouse.table("dim_fhv_trips", core.MONTH_PARTITIONS, regroup=regroup_by_count)
+
+
 def publish_staging_view(
     warehouse: Warehouse, data_dir: str, service: Service, parameters: ModelParameters = DEFAULTS
 ) -> DataFrame:
@@ -64,14 +75,12 @@ def build_models(warehouse: Warehouse, data_dir: str, parameters: ModelParameter
     zones = warehouse.table("dim_zones").replace(core.zone_dimension(lookup))
 
     def build_metered() -> None:
-        facts = warehouse.table("fact_trips", core.MONTH_PARTITIONS).replace(
-            core.trip_facts({service: staged[service] for service in METERED}, zones)
-        )
+        facts = fact_table(warehouse).replace(core.trip_facts({service: staged[service] for service in METERED}, zones))
         warehouse.table("quarterly_revenue_growth").replace(marts.revenue_growth(facts, parameters.revenue_years))
         warehouse.table("monthly_fare_percentiles").replace(marts.fare_percentiles(facts, *parameters.fare_month))
 
     def build_for_hire() -> None:
-        trips = warehouse.table("dim_fhv_trips", core.MONTH_PARTITIONS).replace(core.for_hire_trips(staged[FHV], zones))
+        trips = for_hire_table(warehouse).replace(core.for_hire_trips(staged[FHV], zones))
         warehouse.table("fhv_slowest_routes").replace(
             marts.slowest_routes(trips, *parameters.route_month, parameters.route_pickup_zones)
         )

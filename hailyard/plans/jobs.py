@@ -10,8 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailyard.plans import marts
-from hailyard.plans.build import DEFAULTS, ModelParameters, build_models, publish_staging_view
-from hailyard.plans.core import MONTH_PARTITIONS, plan_facts, plan_for_hire_trips, zone_dimension
+from hailyard.plans.build import (
+    DEFAULTS,
+    ModelParameters,
+    build_models,
+    fact_table,
+    for_hire_table,
+    publish_staging_view,
+)
+from hailyard.plans.core import plan_facts, plan_for_hire_trips, zone_dimension
 from hailyard.plans.refresh import refresh_facts
 from hailyard.services import FHV, GREEN, METERED, YELLOW
 from hailyard.sources.datasets import read_table, read_zones
@@ -20,23 +27,23 @@ from hailyard.storage.warehouse import Warehouse
 
 def stg_green_tripdata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the view of deduplicated, keyed and typed green trips."""
-    return publish_staging_view(Warehouse.scratch(spark, "models"), data_dir, GREEN)
+    return publish_staging_view(_warehouse(spark), data_dir, GREEN)
 
 
 def stg_yellow_tripdata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the view of deduplicated, keyed and typed yellow trips."""
-    return publish_staging_view(Warehouse.scratch(spark, "models"), data_dir, YELLOW)
+    return publish_staging_view(_warehouse(spark), data_dir, YELLOW)
 
 
 def stg_fhv_tripdata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the view of keyed for-hire trips that have a dispatching base."""
-    return publish_staging_view(Warehouse.scratch(spark, "models"), data_dir, FHV)
+    return publish_staging_view(_warehouse(spark), data_dir, FHV)
 
 
 def staging_test_run(spark: SparkSession, data_dir: str, test_run: bool = True, rows: int = 100) -> DataFrame:
     """Publish the green staging view for development, capped at its earliest trips."""
     parameters = ModelParameters(test_run=test_run, test_run_rows=rows)
-    return publish_staging_view(Warehouse.scratch(spark, "models"), data_dir, GREEN, parameters)
+    return publish_staging_view(_warehouse(spark), data_dir, GREEN, parameters)
 
 
 def dim_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,12 +53,12 @@ def dim_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact table of green and yellow trips, partitioned by pickup month."""
-    return _store("fact_trips", plan_facts(spark, data_dir), MONTH_PARTITIONS)
+    return fact_table(_warehouse(spark)).replace(plan_facts(spark, data_dir))
 
 
 def dim_fhv_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the for-hire trips between known zones, partitioned by pickup month."""
-    return _store("dim_fhv_trips", plan_for_hire_trips(spark, data_dir), MONTH_PARTITIONS)
+    return for_hire_table(_warehouse(spark)).replace(plan_for_hire_trips(spark, data_dir))
 
 
 def recent_trips(
@@ -112,14 +119,14 @@ def approx_route_p90(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_all_models(spark: SparkSession, data_dir: str, parameters: ModelParameters = DEFAULTS) -> DataFrame:
     """Build all nine models in dependency order and list their row counts."""
-    return build_models(Warehouse.scratch(spark, "models"), data_dir, parameters)
+    return build_models(_warehouse(spark), data_dir, parameters)
 
 
 def fact_trips_monthly_refresh(
     spark: SparkSession, data_dir: str, periods: tuple[str, ...] = ("2019", "2020-01")
 ) -> DataFrame:
     """Grow the fact table from the files of each period and then the rest, and total it by month."""
-    warehouse = Warehouse.scratch(spark, "models")
+    warehouse = _warehouse(spark)
     zones = read_zones(spark, data_dir)
     waiting = {service: read_table(spark, data_dir, service.table) for service in METERED}
     for period in periods:
@@ -129,5 +136,9 @@ def fact_trips_monthly_refresh(
     return marts.revenue_by_month(refresh_facts(warehouse, waiting, zones).read())
 
 
-def _store(name: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    return Warehouse.scratch(rows.sparkSession, "models").table(name, partition_by).replace(rows)
+def _warehouse(spark: SparkSession) -> Warehouse:
+    return Warehouse.scratch(spark, "models")
+
+
+def _store(name: str, rows: DataFrame) -> DataFrame:
+    return _warehouse(rows.sparkSession).table(name).replace(rows)

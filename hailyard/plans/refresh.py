@@ -37,7 +37,7 @@ def refresh_facts(warehouse: Warehouse, arrivals: Mapping[Service, DataFrame], z
 
 
 def _record(warehouse: Warehouse, service: Service, rows: DataFrame) -> Table:
-    history = warehouse.table(f"{service.table}_history", (*MONTH_PARTITIONS, "filename"), regroup=False)
+    history = warehouse.table(f"{service.table}_history", (*MONTH_PARTITIONS, "filename"), regroup=None)
     history.refill(rows.withColumns(month_columns(F.col(service.pickup))))
     return history
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailyard.operators.frames import among
-from hailyard.operators.joins import join_summary
+from hailyard.operators.joins import broadcast_if_small, join_summary
 from hailyard.operators.ranking import first_per_key
 from hailyard.session import cached
 from hailyard.storage.files import read_marker, write_marker
@@ -37,7 +37,8 @@ def append_new_rows(target: Table, batch: DataFrame, key: str, delivery: str, st
     )
     with cached(contested):
         if contested.count():
-            batch = join_summary(batch, contested, [key], "left_anti", also=[F.col(delivery) > F.col("_first")])
+            firsts = broadcast_if_small(contested.select(key, "_first"))
+            batch = join_summary(batch, firsts, [key], "left_anti", also=[F.col(delivery) > F.col("_first")])
         target.append(batch)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructField, StructType
 
 from hailyard.functions.macros import quote_name, quote_text
 from hailyard.operators.frames import no_rows
-from hailyard.operators.layout import regrouped
+from hailyard.operators.layout import Regrouping, regroup_by_size
 from hailyard.session import shared_folder, unique_name
 from hailyard.storage.files import absolute_path, escape_glob, exists, first_match
 
@@ -23,8 +23,8 @@ class Table:
     session whose catalog does not persist. Rows inside each file are sorted by `cluster_by`.
 
     A write regroups its rows by partition first, which gives a small partition one file and splits a hot one
-    over as many tasks as it needs. Turn `regroup` off to save that shuffle where each task's rows already fall
-    in one partition or a few.
+    over as many tasks as it needs. Set `regroup` to None to save that shuffle where each task's rows already
+    fall in one partition or a few.
     """
 
     spark: SparkSession
@@ -32,7 +32,7 @@ class Table:
     path: str
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
-    regroup: bool = True
+    regroup: Regrouping | None = regroup_by_size
 
     def read(self) -> DataFrame:
         """The rows stored now, partition columns last."""
@@ -106,7 +106,7 @@ class Table:
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         if self.partition_by and self.regroup:
-            rows = regrouped(rows, self.partition_by)
+            rows = self.regroup(rows, self.partition_by)
         return rows.sortWithinPartitions(*self.partition_by, *self.cluster_by) if self.cluster_by else rows
 
 
@@ -130,7 +130,11 @@ class Warehouse:
         return f"{quote_name(self.schema)}.{quote_name(name)}"
 
     def table(
-        self, name: str, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = (), regroup: bool = True
+        self,
+        name: str,
+        partition_by: Sequence[str] = (),
+        cluster_by: Sequence[str] = (),
+        regroup: Regrouping | None = regroup_by_size,
     ) -> Table:
         """A handle on a table, which need not exist yet."""
         path = f"{self.folder}/{name}"

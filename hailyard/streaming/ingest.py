@@ -48,7 +48,7 @@ def watch_trip_files(warehouse: Warehouse, landing: str, service: Service, run:
     batch that is replayed replaces what it wrote.
     """
     layout = Layout(service.kinds)
-    target = warehouse.table(f"{service.table}_landed", ["filename"], regroup=False)
+    target = warehouse.table(f"{service.table}_landed", ["filename"], regroup=None)
     target.ensure(f"{layout.columns}, filename string")
 
     def load(lines: DataFrame, _: int) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hailyard.operators.frames import among, with_evaluated
 from hailyard.operators.graphs import connected_components, page_rank
 from hailyard.operators.joins import broadcast_if_small, join_summary
+from hailyard.operators.layout import regroup_by_count
 from hailyard.operators.percentiles import exact_percentiles
 from hailyard.operators.profiling import duplicate_audit, null_profile
 from hailyard.operators.ranking import first_per_key, number_rows, with_running_max
@@ -80,6 +81,16 @@ def test_a_hot_key_is_split_when_its_summary_is_too_large_to_broadcast(spark):
         assert "skew=true" in final_plan(join_summary(rows, rows.groupBy("k").count(), ["k"]))
 
 
+def test_regrouping_by_count_splits_copies_and_keeps_small_groups_together(spark):
+    rows = spark.range(0, 60_000, numPartitions=1).selectExpr("if(id % 3 > 0, -1, id) AS v", "v % 20 AS day")
+    regrouped = regroup_by_count(rows, ["day"]).select("day", F.spark_partition_id().alias("task"))
+    placed = regrouped.collect()
+    assert Counter(row.day for row in placed) == Counter(row.day for row in rows.collect())
+    assert max(Counter(row.task for row in placed).values()) < 16_000
+    assert len(set(placed)) <= 21 + 3
+    assert "Sort [" in final_plan(regrouped)
+
+
 def test_only_a_small_side_is_broadcast(spark):
     with scoped_settings(spark, NO_BROADCAST):
         assert "BroadcastHashJoin" in final_plan(spark.range(9).join(broadcast_if_small(spark.range(99)), "id"))
