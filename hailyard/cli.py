@@ -93,7 +93,8 @@ def _load_month(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """load a range of months, resuming where an earlier backfill stopped"""
-    return backfill.backfill(_warehouse(spark, args), args.landing, SERVICES[args.service], args.first, args.last)
+    report = backfill.backfill(_warehouse(spark, args), args.landing, SERVICES[args.service], args.first, args.last)
+    return report.orderBy("filename")
 
 
 def _files_to_revenue(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 def plain_number(number: Column) -> Column:
     """Shortest plain spelling of a number with up to six decimals, so that 8.00 and 8 hash alike."""
     padded = number.cast("decimal(24,6)").cast("string")
-    return F.rtrim(F.rtrim(padded, F.lit("0")), F.lit("."))
+    return F.regexp_replace(padded, r"\.?0*$", "")
 
 
 def run_together(parts: Iterable[Column | str], separator: str = "") -> Column:

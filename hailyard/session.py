@@ -1,6 +1,7 @@
 """Spark session defaults, and the shared folder that holds intermediate results."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -20,6 +21,9 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_CACHE_LOCK = threading.Lock()
+
 
 def build_session(cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session on `cores` local cores, or on the cluster that spark-submit names."""
@@ -90,7 +94,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached inside the block. Blocks of a lost executor are recomputed."""
-    rows.persist()
+    # Without this setting a cached result keeps all shuffle partitions, however few rows it has.
+    with _CACHE_LOCK, scoped_settings(rows.sparkSession, {_COALESCE_CACHED: "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

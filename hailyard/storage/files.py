@@ -31,6 +31,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    system, located = hadoop_path(spark, path)
+    system.mkdirs(located)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a wildcard pattern, in name order."""
     return [status.getPath().toString() for status in _glob(spark, pattern)]

@@ -10,7 +10,7 @@ from hailyard.functions.macros import quote_name, quote_text
 from hailyard.operators.frames import no_rows
 from hailyard.operators.layout import Regrouping, regroup_by_size
 from hailyard.session import shared_folder, unique_name
-from hailyard.storage.files import absolute_path, escape_glob, exists, first_match
+from hailyard.storage.files import absolute_path, escape_glob, exists, first_match, make_folder
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -44,6 +44,7 @@ class Table:
         if self.spark.catalog.tableExists(self.name):
             return self
         adopting = exists(self.spark, self.path)
+        make_folder(self.spark, self.path)
         columns = _described(StructType.fromDDL(schema) if isinstance(schema, str) else schema, descriptions or {})
         partitioning = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
         self.spark.sql(

@@ -10,7 +10,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from hailyard.session import is_single_process, scoped_settings
 from hailyard.storage.files import escape_glob, first_match
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -57,5 +56,13 @@ class StreamRun:
 
 
 def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """All windows of a backlog are open at once, so a cluster keeps them on disk unless it is told otherwise."""
-    return {} if is_single_process(spark) or spark.conf.get(_STATE_STORE, None) else {_STATE_STORE: _ROCKSDB}
+    """Defaults for what the session leaves unset.
+
+    Nothing coalesces the partitions of state, so one machine gets one per core rather than 200. All windows of
+    a backlog are open at once, so a cluster keeps them on disk.
+    """
+    if is_single_process(spark):
+        name, value = "spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism)
+    else:
+        name, value = "spark.sql.streaming.stateStore.providerClass", _ROCKSDB
+    return {} if spark.conf.get(name, None) else {name: value}
