@@ -2,8 +2,10 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from contextlib import suppress
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,9 +15,9 @@ from hailyard.plans import build
 from hailyard.plans import jobs as models
 from hailyard.reports import audits, bikes, trips
 from hailyard.services import METERED, SERVICES
-from hailyard.session import build_session
+from hailyard.session import build_session, scoped_settings
 from hailyard.storage.database import URL_SETTING, Database
-from hailyard.storage.warehouse import Warehouse
+from hailyard.storage.warehouse import DEFAULT_SCHEMA, FOLDER_SETTING, SCHEMA_SETTING, Warehouse
 from hailyard.streaming import database as database_streams
 from hailyard.streaming import ingest, windows
 from hailyard.streaming import jobs as streams
@@ -74,7 +76,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """run one of the listed jobs over a data folder"""
-    return folder_jobs()[args.job](spark, args.data_dir)
+    settings = {FOLDER_SETTING: args.warehouse, SCHEMA_SETTING: args.schema} if args.warehouse else {}
+    with scoped_settings(spark, settings):
+        return folder_jobs()[args.job](spark, args.data_dir, **dict(args.set))
 
 
 def _build_models(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -112,14 +116,14 @@ def _to_database(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _watch_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """load each trip file once as it lands"""
     warehouse = _warehouse(spark, args)
-    run = StreamRun(f"{warehouse.folder}/checkpoints/{args.service}_files", every=args.every)
+    run = StreamRun(warehouse.checkpoint_of(f"{args.service}_files"), every=args.every)
     return ingest.watch_trip_files(warehouse, args.landing, SERVICES[args.service], run)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """keep a warehouse table up to date from a topic"""
     topic, warehouse = _topic(spark, args), _warehouse(spark, args)
-    run = StreamRun(f"{warehouse.folder}/checkpoints/{args.table}", args.start, args.every)
+    run = StreamRun(warehouse.checkpoint_of(args.table), args.start, args.every)
     if args.table == "minute_hits":
         return windows.count_minute_hits(topic, warehouse, run)
     if args.table == "route_sessions":
@@ -155,7 +159,7 @@ def _add_command(commands, name: str, action: Callable, stores: bool = True) ->
     options.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
     if stores:
         options.add_argument("--warehouse", required=True, help="folder of the tables")
-        options.add_argument("--schema", default="hailyard", help="catalog schema of the tables")
+        options.add_argument("--schema", default=DEFAULT_SCHEMA, help="catalog schema of the tables")
     return options
 
 
@@ -163,6 +167,11 @@ def _add_folder_commands(commands) -> None:
     options = _add_command(commands, "run", _run, stores=False)
     options.add_argument("job", choices=folder_jobs(), metavar="job")
     options.add_argument("data_dir")
+    options.add_argument("--warehouse", help="folder for what the job stores, instead of a scratch folder")
+    options.add_argument("--schema", default=DEFAULT_SCHEMA, help="catalog schema of the tables")
+    options.add_argument(
+        "--set", type=_parameter, action="append", default=[], metavar="NAME=VALUE", help="a date, JSON or text"
+    )
 
     options = _add_command(commands, "build-models", _build_models)
     options.add_argument("data_dir")
@@ -222,6 +231,14 @@ def _month(text: str) -> tuple[int, int]:
     return parsed.year, parsed.month
 
 
+def _parameter(assignment: str) -> tuple[str, object]:
+    name, text = assignment.split("=", 1)
+    for parse in (json.loads, date.fromisoformat):
+        with suppress(ValueError):
+            return name, parse(text)
+    return name, text
+
+
 def _required_parameters(function: Callable) -> list[str]:
     return [name for name, given in inspect.signature(function).parameters.items() if given.default is given.empty]
 

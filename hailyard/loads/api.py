@@ -88,7 +88,7 @@ def load_catalog(warehouse: Warehouse, requests: DataFrame, endpoints: Sequence[
 
 def api_rides_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all fleets' rides into one flat table with snake-case columns."""
-    return load_rides(Warehouse.scratch(spark, "api"), read_table(spark, data_dir, "api_pages"))
+    return load_rides(Warehouse.from_session(spark), read_table(spark, data_dir, "api_pages"))
 
 
 def api_rides_avg_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +101,7 @@ def api_rides_avg_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def api_catalog_load(spark: SparkSession, data_dir: str, endpoints: Sequence[str] = CATALOG_ENDPOINTS) -> DataFrame:
     """Load the catalogue endpoints by following their next-page links, one table each."""
-    return load_catalog(Warehouse.scratch(spark, "api"), read_table(spark, data_dir, "api_pages"), endpoints)
+    return load_catalog(Warehouse.from_session(spark), read_table(spark, data_dir, "api_pages"), endpoints)
 
 
 def api_listing_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,9 +114,9 @@ def api_listing_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def api_load_evolving_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the rides without a declared schema, first pages first, and describe the tables that result."""
-    warehouse = Warehouse.scratch(spark, "api")
+    warehouse = Warehouse.from_session(spark)
     records = read_records(warehouse, read_table(spark, data_dir, "api_pages"), ["rides"], Paging.NUMBERED, load_no=1)
-    rides = EvolvingTable(warehouse, "rides", RECORD_KEY)
+    rides = EvolvingTable(warehouse, "ride_records", RECORD_KEY)
     rides.load(records.where(F.col("page_no") == 1), load_no=1)
     rides.load(records.where(F.col("page_no") > 1), load_no=2)
     return rides.describe()

@@ -28,9 +28,9 @@ def newest_versions(records: DataFrame, *tie_breakers: str) -> DataFrame:
     return first_per_key(records, ["id"], [F.desc_nulls_last(column) for column in order])
 
 
-def merge_issues(warehouse: Warehouse, served: DataFrame) -> KeyedTable:
-    """Merge one batch into the `issues` table. An id's newest version in the batch replaces the stored one."""
-    issues = KeyedTable.by_id_range(warehouse, "issues")
+def merge_issues(warehouse: Warehouse, served: DataFrame, table: str = "issues") -> KeyedTable:
+    """Merge one batch into a table of issues. An id's newest version in the batch replaces the stored one."""
+    issues = KeyedTable.by_id_range(warehouse, table)
     issues.upsert(newest_versions(served, "title", "issue_state", "issue_number"))
     return issues
 
@@ -96,17 +96,17 @@ def sync_tracker(api: Api, warehouse: Warehouse, run_date: date) -> None:
 
 
 def issues_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge every poll, in order, into one table by id."""
-    warehouse, versions = Warehouse.scratch(spark, "tracker"), read_table(spark, data_dir, "issue_versions")
+    """Merge every poll, in order, into one table by id, whatever the issues' state or age."""
+    warehouse, versions = Warehouse.from_session(spark), read_table(spark, data_dir, "issue_versions")
     for served in _polls(versions).values():
-        merge_issues(warehouse, served)
-    issues = KeyedTable.by_id_range(warehouse, "issues").ensure(versions).read()
+        merge_issues(warehouse, served, "all_issues")
+    issues = KeyedTable.by_id_range(warehouse, "all_issues").ensure(versions).read()
     return issues.select("id", "issue_number", "poll_date", "issue_state", "title", "updated_at")
 
 
 def issues_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the open issues poll by poll, each run going on from the cursor that the last one saved."""
-    warehouse, versions = Warehouse.scratch(spark, "tracker"), read_table(spark, data_dir, "issue_versions")
+    warehouse, versions = Warehouse.from_session(spark), read_table(spark, data_dir, "issue_versions")
     for poll_date, served in _polls(versions).items():
         load_open_issues(warehouse, served, poll_date)
     issues = KeyedTable.by_id_range(warehouse, "issues").ensure(versions).read()
@@ -116,7 +116,7 @@ def issues_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def issue_comments_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the comments of every issue that the incremental load takes."""
     parents = versions_taken(read_table(spark, data_dir, "issue_versions"))
-    table = merge_comments(Warehouse.scratch(spark, "tracker"), parents, read_table(spark, data_dir, "issue_comments"))
+    table = merge_comments(Warehouse.from_session(spark), parents, read_table(spark, data_dir, "issue_comments"))
     login = F.col("author.login").alias("author__login")
     return table.read().select("id", "_issues_id", "issue_number", login, "body", "updated_at")
 

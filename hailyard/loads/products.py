@@ -43,13 +43,11 @@ def products_keep_columns(
     return write_json_lines(products, folder or scratch_folder(spark, "products"))
 
 
-def brand_avg_price(
-    spark: SparkSession, data_dir: str, keys: Sequence[str] = ("brand", "price"), warehouse: Warehouse | None = None
-) -> DataFrame:
+def brand_avg_price(spark: SparkSession, data_dir: str, keys: Sequence[str] = ("brand", "price")) -> DataFrame:
     """Write the reduced products as JSON files, and store the average price per brand computed from those."""
     if not {"brand", "price"} <= set(keys):
         raise ValueError(f"the keys to keep must include brand and price: {list(keys)}")
-    warehouse = warehouse or Warehouse.scratch(spark, "products")
+    warehouse = Warehouse.from_session(spark)
     reduced = product_values(spread(read_table(spark, data_dir, "product_docs")), keys)
     products = write_json_lines(reduced, f"{warehouse.folder}/products.json")
     return warehouse.table("brand_avg_price").replace(average_prices(products)).orderBy(F.desc("avg_price"), "brand")

@@ -1,7 +1,7 @@
 """Each model on its own, computed from the raw tables of a data folder.
 
 A mart run this way is planned together with the models before it, so only the columns and periods that it
-needs are read. Views and tables go to a new warehouse in the session's shared folder.
+needs are read. Views and tables go to the session's warehouse.
 """
 
 from datetime import date
@@ -27,23 +27,23 @@ from hailyard.storage.warehouse import Warehouse
 
 def stg_green_tripdata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the view of deduplicated, keyed and typed green trips."""
-    return publish_staging_view(_warehouse(spark), data_dir, GREEN)
+    return publish_staging_view(Warehouse.from_session(spark), data_dir, GREEN)
 
 
 def stg_yellow_tripdata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the view of deduplicated, keyed and typed yellow trips."""
-    return publish_staging_view(_warehouse(spark), data_dir, YELLOW)
+    return publish_staging_view(Warehouse.from_session(spark), data_dir, YELLOW)
 
 
 def stg_fhv_tripdata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the view of keyed for-hire trips that have a dispatching base."""
-    return publish_staging_view(_warehouse(spark), data_dir, FHV)
+    return publish_staging_view(Warehouse.from_session(spark), data_dir, FHV)
 
 
 def staging_test_run(spark: SparkSession, data_dir: str, test_run: bool = True, rows: int = 100) -> DataFrame:
     """Publish the green staging view for development, capped at its earliest trips."""
     parameters = ModelParameters(test_run=test_run, test_run_rows=rows)
-    return publish_staging_view(_warehouse(spark), data_dir, GREEN, parameters)
+    return publish_staging_view(Warehouse.from_session(spark), data_dir, GREEN, parameters)
 
 
 def dim_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,12 +53,12 @@ def dim_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact table of green and yellow trips, partitioned by pickup month."""
-    return fact_table(_warehouse(spark)).replace(plan_facts(spark, data_dir))
+    return fact_table(Warehouse.from_session(spark)).replace(plan_facts(spark, data_dir))
 
 
 def dim_fhv_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the for-hire trips between known zones, partitioned by pickup month."""
-    return for_hire_table(_warehouse(spark)).replace(plan_for_hire_trips(spark, data_dir))
+    return for_hire_table(Warehouse.from_session(spark)).replace(plan_for_hire_trips(spark, data_dir))
 
 
 def recent_trips(
@@ -119,14 +119,14 @@ def approx_route_p90(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_all_models(spark: SparkSession, data_dir: str, parameters: ModelParameters = DEFAULTS) -> DataFrame:
     """Build all nine models in dependency order and list their row counts."""
-    return build_models(_warehouse(spark), data_dir, parameters)
+    return build_models(Warehouse.from_session(spark), data_dir, parameters)
 
 
 def fact_trips_monthly_refresh(
     spark: SparkSession, data_dir: str, periods: tuple[str, ...] = ("2019", "2020-01")
 ) -> DataFrame:
     """Grow the fact table from the files of each period and then the rest, and total it by month."""
-    warehouse = _warehouse(spark)
+    warehouse = Warehouse.from_session(spark)
     zones = read_zones(spark, data_dir)
     waiting = {service: read_table(spark, data_dir, service.table) for service in METERED}
     for period in periods:
@@ -136,9 +136,5 @@ def fact_trips_monthly_refresh(
     return marts.revenue_by_month(refresh_facts(warehouse, waiting, zones).read())
 
 
-def _warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse.scratch(spark, "models")
-
-
 def _store(name: str, rows: DataFrame) -> DataFrame:
-    return _warehouse(rows.sparkSession).table(name).replace(rows)
+    return Warehouse.from_session(rows.sparkSession).table(name).replace(rows)

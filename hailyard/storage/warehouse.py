@@ -12,6 +12,10 @@ from hailyard.operators.layout import Regrouping, regroup_by_size
 from hailyard.session import shared_folder, unique_name
 from hailyard.storage.files import absolute_path, escape_glob, exists, first_match, make_folder
 
+FOLDER_SETTING = "spark.hailyard.warehouse.dir"
+SCHEMA_SETTING = "spark.hailyard.warehouse.schema"
+DEFAULT_SCHEMA = "hailyard"
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -126,6 +130,13 @@ class Warehouse:
         schema = unique_name(label)
         return cls(spark, schema, f"{shared_folder(spark)}/{schema}")
 
+    @classmethod
+    def from_session(cls, spark: SparkSession) -> "Warehouse":
+        """The warehouse named by `spark.hailyard.warehouse.dir`, or without that setting a new scratch one."""
+        if folder := spark.conf.get(FOLDER_SETTING, None):
+            return cls(spark, spark.conf.get(SCHEMA_SETTING, DEFAULT_SCHEMA), folder)
+        return cls.scratch(spark, DEFAULT_SCHEMA)
+
     def qualified(self, name: str) -> str:
         """The name by which SQL finds a table or view of this warehouse."""
         return f"{quote_name(self.schema)}.{quote_name(name)}"
@@ -141,6 +152,10 @@ class Warehouse:
         path = f"{self.folder}/{name}"
         return Table(self.spark, self.qualified(name), path, tuple(partition_by), tuple(cluster_by), regroup)
 
+    def checkpoint_of(self, table: str) -> str:
+        """The folder in which the stream that writes a table keeps its place."""
+        return f"{self.folder}/checkpoints/{table}"
+
     def declare_external(
         self, name: str, path: str, file_format: str, columns: str, options: Mapping[str, str] | None = None
     ) -> str:

@@ -1,6 +1,6 @@
 """The streaming jobs, run once over the message log and the tables of a data folder.
 
-Sinks and checkpoints go to a new warehouse in the session's shared folder.
+Sinks and checkpoints go to the session's warehouse, so with a lasting one a job takes only what is new.
 """
 
 from dataclasses import replace
@@ -27,12 +27,6 @@ def logged_topic(spark: SparkSession, data_dir: str, message_format: MessageForm
     return FolderTopic(spark, table_path(data_dir, "topic_messages"), message_format.topic)
 
 
-def fresh_target(spark: SparkSession) -> tuple[Warehouse, StreamRun]:
-    """An empty warehouse, and a run that keeps its checkpoints inside it."""
-    warehouse = Warehouse.scratch(spark, "streams")
-    return warehouse, StreamRun(f"{warehouse.folder}/checkpoints")
-
-
 def stream_events_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the test events into a table, with their epoch milliseconds as UTC times."""
     return _copy(spark, data_dir, EVENTS, "events")
@@ -50,12 +44,12 @@ def stream_trips_full(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_minute_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the test events per key and minute into a keyed table."""
-    return count_minute_hits(logged_topic(spark, data_dir, EVENTS), *fresh_target(spark))
+    return count_minute_hits(logged_topic(spark, data_dir, EVENTS), *_target(spark, "minute_hits"))
 
 
 def stream_route_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the streamed trips into sessions per route, each ending after five quiet minutes."""
-    return track_route_sessions(logged_topic(spark, data_dir, SHORT_TRIPS), *fresh_target(spark))
+    return track_route_sessions(logged_topic(spark, data_dir, SHORT_TRIPS), *_target(spark, "route_sessions"))
 
 
 def longest_streak(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,13 +61,13 @@ def stream_station_latest_status(spark: SparkSession, data_dir: str) -> DataFram
     """Stream the status feed into a table of every bike station's newest reading."""
     snapshots = stream_parquet(spark, table_path(data_dir, "station_feed"), SCHEMAS["station_feed"])
     snapshots = spread(snapshots, sized_like=read_table(spark, data_dir, "station_feed"))
-    return track_station_status(snapshots, *fresh_target(spark))
+    return track_station_status(snapshots, *_target(spark, "station_status"))
 
 
 def stream_decode_audit(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Count each topic's messages by what, if anything, is wrong with them."""
     topics = [logged_topic(spark, data_dir, message_format) for message_format in FORMATS.values()]
-    return audit_decoding(topics, *fresh_target(spark), strict)
+    return audit_decoding(topics, *_target(spark, "decode_audit"), strict)
 
 
 def stream_lateness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +83,8 @@ def publish_green_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_and_sessionize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay all stored green trips through a topic into route sessions, labelled with zone names."""
-    warehouse, run = fresh_target(spark)
+    warehouse = Warehouse.scratch(spark, "replay")
+    run = StreamRun(warehouse.checkpoint_of("route_sessions"))
     topic = FolderTopic(spark, f"{warehouse.folder}/topic", SHORT_TRIPS.topic)
     publish_trips(read_table(spark, data_dir, GREEN.table), topic)
     sessions = track_route_sessions(topic, warehouse, run, replace(SHORT_TRIPS, integer_type="bigint"), period="month")
@@ -99,6 +94,11 @@ def publish_and_sessionize(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _target(spark: SparkSession, table: str) -> tuple[Warehouse, StreamRun]:
+    warehouse = Warehouse.from_session(spark)
+    return warehouse, StreamRun(warehouse.checkpoint_of(table))
+
+
 def _copy(spark: SparkSession, data_dir: str, message_format: MessageFormat, table: str) -> DataFrame:
-    warehouse, run = fresh_target(spark)
+    warehouse, run = _target(spark, table)
     return copy_messages(logged_topic(spark, data_dir, message_format), message_format, warehouse, table, run)

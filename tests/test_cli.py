@@ -2,17 +2,19 @@ import pytest
 
 from hailyard.cli import folder_jobs, main
 from hailyard.services import YELLOW
+from hailyard.session import unique_name
 from hailyard.streaming.messages import EVENTS
 from hailyard.streaming.topics import FolderTopic
-from tests.samples import csv_line, deliver, event, land_file, trip, write_tables
+from tests.samples import at, csv_line, deliver, event, land_file, trip, write_tables
 from tests.support import tuples
 
 
 @pytest.fixture
 def hailyard(spark, tmp_path):
     def invoke(*arguments):
-        main([*map(str, arguments), "--output", str(tmp_path / "result")])
-        return spark.read.parquet(str(tmp_path / "result"))
+        output = str(tmp_path / unique_name("result"))
+        main([*map(str, arguments), "--output", output])
+        return spark.read.parquet(output)
 
     return invoke
 
@@ -33,6 +35,18 @@ def test_a_job_runs_by_name(hailyard, tmp_path):
     assert tuples(hailyard("run", "trips_per_vendor", folder)) == [("1", 1)]
 
 
+def test_a_job_takes_parameters_and_stores_in_the_named_warehouse(hailyard, warehouse, target, tmp_path):
+    folder = write_tables(tmp_path / "data", yellow_tripdata=[trip(YELLOW, "2019-01-02"), trip(YELLOW, "2019-01-03")])
+    hailyard("run", "recent_trips", folder, "--set", "run_date=2019-01-10", "--set", "days_back=7", *target)
+    assert warehouse.table("recent_trips").read().count() == 1
+
+
+def test_a_stream_job_run_again_in_one_warehouse_doubles_nothing(hailyard, target, tmp_path):
+    folder = write_tables(tmp_path / "data", topic_messages=[(EVENTS.topic, 0, 0, at("2025-01-01"), event(0))])
+    for _ in range(2):
+        assert hailyard("run", "stream_events_etl", folder, *target).count() == 1
+
+
 def test_a_backfill_keeps_to_its_months(hailyard, target, tmp_path):
     for month in ("2018-12", "2019-01", "2019-03"):
         land_file(tmp_path, YELLOW, month, [csv_line(YELLOW)])
