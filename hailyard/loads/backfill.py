@@ -71,17 +71,18 @@ def files_to_revenue(warehouse: Warehouse, landing: str, zones: DataFrame) -> Da
 def _load_step(warehouse: Warehouse, service: Service, files: Mapping[str, str]) -> DataFrame:
     """Load some files and count their rows from what is stored, so that a repeated step reports the same."""
     spark, names = warehouse.spark, list(files)
-    layout, lines = warehouse_layout(service), read_lines(spark, list(files.values()))
     staging = warehouse.table(f"{service.table}_backfill_staging")
-    batch, _ = run_concurrently(
+    layout, lines = warehouse_layout(service), read_lines(spark, list(files.values()))
+    good, bad = layout.split(staging.replace(with_warehouse_key(layout.judged_lines(lines), service)))
+    stored, _ = run_concurrently(
         spark,
-        lambda: staging.replace(with_warehouse_key(layout.good_rows(lines), service)),
-        lambda: quarantine(warehouse, service, layout.bad_lines(lines), names),
+        lambda: merge_into_warehouse(warehouse, good, service),
+        lambda: quarantine(warehouse, service, bad, names),
     )
     marked = {
         "listed": spark.range(1).select(F.explode(F.lit(names)).alias("filename")),
-        "good": batch,
-        "inserted": merge_into_warehouse(warehouse, batch, service),
+        "good": good,
+        "inserted": stored,
         "bad": quarantine_table(warehouse, service).read(),
     }
     rows = {mark: F.count_if(F.col("mark") == mark) for mark in marked}

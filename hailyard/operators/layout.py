@@ -59,7 +59,7 @@ def regroup_by_count(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         return rows
     tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(total / _ROWS_PER_WRITE_TASK))
     place = pick(starts, slot) + F.pmod(F.xxhash64(F.monotonically_increasing_id()), pick(sizes, slot))
-    # Sorting first gives a retried task the same row ids, in whatever order its input arrives.
-    in_fixed_order = rows.sortWithinPartitions(F.xxhash64(*rows.columns), *rows.columns)
-    assigned = in_fixed_order.withColumn("_task", (place / total * tasks).cast("int"))
+    # Sorting by content gives a retried task the same row ids, in whatever order its input arrives.
+    content = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    assigned = rows.sortWithinPartitions(content).withColumn("_task", (place / total * tasks).cast("int"))
     return assigned.repartitionById(tasks, "_task").drop("_task")

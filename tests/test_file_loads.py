@@ -48,7 +48,7 @@ def test_files_split_into_typed_rows_and_explained_rejects(warehouse, tmp_path,
     assert tuples(accepted.select("vendorid", "fare_amount")) == [(' "a\rb', -0.5), (None, None)]
 
 
-def test_each_file_loses_exactly_one_header_however_it_is_split(spark, tmp_path):
+def test_each_file_loses_exactly_one_header_however_it_is_split(spark, warehouse, tmp_path):
     header = ",".join(FHV.header)
     land_file(tmp_path, FHV, "2019-01", [for_hire_line(), header] * 20)
     for part in range(2):
@@ -56,8 +56,11 @@ def test_each_file_loses_exactly_one_header_however_it_is_split(spark, tmp_path)
     layout, lines = Layout(FHV.kinds), read_lines(spark, list(delivered_files(spark, tmp_path, FHV).values()))
     expected = {"fhv_tripdata_2019-01.csv": 20, "fhv_tripdata_2019-02.csv": 2}
     with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        assert Counter(row.filename for row in layout.bad_lines(lines).collect()) == expected
-        assert Counter(row.filename for row in layout.good_rows(lines).collect()) == expected
+        in_two_passes = layout.good_rows(lines), layout.bad_lines(lines)
+        in_one_pass = layout.split(warehouse.table("staging").replace(layout.judged_lines(lines)))
+        for rows, staged in zip(in_two_passes, in_one_pass):
+            assert Counter(row.filename for row in rows.collect()) == expected
+            assert tuples(staged) == tuples(rows)
 
 
 def test_a_month_that_is_missing_or_delivered_twice_is_an_error(warehouse, tmp_path):
