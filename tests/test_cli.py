@@ -2,7 +2,8 @@ import pytest
 
 from hailyard.cli import folder_jobs, main
 from hailyard.services import YELLOW
-from hailyard.session import unique_name
+from hailyard.session import scoped_settings, unique_name
+from hailyard.storage.database import URL_SETTING, Database
 from hailyard.streaming.messages import EVENTS
 from hailyard.streaming.topics import FolderTopic
 from tests.samples import at, csv_line, deliver, event, land_file, trip, write_tables
@@ -59,6 +60,28 @@ def test_a_stream_catches_up_with_a_log(spark, hailyard, target, tmp_path):
     assert tuples(hailyard("stream", "minute_hits", "--log", topic.path, *target).select("num_hits")) == [(2,)]
 
 
+def test_models_are_built_for_the_periods_given(hailyard, target, tmp_path):
+    folder = write_tables(tmp_path / "data", yellow_tripdata=[trip(YELLOW)])
+    built = hailyard("build-models", folder, "--fare-month", "2019-01", "--revenue-years", 2018, *target)
+    counts = dict(tuples(built.drop("materialization")))
+    assert (counts["monthly_fare_percentiles"], counts["quarterly_revenue_growth"]) == (1, 0)
+
+
+def test_landed_files_are_watched(hailyard, target, tmp_path):
+    land_file(tmp_path, YELLOW, "2019-01", [csv_line(YELLOW), "short"])
+    assert tuples(hailyard("watch-files", "yellow", tmp_path, *target).select("loaded_rows", "bad_lines")) == [(1, 1)]
+
+
+def test_files_and_streams_reach_the_database_that_the_session_names(spark, hailyard, target, tmp_path):
+    database = Database.from_session(spark)
+    file = land_file(tmp_path, YELLOW, "2019-01", [csv_line(YELLOW)] * 2)
+    topic = deliver(FolderTopic(spark, str(tmp_path / "log"), EVENTS.topic), event(0))
+    with scoped_settings(spark, {URL_SETTING: database.url}):
+        hailyard("to-database", "yellow", "trips", file, *target)
+        hailyard("stream-to-database", "events", "--log", topic.path, "--checkpoint", tmp_path / "checkpoint")
+    assert (database.count("trips"), database.count("events")) == (2, 1)
+
+
 def test_a_month_that_does_not_exist_is_refused():
     with pytest.raises(SystemExit):
         main(["load-month", "yellow", "2019-13", "landing", "--warehouse", "tables"])

@@ -6,9 +6,10 @@ from urllib.parse import urlsplit
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from hailyard.loads.backfill import backfill, files_to_revenue
-from hailyard.loads.database import ingest_files
+from hailyard.loads.database import database_export_and_query, ingest_files
 from hailyard.loads.manifest import register_files
 from hailyard.loads.monthly import load_month, load_warehouse_month, warehouse_table
 from hailyard.loads.quarantine import quarantine_table, split_files
@@ -20,7 +21,7 @@ from hailyard.sources.headed_csv import profile_column_types
 from hailyard.sources.trip_files import Layout, delivered_files, read_lines
 from hailyard.storage.database import Database
 from hailyard.storage.warehouse import Table, Warehouse
-from tests.samples import ZONES, arrow_table, at, csv_line, for_hire_line, frame, land_file, trip
+from tests.samples import ZONES, arrow_table, at, csv_line, for_hire_line, frame, land_file, trip, write_tables
 from tests.support import final_plan, tuples
 
 # Deliberately corrupted yellow lines, made up for the tests, with the reason and the column to be reported.
@@ -164,6 +165,17 @@ def test_gzipped_files_replace_a_database_table(spark, warehouse, tmp_path):
     assert quarantine_table(warehouse, YELLOW).read().count() == len(BAD_LINES)
 
 
+def test_an_export_can_be_repeated_unless_it_may_only_create(spark, tmp_path):
+    folder = write_tables(tmp_path, green_tripdata=[trip(GREEN), trip(GREEN, "2020-01-05", pulocationid=None)])
+    database = Database.from_session(spark)
+    database_export_and_query(spark, folder, database, create_only=True)
+    with pytest.raises(AnalysisException, match="already exists"):
+        database_export_and_query(spark, folder, database, create_only=True)
+    assert database.count("green_trips") == 2
+    totals = database_export_and_query(spark, folder, database)
+    assert tuples(totals.select("pulocationid", "zone", "trip_count")) == [(1, "Harbour", 1), (None, None, 1)]
+
+
 def test_overlapping_patterns_read_a_file_once(warehouse, tmp_path):
     land_file(tmp_path, FHV, "2019-01", [for_hire_line(dispatching_base_num=" b1 "), for_hire_line(None), "short"])
     land_file(tmp_path, FHV, "2021-01", [for_hire_line()])
