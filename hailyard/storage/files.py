@@ -37,6 +37,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(located)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path, at which nothing may exist."""
+    system, located = hadoop_path(spark, source)
+    if exists(spark, target) or not system.rename(located, hadoop_path(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a wildcard pattern, in name order."""
     return [status.getPath().toString() for status in _glob(spark, pattern)]
@@ -68,10 +75,15 @@ def read_marker(spark: SparkSession, path: str) -> str:
 
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
     """Set the text of a small file."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Set the content of a small file."""
     system, located = hadoop_path(spark, path)
     stream = system.create(located, True)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(content)
     finally:
         stream.close()
 
