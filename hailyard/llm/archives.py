@@ -17,10 +17,10 @@ from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hailyard.executors import arrow_path
 from hailyard.llm.arc import ArcRecord, DamagedArchive, read_arc
 from hailyard.llm.warc import IDENTICAL_PAYLOAD, digest, format_record, numeric_header, read_warc, split_http
 from hailyard.llm.workers import map_rows
@@ -133,7 +133,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 @contextmanager
 def open_archive(path: str) -> Iterator[BinaryIO]:
     """Read a file from inside a task, decompressed if its name ends in `.gz`."""
-    system, inner_path = _locate(path)
+    system, inner_path = arrow_path(path)
     with system.open_input_stream(inner_path, compression=None) as raw:
         buffered = io.BufferedReader(raw, 1024 * 1024)
         yield gzip.GzipFile(fileobj=buffered) if path.endswith(".gz") else buffered
@@ -142,17 +142,13 @@ def open_archive(path: str) -> Iterator[BinaryIO]:
 @contextmanager
 def create_file(path: str) -> Iterator[pa.NativeFile]:
     """Write a file from inside a task. It gets its name only when complete, so a lost task leaves no half of it."""
-    system, inner_path = _locate(path)
+    system, inner_path = arrow_path(path)
     attempt = f"{posixpath.dirname(inner_path)}/_attempt-{uuid.uuid4().hex}"
     with system.open_output_stream(attempt, compression=None, buffer_size=1024 * 1024) as output:
         yield output
     system.move(attempt, inner_path)
 
 
-def _locate(path: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", path), safe="/:@"))
-
-
 def _list_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
     listing = spark.read.format("binaryFile").options(pathGlobFilter=f"*.{extension}{{,.gz}}", recursiveFileLookup=True)
     return listing.load(escape_glob(folder)).select("path")

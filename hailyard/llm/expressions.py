@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hailyard.functions.macros import quote_name
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with `value` computed once.
@@ -16,4 +18,4 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def own_columns(rows: DataFrame) -> list[Column]:
     """All columns of `rows` in order, whatever characters their names hold."""
-    return [F.col("`" + name.replace("`", "``") + "`") for name in rows.columns]
+    return [F.col(quote_name(name)) for name in rows.columns]

@@ -96,9 +96,10 @@ def ablations(ledger: DataFrame, policy: Policy = PROSE_POLICY) -> DataFrame:
     """
     patterns = ledger.groupBy("failed_rules").agg(F.count("*").alias("documents"), F.sum("n_words").alias("words"))
     rules = [F.struct(F.lit(rule.name.lower()).alias("rule"), F.lit(rule.value).alias("bit")) for rule in Rule]
-    failures = patterns.select("*", F.inline(F.array(*rules))).where(F.col("failed_rules").bitwiseAND(F.col("bit")) != 0)
-    others = F.col("failed_rules").bitwiseXOR(F.col("bit"))
-    return failures.groupBy("rule", (~policy.keeps(F.col("bit"))).alias("enforced")).agg(
+    failed, bit = F.col("failed_rules"), F.col("bit")
+    failures = patterns.select("*", F.inline(F.array(*rules))).where(failed.bitwiseAND(bit) != 0)
+    others = failed.bitwiseXOR(bit)
+    return failures.groupBy("rule", (~policy.keeps(bit)).alias("enforced")).agg(
         F.sum("documents").alias("n_failed"),
         F.sum(F.when(policy.keeps(others), F.col("documents")).otherwise(0)).alias("n_decided"),
         F.sum(F.when(policy.keeps(others), F.col("words")).otherwise(0)).alias("words_decided"),

@@ -1,12 +1,8 @@
 """Running this package's Python code inside Spark tasks."""
 
-import io
 import sys
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise
-from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -16,16 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
-import hailyard
-from hailyard.session import scratch_folder
-from hailyard.storage.files import absolute_path, hadoop_path
+from hailyard.executors import supply_package
 
 Columns = Mapping[str, object]
 
 CHUNK_BYTES = 4 * 1024 * 1024
 
-_SUPPLIED_CONTEXTS = WeakSet()
-
 
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
@@ -62,7 +54,7 @@ def map_rows(rows: DataFrame, work: Callable[..., Iterable[tuple]], schema: str)
 
 def map_column(spark: SparkSession, column: str, work: Callable[[pa.Array], list], data_type: str) -> Column:
     """The values of `data_type` that `work` gives for batches of one column. No other column leaves the JVM."""
-    _supply_package(spark)
+    supply_package(spark)
     arrow_type = to_arrow_type(DataType.fromDDL(data_type))
 
     def convert(values: pa.Array) -> pa.Array:
@@ -81,26 +73,6 @@ def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _batch_maker(spark: SparkSession, schema: str) -> Callable[[Columns], pa.RecordBatch]:
-    _supply_package(spark)
+    supply_package(spark)
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
     return lambda columns: pa.RecordBatch.from_pydict(columns, arrow_schema)
-
-
-def _supply_package(spark: SparkSession) -> None:
-    """Make the package importable on executors, unless it was itself loaded from an archive sent along."""
-    context, package = spark.sparkContext, Path(hailyard.__file__).parent
-    if context in _SUPPLIED_CONTEXTS or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = absolute_path(spark, f"{scratch_folder(spark, package.name)}.zip")
-    system, located = hadoop_path(spark, path)
-    stream = system.create(located, False)
-    try:
-        stream.write(content.getvalue())
-    finally:
-        stream.close()
-    context.addPyFile(path)
-    _SUPPLIED_CONTEXTS.add(context)
