@@ -77,6 +77,8 @@ def _label_by_kmeans(profiles: DataFrame, clusters: int) -> DataFrame:
     # An unlucky start can leave a centre without members; another seed then gives all clusters some.
     for seed in _SEEDS:
         model = KMeans(k=clusters, seed=seed, tol=1e-9, maxIter=_MAX_ITERATIONS, predictionCol="label").fit(points)
+        if model.summary.numIter >= _MAX_ITERATIONS:
+            raise RuntimeError(f"k-means has not settled after {_MAX_ITERATIONS} rounds")
         if all(model.summary.clusterSizes):
             return model.transform(points)
     raise RuntimeError(f"k-means found no split into {clusters} non-empty clusters")

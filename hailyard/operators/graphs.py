@@ -1,17 +1,15 @@
 """Connected components and PageRank over tables of edges."""
 
-import math
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailyard.operators.joins import join_summary
+from hailyard.operators.joins import broadcast_if_small, join_summary
 from hailyard.session import checkpoint
+from hailyard.storage.scratch import working_tables
 
-# Up to this many nodes, PageRank is one linear system of at most a million coefficients.
-DIRECT_SOLVE_NODES = 1000
+_ROUNDS_PER_CHECK = 8
+# A pool that paid out everything at once could make the scores swing to and fro forever.
+_POOL_KEEPS = 0.25
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -53,61 +51,53 @@ def _is_star_forest(links: DataFrame) -> bool:
 
 
 def page_rank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    direct_solve_nodes: int = DIRECT_SOLVE_NODES,
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, max_rounds: int = 1000
 ) -> DataFrame:
     """The PageRank `score` of every `node`, from one `(src, dst)` row per observed move between two of them.
 
     Scores add up to 1, and a node that is never left spreads its score over all nodes. The moves, which are
-    the large input, are first counted per pair. If the nodes are few, so are the pairs, and the equations are
-    solved directly; otherwise scores are passed along with joins until they are within `tolerance`.
+    the large input, are first counted per pair. Scores are then passed along those pairs with joins, and
+    checkpointed every few rounds, until together they are within `tolerance`. Not getting there is an error.
     """
-    flows = edges.groupBy("src", "dst").agg(F.count("*").alias("moves"))
+    if not 0 <= damping < 1:
+        raise ValueError("damping must be at least 0 and less than 1")
     size = nodes.count()
+    scores = nodes.select("node", F.lit(1 / max(size, 1)).alias("score"))
     if size == 0:
-        return nodes.select("node", F.lit(0.0).alias("score"))
-    if size <= direct_solve_nodes:
-        return _solve_scores(nodes, flows, damping)
-    return _iterate_scores(nodes, size, checkpoint(flows), damping, tolerance)
-
-
-def _solve_scores(nodes: DataFrame, flows: DataFrame, damping: float) -> DataFrame:
-    ids = np.sort(nodes.toArrow()["node"].to_numpy())
-    src, dst, moves = (column.to_numpy() for column in flows.toArrow().columns)
-    passed = np.zeros((len(ids), len(ids)))
-    passed[np.searchsorted(ids, dst), np.searchsorted(ids, src)] = moves
-    passed[:, passed.sum(axis=0) == 0] = 1
-    passed /= passed.sum(axis=0)
-    scores = np.linalg.solve(np.eye(len(ids)) - damping * passed, np.full(len(ids), (1 - damping) / len(ids)))
-    return nodes.sparkSession.createDataFrame(pa.table({"node": ids, "score": scores}))
-
-
-def _iterate_scores(nodes: DataFrame, size: int, flows: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    departures = flows.groupBy("src").agg(F.sum("moves").alias("departures"))
-    shares = checkpoint(
-        join_summary(flows, departures, ["src"]).select(
-            F.col("src").alias("node"), "dst", (damping * F.col("moves") / F.col("departures")).alias("share")
-        )
+        return scores
+    # Every node sends at least `1 - kept` to the pool, so each round shrinks the error to `kept` of it or less.
+    kept = max(damping, 1 - _POOL_KEEPS) ** _ROUNDS_PER_CHECK
+    with working_tables(nodes.sparkSession, "page_rank") as store:
+        shares = broadcast_if_small(store(_shares(nodes, size, edges, damping)))
+        for _ in range(0, max_rounds, _ROUNDS_PER_CHECK):
+            before = scores
+            for _ in range(_ROUNDS_PER_CHECK):
+                passed = join_summary(shares, scores, ["node"]).groupBy(F.col("dst").alias("node"))
+                scores = passed.agg(F.sum(F.col("score") * F.col("share")).alias("score"))
+            scores = checkpoint(scores)
+            compared = join_summary(scores, before.withColumnRenamed("score", "before"), ["node"], "left")
+            change, total = compared.agg(
+                F.sum(F.abs(F.col("score") - F.zeroifnull("before"))),
+                F.sum(F.when(F.col("node").isNotNull(), F.col("score"))),
+            ).first()
+            if change * kept / (1 - kept) <= tolerance * total / 2:
+                return scores.dropna().withColumn("score", F.col("score") / total)
+    raise RuntimeError(f"the scores are not within {tolerance} after {max_rounds} rounds")
+
+
+def _shares(nodes: DataFrame, size: int, edges: DataFrame, damping: float) -> DataFrame:
+    """The `share` of its score that each `node` passes to a `dst` in one round.
+
+    What is to be spread evenly goes through a pool, the null node, so the total stays 1 without being summed up.
+    """
+    moves = edges.groupBy(F.col("src").alias("node"), "dst").agg(F.count("*").alias("moves"))
+    departures = moves.groupBy("node").agg(F.sum("moves").alias("departures"))
+    along_moves = join_summary(moves, departures, ["node"]).select(
+        "node", "dst", (damping * F.col("moves") / F.col("departures")).alias("share")
+    )
+    pool, unpassed = F.lit(None), F.nvl2("departures", F.lit(1 - damping), F.lit(1.0))
+    return (
+        along_moves.union(nodes.join(departures, "node", "left").select("node", pool, unpassed))
+        .union(nodes.select(pool, "node", F.lit((1 - _POOL_KEEPS) / size)))
+        .union(nodes.sparkSession.range(1).select(pool, pool, F.lit(_POOL_KEEPS)))
     )
-    # What is not passed along a flow is spread evenly, so it can be left out here and restored by scaling.
-    scores = checkpoint(nodes.select("node", F.lit(1 / size).alias("score")))
-    total = 1.0
-    for _ in range(math.ceil(math.log(tolerance * (1 - damping), damping))):
-        received = (
-            join_summary(shares, scores.select("node", "score"), ["node"])
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("score") * F.col("share")).alias("received"))
-        )
-        score = 1 / size + F.coalesce("received", F.lit(0.0))
-        scores = checkpoint(
-            scores.join(received, "node", "left").select(
-                "node", F.abs(score - F.col("score")).alias("change"), score.alias("score")
-            )
-        )
-        total, change = scores.agg(F.sum("score"), F.sum("change")).first()
-        if change < tolerance * (1 - damping):
-            break
-    return scores.select("node", (F.col("score") / total).alias("score"))
