@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from hailyard.analysis.fares import SECONDS_RANGE, is_plausible
 from hailyard.functions.times import seconds_between, wall_clock
 from hailyard.services import YELLOW
-from hailyard.session import scratch_folder
+from hailyard.session import scratch_folder, unique_name
 from hailyard.sources.datasets import read_table
+from hailyard.storage.files import escape_glob, matching_paths, move
 
 _FEATURES = {
     "log_miles": "ln(trip_distance)",
@@ -52,12 +53,33 @@ def train(trips: DataFrame) -> PipelineModel:
     return Pipeline(stages=stages).fit(trips.withColumn("log_seconds", F.log("actual_seconds")))
 
 
+def save_version(spark: SparkSession, model: PipelineModel, folder: str) -> None:
+    """Add a model to `folder` under the next version number, which it gets only once it is complete."""
+    latest = max((int(path.rpartition("-")[2]) for path in _versions(spark, folder)), default=0)
+    unfinished = f"{folder}/{unique_name('saving')}"
+    model.save(unfinished)
+    move(spark, unfinished, f"{folder}/version-{latest + 1:06d}")
+
+
+def load_latest(spark: SparkSession, folder: str) -> PipelineModel:
+    """The newest model that `save_version` has put in `folder`."""
+    if not (versions := _versions(spark, folder)):
+        raise FileNotFoundError(f"{folder} holds no model")
+    return PipelineModel.load(versions[-1])
+
+
 def trip_duration_model(
     spark: SparkSession, data_dir: str, train_before: date = date(2020, 1, 1), model_path: str | None = None
 ) -> DataFrame:
-    """Train on the trips before a day, save the model for later scoring, and predict the trips from that day on."""
+    """Train on the trips before a day, save the model as a new version, and predict the trips from that day on."""
     trips = usable_trips(read_table(spark, data_dir, YELLOW.table))
     is_past = F.col(YELLOW.pickup) < wall_clock(train_before)
+    if trips.isEmpty():
+        return trips.withColumn("predicted_seconds", F.lit(None).cast("double"))
     model = train(trips.where(is_past))
-    model.save(model_path or scratch_folder(spark, "travel_time_model"))
+    save_version(spark, model, model_path or scratch_folder(spark, "travel_time_model"))
     return model.transform(trips.where(~is_past))
+
+
+def _versions(spark: SparkSession, folder: str) -> list[str]:
+    return matching_paths(spark, f"{escape_glob(folder)}/version-[0-9]*")

@@ -1,10 +1,11 @@
+from datetime import date
+
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 
 from hailyard.analysis.bases import base_networks
 from hailyard.analysis.fares import fare_rate_fit
-from hailyard.analysis.travel_time import trip_duration_model
+from hailyard.analysis.travel_time import load_latest, trip_duration_model
 from hailyard.analysis.zones import zone_demand_clusters, zone_flow_rank
 from hailyard.expected import expected_sql
 from hailyard.services import FHV, GREEN, YELLOW
@@ -37,6 +38,7 @@ def test_a_tariff_is_recovered_unless_miles_and_minutes_move_together(spark, tmp
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_travel_times_beat_the_median_on_later_trips(spark, tmp_path, scale):
     data_dir, path = sample_data(scale), str(tmp_path / "model")
+    trip_duration_model(spark, data_dir, train_before=date(2019, 7, 1), model_path=path)
     predicted = trip_duration_model(spark, data_dir, model_path=path)
     held_out = f"{USABLE_TRIPS} AND year(tpep_pickup_datetime) >= 2020"
     assert_matches_sql(predicted.drop("predicted_seconds"), data_dir, held_out)
@@ -47,7 +49,7 @@ def test_travel_times_beat_the_median_on_later_trips(spark, tmp_path, scale):
     assert np.isfinite(guessed).all() and (guessed > 0).all()
 
     known_at_pickup = predicted.select(YELLOW.pickup, "trip_distance")
-    rescored = PipelineModel.load(path).transform(known_at_pickup)
+    rescored = load_latest(spark, path).transform(known_at_pickup)
     assert tuples(rescored) == tuples(predicted.select(*known_at_pickup.columns, "predicted_seconds"))
 
 
@@ -87,6 +89,12 @@ def test_no_zone_is_nearer_to_another_cluster(spark, scale):
         assert all(distance <= np.linalg.norm(profile - mean) + 1e-6 for mean in means.values())
 
 
+def test_clustering_that_has_not_settled_is_an_error(spark, data_dir, monkeypatch):
+    monkeypatch.setattr("hailyard.analysis.zones._MAX_ITERATIONS", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        zone_demand_clusters(spark, data_dir)
+
+
 def test_few_distinct_profiles_give_few_clusters(spark, tmp_path):
     hours = {1: "08", 2: "20", 3: "08"}
     rows = [trip(FHV, f"2019-01-05 {hour}:00:00", pulocationid=zone) for zone, hour in hours.items()] * 10
