@@ -7,13 +7,16 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hailyard.functions.macros import quote_name
 from hailyard.operators.frames import pick
 
-Regrouping = Callable[[DataFrame, Sequence[str]], DataFrame]
+Regrouping = Callable[[DataFrame, Sequence[str], DataFrame], DataFrame]
 
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 _ROWS_PER_WRITE_TASK = 2_000_000
 _SLOTS = 4096
+# Multiples of this fraction cover the range from 0 to 1 evenly, however few there are.
+_GOLDEN_STEP = (math.sqrt(5) - 1) / 2
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -31,35 +34,37 @@ def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     return rows.repartition(cores) if size < cores * _SMALLEST_SPLIT_BYTES else rows
 
 
-def regroup_by_size(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def regroup_by_size(rows: DataFrame, columns: Sequence[str], sized_like: DataFrame) -> DataFrame:
     """Bring rows with equal values together for a partitioned write, splitting groups too large for one task.
 
+    `sized_like` are the rows themselves, or rows much like them that are cheaper to look at.
+
     A write that is only a fraction of one task's share spends its time on creating files. Rebalancing would
     leave all of those to a single task, so such a write is hashed over the cores instead.
     """
     spark = rows.sparkSession
-    task_share = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    if 8 * estimated_bytes(rows) < spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(task_share):
+    advised = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    if 8 * estimated_bytes(sized_like) < spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advised):
         return rows.repartition(spark.sparkContext.defaultParallelism, *columns)
     return rows.hint("rebalance", *columns)
 
 
-def regroup_by_count(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Like `regroup_by_size`, for rows that may hold masses of exact copies and are cheap to read twice.
+def regroup_by_count(rows: DataFrame, columns: Sequence[str], sized_like: DataFrame) -> DataFrame:
+    """Like `regroup_by_size`, for rows that may hold masses of exact copies.
 
-    Copies compress to almost nothing, so a split by bytes would not notice them. Here the groups, hashed to a
-    fixed number of slots, are counted and laid end to end, and that line is cut into equal tasks.
+    Copies compress to almost nothing, so a split by bytes would not notice them. Here the groups of `sized_like`,
+    hashed to a fixed number of slots, are counted and laid end to end, and that line is cut into equal tasks.
+    Only the copies that come from one task stay together.
     """
     slot = F.pmod(F.hash(*columns), F.lit(_SLOTS))
-    counted = dict(rows.groupBy(slot).count().collect())
+    counted = dict(sized_like.groupBy(slot).count().collect())
     sizes = [counted.get(number, 0) for number in range(_SLOTS)]
     starts = [0, *accumulate(sizes)]
     total = starts.pop()
     if total == 0:
         return rows
     tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(total / _ROWS_PER_WRITE_TASK))
-    place = pick(starts, slot) + F.pmod(F.xxhash64(F.monotonically_increasing_id()), pick(sizes, slot))
-    # Sorting by content gives a retried task the same row ids, in whatever order its input arrives.
-    content = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
-    assigned = rows.sortWithinPartitions(content).withColumn("_task", (place / total * tasks).cast("int"))
-    return assigned.repartitionById(tasks, "_task").drop("_task")
+    # A row's content and the task that it comes from are the same on a retry, in whatever order the rows arrive.
+    salt = F.pmod(F.hash(*map(quote_name, rows.columns)) / 2**32 + F.spark_partition_id() * _GOLDEN_STEP, F.lit(1.0))
+    place = pick(starts, slot) + salt * pick(sizes, slot)
+    return rows.withColumn("_task", (place / total * tasks).cast("int")).repartitionById(tasks, "_task").drop("_task")

@@ -7,7 +7,7 @@ from datetime import datetime
 from itertools import pairwise
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,6 +16,7 @@ from hailyard.session import is_single_process, scratch_folder, unique_name
 
 URL_SETTING = "spark.hailyard.jdbc.url"
 _WRITE_ATTEMPTS = 3
+_HAVE_RENAME_TABLE = ("jdbc:derby:", "jdbc:db2:")
 
 
 class RowCountMismatch(RuntimeError):
@@ -58,8 +59,12 @@ class Database:
         return self._fill(table, rows, "errorifexists")
 
     def replace(self, table: str, rows: DataFrame) -> int:
-        """Create or replace a table and return its row count."""
-        return self._fill(table, rows, "overwrite")
+        """Create or replace a table and return its row count. The old one stays until the new one is complete."""
+        self.ensure(table, rows.schema)
+        stage, stored = self._stage(table, rows)
+        rename = "RENAME TABLE {} TO {}" if self.url.startswith(_HAVE_RENAME_TABLE) else "ALTER TABLE {} RENAME TO {}"
+        self.execute(f"DROP TABLE {table}", rename.format(stage, table))
+        return stored
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to a table, all or none."""
@@ -68,19 +73,13 @@ class Database:
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Add rows to a table in place of the stored rows with the same key, nulls matching each other."""
-        names = [_quoted(name) for name in key]
-        equal = " AND ".join(f"s.{name} = {table}.{name}" for name in names)
-        has_null = " OR ".join(f"{table}.{name} IS NULL" for name in names)
-        alike = " AND ".join(
-            f"(s.{name} = {table}.{name} OR s.{name} IS NULL AND {table}.{name} IS NULL)" for name in names
-        )
         with self._staged(table, rows) as stage:
-            # Only plain equality can use an index or a hash join, so the few keys with a null are matched apart.
-            self.execute(
-                f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {stage} s WHERE {equal})",
-                f"DELETE FROM {table} WHERE ({has_null}) AND EXISTS (SELECT 1 FROM {stage} s WHERE {alike})",
-                self._copy_statement(stage, table, rows.columns),
-            )
+            self.execute(*self._delete_statements(table, stage, key), self._copy_statement(stage, table, rows.columns))
+
+    def delete(self, table: str, keys: DataFrame) -> None:
+        """Remove the rows of a table that agree with one of `keys` in all its columns, nulls matching each other."""
+        with self._staged(table, keys) as stage:
+            self.execute(*self._delete_statements(table, stage, keys.columns))
 
     def read_table(self, table: str, split_by: str | None = None, cut_points: Sequence = ()) -> DataFrame:
         """A whole table, read by one task per range of `split_by` between the cut points and one for its nulls."""
@@ -91,6 +90,16 @@ class Database:
         predicates = [f"{name} IS NULL", f"{name} < {cuts[0]}", *ranges, f"{name} >= {cuts[-1]}"]
         return self.spark.read.jdbc(self.url, table, predicates=predicates, properties=self._properties)
 
+    def read_in_parallel(self, table: str, split_by: str) -> DataFrame:
+        """A whole table, in even ranges of a time or number column with few values, which the database counts."""
+        name = _quoted(split_by)
+        tally = f"SELECT {name}, COUNT(*) AS row_count FROM {table} WHERE {name} IS NOT NULL GROUP BY {name}"
+        counts = self.query(tally).toDF("value", "rows")
+        share = F.sum("rows").over(Window.orderBy("value")) / F.sum("rows").over(Window.partitionBy())
+        ranges = counts.withColumn("range", F.ceil(share * max(self.connections - 1, 2))).groupBy("range")
+        starts = sorted(start for _, start in ranges.agg(F.min("value")).collect())
+        return self.read_table(table, split_by, starts[1:])
+
     def even_cut_points(self, rows: DataFrame, column: str) -> list:
         """Values of a time or number column that divide `rows` evenly among the connections.
 
@@ -145,16 +154,39 @@ class Database:
                 return stored
         raise RowCountMismatch(f"{table} holds {stored} rows instead of {expected}")
 
+    def _stage(self, table: str, rows: DataFrame) -> tuple[str, int]:
+        """The name and row count of a new table that holds `rows`. A failure leaves no such table behind."""
+        stage = unique_name(table)
+        self.ensure(stage, rows.schema)
+        try:
+            return stage, self._fill(stage, rows, "append")
+        except BaseException:
+            self.execute(f"DROP TABLE {stage}")
+            raise
+
     @contextmanager
     def _staged(self, table: str, rows: DataFrame) -> Iterator[str]:
         self.ensure(table, rows.schema)
-        stage = unique_name(table)
-        self.create(stage, rows)
+        stage, _ = self._stage(table, rows)
         try:
             yield stage
         finally:
             self.execute(f"DROP TABLE {stage}")
 
+    @staticmethod
+    def _delete_statements(table: str, stage: str, key: Sequence[str]) -> tuple[str, str]:
+        names = [_quoted(name) for name in key]
+        equal = " AND ".join(f"s.{name} = {table}.{name}" for name in names)
+        has_null = " OR ".join(f"{table}.{name} IS NULL" for name in names)
+        alike = " AND ".join(
+            f"(s.{name} = {table}.{name} OR s.{name} IS NULL AND {table}.{name} IS NULL)" for name in names
+        )
+        # Only plain equality can use an index or a hash join, so the few keys with a null are matched apart.
+        return (
+            f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {stage} s WHERE {equal})",
+            f"DELETE FROM {table} WHERE ({has_null}) AND EXISTS (SELECT 1 FROM {stage} s WHERE {alike})",
+        )
+
     @staticmethod
     def _copy_statement(source: str, target: str, columns: Sequence[str]) -> str:
         names = ", ".join(map(_quoted, columns))

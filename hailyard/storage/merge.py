@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hailyard.functions.macros import quote_name
 from hailyard.operators.frames import among
 from hailyard.operators.joins import broadcast_if_small, join_summary
 from hailyard.operators.ranking import first_per_key
@@ -36,20 +37,21 @@ def append_new_rows(target: Table, batch: DataFrame, key: str, delivery: str, st
         .drop("_last")
     )
     with cached(contested):
+        new = batch
         if contested.count():
             firsts = broadcast_if_small(contested.select(key, "_first"))
-            batch = join_summary(batch, firsts, [key], "left_anti", also=[F.col(delivery) > F.col("_first")])
-        target.append(batch)
+            new = join_summary(batch, firsts, [key], "left_anti", also=[F.col(delivery) > F.col("_first")])
+        target.append(new, sized_like=batch)
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, partitioned by a function of the key.
 
-    An upsert rewrites only the partitions that its batch falls in. They are first written beside the table
-    and then published; if the job stops while publishing, the next use of the table finishes it, so rows that
-    merely shared a partition with the batch are never lost. This handle is for the job that owns the table;
-    everyone else reads it through the catalog.
+    An upsert appends new keys and rewrites only the partitions in which a stored row changes. Those are first
+    written beside the table and then published; if the job stops while publishing, the next use of the table
+    finishes it, so rows that merely shared a partition with the batch are never lost. This handle is for the job
+    that owns the table; everyone else reads it through the catalog.
     """
 
     table: Table
@@ -90,23 +92,39 @@ class KeyedTable:
         self.ensure(batch)._publish()
         if prefer:
             batch = first_per_key(batch, self.key, prefer)
-        (partition,) = self.table.partition_by
         with cached(self._partitioned(batch)) as incoming:
-            touched = incoming.agg(F.collect_set(F.struct(partition))).first()[0]
-            if not touched:
+            if not (touched := self._partitions_of(incoming)):
                 return
-            stored = self.table.read().where(among(F.col(partition), (value for (value,) in touched)))
+            stored = self.table.read().where(self._is_in(touched))
             if stored.isEmpty():
                 self.table.refill(incoming)
                 return
-            if prefer:
-                merged = first_per_key(stored.unionByName(incoming), self.key, prefer)
-            else:
-                merged = join_summary(stored, incoming.select(*self.key), self.key, "left_anti").unionByName(incoming)
-            merged.write.parquet(self._staged_rows, mode="overwrite")
-        write_marker(self.table.spark, self._stage_marker, _UNPUBLISHED)
+            rivals = join_summary(stored, broadcast_if_small(incoming.select(*self.key)), self.key, "left_semi")
+            winners = first_per_key(rivals.unionByName(incoming), self.key, prefer) if prefer else incoming
+            content = F.struct(*map(quote_name, stored.columns))
+            compared = join_summary(winners, rivals.select(*self.key, content.alias("_stored")), self.key, "left")
+            changes = compared.where(~content.eqNullSafe(F.col("_stored")))
+            with cached(changes.select(*winners.columns, F.isnotnull("_stored").alias("_replaces"))) as marked:
+                self._apply(marked.drop("_replaces"), self._partitions_of(marked.where("_replaces")))
         self._publish()
 
+    def _apply(self, changes: DataFrame, to_rewrite: list) -> None:
+        """Stage the partitions `to_rewrite` with their changes, and append the changes to all others."""
+        rewritten = F.coalesce(self._is_in(to_rewrite), F.lit(False))
+        if to_rewrite:
+            changed_keys = broadcast_if_small(changes.select(*self.key))
+            kept = join_summary(self.table.read().where(rewritten), changed_keys, self.key, "left_anti")
+            kept.unionByName(changes.where(rewritten)).write.parquet(self._staged_rows, mode="overwrite")
+            write_marker(self.table.spark, self._stage_marker, _UNPUBLISHED)
+        if not changes.where(~rewritten).isEmpty():
+            self.table.append(changes.where(~rewritten))
+
+    def _partitions_of(self, rows: DataFrame) -> list:
+        return [value for (value,) in rows.agg(F.collect_set(F.struct(*self.table.partition_by))).first()[0]]
+
+    def _is_in(self, partitions: list) -> Column:
+        return among(F.col(self.table.partition_by[0]), partitions)
+
     @property
     def _staged_rows(self) -> str:
         return f"{self.table.path}.merge/rows"

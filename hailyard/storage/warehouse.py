@@ -10,7 +10,17 @@ from hailyard.functions.macros import quote_name, quote_text
 from hailyard.operators.frames import no_rows
 from hailyard.operators.layout import Regrouping, regroup_by_size
 from hailyard.session import shared_folder, unique_name
-from hailyard.storage.files import absolute_path, escape_glob, exists, first_match, make_folder
+from hailyard.storage.files import (
+    absolute_path,
+    escape_glob,
+    exists,
+    first_match,
+    make_folder,
+    matching_paths,
+    move,
+    read_marker,
+    write_marker,
+)
 
 FOLDER_SETTING = "spark.hailyard.warehouse.dir"
 SCHEMA_SETTING = "spark.hailyard.warehouse.schema"
@@ -18,6 +28,9 @@ DEFAULT_SCHEMA = "hailyard"
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# How far the replacement of a table has come.
+_WRITTEN, _CLEARED, _SWITCHED = "written", "cleared", "switched"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -47,6 +60,7 @@ class Table:
         """Create the table if the catalog lacks it, adopting any files already at its path."""
         if self.spark.catalog.tableExists(self.name):
             return self
+        self._switch()
         adopting = exists(self.spark, self.path)
         make_folder(self.spark, self.path)
         columns = _described(StructType.fromDDL(schema) if isinstance(schema, str) else schema, descriptions or {})
@@ -60,15 +74,23 @@ class Table:
         return self
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Create or replace the table, columns included, and return it as read back."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        writer = self._laid_out(rows).write.option("partitionOverwriteMode", "static")
-        writer.parquet(self.path, mode="overwrite", partitionBy=list(self.partition_by))
+        """Create or replace the table, columns included, and return it as read back.
+
+        The new rows are written beside the table, which stays as it is unless they are complete. If the job
+        stops while they are moved in, the next `ensure` or `replace` finishes that.
+        """
+        self._switch()
+        if exists(self.spark, self.path) or self.spark.catalog.tableExists(self.name):
+            _overwrite(self._laid_out(rows, rows), f"{self.path}.next/rows", self.partition_by)
+            write_marker(self.spark, self._switch_marker, _WRITTEN)
+            self._switch()
+        else:
+            _overwrite(self._laid_out(rows, rows), self.path, self.partition_by)
         return self.ensure(rows.schema).read().select(*map(quote_name, rows.columns))
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows, matching columns by name."""
-        self._insert(rows, overwrite=False)
+    def append(self, rows: DataFrame, sized_like: DataFrame | None = None) -> None:
+        """Add rows, matching columns by name. If they are costly, `sized_like` stands in for them in `regroup`."""
+        self._insert(rows, overwrite=False, sized_like=sized_like)
 
     def refill(self, rows: DataFrame, partitions: Iterable[tuple] = ()) -> None:
         """Replace the partitions that `rows` fall in, or all content if the table has no partitions.
@@ -100,18 +122,35 @@ class Table:
     def _first_file(self, values: tuple) -> str | None:
         return first_match(self.spark, f"{escape_glob(self._folder_of(values))}/part-*")
 
-    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
+    @property
+    def _switch_marker(self) -> str:
+        return f"{self.path}.next/state"
+
+    def _switch(self) -> None:
+        state = read_marker(self.spark, self._switch_marker)
+        if state == _WRITTEN:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+            # A partitioned write of no rows leaves no file.
+            _overwrite(self.spark.range(0).selectExpr("id", "id AS part"), self.path, ["part"])
+            write_marker(self.spark, self._switch_marker, _CLEARED)
+        if state in (_WRITTEN, _CLEARED):
+            for entry in matching_paths(self.spark, f"{escape_glob(self.path)}.next/rows/{{part-*,*=*}}"):
+                move(self.spark, entry, f"{self.path}/{entry.rpartition('/')[2]}")
+            write_marker(self.spark, self._switch_marker, _SWITCHED)
+
+    def _insert(self, rows: DataFrame, overwrite: bool, sized_like: DataFrame | None = None) -> None:
         stored = self.spark.table(self.ensure(rows.schema).name).schema
         aligned = rows.selectExpr([quote_name(name) for name in stored.names])
         if self.partition_by and rows.sparkSession is not self.spark:
             # A stream's batches come in a session without adaptive execution, which could not split a hot
             # partition. A union runs in the session of its left side.
             aligned = no_rows(self.spark, stored).union(aligned)
-        self._laid_out(aligned).write.insertInto(self.name, overwrite=overwrite)
+        laid_out = self._laid_out(aligned, aligned if sized_like is None else sized_like)
+        laid_out.write.insertInto(self.name, overwrite=overwrite)
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
+    def _laid_out(self, rows: DataFrame, sized_like: DataFrame) -> DataFrame:
         if self.partition_by and self.regroup:
-            rows = self.regroup(rows, self.partition_by)
+            rows = self.regroup(rows, self.partition_by, sized_like)
         return rows.sortWithinPartitions(*self.partition_by, *self.cluster_by) if self.cluster_by else rows
 
 
@@ -173,6 +212,11 @@ class Warehouse:
         return self.spark.table(self.qualified(name))
 
 
+def _overwrite(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    writer = rows.write.option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+
+
 def _described(schema: StructType, descriptions: Mapping[str, str]) -> StructType:
     comments = {name: {"comment": text} for name, text in descriptions.items()}
     return StructType([StructField(f.name, f.dataType, True, comments.get(f.name)) for f in schema.toNullable()])

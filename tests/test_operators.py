@@ -74,21 +74,24 @@ def test_a_hot_key_is_split_when_its_summary_is_too_large_to_broadcast(spark):
     scaled_down = {
         **NO_BROADCAST,
         "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
     }
     with scoped_settings(spark, scaled_down):
-        assert "skew=true" in final_plan(join_summary(rows, rows.groupBy("k").count(), ["k"]))
+        joined = join_summary(rows, rows.groupBy("k").count(), ["k"])
+        assert "skew=true" in final_plan(joined)
+        assert "skew=true" in final_plan(joined.groupBy("k").agg(F.max("text"), F.max("count")))
 
 
 def test_regrouping_by_count_splits_copies_and_keeps_small_groups_together(spark):
-    rows = spark.range(0, 60_000, numPartitions=1).selectExpr("if(id % 3 > 0, -1, id) AS v", "v % 20 AS day")
-    regrouped = regroup_by_count(rows, ["day"]).select("day", F.spark_partition_id().alias("task"))
+    rows = spark.range(0, 60_000, numPartitions=200).selectExpr("if(id % 3 > 0, -1, id) AS v", "v % 20 AS day")
+    regrouped = regroup_by_count(rows, ["day"], rows).select("day", F.spark_partition_id().alias("task"))
     placed = regrouped.collect()
     assert Counter(row.day for row in placed) == Counter(row.day for row in rows.collect())
     assert max(Counter(row.task for row in placed).values()) < 16_000
     assert len(set(placed)) <= 21 + 3
-    assert "Sort [" in final_plan(regrouped)
+    assert "Sort [" not in final_plan(regrouped)
 
 
 def test_only_a_small_side_is_broadcast(spark):
@@ -133,16 +136,17 @@ def test_components_equal_a_flood_fill(spark):
     assert tuples(found) == sorted((node, root) for node, root in label.items() if node != root)
 
 
-@pytest.mark.parametrize("direct_solve_nodes", [1000, 0])
-def test_page_rank_satisfies_its_equations(spark, direct_solve_nodes):
-    nodes, damping = [1, 2, 3, 4, 9], 0.3
+def test_page_rank_satisfies_its_equations_or_fails(spark):
+    nodes, damping = [1, 2, 3, 4, 9], 0.85
     moves = [(1, 2)] * 3 + [(1, 1), (2, 3), (3, 1), (3, 4)]
     edges = frame(spark, "src bigint, dst bigint", moves)
-    ranked = page_rank(frame(spark, "node bigint", zip(nodes)), edges, damping, 1e-4, direct_solve_nodes)
+    with pytest.raises(RuntimeError, match="after 8 rounds"):
+        page_rank(frame(spark, "node bigint", zip(nodes)), edges, max_rounds=8)
+    ranked = page_rank(frame(spark, "node bigint", zip(nodes)), edges, damping, 1e-6)
     scores, departures, passed = dict(tuples(ranked)), Counter(src for src, _ in moves), defaultdict(float)
     for src, dst in moves:
         passed[dst] += scores[src] / departures[src]
     idle = sum(scores[node] for node in nodes if node not in departures) / len(nodes)
     assert sum(scores.values()) == pytest.approx(1)
     implied = {node: (1 - damping) / len(nodes) + damping * (passed[node] + idle) for node in nodes}
-    assert scores == pytest.approx(implied, abs=1e-4)
+    assert scores == pytest.approx(implied, abs=1e-6)

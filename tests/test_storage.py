@@ -4,14 +4,16 @@ from urllib.parse import urlsplit
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from hailyard.session import run_concurrently, scoped_settings, scratch_folder
 from hailyard.storage.database import Database
 from hailyard.storage.exports import write_even_files, write_sorted_files
+from hailyard.storage.files import move
 from hailyard.storage.merge import KeyedTable, append_new_rows
+from hailyard.storage.scratch import working_tables
 from hailyard.storage.warehouse import Table, Warehouse
 from tests.samples import at, frame
 from tests.support import tuples
@@ -52,6 +54,31 @@ def test_replace_leaves_nothing_of_the_old_table(spark, warehouse):
     assert tuples(table.replace(frame(spark, "p int, n int", []))) == []
 
 
+@pytest.mark.parametrize("keys", [[], ["p"]])
+def test_a_failed_replace_leaves_the_old_rows_and_a_stopped_one_is_finished(spark, warehouse, monkeypatch, keys):
+    table, new_rows = warehouse.table("t", keys), frame(spark, "v int, p string", [(2, "x:y"), (3, None)])
+    table.replace(frame(spark, "v int, p string", [(1, "old")]))
+    with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"):
+        table.replace(spark.range(2).selectExpr("int(1 / id) AS v", "'new' AS p"))
+    assert tuples(table.read()) == [(1, "old")]
+
+    def move_one_and_stop(*arguments):
+        move(*arguments)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("hailyard.storage.warehouse.move", move_one_and_stop)
+        table.replace(new_rows)
+    assert tuples(table.ensure(new_rows.schema).read()) == tuples(new_rows)
+
+
+def test_working_tables_go_with_their_block(spark):
+    with working_tables(spark, "work") as store:
+        files = [Path(urlsplit(path).path) for path in store(spark.range(3)).inputFiles()]
+        assert files and all(map(Path.exists, files))
+    assert not any(map(Path.exists, files))
+
+
 def test_tables_are_found_again_by_a_catalog_that_never_knew_them(spark, warehouse):
     rows = frame(spark, "v int, day date", [(1, date(2019, 1, 1)), (2, None)])
     warehouse.table("t", ["day"]).append(rows)
@@ -89,6 +116,18 @@ def test_upsert_replaces_by_key_and_leaves_other_partitions_alone(spark, warehou
     assert far_files and far_files <= set(keyed.read().inputFiles())
 
 
+@pytest.mark.parametrize("prefer_greatest", [False, True])
+def test_new_keys_and_unchanged_rows_leave_all_stored_files_untouched(spark, warehouse, prefer_greatest):
+    keyed, prefer = KeyedTable.by_id_range(warehouse, "t", range_size=10), [F.desc("v")] * prefer_greatest
+    keyed.upsert(frame(spark, "id int, v int", [(1, 1), (2, None), (11, 1)]), prefer)
+    files = set(keyed.read().inputFiles())
+    keyed.upsert(frame(spark, "id int, v int", [(2, None), (3, 1), (12, 1)]), prefer)
+    assert files < set(keyed.read().inputFiles())
+    keyed.upsert(frame(spark, "id int, v int", [(4, 1), (11, 2), (13, 1)]), prefer)
+    assert files & set(keyed.read().inputFiles()) == {path for path in files if "key_bucket=0" in path}
+    assert tuples(keyed.read()) == [(1, 1), (2, None), (3, 1), (4, 1), (11, 2), (12, 1), (13, 1)]
+
+
 def test_an_upsert_that_stops_while_publishing_loses_nothing(spark, warehouse, monkeypatch):
     keyed = KeyedTable.by_id_range(warehouse, "t")
     keyed.upsert(frame(spark, "id int, v string", [(1, "old"), (2, "bystander")]))
@@ -149,6 +188,21 @@ def test_database_tables_are_replaced_appended_and_protected(spark, database):
     assert tuples(database.query('SELECT MAX("n") AS most FROM modes')) == [(2,)]
 
 
+def test_a_database_table_outlives_a_replacement_that_fails(spark, database):
+    database.replace("lasting", spark.range(3))
+    with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"):
+        database.replace("lasting", spark.range(2).selectExpr("1 / id AS id"))
+    assert database.count("lasting") == 3
+
+
+def test_a_table_is_read_in_parallel_by_the_counts_of_the_database(spark, database):
+    rows = spark.range(700).selectExpr("nullif(id % 100, 0) AS k")
+    database.replace("counted", rows)
+    stored = database.read_in_parallel("counted", "k")
+    assert tuples(stored) == tuples(rows)
+    assert max(size for _, size in stored.groupBy(F.spark_partition_id()).count().collect()) < 120
+
+
 def test_a_split_read_returns_every_row_once(spark, database):
     moments = [None, "2007-01-01", "2019-03-10 02:30:00", "2019-03-10 02:30:00", "2019-11-03 01:30:00", "2047-01-01"]
     rows = frame(spark, "t timestamp_ntz, text string", [(at(moment), " é ") for moment in moments])
