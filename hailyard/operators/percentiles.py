@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailyard.operators.frames import any_of
-from hailyard.operators.joins import join_summary
+from hailyard.operators.joins import broadcast_if_small, join_summary
+from hailyard.storage.scratch import stored
 
 # Bands per factor of e, which makes a band about 3% wide.
 _BAND_DENSITY = 32
@@ -49,8 +50,13 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, fraction
 
 
 def with_percentiles(rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]) -> DataFrame:
-    """Every row together with the exact percentiles of its group."""
-    return join_summary(rows, exact_percentiles(rows, keys, value, fractions).drop("value_count"), keys)
+    """Every row together with the exact percentiles of its group. The rows are read twice.
+
+    The percentiles are stored first, so their size is known before the join is planned, and unless the groups
+    are very many, the rows are not shuffled.
+    """
+    summary = stored(exact_percentiles(rows, keys, value, fractions).drop("value_count"), "percentiles")
+    return join_summary(rows, broadcast_if_small(summary), keys)
 
 
 def estimated_percentiles(

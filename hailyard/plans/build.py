@@ -64,6 +64,12 @@ def publish_staging_view(
     return warehouse.publish_view(f"stg_{service.table}", staging_query(service, source, parameters.row_cap))
 
 
+def store_metered_marts(warehouse: Warehouse, facts: DataFrame, parameters: ModelParameters = DEFAULTS) -> None:
+    """Create or replace the revenue and fare marts from stored facts."""
+    warehouse.table("quarterly_revenue_growth").replace(marts.revenue_growth(facts, parameters.revenue_years))
+    warehouse.table("monthly_fare_percentiles").replace(marts.fare_percentiles(facts, *parameters.fare_month))
+
+
 def build_models(warehouse: Warehouse, data_dir: str, parameters: ModelParameters = DEFAULTS) -> DataFrame:
     """Create or replace every model, and return each one's materialization and row count.
 
@@ -76,8 +82,7 @@ def build_models(warehouse: Warehouse, data_dir: str, parameters: ModelParameter
 
     def build_metered() -> None:
         facts = fact_table(warehouse).replace(core.trip_facts({service: staged[service] for service in METERED}, zones))
-        warehouse.table("quarterly_revenue_growth").replace(marts.revenue_growth(facts, parameters.revenue_years))
-        warehouse.table("monthly_fare_percentiles").replace(marts.fare_percentiles(facts, *parameters.fare_month))
+        store_metered_marts(warehouse, facts, parameters)
 
     def build_for_hire() -> None:
         trips = for_hire_table(warehouse).replace(core.for_hire_trips(staged[FHV], zones))

@@ -62,10 +62,10 @@ def dim_fhv_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_trips(
-    spark: SparkSession, data_dir: str, run_date: date = date(2024, 11, 1), days_back: int | None = None
+    spark: SparkSession, data_dir: str, run_date: date | None = None, days_back: int | None = None
 ) -> DataFrame:
-    """Store the fact trips of the last days before a run date."""
-    return _store("recent_trips", marts.trips_since(plan_facts(spark, data_dir), run_date, days_back))
+    """Store the fact trips of the last days before a run date, which is today unless given."""
+    return _store("recent_trips", marts.trips_since(plan_facts(spark, data_dir), run_date or date.today(), days_back))
 
 
 def quarterly_revenue_growth(spark: SparkSession, data_dir: str, parameters: ModelParameters = DEFAULTS) -> DataFrame:

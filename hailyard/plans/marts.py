@@ -11,6 +11,7 @@ from hailyard.functions.money import exact_sum, percent_change, reported_sum
 from hailyard.functions.times import in_month, month_start, seconds_between, wall_clock
 from hailyard.operators.percentiles import estimated_percentiles, exact_percentiles, with_percentiles
 from hailyard.operators.ranking import top_per_group
+from hailyard.storage.scratch import stored
 
 CARD_OR_CASH = (1, 2)
 FARE_PERCENTILES = {"p90_fare": 0.90, "p95_fare": 0.95, "p97_fare": 0.97}
@@ -109,7 +110,8 @@ def fare_percentiles(facts: DataFrame, year: int, month: int) -> DataFrame:
 
 def fares_with_percentiles(facts: DataFrame) -> DataFrame:
     """Every valid fare beside the exact percentiles of its service and month."""
-    return with_percentiles(valid_fares(facts), _SERVICE_MONTH, "fare_amount", FARE_PERCENTILES).select(
+    fares = stored(valid_fares(facts).select(*_SERVICE_MONTH, "tripid", "pickup_datetime", "fare_amount"), "fares")
+    return with_percentiles(fares, _SERVICE_MONTH, "fare_amount", FARE_PERCENTILES).select(
         "service_type", "tripid", "pickup_datetime", F.col("fare_amount").cast("double"), *FARE_PERCENTILES
     )
 

@@ -1,13 +1,15 @@
 """Keeping the fact table current as monthly files arrive."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailyard.functions.times import month_columns
-from hailyard.operators.frames import among, union_all
+from hailyard.operators.frames import among
+from hailyard.plans.build import DEFAULTS, ModelParameters, store_metered_marts
 from hailyard.plans.core import MONTH_PARTITIONS, trip_facts
 from hailyard.plans.staging import stage
 from hailyard.services import Service
@@ -15,43 +17,63 @@ from hailyard.session import run_concurrently
 from hailyard.storage.warehouse import Table, Warehouse
 
 _FACT_PARTITIONS = ("service_type", *MONTH_PARTITIONS)
+_HISTORY_PARTITIONS = (*MONTH_PARTITIONS, "filename")
 
 
 def refresh_facts(warehouse: Warehouse, arrivals: Mapping[Service, DataFrame], zones: DataFrame) -> Table:
     """Bring the fact table up to date with the raw rows of newly arrived, whole files.
 
     Duplicates share their pickup time, so a pickup month can be rebuilt on its own and come out as in a full
-    build, even where a resent trip displaces a stored one. Only months that the new files touch are read and
-    rewritten. They are rebuilt from a history of raw rows, in which a file replaces what it brought before, so
-    a refresh can be repeated at any point.
+    build, even where a resent trip displaces a stored one. Months are rebuilt from a history of raw rows, in which
+    a file replaces what it brought before: only those that a file touches now, or touched then, are read and
+    rewritten. The history changes last, so a refresh that stops can be repeated.
     """
-    facts = warehouse.table("fact_trips_current", _FACT_PARTITIONS)
-    steps = (partial(_record, warehouse, service, rows) for service, rows in arrivals.items())
-    touched, *histories = run_concurrently(warehouse.spark, partial(_touched_partitions, arrivals), *steps)
-    staged = {
-        service: stage(history.read().where(_in_months(touched, service)), service)
-        for service, history in zip(arrivals, histories)
-    }
+    spark, facts = warehouse.spark, warehouse.table("fact_trips_current", _FACT_PARTITIONS)
+    changes = run_concurrently(spark, *(partial(_Change.of, warehouse, *arrival) for arrival in arrivals.items()))
+    staged = {change.service: stage(change.rows_of_touched_months(), change.service) for change in changes}
+    touched = {(change.service.label, year, month) for change in changes for year, month, _ in change.partitions}
     facts.refill(trip_facts(staged, zones), partitions=touched)
+    run_concurrently(spark, *(partial(change.history.refill, change.arrived, change.vacated) for change in changes))
     return facts
 
 
-def _record(warehouse: Warehouse, service: Service, rows: DataFrame) -> Table:
-    history = warehouse.table(f"{service.table}_history", (*MONTH_PARTITIONS, "filename"), regroup=None)
-    history.refill(rows.withColumns(month_columns(F.col(service.pickup))))
-    return history
+def refresh_models(
+    warehouse: Warehouse,
+    arrivals: Mapping[Service, DataFrame],
+    zones: DataFrame,
+    parameters: ModelParameters = DEFAULTS,
+) -> None:
+    """Refresh the fact table with newly arrived files, and rebuild the revenue and fare marts from it."""
+    store_metered_marts(warehouse, refresh_facts(warehouse, arrivals, zones).read(), parameters)
 
 
-def _touched_partitions(arrivals: Mapping[Service, DataFrame]) -> list[tuple]:
-    months = union_all(
-        rows.withColumns({"service_type": F.lit(service.label), **month_columns(F.col(service.pickup))}).select(
-            *_FACT_PARTITIONS
-        )
-        for service, rows in arrivals.items()
-    )
-    return [tuple(partition) for partition in months.distinct().collect()]
+@dataclass(frozen=True)
+class _Change:
+    """Arrived rows, the `partitions` of the history that their files fill or filled, and those `vacated`."""
 
+    service: Service
+    history: Table
+    arrived: DataFrame
+    partitions: set[tuple]
+    vacated: set[tuple]
 
-def _in_months(partitions: list[tuple], service: Service) -> Column:
-    wanted = (month and year * 12 + month for label, year, month in partitions if label == service.label)
-    return among(F.col("trip_year") * 12 + F.col("trip_month"), wanted)
+    @classmethod
+    def of(cls, warehouse: Warehouse, service: Service, rows: DataFrame) -> "_Change":
+        arrived = rows.withColumns(month_columns(F.col(service.pickup)))
+        history = warehouse.table(f"{service.table}_history", _HISTORY_PARTITIONS, regroup=None).ensure(arrived.schema)
+        now = _history_partitions(arrived)
+        before = _history_partitions(history.read().where(_in_files(now)))
+        return cls(service, history, arrived, now | before, before - now)
+
+    def rows_of_touched_months(self) -> DataFrame:
+        months = {month and year * 12 + month for year, month, _ in self.partitions}
+        in_months = among(F.col("trip_year") * 12 + F.col("trip_month"), months)
+        return self.arrived.unionByName(self.history.read().where(in_months & ~_in_files(self.partitions)))
+
+
+def _history_partitions(rows: DataFrame) -> set[tuple]:
+    return set(map(tuple, rows.select(*_HISTORY_PARTITIONS).distinct().collect()))
+
+
+def _in_files(partitions: set[tuple]) -> Column:
+    return among(F.col("filename"), {filename for *_, filename in partitions})

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hailyard.expected import expected_sql
 from hailyard.plans import core, jobs, marts
 from hailyard.plans.build import ModelParameters, build_models
-from hailyard.plans.refresh import refresh_facts
+from hailyard.plans.refresh import refresh_facts, refresh_models
 from hailyard.plans.staging import stage
 from hailyard.services import FHV, GREEN, YELLOW
 from tests.samples import ZONES, frame, trip, write_tables
@@ -144,6 +144,28 @@ def test_a_refresh_equals_a_full_build_and_rewrites_only_touched_months(spark, w
         assert january_files and january_files <= set(stored.inputFiles())
 
 
+def test_a_corrected_file_leaves_no_stale_facts_and_reaches_the_marts(spark, warehouse, zones, facts_of):
+    name, other = YELLOW.file_name(2019, 1), trip(YELLOW, "2019-02-05")
+    parameters = ModelParameters((2019, 2047), (2019, 1))
+    for rows in ([trip(YELLOW, "2047-01-05", filename=name), other], [trip(YELLOW, "2019-01-05")]):
+        refresh_models(warehouse, {YELLOW: frame(spark, YELLOW.table, rows)}, zones, parameters)
+    assert tuples(warehouse.table("quarterly_revenue_growth").read().select("year_quarter")) == [("2019/Q1",)]
+    future = trip(YELLOW, "2047-01-09")
+    stored = refresh_facts(warehouse, {YELLOW: frame(spark, YELLOW.table, [future])}, zones).read()
+    full_build = facts_of(trip(YELLOW, "2019-01-05"), other, future)
+    assert tuples(stored.select(full_build.columns)) == tuples(full_build)
+
+
+def test_trips_get_their_percentiles_without_being_shuffled(spark, data_dir):
+    plan = final_plan(jobs.fare_percentiles_on_each_trip(spark, data_dir))
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan and "Window" not in plan
+
+
+def test_the_look_back_ends_today_unless_told_otherwise(spark, tmp_path):
+    folder = write_tables(tmp_path, yellow_tripdata=[trip(YELLOW, "2024-10-30"), trip(YELLOW, str(date.today()))])
+    assert jobs.recent_trips(spark, folder, days_back=7).count() == 1
+
+
 def assert_within_rank_error(estimate, values, fraction, error):
     low, high = math.floor((fraction - error) * len(values)), math.ceil((fraction + error) * len(values))
     assert values[max(low, 1) - 1] <= estimate <= values[min(high, len(values)) - 1]

@@ -1,5 +1,6 @@
 """Every job with a fixed result, over the sample tables, against its statement in plain SQL."""
 
+from datetime import date
 from importlib.resources import files
 
 import pytest
@@ -18,6 +19,8 @@ ORDERED = {
     "brand_avg_price",
 }
 
+ARGUMENTS = {"recent_trips": {"run_date": date(2024, 11, 1)}}
+
 # Estimates, learned models and results that depend on file layout have tests of their own.
 WITHOUT_SQL = {
     "approx_monthly_fare_percentiles",
@@ -40,7 +43,8 @@ def package_of(job) -> str:
 def test_job_matches_its_sql(spark, data_dir, name, monkeypatch):
     monkeypatch.delenv("DAYS_BACK", raising=False)
     job = folder_jobs()[name]
-    assert_matches_sql(job(spark, data_dir), data_dir, expected_sql(f"{package_of(job)}/{name}"), name in ORDERED)
+    result = job(spark, data_dir, **ARGUMENTS.get(name, {}))
+    assert_matches_sql(result, data_dir, expected_sql(f"{package_of(job)}/{name}"), name in ORDERED)
 
 
 def test_no_statement_is_left_unchecked():
