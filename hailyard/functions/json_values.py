@@ -5,10 +5,11 @@ type and converted one by one, so that an unreadable field never costs its neigh
 """
 
 import json
+import secrets
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from hailyard.functions.times import parse_time
@@ -19,6 +20,8 @@ EXACT_NUMBER = "decimal(38,18)"
 _DIGITS = r"\A[0-9]{1,9}\z"
 _PLAIN_DECIMAL = r"\A *[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++) *\z"
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_BARE_INFINITY = r'\A(?:[^"I]++|"(?:[^"\\]++|\\.)*+")*+I'
+_OPENING_KEY, _CLOSING_KEY = secrets.token_hex(8), secrets.token_hex(8)
 
 
 @dataclass(frozen=True)
@@ -56,6 +59,11 @@ class JsonValue:
         usual_spelling = F.when(self.text.rlike(_DIGITS), self.text.cast(data_type))
         return usual_spelling.when(number % 1 == 0, number.try_cast(data_type))
 
+    def whole_part(self) -> Column:
+        """A number without its fraction, cut from the digits as written, since a double could round them up."""
+        digits = F.regexp_replace(self.text, r"\.[0-9]++( *)\z", ".0$1")
+        return JsonValue(digits, self.is_unquoted).number(EXACT_NUMBER).try_cast("bigint")
+
     def read(self, kind: Kind) -> Column:
         """The value read as `kind`, or null if it cannot be."""
         match kind:
@@ -72,11 +80,12 @@ def parse_document(text: Column, data_type: str, allow_nan: bool = False) -> Col
     """`text` parsed as `data_type`, or null unless it is exactly one well-formed JSON value of that shape.
 
     On its own `from_json` returns the readable part of a cut-off document and ignores whatever follows the
-    first value. Parsing inside an envelope whose last key must be reached exposes both.
+    first value. The text is therefore parsed between two keys that it cannot know, and these must come back as
+    the only two. Where `data_type` holds a variant, see `tolerate_repeated_keys`.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"found":['), text, F.lit('],"complete":true}')),
-        f"found array<{data_type}>, complete boolean, malformed string",
+        F.concat(F.lit(f'{{"found":{{"{_OPENING_KEY}":'), text, F.lit(f',"{_CLOSING_KEY}":null}}}}')),
+        f"found map<string, {data_type}>, malformed string",
         {
             "columnNameOfCorruptRecord": "malformed",
             "allowSingleQuotes": "false",
@@ -85,13 +94,32 @@ def parse_document(text: Column, data_type: str, allow_nan: bool = False) -> Col
     )
 
     def sole_value(parsed: Column) -> Column:
-        whole = parsed["complete"] & parsed["malformed"].isNull() & (F.size(parsed["found"]) == 1)
-        return F.when(whole, F.get(parsed["found"], 0))
+        whole = parsed["malformed"].isNull() & (F.map_keys(parsed["found"]) == F.lit([_OPENING_KEY, _CLOSING_KEY]))
+        if allow_nan:
+            whole &= ~((text.contains("INF") | text.contains("Infinity")) & text.rlike(_BARE_INFINITY))
+        return F.when(whole, parsed["found"][_OPENING_KEY])
 
     # Binding the envelope to a lambda argument parses it once, however often it is inspected.
     return F.get(F.transform(F.array(envelope), sole_value), 0)
 
 
+def tolerate_repeated_keys(spark: SparkSession) -> None:
+    """Let the last value of a repeated key count in variants, as it does in Spark's other JSON readers.
+
+    By default one such key makes a whole document unreadable. Spark has only a session setting for this, and
+    reads it when a plan runs, so it has to stay on.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def exactly(value: Column, data_type: str) -> Column:
+    """A variant as a string, boolean or integer type, or null if that would take a conversion."""
+    json_type, typed = F.schema_of_variant(value), value.try_cast(data_type)
+    if data_type in ("string", "boolean"):
+        return F.when(json_type == data_type.upper(), typed)
+    return F.when(~json_type.isin("STRING", "BOOLEAN") & (value.try_cast("double") % 1 == 0), typed)
+
+
 def keep_number_spelling(text: Column, keys: Iterable[str]) -> Column:
     """JSON text in which numbers under the given keys are quoted, so that `1.50` survives parsing."""
     spellings = sorted({json.dumps(key, ensure_ascii=escaped) for key in keys for escaped in (True, False)})

@@ -1,20 +1,49 @@
-"""Product catalogues: reducing the documents to chosen keys, and average prices per brand."""
+"""Product catalogues: loading downloaded files, reducing the documents to chosen keys, and average prices per brand."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailyard.functions.json_values import EXACT_NUMBER, JsonValue, keep_number_spelling
+from hailyard.functions.json_values import EXACT_NUMBER, JsonValue, exactly, keep_number_spelling
 from hailyard.functions.macros import quote_name
 from hailyard.operators.layout import spread
 from hailyard.session import scratch_folder
 from hailyard.sources.datasets import read_table
-from hailyard.sources.documents import product_values
+from hailyard.sources.documents import listed_files, product_values, read_documents, with_products
 from hailyard.storage.exports import write_json_lines
+from hailyard.storage.scratch import working_tables
 from hailyard.storage.warehouse import Warehouse
 
 
+def load_product_files(warehouse: Warehouse, paths: str | Sequence[str], table: str = "products") -> DataFrame:
+    """Create or replace a typed table of the products in downloaded JSON files, and return it.
+
+    A field that is missing or of another type is null; numbers may come as text. Files that are empty, not JSON or
+    without a list of products are named in `<table>_quarantine`, with the reason. Each file is opened once.
+    """
+
+    def member(path: str) -> Column:
+        return F.try_variant_get("product", f"$.{path}", "variant")
+
+    numbers = {"price": "price", "size__width": "size.width", "size__height": "size.height"}
+    documents = read_documents(warehouse.spark, paths)
+    with working_tables(warehouse.spark, "product_files") as store:
+        parsed = store(with_products(documents))
+        verdicts = parsed.select("file_name", F.isnotnull("products").alias("usable"))
+        unusable = listed_files(documents).join(verdicts, "file_name", "left").where("usable IS NOT TRUE")
+        reason = F.nvl2("usable", F.lit("no_product_list"), F.lit("empty"))
+        warehouse.table(f"{table}_quarantine").replace(unusable.select("file_name", reason.alias("reason")))
+        products = parsed.select("file_name", F.posexplode("products").alias("place", "product")).select(
+            "file_name",
+            (F.col("place").cast("bigint") + 1).alias("product_no"),
+            JsonValue.of_variant(member("id")).integer("bigint").alias("id"),
+            *(exactly(member(key), "string").alias(key) for key in ("title", "category", "brand")),
+            *(JsonValue.of_variant(member(path)).number().alias(name) for name, path in numbers.items()),
+        )
+        return warehouse.table(table).replace(products)
+
+
 def product_texts(documents: DataFrame, keys: Sequence[str], default: str = "N/A") -> DataFrame:
     """Like `product_values`, with every value as text and numbers spelt as their document spells them."""
     products = product_values(documents.withColumn("body", keep_number_spelling(F.col("body"), keys)), keys, default)

@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailyard.functions.json_values import parse_document
+from hailyard.functions.json_values import exactly, parse_document, tolerate_repeated_keys
+from hailyard.operators.frames import with_evaluated
 
 STATION_FIELDS = {
     "station_id": "string",
@@ -22,29 +24,54 @@ STATION_FIELDS = {
 }
 
 
-def read_documents(spark: SparkSession, path: str, id_column: str) -> DataFrame:
-    """Downloaded JSON files, one document each, as rows of an id made from the path and the `body`."""
-    files = spark.read.text(path, wholetext=True)
-    return files.select(F.xxhash64("_metadata.file_path").alias(id_column), F.col("value").alias("body"))
+def read_documents(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Downloaded JSON files, one document each, as rows of `file_name` and `body`. Empty files have no row."""
+    files = spark.read.text(paths, wholetext=True)
+    return files.select(_file_name(F.col("_metadata.file_path")).alias("file_name"), F.col("value").alias("body"))
+
+
+def listed_files(documents: DataFrame) -> DataFrame:
+    """The `file_name` of every file behind `read_documents`, empty ones included, from the listing of the scan."""
+    paths = documents.sparkSession.createDataFrame(pa.table({"path": pa.array(documents.inputFiles(), pa.string())}))
+    return paths.select(_file_name(F.col("path")).alias("file_name"))
 
 
 def station_readings(feed: DataFrame, fields: Sequence[str] = tuple(STATION_FIELDS)) -> DataFrame:
     """One row per station listed in a snapshot: `snapshot_id`, `last_updated`, its `place` and the `fields`.
 
-    Documents that are not whole JSON give no rows. Works on streams as well.
+    A number or flag of the wrong type is null. Documents that are not whole JSON give no rows. Works on streams.
     """
+
+    def typed_field(station: Column, name: str) -> Column:
+        value, data_type = F.try_variant_get(station, f"$.{name}", "variant"), STATION_FIELDS[name]
+        return (value.try_cast(data_type) if data_type == "string" else exactly(value, data_type)).alias(name)
+
+    def typed_document(document: Column) -> Column:
+        listed = F.try_variant_get(document, "$.data.stations", "array<variant>")
+        stations = F.transform(listed, lambda station: F.struct(*(typed_field(station, name) for name in fields)))
+        last_updated = exactly(F.try_variant_get(document, "$.last_updated", "variant"), "bigint")
+        return F.struct(last_updated.alias("last_updated"), F.struct(stations.alias("stations")).alias("data"))
+
+    tolerate_repeated_keys(feed.sparkSession)
     station = ", ".join(f"{name}: {STATION_FIELDS[name]}" for name in fields)
     shape = f"struct<last_updated: bigint, data: struct<stations: array<struct<{station}>>>>"
     body = F.col("body")
     # The typed parse is fast but all or nothing; the second keeps a document in which some value is mistyped.
-    document = F.coalesce(parse_document(body, shape), parse_document(body, "variant").try_cast(shape))
+    value_by_value = F.transform(F.array(parse_document(body, "variant")), typed_document)[0]
     return (
-        feed.select("snapshot_id", F.inline(F.array(document)))
+        feed.select("snapshot_id", F.inline(F.array(F.coalesce(parse_document(body, shape), value_by_value))))
         .select("snapshot_id", "last_updated", F.posexplode("data.stations").alias("place", "station"))
         .select("snapshot_id", "last_updated", "place", "station.*")
     )
 
 
+def with_products(documents: DataFrame) -> DataFrame:
+    """The documents with their `products` as variants in place of the `body`; null if that has no such list."""
+    tolerate_repeated_keys(documents.sparkSession)
+    products = parse_document(F.col("body"), "struct<products: array<variant>>")["products"]
+    return with_evaluated(documents, "products", products).drop("body")
+
+
 def product_values(documents: DataFrame, keys: Sequence[str], default: str = "N/A") -> DataFrame:
     """One row per product: `download_id`, `product_no` and a variant column for each of the keys.
 
@@ -53,11 +80,11 @@ def product_values(documents: DataFrame, keys: Sequence[str], default: str = "N/
     names = [name.lower() for name in ("download_id", "product_no", *keys)]
     if len(set(names)) < len(names):
         raise ValueError(f"keys must give distinct column names, whatever their case: {list(keys)}")
-    products = parse_document(F.col("body"), "struct<products: array<variant>>")["products"]
     filler = F.lit(default).cast("variant")
     members = F.col("members")
     return (
-        documents.select("download_id", F.posexplode(products).alias("place", "product"))
+        with_products(documents)
+        .select("download_id", F.posexplode("products").alias("place", "product"))
         .withColumn("members", F.col("product").try_cast("map<string, variant>"))
         .select(
             "download_id",
@@ -65,3 +92,7 @@ def product_values(documents: DataFrame, keys: Sequence[str], default: str = "N/
             *(F.when(F.map_contains_key(members, key), members[key]).otherwise(filler).alias(key) for key in keys),
         )
     )
+
+
+def _file_name(uri: Column) -> Column:
+    return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))

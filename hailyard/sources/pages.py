@@ -11,9 +11,9 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hailyard.functions.json_values import parse_document
+from hailyard.functions.json_values import parse_document, tolerate_repeated_keys
 from hailyard.operators.frames import with_evaluated
-from hailyard.operators.joins import join_summary
+from hailyard.operators.joins import broadcast_if_small, join_summary
 
 HTTP_OK = 200
 
@@ -53,6 +53,7 @@ def listing_ends(requests: DataFrame, listing: Sequence[str], paging: Paging) ->
     the smallest page that is announced or answered but does not lead on. A long listing is thus shared by
     many tasks.
     """
+    tolerate_repeated_keys(requests.sparkSession)
     succeeded = F.col("http_status") == HTTP_OK
     page = F.col("page")
     state = F.when(page.isNull(), _UNREADABLE).when(paging.leads_on(page), _LEADS_ON).otherwise(_LAST)
@@ -81,9 +82,10 @@ def listing_ends(requests: DataFrame, listing: Sequence[str], paging: Paging) ->
 
 def listing_records(requests: DataFrame, ends: DataFrame, listing: Sequence[str], paging: Paging) -> DataFrame:
     """One row per record up to the listings' `ends`: the listing, `page_no`, `record_no` and a variant `record`."""
+    tolerate_repeated_keys(requests.sparkSession)
     answered = requests.where((F.col("http_status") == HTTP_OK) & (F.col("page_no") >= 1))
     bodies = (
-        join_summary(answered, ends.select(*listing, "last_page"), listing)
+        join_summary(answered, broadcast_if_small(ends.select(*listing, "last_page")), listing)
         .where(F.col("page_no") <= F.col("last_page"))
         .groupBy(*listing, "page_no")
         .agg(F.min_by("body", "attempt").alias("body"))

@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hailyard.functions.json_values import JsonValue, parse_document
+from hailyard.functions.json_values import JsonValue, keep_number_spelling, parse_document
 from hailyard.functions.macros import quote_name
 from hailyard.functions.times import from_epoch_millis
 from hailyard.operators.frames import any_of, with_evaluated
@@ -30,16 +30,18 @@ class MessageFormat:
     def decode(self, messages: DataFrame, keys: Iterable[str] | None = None, keep: Sequence[str] = ()) -> DataFrame:
         """The `keep` columns and the typed fields, or just `keys`, of every message that is one JSON object."""
         keys = list(keys or self.fields)
+        in_millis = [key for key in keys if key == self.time_key and self.fields[key] is Kind.NUMBER]
         # One loop per kind, not one expression per field, keeps the generated code small enough to be JIT-compiled.
         loops, fields = [], {}
-        for kind, group in self._by_kind(keys).items():
+        for kind, group in self._by_kind(key for key in keys if key not in in_millis).items():
             raw = F.array(*(F.col("object")[key] for key in group))
             loops.append(F.transform(raw, self._reader(kind)).alias(kind.value))
             fields.update({key: F.col(kind.value)[place] for place, key in enumerate(group)})
-        if self.time_key in fields and self.fields[self.time_key] is Kind.NUMBER:
-            fields[self.time_key] = from_epoch_millis(fields[self.time_key])
+        if in_millis:
+            loops.append(_value(F.col("object")[self.time_key]).whole_part().alias("millis"))
+            fields[self.time_key] = from_epoch_millis(F.col("millis"))
         return (
-            _with_object(messages, _struct_of(keys))
+            _with_object(messages, _struct_of(keys), as_written=in_millis)
             .where(F.col("object").isNotNull())
             .select(*keep, *loops)
             .select(*keep, *(fields[key].alias(key.lower()) for key in keys))
@@ -91,8 +93,9 @@ def _struct_of(keys: Iterable[str]) -> str:
     return "struct<" + ", ".join(f"{quote_name(key)}: string" for key in keys) + ">"
 
 
-def _with_object(messages: DataFrame, data_type: str) -> DataFrame:
-    return with_evaluated(messages, "object", parse_document(F.col("payload"), data_type, allow_nan=True))
+def _with_object(messages: DataFrame, data_type: str, as_written: Sequence[str] = ()) -> DataFrame:
+    payload = keep_number_spelling(F.col("payload"), as_written) if as_written else F.col("payload")
+    return with_evaluated(messages, "object", parse_document(payload, data_type, allow_nan=True))
 
 
 def _value(raw: Column) -> JsonValue:

@@ -27,12 +27,10 @@ def publish_csv_rows(landing: str, topic: Topic, rejects: Warehouse) -> DataFram
     Judging the values is left to consumers. Only lines with a wrong number of fields are quarantined.
     """
     files = delivered_files(rejects.spark, landing, GREEN)
-    if not files:
-        raise FileNotFoundError(f"{landing} has no {GREEN.table} files")
     text, width = F.col("line_text"), len(GREEN.header)
     lines = (
         read_lines(rejects.spark, list(files.values()))
-        .where((text != "") & (F.lower(text) != ",".join(GREEN.columns)))
+        .where((text != "") & (text != ",".join(GREEN.header)))
         .withColumn("fields", F.split(text, ",", width + 1))
     )
     reason = F.when(F.size("fields") < width, "too_few_fields").otherwise("too_many_fields")
