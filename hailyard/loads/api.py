@@ -4,8 +4,9 @@ Loads work on a log of requests, refused tries included. `request_listings` make
 data folder keeps a recorded one as `api_pages`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,9 @@ RIDE_FIELDS = {
     ("Start", "Lon"): Kind.NUMBER,
 }
 
+# The load of an endpoint for which a log has no requests.
+_NO_LOAD = 0
+
 
 def request_listings(api: Api, fleets: DataFrame, endpoints: Sequence[str], paging: Paging) -> DataFrame:
     """Page through the endpoints of every `fleet_id`, retrying refused requests, and return the request log."""
@@ -47,13 +51,35 @@ def request_listings(api: Api, fleets: DataFrame, endpoints: Sequence[str], pagi
     return api.crawl(listings, "{fleet_id}/{endpoint}?page={page_no}", paging)
 
 
-def read_records(
-    warehouse: Warehouse, requests: DataFrame, endpoints: Sequence[str], paging: Paging, load_no: int
-) -> DataFrame:
-    """The records of all listings of some endpoints. How each listing ended is stored for `failed_listings`."""
-    wanted = requests.where(F.col("endpoint").isin(list(endpoints)))
+def number_loads(warehouse: Warehouse, requests: DataFrame, endpoints: Sequence[str]) -> dict[str, int]:
+    """For each endpoint, the number of the load that its requests in a log make.
+
+    Requests that were loaded before get their old number again, so repeating a load replaces it. Any others get
+    the next number, and are appended.
+    """
+    loads = warehouse.table("api_loads").ensure("endpoint string, fingerprint decimal(38,0), load_no int")
+    content = F.xxhash64("fleet_id", "page_no", "attempt", "http_status", "body").cast("decimal(28,0)")
+    logged = requests.where(F.col("endpoint").isin(list(endpoints))).groupBy("endpoint")
+    arrived = logged.agg(F.sum(content).alias("arrived"))
+    repeated = F.max(F.when(F.col("fingerprint") == F.col("arrived"), F.col("load_no")))
+    numbered = (
+        arrived.join(loads.read(), "endpoint", "left")
+        .groupBy("endpoint", "arrived")
+        .agg(F.coalesce(repeated, F.max("load_no") + 1, F.lit(1)).alias("load_no"), repeated.isNull().alias("is_new"))
+        .withColumnRenamed("arrived", "fingerprint")
+        .toArrow()
+    )
+    if new := numbered.filter(numbered["is_new"]):
+        loads.append(warehouse.spark.createDataFrame(new))
+    return dict.fromkeys(endpoints, _NO_LOAD) | {row["endpoint"]: row["load_no"] for row in numbered.to_pylist()}
+
+
+def read_records(warehouse: Warehouse, requests: DataFrame, loads: Mapping[str, int], paging: Paging) -> DataFrame:
+    """The records of all listings of the endpoints in `loads`. How each ended is stored for `failed_listings`."""
+    wanted = requests.where(F.col("endpoint").isin(list(loads)))
+    load_no = F.create_map(*map(F.lit, chain.from_iterable(loads.items())))[F.col("endpoint")]
     report = _report(warehouse)
-    report.refill(listing_ends(wanted, LISTING, paging).withColumn("load_no", F.lit(load_no)))
+    report.refill(listing_ends(wanted, LISTING, paging).withColumn("load_no", load_no))
     return listing_records(wanted, report.read().where(F.col("load_no") == load_no), LISTING, paging)
 
 
@@ -62,25 +88,24 @@ def failed_listings(warehouse: Warehouse) -> DataFrame:
     return _report(warehouse).read().where(F.col("outcome") != "complete")
 
 
-def load_rides(warehouse: Warehouse, requests: DataFrame, load_no: int = 1) -> DataFrame:
-    """Append the rides in a request log to the flat `rides` table, and return the table.
-
-    Each load is a partition, so repeating one under the same `load_no` does not double it.
-    """
-    records = read_records(warehouse, requests, ["rides"], Paging.NUMBERED, load_no)
+def load_rides(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
+    """Append the rides in a request log to the flat `rides` table, and return it. A repeated log adds nothing."""
+    loads = number_loads(warehouse, requests, ["rides"])
+    records = read_records(warehouse, requests, loads, Paging.NUMBERED)
     fields = (_member(*path).read(kind).alias(column_name(path)) for path, kind in RIDE_FIELDS.items())
     rides = records.select(*RECORD_KEY, *fields).withColumn("passenger_count", F.col("passenger_count").cast("bigint"))
-    return _append_load(warehouse, "rides", rides, load_no)
+    return _append_load(warehouse, "rides", rides, loads["rides"])
 
 
-def load_catalog(warehouse: Warehouse, requests: DataFrame, endpoints: Sequence[str], load_no: int = 1) -> DataFrame:
+def load_catalog(warehouse: Warehouse, requests: DataFrame, endpoints: Sequence[str]) -> DataFrame:
     """Append each endpoint's names and links to a table of its own, and return those tables together."""
-    records = read_records(warehouse, requests, endpoints, Paging.LINKED, load_no)
+    loads = number_loads(warehouse, requests, endpoints)
+    records = read_records(warehouse, requests, loads, Paging.LINKED)
     entries = records.select("endpoint", *RECORD_KEY, *(_member(key).text.alias(key) for key in ("name", "url")))
 
     def load(endpoint: str) -> DataFrame:
         rows = entries.where(F.col("endpoint") == endpoint).drop("endpoint")
-        stored = _append_load(warehouse, column_name([endpoint]), rows, load_no)
+        stored = _append_load(warehouse, column_name([endpoint]), rows, loads[endpoint])
         return stored.select(F.lit(endpoint).alias("endpoint"), "*")
 
     return union_all(run_concurrently(warehouse.spark, *(partial(load, endpoint) for endpoint in endpoints)))
@@ -113,13 +138,18 @@ def api_listing_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def api_load_evolving_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the rides without a declared schema, first pages first, and describe the tables that result."""
-    warehouse = Warehouse.from_session(spark)
-    records = read_records(warehouse, read_table(spark, data_dir, "api_pages"), ["rides"], Paging.NUMBERED, load_no=1)
-    rides = EvolvingTable(warehouse, "ride_records", RECORD_KEY)
-    rides.load(records.where(F.col("page_no") == 1), load_no=1)
-    rides.load(records.where(F.col("page_no") > 1), load_no=2)
-    return rides.describe()
+    """Load every endpoint without a declared schema, and describe the tables that result."""
+    warehouse, requests = Warehouse.from_session(spark), read_table(spark, data_dir, "api_pages")
+    loads = number_loads(warehouse, requests, ["rides", *CATALOG_ENDPOINTS])
+    rides = read_records(warehouse, requests, {"rides": loads["rides"]}, Paging.NUMBERED)
+    entries = read_records(warehouse, requests, {name: loads[name] for name in CATALOG_ENDPOINTS}, Paging.LINKED)
+
+    def load(endpoint: str) -> DataFrame:
+        table = EvolvingTable(warehouse, f"{endpoint}_records", RECORD_KEY)
+        table.load(rides if endpoint == "rides" else entries.where(F.col("endpoint") == endpoint), loads[endpoint])
+        return table.describe()
+
+    return union_all(run_concurrently(spark, *(partial(load, endpoint) for endpoint in loads)))
 
 
 def _member(*path: str) -> JsonValue:

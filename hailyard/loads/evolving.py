@@ -15,6 +15,7 @@ from hailyard.functions.times import parse_time
 from hailyard.operators.frames import union_all
 from hailyard.operators.profiling import null_profile
 from hailyard.session import cached, run_concurrently
+from hailyard.storage.scratch import working_tables
 from hailyard.storage.warehouse import Table, Warehouse
 
 # The keys that lead from a record to a value. None steps into the elements of a list.
@@ -22,6 +23,8 @@ Path = tuple[str | None, ...]
 
 _REGISTRY_COLUMNS = "table_name string, column_name string, path array<string>, data_type string, added_by_load int"
 _FITS_INTO = {"bigint": "double", "timestamp_ntz": "string"}
+_CONTAINER = "container"
+_LEVELS_PER_PASS = 3
 
 
 @dataclass(frozen=True)
@@ -39,14 +42,13 @@ class EvolvingTable:
 
     Nested objects are flattened (`start__lat`), and each list becomes a child table keyed by its parent's key
     and its place. A column never changes type: a value that does not fit goes to a sibling column such as
-    `total_amt__as_string`, so nothing is lost and no stored file is rewritten. Whatever is nested deeper than
-    `max_depth` is kept as a variant. Records that would need more than `max_columns` are refused.
+    `total_amt__as_string`, so nothing is lost and no stored file is rewritten. Nesting may have any depth. A load
+    that would bring the table and its children to more than `max_columns` fails before it changes anything.
     """
 
     warehouse: Warehouse
     name: str
     key: Sequence[str]
-    max_depth: int = 5
     max_columns: int = 2000
 
     def load(self, records: DataFrame, load_no: int) -> None:
@@ -54,6 +56,7 @@ class EvolvingTable:
         with cached(records):
             known = self._known_columns()
             added = self._missing_columns(known, self._count_types(records), load_no)
+            self._require_room(len(known) + len(added))
             if added:
                 entries = pa.Table.from_pylist([asdict(column) for column in added])
                 self._registry.append(self.warehouse.spark.createDataFrame(entries, _REGISTRY_COLUMNS))
@@ -82,27 +85,32 @@ class EvolvingTable:
         return [_StoredColumn(**{**row.asDict(), "path": tuple(row.path)}) for row in entries]
 
     def _count_types(self, records: DataFrame) -> dict[Path, Counter]:
-        """How many values of each type lie at each path. Executors take the records apart; only counts return."""
+        """How many values of each type lie at each path. Executors take the records apart; only counts return.
+
+        Each pass goes a few levels deeper, and the next one starts from the lists and objects that are left.
+        """
         values = records.select(F.array().cast("array<string>").alias("path"), F.col("record").alias("node"))
-        node, no_key = F.col("node"), F.lit(None).cast("string")
-        children = F.coalesce(
-            F.map_entries(_members(node)),
-            F.transform(_elements(node), lambda element: F.struct(no_key.alias("key"), element.alias("value"))),
-        )
-        step = F.when(F.col("child").isNotNull(), F.array("child.key")).otherwise(F.array())
-        for _ in range(self.max_depth):
-            values = values.select("*", F.explode_outer(children).alias("child")).select(
-                F.concat("path", step).alias("path"),
-                F.when(F.col("child").isNull(), node).otherwise(F.col("child.value")).alias("node"),
-            )
-        typed = values.select("path", _type_of(node).alias("data_type")).where(F.col("data_type").isNotNull())
-        tallies = typed.groupBy("path", "data_type").count().take(self.max_columns + 1)
-        if len(tallies) > self.max_columns:
-            raise ValueError(f"{self.name} would need over {self.max_columns} columns; are values being used as keys?")
         counts = defaultdict(Counter)
-        for path, data_type, values_seen in sorted(tallies, key=repr):
-            counts[tuple(path)][data_type] = values_seen
-        return counts
+        with working_tables(self.warehouse.spark, "nested_values") as store:
+            while True:
+                typed = _descend(values).withColumn("data_type", _type_of(F.col("node"))).dropna(subset="data_type")
+                tallies = typed.groupBy("path", "data_type").count().groupBy("path")
+                paths = tallies.agg(F.collect_list(F.struct("data_type", "count"))).take(self.max_columns + 1)
+                self._require_room(len(paths))
+                is_deeper = False
+                for path, seen in sorted(paths, key=lambda row: repr(row.path)):
+                    for data_type, values_seen in sorted(seen):
+                        if data_type == _CONTAINER:
+                            is_deeper = True
+                        else:
+                            counts[tuple(path)][data_type] = values_seen
+                if not is_deeper:
+                    return counts
+                values = store(typed.where(F.col("data_type") == _CONTAINER).drop("data_type"))
+
+    def _require_room(self, columns: int) -> None:
+        if columns > self.max_columns:
+            raise ValueError(f"{self.name} would need over {self.max_columns} columns; are values being used as keys?")
 
     def _missing_columns(
         self, known: list[_StoredColumn], counts: Mapping[Path, Counter], load_no: int
@@ -149,6 +157,22 @@ def _elements(node: Column) -> Column:
     return node.try_cast("array<variant>")
 
 
+def _descend(values: DataFrame) -> DataFrame:
+    """Replace each list or object `node` by its members, each under its longer `path`, for a few levels."""
+    node, no_key = F.col("node"), F.lit(None).cast("string")
+    children = F.coalesce(
+        F.map_entries(_members(node)),
+        F.transform(_elements(node), lambda element: F.struct(no_key.alias("key"), element.alias("value"))),
+    )
+    step = F.when(F.col("child").isNotNull(), F.array("child.key")).otherwise(F.array())
+    for _ in range(_LEVELS_PER_PASS):
+        values = values.select("*", F.explode_outer(children).alias("child")).select(
+            F.concat("path", step).alias("path"),
+            F.when(F.col("child").isNull(), node).otherwise(F.col("child.value")).alias("node"),
+        )
+    return values
+
+
 def _type_of(node: Column) -> Column:
     """The column type that a value calls for; null for a null and for an empty list or object."""
     json_type, text = F.schema_of_variant(node), node.try_cast("string")
@@ -156,7 +180,7 @@ def _type_of(node: Column) -> Column:
         F.when(json_type == "STRING", F.when(parse_time(text).isNull(), "string").otherwise("timestamp_ntz"))
         .when(json_type.isin("BIGINT", "BOOLEAN", "DOUBLE"), F.lower(json_type))
         .when(json_type.startswith("DECIMAL"), "double")
-        .when(~text.isin("[]", "{}"), "variant")
+        .when(~text.isin("[]", "{}"), _CONTAINER)
     )
 
 

@@ -1,18 +1,17 @@
 """Merging an issue tracker's issues and comments into tables keyed by id."""
 
+from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from hailyard.functions.times import wall_clock
-from hailyard.operators.joins import join_summary
+from hailyard.operators.joins import broadcast_if_small, join_summary
 from hailyard.operators.ranking import first_per_key
-from hailyard.sources.crawler import Api
-from hailyard.sources.datasets import SCHEMAS, read_table
-from hailyard.sources.pages import Paging, listing_ends, listing_records
+from hailyard.sources.datasets import read_table
 from hailyard.storage.merge import KeyedTable
+from hailyard.storage.scratch import working_tables
 from hailyard.storage.warehouse import Table, Warehouse
 
 LOOK_BACK = timedelta(days=30)
@@ -47,7 +46,7 @@ def load_open_issues(warehouse: Warehouse, served: DataFrame, run_date: date) ->
     The cursor is saved after the merge, so a run that stops takes the same rows when it is repeated.
     """
     cursor = wall_clock(issue_cursor(warehouse, run_date))
-    taken = served.where(_is_due(cursor))
+    taken = served.where(is_due(cursor))
     issues = merge_issues(warehouse, taken)
     _cursors(warehouse).append(
         taken.agg(F.lit(run_date).alias("run_date"), F.coalesce(F.max("updated_at"), cursor).alias("updated_at"))
@@ -64,35 +63,29 @@ def versions_taken(versions: DataFrame) -> DataFrame:
     for poll_date, newest in polls:
         cursors += [F.lit(poll_date), wall_clock(cursor)]
         cursor = max(cursor, newest or cursor)
-    return versions.where(_is_due(F.create_map(*cursors)[F.col("poll_date")]))
+    return versions.where(is_due(F.create_map(*cursors)[F.col("poll_date")]))
 
 
-def merge_comments(warehouse: Warehouse, parents: DataFrame, comments: DataFrame) -> KeyedTable:
-    """Merge the comments of the parent issues into `issue_comments`, each tagged with its parent's id."""
-    parent_ids = parents.groupBy("issue_number").agg(F.min("id").alias("_issues_id"))
-    tagged = join_summary(comments, parent_ids, ["issue_number"])
+def merge_comments(
+    warehouse: Warehouse,
+    parents: DataFrame,
+    comments: DataFrame,
+    ties: Sequence[str] = ("body", "author.login", "issue_number"),
+) -> KeyedTable:
+    """Merge the comments of the parent issues into `issue_comments`, tagged with their parent's id and last poll.
+
+    Of versions updated at the same time, the one with the greatest `ties` stays.
+    """
+    tags = parents.groupBy("issue_number").agg(F.min("id").alias("_issues_id"), F.max("poll_date").alias("poll_date"))
     table = KeyedTable.by_id_range(warehouse, "issue_comments")
-    table.upsert(newest_versions(tagged, "body", "author.login", "issue_number"))
+    with working_tables(warehouse.spark, "parents") as store:
+        table.upsert(newest_versions(join_summary(comments, broadcast_if_small(store(tags)), ["issue_number"]), *ties))
     return table
 
 
-def sync_tracker(api: Api, warehouse: Warehouse, run_date: date) -> None:
-    """Fetch and merge the issues changed since the cursor, and their comments, from a live tracker.
-
-    Records must carry the tables' column names as keys. Comments are merged before the cursor moves, and a
-    listing that fails stops the run, so whatever a run misses the next one asks for again.
-    """
-    cursor = issue_cursor(warehouse, run_date)
-    since = warehouse.spark.range(1).select(F.lit(f"{cursor.isoformat()}Z").alias("since"))
-    issue_path = "issues?state=open&since={since}&page={page_no}"
-    listed = _fetch(api, since, issue_path, "issue_versions", lanes=api.connections)
-    served = listed.select("record.*").withColumn("poll_date", F.lit(run_date))
-    parents = served.where(_is_due(wall_clock(cursor)))
-    comment_path = "issues/{issue_number}/comments?page={page_no}"
-    children = _fetch(api, parents.select("issue_number"), comment_path, "issue_comments")
-    comment = F.col("record").withField("issue_number", F.col("issue_number"))
-    merge_comments(warehouse, parents, children.select(comment.alias("comment")).select("comment.*"))
-    load_open_issues(warehouse, served, run_date)
+def is_due(cursor: Column) -> Column:
+    """Whether a version of an issue is open and was updated at or after the cursor."""
+    return _is_open() & (F.col("updated_at") >= cursor)
 
 
 def issues_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,19 +118,6 @@ def _is_open() -> Column:
     return F.col("issue_state") == "open"
 
 
-def _is_due(cursor: Column) -> Column:
-    return _is_open() & (F.col("updated_at") >= cursor)
-
-
-def _fetch(api: Api, listings: DataFrame, path: str, table: str, lanes: int = 1) -> DataFrame:
-    requests = api.crawl(listings, path, Paging.NUMBERED, lanes)
-    ends = listing_ends(requests, listings.columns, Paging.NUMBERED)
-    if failed := ends.where(F.col("outcome") != "complete").first():
-        raise ConnectionError(f"the tracker did not serve all of {path}: {failed.asDict()}")
-    records = listing_records(requests, ends, listings.columns, Paging.NUMBERED)
-    return records.withColumn("record", F.col("record").cast(StructType.fromDDL(SCHEMAS[table])))
-
-
 def _initial_cursor(first_run: date) -> datetime:
     return datetime.combine(first_run, time.min) - LOOK_BACK
 

@@ -4,8 +4,11 @@ import json
 import time
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import suppress
 from dataclasses import dataclass, field
+from email.utils import parsedate_to_datetime
 from http.client import HTTPException
+from typing import NamedTuple
 from urllib.error import HTTPError
 from urllib.parse import quote, urljoin, urlsplit
 
@@ -13,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailyard.session import checkpoint
+from hailyard.executors import supply_package
 from hailyard.sources.pages import HTTP_OK, Paging
+from hailyard.storage.scratch import stored
 
 NO_RESPONSE = 0
 
@@ -25,15 +29,35 @@ _ANSWER = pa.schema({"page_no": pa.int64(), "attempt": pa.int64(), "http_status"
 _ANSWER_COLUMNS = "page_no bigint, attempt bigint, http_status int, body string"
 
 
-def send(request: urllib.request.Request, timeout: float = 60) -> tuple[int, str | None]:
-    """Make one HTTP request and return its status and body; the status is 0 if no whole answer came."""
+class Answer(NamedTuple):
+    """What came back for a request. The status is 0 if no whole answer came."""
+
+    status: int
+    body: str | None = None
+    headers: Mapping[str, str] | None = None
+
+    def asked_wait(self) -> float | None:
+        """The seconds that a refusal asks for, as a delay or a time, or None if it names none that can be read."""
+        headers = {name.lower(): value.strip() for name, value in (self.headers or {}).items()}
+        if headers.get("retry-after", "").isdecimal():
+            return int(headers["retry-after"])
+        with suppress(KeyError, ValueError):
+            if "retry-after" in headers:
+                return max(parsedate_to_datetime(headers["retry-after"]).timestamp() - time.time(), 0)
+            if headers["x-ratelimit-remaining"] == "0":
+                return max(int(headers["x-ratelimit-reset"]) - time.time(), 0)
+        return None
+
+
+def send(request: urllib.request.Request, timeout: float = 60) -> Answer:
+    """Make one HTTP request."""
     try:
         with urllib.request.urlopen(request, timeout=timeout) as response:
-            return response.status, response.read().decode("utf-8", "replace")
+            return Answer(response.status, response.read().decode("utf-8", "replace"), dict(response.headers))
     except HTTPError as refusal:
-        return refusal.code, None
+        return Answer(refusal.code, headers=dict(refusal.headers))
     except (OSError, HTTPException):
-        return NO_RESPONSE, None
+        return Answer(NO_RESPONSE)
 
 
 @dataclass(frozen=True)
@@ -41,7 +65,8 @@ class Api:
     """An HTTP API: its address, an optional bearer token, and how patient to be with it.
 
     At most `connections` requests are under way at a time. A refused request is tried `attempts` times in
-    all, with pauses that start at `first_pause` seconds and double.
+    all. Between tries it waits as long as the answer asks, or else for pauses that start at `first_pause`
+    seconds and double.
     """
 
     base_url: str
@@ -49,18 +74,19 @@ class Api:
     connections: int = 8
     attempts: int = 6
     first_pause: float = 1.0
-    transport: Callable[[urllib.request.Request], tuple[int, str | None]] = send
+    transport: Callable[[urllib.request.Request], Answer] = send
 
     def crawl(self, listings: DataFrame, path: str, paging: Paging, lanes: int = 1) -> DataFrame:
         """Read each distinct row of `listings` to its end, and return the log of all requests made.
 
         `path` is filled from the row and `page_no`, as in `issues/{issue_number}/comments?page={page_no}`, so
         the rows of a parent table are the listings of its child resource. Numbered pages of one listing can
-        be read in several `lanes`, each taking every n-th page. The log is checkpointed: a lost executor
+        be read in several `lanes`, each taking every n-th page. The log is stored: a lost executor
         repeats only its own requests, and later jobs repeat none.
         """
         if lanes > 1 and paging is Paging.LINKED:
             raise ValueError("linked pages can only be read one after the other")
+        supply_package(listings.sparkSession)
         names = listings.columns
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,7 +99,7 @@ class Api:
 
         work = listings.distinct().withColumn("_lane", F.explode(F.sequence(F.lit(1), F.lit(lanes))))
         log_columns = f"{listings.schema.toNullable().toDDL()}, {_ANSWER_COLUMNS}"
-        return checkpoint(work.repartition(self.connections, *work.columns).mapInArrow(fetch, log_columns))
+        return stored(work.repartition(self.connections, *work.columns).mapInArrow(fetch, log_columns), "requests")
 
     def _read_lane(self, path: str, listing: Mapping, paging: Paging, page_no: int, stride: int) -> Iterator[list]:
         """The tries for each page in turn, until a page leads nowhere or back to one already read."""
@@ -99,12 +125,12 @@ class Api:
         if self.token:
             request.add_unredirected_header("Authorization", f"Bearer {self.token}")
         for attempt in range(1, self.attempts + 1):
-            if attempt > 1:
-                time.sleep(self.first_pause * 2 ** (attempt - 2))
-            status, body = self.transport(request)
-            yield {"attempt": attempt, "http_status": status, "body": body}
-            if status not in RETRY_STATUSES:
+            answer = self.transport(request)
+            yield {"attempt": attempt, "http_status": answer.status, "body": answer.body}
+            if answer.status not in RETRY_STATUSES or attempt == self.attempts:
                 return
+            asked = answer.asked_wait()
+            time.sleep(self.first_pause * 2 ** (attempt - 1) if asked is None else asked)
 
 
 def _parsed(body: str | None) -> object:

@@ -1,5 +1,6 @@
 import json
 from datetime import date
+from types import SimpleNamespace
 from urllib.parse import parse_qs, urlsplit
 
 import pytest
@@ -8,9 +9,9 @@ from pyspark.sql import functions as F
 from hailyard.expected import expected_sql
 from hailyard.loads import api, issues
 from hailyard.loads.evolving import EvolvingTable
-from hailyard.loads.products import brand_avg_price, product_texts, products_keep_columns
-from hailyard.sources.crawler import Api
-from hailyard.sources.documents import read_documents
+from hailyard.loads.products import brand_avg_price, load_product_files, products_keep_columns
+from hailyard.loads.tracker import Tracker, synced_records
+from hailyard.sources.crawler import Answer, Api
 from hailyard.sources.pages import Paging, listing_ends, listing_records
 from hailyard.storage.merge import KeyedTable
 from hailyard.storage.warehouse import Table
@@ -45,7 +46,26 @@ def test_numbered_listings_stop_at_their_first_dead_end(spark, warehouse):
         (6, 1, "unreadable"),
         (7, 1, "unreadable"),
     ]
-    assert api.load_rides(warehouse, requests, load_no=2).count() == 6
+
+
+def test_a_new_request_log_is_appended_and_a_repeated_one_adds_nothing(spark, warehouse):
+    def log(fleet):
+        depots = json.dumps({"next": None, "results": [{"name": "d"}]})
+        pages = [(fleet, "rides", 1, 1, 200, rides_page("a")), (fleet, "depots", 1, 1, 200, depots)]
+        return frame(spark, "api_pages", pages)
+
+    for fleet in (1, 2, 1):
+        rides, depots = api.load_rides(warehouse, log(fleet)), api.load_catalog(warehouse, log(fleet), ["depots"])
+    assert tuples(rides.select("fleet_id")) == tuples(depots.select("fleet_id")) == [(1,), (2,)]
+    assert api.load_rides(warehouse, log(1).limit(0)).count() == 2
+
+
+def test_a_repeated_key_costs_no_record_in_a_session_with_default_settings(spark, tmp_path):
+    page, catalogue = '[{"vendor_name": "a", "vendor_name": "b"}, {}]', '{"products": [{"id": 1, "id": 2}]}'
+    folder = write_tables(tmp_path, api_pages=[(1, "rides", 1, 1, 200, page)], product_docs=[(1, catalogue)])
+    assert spark.newSession().conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+    assert tuples(api.api_rides_load(spark.newSession(), folder).select("vendor_name")) == [("b",), (None,)]
+    assert tuples(products_keep_columns(spark.newSession(), folder, ["id"])) == [(1, 1, "2")]
 
 
 def test_an_unreadable_value_costs_only_itself(spark, warehouse):
@@ -75,17 +95,17 @@ def fake_api(**options):
 
     def answer(request):
         if request.get_header("Authorization") != "Bearer made-up-token":
-            return 401, None
+            return Answer(401)
         if request.full_url not in asked:
             asked.add(request.full_url)
-            return 429, None
+            return Answer(429)
         url = urlsplit(request.full_url)
         _, _, pages, resource = url.path.split("/")
         page = int(parse_qs(url.query)["page"][0])
         if resource == "comments":
-            return 200, json.dumps([page] if page <= int(pages) else [])
+            return Answer(200, json.dumps([page] if page <= int(pages) else []))
         link = f"?page={page + 1}" if page < int(pages) else "https://elsewhere.invalid/v1/9/depots?page=9"
-        return 200, json.dumps({"next": link, "results": [page]})
+        return Answer(200, json.dumps({"next": link, "results": [page]}))
 
     defaults = {"token": "made-up-token", "connections": 2, "first_pause": 0}
     return Api("https://api.invalid/v1/", transport=answer, **{**defaults, **options})
@@ -114,9 +134,22 @@ def test_the_crawler_gives_up_on_lasting_refusals(spark):
         assert tuples(client.crawl(parents, path, Paging.NUMBERED)) == [(1, 1, 1, status, None)]
 
 
+def test_a_refusal_is_waited_out_for_as_long_as_it_asks(monkeypatch):
+    refusals = [
+        Answer(429, headers={"Retry-After": "120"}),
+        Answer(403, headers={"X-RateLimit-Remaining": "0", "X-RateLimit-Reset": "4600"}),
+        Answer(503, headers={"retry-after": "Thu, 01 Jan 1970 00:20:00 GMT"}),
+        Answer(503, headers={"Retry-After": "soon"}),
+    ]
+    answers, pauses = iter([*refusals, Answer(200, "[]")]), []
+    monkeypatch.setattr("hailyard.sources.crawler.time", SimpleNamespace(time=lambda: 1000, sleep=pauses.append))
+    tries = list(Api("https://api.invalid/", transport=lambda _: next(answers))._request("https://api.invalid/a"))
+    assert pauses == [120, 3600, 200, 8] and tries[-1]["http_status"] == 200
+
+
 def test_rides_are_loaded_from_a_live_api(spark, warehouse):
     def answer(request):
-        return 200, json.dumps([{"vendor_name": request.full_url}] if request.full_url.endswith("=1") else [])
+        return Answer(200, json.dumps([{"vendor_name": request.full_url}] if request.full_url.endswith("=1") else []))
 
     live = Api("https://fleets.invalid/", transport=answer)
     requests = api.request_listings(live, frame(spark, "fleet_id int", [(4,)]), ["rides"], Paging.NUMBERED)
@@ -158,19 +191,27 @@ def test_a_stray_word_does_not_turn_times_into_text(spark, warehouse):
     assert tuples(columns) == [("at", "timestamp_ntz", 1), ("at__as_string", "string", 2), ("note", "string", 0)]
 
 
-def test_deep_values_are_kept_whole_and_runaway_schemas_refused(spark, warehouse):
-    table = EvolvingTable(warehouse, "deep", ["id"], max_depth=1, max_columns=3)
-    table.load(records(spark, {"a": {"b": [1]}}), 1)
-    assert tuples(spark.table(warehouse.qualified("deep")).select(F.to_json("a"))) == [('{"b":[1]}',)]
+def test_a_list_eight_levels_deep_gets_its_child_table(spark, warehouse):
+    document = [1, 2]
+    for key in "hgfedcb":
+        document = [{key: document}]
+    EvolvingTable(warehouse, "deep", ["id"]).load(records(spark, {"a": document}), 1)
+    assert tuples(spark.table(warehouse.qualified("deep__a__b__c__d__e__f__g__h")).select("value")) == [(1,), (2,)]
+
+
+def test_a_schema_that_runs_away_over_several_loads_is_refused(spark, warehouse):
+    table = EvolvingTable(warehouse, "wide", ["id"], max_columns=3)
+    table.load(records(spark, {"a": 1, "b": 1}, {"a": 1.5, "b": 1.5}), 1)
     with pytest.raises(ValueError, match="over 3 columns"):
-        table.load(records(spark, dict.fromkeys("wxyz", 1)), 2)
+        table.load(records(spark, {"c": 1, "d": 1}), 2)
+    assert table.describe().count() == 2
 
 
-def test_inferred_ride_tables_hold_every_value_of_the_sample(spark, data_dir):
+def test_inferred_tables_hold_every_value_of_the_sample(spark, data_dir):
     leaves = f"""
         SELECT regexp_replace(replace(leaf.fullkey, '"', ''), '\\[[0-9]+\\]', '[*]', 'g'), count(*)
         FROM ({expected_sql("loads/api_records")}), json_tree(record) leaf
-        WHERE endpoint = 'rides' AND leaf.type NOT IN ('OBJECT', 'ARRAY', 'NULL')
+        WHERE leaf.type NOT IN ('OBJECT', 'ARRAY', 'NULL')
         GROUP BY ALL
     """
     columns = api.api_load_evolving_schema(spark, data_dir)
@@ -232,33 +273,52 @@ def test_comments_get_one_parent_and_their_newest_version(spark, tmp_path):
     assert tuples(loaded) == [(10, 3, 3, None, "edited", at("2025-01-03"))]
 
 
+def fake_tracker(comment_status=200, **options):
+    """A tracker with one issue and one comment, which repeat the request for them. Its address is made up."""
+
+    def answer(request):
+        url = urlsplit(request.full_url)
+        if parse_qs(url.query)["page"] != ["1"]:
+            return Answer(200, "[]")
+        updated = {"updated_at": "2025-02-01T10:00:00Z"}
+        if url.path == "/issues":
+            return Answer(200, json.dumps([{"id": 70, "number": 7, "state": "open", "title": url.query, **updated}]))
+        return Answer(comment_status, json.dumps([{"id": 1, "body": url.path, **updated}]))
+
+    return Tracker(Api("https://tracker.invalid/", connections=2, attempts=1, transport=answer), **options)
+
+
 def test_a_live_sync_resolves_comments_and_keeps_its_cursor_on_failure(warehouse):
-    def tracker(comment_status):
-        def answer(request):
-            url = urlsplit(request.full_url)
-            if parse_qs(url.query)["page"] != ["1"]:
-                return 200, "[]"
-            updated = {"updated_at": "2025-02-01T10:00:00Z"}
-            if url.path == "/issues":
-                return 200, json.dumps([{"id": 70, "issue_number": 7, "issue_state": "open", **updated}])
-            return comment_status, json.dumps([{"id": 1, "body": url.path, **updated}])
-
-        return Api("https://tracker.invalid/", connections=2, attempts=1, transport=answer)
-
-    run_date = date(2025, 2, 4)
+    run_date, updated = date(2025, 2, 4), at("2025-02-01 10:00:00")
     with pytest.raises(ConnectionError, match="comments"):
-        issues.sync_tracker(tracker(403), warehouse, run_date)
-    assert issues.issue_cursor(warehouse, run_date) == at("2025-01-05")
-    issues.sync_tracker(tracker(200), warehouse, run_date)
-    assert issues.issue_cursor(warehouse, run_date) == at("2025-02-01 10:00:00")
-    comments = KeyedTable.by_id_range(warehouse, "issue_comments").read()
-    assert tuples(comments.select("id", "_issues_id", "issue_number", "body")) == [(1, 70, 7, "/issues/7/comments")]
+        fake_tracker(403).sync(warehouse, run_date)
+    with pytest.raises(ValueError, match="issue_number.*status"):
+        fake_tracker(source_keys={"issue_state": "status"}).sync(warehouse, run_date)
+    assert issues.issue_cursor(warehouse, run_date) == at("2025-01-05") and synced_records(warehouse).isEmpty()
+    fake_tracker(page_size=25).sync(warehouse, run_date)
+    assert issues.issue_cursor(warehouse, run_date) == updated
+    asked = "state=open&since=2025-01-05T00%3A00%3A00Z&sort=updated&direction=desc&per_page=25&page=1"
+    assert tuples(synced_records(warehouse)) == [
+        ("issue_comments", 1, 7, 70, "/issues/7/comments", updated, run_date),
+        ("issues", 70, 7, None, asked, updated, run_date),
+    ]
 
 
-def test_downloaded_files_are_read_as_documents(spark, tmp_path):
-    (tmp_path / "catalogue.json").write_text(json.dumps({"products": [{"brand": "a"}, {}]}, indent=2))
-    products = product_texts(read_documents(spark, str(tmp_path), "download_id"), ["brand"])
-    assert tuples(products.drop("download_id")) == [(1, "a"), (2, "N/A")]
+def test_downloaded_files_become_typed_products_or_are_set_aside(warehouse, tmp_path):
+    typed = {"id": str(2**63 - 1), "title": " É\n", "brand": 5, "price": " 1.50", "size": {"width": 1e2}}
+    # All but the first are deliberately unusable.
+    files = {"a 1+%.json": json.dumps({"products": [typed, {"id": 1.5, "Title": "x"}]}, indent=2)}
+    files |= {"b b.json": "", "c.json": '{"products": [{}', "d.json": "{}"}
+    for name, text in files.items():
+        (tmp_path / name).write_text(text, "utf-8")
+    for _ in range(2):
+        products = load_product_files(warehouse, str(tmp_path))
+    assert tuples(products) == [
+        ("a 1+%.json", 1, 2**63 - 1, " É\n", None, None, 1.5, 100.0, None),
+        ("a 1+%.json", 2, *[None] * 7),
+    ]
+    unusable = [("b b.json", "empty"), ("c.json", "no_product_list"), ("d.json", "no_product_list")]
+    assert tuples(warehouse.table("products_quarantine").read()) == unusable
 
 
 # Catalogue documents, the last four deliberately unusable, made up for the tests.
