@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from hailyard.loads.quarantine import quarantine
 from hailyard.operators.layout import regroup_by_count
-from hailyard.services import FHV, YELLOW
+from hailyard.services import FHV, YELLOW, Service
 from hailyard.session import cached, run_concurrently, scratch_folder
 from hailyard.sources.datasets import SCHEMAS, read_table, read_trips
 from hailyard.sources.headed_csv import read_headed_csv
+from hailyard.sources.parquet_months import read_parquet_months
 from hailyard.sources.trip_files import Layout, matching_deliveries, read_lines
 from hailyard.storage.exports import write_even_files, write_sorted_files
 from hailyard.storage.warehouse import Warehouse
@@ -47,6 +48,14 @@ def load_for_hire_files(warehouse: Warehouse, patterns: Sequence[str]) -> DataFr
     return stored
 
 
+def load_parquet_months(warehouse: Warehouse, service: Service, patterns: Sequence[str], table: str) -> DataFrame:
+    """Create or replace a table with the monthly Parquet files that match any pattern, whatever types they store."""
+    files = matching_deliveries(warehouse.spark, patterns)
+    if not files:
+        raise FileNotFoundError(f"no file matches {list(patterns)}")
+    return warehouse.table(table).replace(read_parquet_months(warehouse.spark, list(files.values()), service))
+
+
 def cluster_yellow_trips(warehouse: Warehouse, path: str) -> DataFrame:
     """From Parquet files of yellow trips to an external table, a plain copy, and the clustered table returned.
 

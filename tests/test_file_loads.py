@@ -1,3 +1,4 @@
+import gzip
 import hashlib
 from collections import Counter
 from datetime import date
@@ -6,14 +7,14 @@ from urllib.parse import urlsplit
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 
 from hailyard.loads.backfill import backfill, files_to_revenue
-from hailyard.loads.database import database_export_and_query, ingest_files
+from hailyard.loads.database import database_export_and_query, ingest_any_csv, ingest_files
 from hailyard.loads.manifest import register_files
 from hailyard.loads.monthly import load_month, load_warehouse_month, warehouse_table
 from hailyard.loads.quarantine import quarantine_table, split_files
-from hailyard.loads.tables import cluster_yellow_trips, load_for_hire_files, load_zone_lookup
+from hailyard.loads.tables import cluster_yellow_trips, load_for_hire_files, load_parquet_months, load_zone_lookup
 from hailyard.reports.trips import vendors_between
 from hailyard.services import FHV, GREEN, YELLOW
 from hailyard.session import scoped_settings
@@ -137,10 +138,10 @@ def test_a_backfill_resumes_after_stopping_between_merge_and_log(warehouse, land
     assert tuples(backfill(warehouse, landing, YELLOW, last_month=(2019, 2))) == BACKFILL_REPORT[:1]
     append = Table.append
 
-    def stop_at_the_log(table, rows):
+    def stop_at_the_log(table, rows, **options):
         if table.path.endswith("_log"):
             raise InterruptedError
-        append(table, rows)
+        append(table, rows, **options)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Table, "append", stop_at_the_log)
@@ -165,6 +166,49 @@ def test_gzipped_files_replace_a_database_table(spark, warehouse, tmp_path):
     assert quarantine_table(warehouse, YELLOW).read().count() == len(BAD_LINES)
 
 
+def test_trip_files_are_read_once_on_their_way_to_the_database(spark, warehouse, tmp_path, monkeypatch):
+    path, split = land_file(tmp_path, YELLOW, "2019-01", [csv_line(YELLOW), "short"], suffix=".gz"), Layout.split
+
+    def spoil_the_file_and_split(layout, judged):
+        path.write_bytes(b"no longer gzip")
+        return split(layout, judged)
+
+    monkeypatch.setattr(Layout, "split", spoil_the_file_and_split)
+    assert ingest_files(YELLOW, [str(path)], "trips", Database.from_session(spark), warehouse).count() == 1
+
+
+def test_any_headed_csv_is_typed_from_all_its_values(spark, tmp_path):
+    header = "Id,price.net,seen at,note,blank\n"
+    (tmp_path / "a.csv").write_text(header + '1,2,2019-03-10 02:30:00,"a,""b""\nc",\n', "utf-8")
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(f'{header}-02,.5,"", 7,""\n'.encode()))
+    database = Database.from_session(spark)
+    for _ in range(2):
+        stored = ingest_any_csv(str(tmp_path), "anything", database)
+    types = ["int", "decimal(15,6)", "timestamp_ntz", "string", "string"]
+    assert stored.dtypes == list(zip(header.strip().split(","), types))
+    assert tuples(stored) == [(-2, 0.5, None, " 7", None), (1, 2, at("2019-03-10 02:30:00"), 'a,"b"\nc', None)]
+    (tmp_path / "c.csv").write_text(header + "1,2\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED"):
+        ingest_any_csv(str(tmp_path), "anything", database)
+    assert database.count("anything") == 2
+
+
+def test_parquet_months_keep_their_values_whatever_types_they_store(warehouse, tmp_path):
+    def load():
+        return load_parquet_months(warehouse, YELLOW, [f"{tmp_path}/*.parquet"], "trips")
+
+    moment = at("2019-03-10 02:30:00")
+    old = arrow_table(f"VendorID double, {YELLOW.pickup} timestamp, airport_fee double", [(2.0, moment, 1.0)])
+    pq.write_table(old, tmp_path / "old.parquet")
+    pq.write_table(arrow_table("fare_amount int, vendorid int", [(8, 1)]), tmp_path / "new.parquet")
+    expected = [(1, None, 8.0, "new.parquet"), (2, moment, None, "old.parquet")]
+    assert tuples(load().select("vendorid", YELLOW.pickup, "fare_amount", "source_file")) == expected
+    pq.write_table(arrow_table("passenger_count double", [(1.5,)]), tmp_path / "odd.parquet")
+    with pytest.raises(PySparkException, match="odd.parquet: bigint cannot hold the passenger_count 1.5"):
+        load()
+    assert warehouse.table("trips").read().count() == 2
+
+
 def test_an_export_can_be_repeated_unless_it_may_only_create(spark, tmp_path):
     folder = write_tables(tmp_path, green_tripdata=[trip(GREEN), trip(GREEN, "2020-01-05", pulocationid=None)])
     database = Database.from_session(spark)
