@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame
 
+from hailyard.session import cached
 from hailyard.storage.database import Database
-from hailyard.streaming.messages import SHORT_TRIPS, MessageFormat
+from hailyard.streaming.messages import EVENTS, MessageFormat
+from hailyard.streaming.routes import SESSION_KEY, SessionStream
 from hailyard.streaming.runs import StreamRun
 from hailyard.streaming.sinks import upsert_into_database
 from hailyard.streaming.topics import Topic
-from hailyard.streaming.windows import HITS_KEY, ROUTE, SESSION_GAP, SESSION_KEY, minute_hits, sessions
+from hailyard.streaming.windows import HITS_KEY, minute_hits
 
 _POSITION = ("partition_no", "msg_offset")
 
@@ -23,20 +25,34 @@ def copy_messages_to_database(
         "database_quarantine": upsert_into_database(database, f"{table}_quarantine", rejected, _POSITION),
     }
     run.execute(database.spark, writers)
-    return database.read_table(table)
+    return database.read_in_parallel(table, "partition_no")
 
 
 def count_minute_hits_in_database(topic: Topic, database: Database, run: StreamRun) -> DataFrame:
-    """Keep the database's `minute_hits` up to date, open minutes included."""
-    writer = upsert_into_database(database, "minute_hits", minute_hits(topic.stream(run)), HITS_KEY)
-    run.execute(database.spark, {"database_hits": writer.outputMode("update")})
-    return database.read_table("minute_hits")
+    """Keep the database's `minute_hits` up to date, open minutes included, and quarantine undecodable messages."""
+    messages = topic.stream(run)
+    hits, rejected = minute_hits(messages), EVENTS.undecodable(messages)
+    writers = {
+        "database_hits": upsert_into_database(database, "minute_hits", hits, HITS_KEY).outputMode("update"),
+        "database_hits_quarantine": upsert_into_database(database, "minute_hits_quarantine", rejected, _POSITION),
+    }
+    run.execute(database.spark, writers)
+    return database.read_in_parallel("minute_hits", "event_hour")
 
 
 def track_route_sessions_in_database(topic: Topic, database: Database, run: StreamRun) -> DataFrame:
-    """Add each session to the database's `route_sessions` once it has closed."""
-    trips = SHORT_TRIPS.decode(topic.stream(run))
-    closed = sessions(trips, SHORT_TRIPS.time_key, ROUTE, SESSION_GAP, SHORT_TRIPS.lateness_seconds)
-    writer = upsert_into_database(database, "route_sessions", closed, SESSION_KEY)
-    run.execute(database.spark, {"database_sessions": writer})
-    return database.read_table("route_sessions")
+    """Keep the database's `route_sessions` up to date. When a run ends, the sessions still open are added too.
+
+    An open session can yet get an earlier start, and so another key; the next run therefore withdraws it first.
+    """
+    stream, table = SessionStream(database.spark, run, "database_hourly_sessions"), "route_sessions"
+
+    def upsert(sessions: DataFrame) -> None:
+        with cached(sessions):
+            database.upsert(table, sessions, SESSION_KEY)
+
+    database.ensure(table, stream.schema)
+    database.delete(table, stream.open_sessions().where("NOT continues").select(*SESSION_KEY))
+    stream.advance(topic, upsert)
+    upsert(stream.open_sessions().drop("continues"))
+    return database.read_in_parallel(table, "pulocationid")

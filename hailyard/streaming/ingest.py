@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailyard.loads.quarantine import quarantine, quarantine_table
+from hailyard.loads.quarantine import QUARANTINE_COLUMNS
 from hailyard.services import Service
 from hailyard.session import cached
 from hailyard.sources.documents import station_readings
@@ -44,25 +44,26 @@ def copy_messages(
 def watch_trip_files(warehouse: Warehouse, landing: str, service: Service, run: StreamRun) -> DataFrame:
     """Load each of a service's files once as it lands, and report per file on all that is stored.
 
-    Files must appear whole, by a move. Each gets its own partition of the target and of the quarantine, so a
-    batch that is replayed replaces what it wrote.
+    Each file must appear whole, but the parts of a folder may arrive over time. The target and its quarantine have
+    a partition per delivery and batch, so a batch that is replayed replaces just what it wrote.
     """
-    layout = Layout(service.kinds)
-    target = warehouse.table(f"{service.table}_landed", ["filename"], regroup=None)
-    target.ensure(f"{layout.columns}, filename string")
+    layout, partitions = Layout(service.kinds), ("filename", "batch_no")
+    target = warehouse.table(f"{service.table}_landed", partitions, regroup=None)
+    target.ensure(f"{layout.columns}, filename string, batch_no bigint")
+    rejects = warehouse.table(f"{service.table}_landed_quarantine", partitions, regroup=None)
+    rejects.ensure(f"{QUARANTINE_COLUMNS}, batch_no bigint")
 
-    def load(lines: DataFrame, _: int) -> None:
+    def load(lines: DataFrame, batch_no: int) -> None:
         with cached(lines):
-            target.refill(layout.good_rows(lines))
-            quarantine(warehouse, service, layout.bad_lines(lines))
+            target.refill(layout.good_rows(lines).withColumn("batch_no", F.lit(batch_no)))
+            rejects.refill(layout.bad_lines(lines).withColumn("batch_no", F.lit(batch_no)))
 
     landed = stream_lines(warehouse.spark, delivery_pattern(landing, service))
     run.execute(warehouse.spark, {"files": landed.writeStream.foreachBatch(load)})
 
     loaded = target.read().select("filename", F.col(service.pickup).alias("pickup"))
-    rejected = quarantine_table(warehouse, service).read()
     return (
-        loaded.unionByName(rejected.select("filename", "reason"), allowMissingColumns=True)
+        loaded.unionByName(rejects.read().select("filename", "reason"), allowMissingColumns=True)
         .groupBy("filename")
         .agg(
             F.count_if(F.col("reason").isNull()).alias("loaded_rows"),

@@ -17,9 +17,10 @@ from hailyard.streaming.audits import audit_decoding, audit_lateness
 from hailyard.streaming.ingest import copy_messages, track_station_status
 from hailyard.streaming.messages import EVENTS, FORMATS, FULL_TRIPS_AS_SENT, SHORT_TRIPS, MessageFormat
 from hailyard.streaming.publish import publish_trips
+from hailyard.streaming.routes import ROUTE, longest_session, track_route_sessions
 from hailyard.streaming.runs import StreamRun
 from hailyard.streaming.topics import FolderTopic
-from hailyard.streaming.windows import ROUTE, count_minute_hits, longest_session, track_route_sessions
+from hailyard.streaming.windows import count_minute_hits
 
 
 def logged_topic(spark: SparkSession, data_dir: str, message_format: MessageFormat) -> FolderTopic:

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from hailyard.session import is_single_process, scoped_settings
-from hailyard.storage.files import escape_glob, first_match
+from hailyard.storage.files import escape_glob, matching_paths
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -34,9 +34,10 @@ class StreamRun:
         """The checkpoint of one of the job's queries."""
         return f"{self.checkpoint}/{query}"
 
-    def has_progress(self, spark: SparkSession, query: str) -> bool:
-        """Whether a query has completed a batch in this or an earlier run."""
-        return bool(first_match(spark, f"{escape_glob(self.location(query))}/commits/[0-9]*"))
+    def last_batch(self, spark: SparkSession, query: str) -> int:
+        """The number of the last batch that a query has completed in this or an earlier run, or -1."""
+        commits = matching_paths(spark, f"{escape_glob(self.location(query))}/commits/[0-9]*")
+        return max((int(path.rpartition("/")[2]) for path in commits), default=-1)
 
     def execute(
         self, spark: SparkSession, writers: Mapping[str, DataStreamWriter], settings: Mapping[str, str] | None = None

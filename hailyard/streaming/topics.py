@@ -8,7 +8,7 @@ import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailyard.functions.times import from_epoch_millis
@@ -39,7 +39,7 @@ class FolderTopic:
         """The messages from the run's start on."""
         messages = stream_parquet(self.spark, self.path, _LOG_COLUMNS).where(F.col("topic") == self.name)
         if run.start == "latest":
-            messages = messages.where(~F.col("_metadata.file_name").isin(self._files_at_first_start(run)))
+            messages = messages.where(self._is_after_first_start(run))
         has_backlog = run.every is None and exists(self.spark, self.path)
         return spread(messages, sized_like=self.read()) if has_backlog else messages
 
@@ -55,13 +55,20 @@ class FolderTopic:
             "payload",
         ).write.parquet(self.path, mode="append")
 
-    def _files_at_first_start(self, run: StreamRun) -> list[str]:
-        """The files there were when the run's checkpoint was first used; that is the folder's "latest"."""
-        marker = run.location(f"first_start/{self.name}")
+    def _is_after_first_start(self, run: StreamRun) -> Column:
+        """Whether a message lies beyond the end that its partition had when the run's checkpoint was first used."""
+        marker = run.location(f"first_offsets/{self.name}")
         if not read_marker(self.spark, marker):
-            paths = self.read().inputFiles() if exists(self.spark, self.path) else []
-            write_marker(self.spark, marker, json.dumps([path.rpartition("/")[2] for path in paths]))
-        return json.loads(read_marker(self.spark, marker))
+            ends = []
+            if exists(self.spark, self.path):
+                last = F.max("msg_offset"), F.max("appended_at").cast("string")
+                ends = self.read().groupBy("partition_no").agg(*last).collect()
+            saved = {partition: {"offset": offset, "time": time} for partition, offset, time in ends}
+            write_marker(self.spark, marker, json.dumps(saved))
+        shape = "map<string, struct<offset: bigint, time: string>>"
+        end = F.from_json(F.lit(read_marker(self.spark, marker)), shape)[F.col("partition_no").cast("string")]
+        is_later = (F.col("msg_offset") > end["offset"]) | (F.col("appended_at") > end["time"].cast("timestamp_ntz"))
+        return end.isNull() | is_later
 
 
 @dataclass(frozen=True)

@@ -1,31 +1,25 @@
-"""Event-time windows: hits per minute, and sessions per route."""
+"""Event-time windows: tumbling counts, sessions, and the job that counts hits per minute."""
 
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailyard.functions.times import from_epoch_millis, millis_between, period_label, wall_clock
 from hailyard.storage.merge import KeyedTable
 from hailyard.storage.warehouse import Warehouse
-from hailyard.streaming.messages import EVENTS, SHORT_TRIPS, MessageFormat
+from hailyard.streaming.messages import EVENTS
 from hailyard.streaming.runs import StreamRun
 from hailyard.streaming.sinks import append_to, upsert_into
 from hailyard.streaming.topics import Topic
 
-SESSION_GAP = timedelta(minutes=5)
 HITS_KEY = ("event_hour", "test_data")
-ROUTE = ("pulocationid", "dolocationid")
-SESSION_KEY = ("session_start", *ROUTE)
 
 # Spark's first watermark is 1970 and would drop events from a clock set earlier. Windows therefore run
 # exactly 2000 years ahead, which is also how watermarks read in progress reports.
 _CLOCK_SHIFT_MILLIS = 730_485 * 86_400_000
 
-_OPEN = "open"
-_MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
-
 
 def tumbling_counts(events: DataFrame, time: str, keys: Sequence[str], size: timedelta, lateness: int) -> DataFrame:
     """`window_start`, the keys and `event_count` per window, allowing `lateness` seconds of disorder."""
@@ -71,42 +65,6 @@ def count_minute_hits(topic: Topic, warehouse: Warehouse, run: StreamRun) -> Dat
     return table.read()
 
 
-def track_route_sessions(
-    topic: Topic, warehouse: Warehouse, run: StreamRun, message_format: MessageFormat = SHORT_TRIPS, period: str = "day"
-) -> DataFrame:
-    """Keep `route_sessions` up to date from a topic of trips, and return it.
-
-    Closed sessions are merged into the partition of their `period`. When a run ends, those still open are
-    copied from the stream's state into the partition `open`. The table is then complete without any session
-    having been forced shut, and the next run can still extend them.
-    """
-    spark, time, lateness = warehouse.spark, message_format.time_key, message_format.lateness_seconds
-    stored = warehouse.table("route_sessions", ["period"])
-    table = KeyedTable(stored, SESSION_KEY, period_label(F.col("session_start"), period))
-    trips = message_format.decode(topic.stream(run), [time, "PULocationID", "DOLocationID"])
-
-    # A backlog is merged into sessions within each task first, so a hot route is shuffled as a few rows. Spark
-    # tests for lateness only after that merge; trips too late for any open session must go before it.
-    catching_up = run.every is None
-    if catching_up and run.has_progress(spark, "sessions"):
-        newest = _open_sessions(spark, run).agg(F.max("session_end")).first()[0]
-        if newest:
-            trips = trips.where(F.col(time) > wall_clock(newest) - (SESSION_GAP + timedelta(seconds=lateness)))
-
-    writer = upsert_into(table, sessions(trips, time, ROUTE, SESSION_GAP, lateness))
-    stored.empty_partition((_OPEN,))
-    run.execute(spark, {"sessions": writer}, {_MERGE_BEFORE_SHUFFLE: str(catching_up)})
-    if run.has_progress(spark, "sessions"):
-        stored.refill(_open_sessions(spark, run).withColumn("period", F.lit(_OPEN)))
-    return table.read()
-
-
-def longest_session(route_sessions: DataFrame) -> DataFrame:
-    """The session on a fully known route with the most trips; of several, the longest and then the earliest."""
-    span = F.col("session_end") - F.col("session_start")
-    return route_sessions.dropna(subset=list(ROUTE)).orderBy(F.desc("trip_count"), span.desc(), *SESSION_KEY).limit(1)
-
-
 def _with_watermark(events: DataFrame, time: str, lateness: int) -> DataFrame:
     clock = F.timestamp_millis(millis_between(wall_clock(date(1970, 1, 1)), F.col(time)) + _CLOCK_SHIFT_MILLIS)
     timed = events.where(F.col(time).isNotNull()).withColumn("_clock", clock)
@@ -115,8 +73,3 @@ def _with_watermark(events: DataFrame, time: str, lateness: int) -> DataFrame:
 
 def _duration(length: timedelta) -> str:
     return f"{length.total_seconds()} seconds"
-
-
-def _open_sessions(spark: SparkSession, run: StreamRun) -> DataFrame:
-    state = spark.read.format("statestore").load(run.location("sessions"))
-    return state.select("value.*").drop("session_window").toDF(*ROUTE, "session_start", "session_end", "trip_count")

@@ -1,17 +1,20 @@
 import json
 import math
 import os
+import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
 from urllib.parse import urlsplit
 
+import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from hailyard.services import FHV, GREEN
 from hailyard.sources.datasets import SCHEMAS, stream_parquet
+from hailyard.sources.documents import station_readings
 from hailyard.storage.database import Database
 from hailyard.storage.merge import KeyedTable
 from hailyard.streaming import database as database_streams
@@ -20,9 +23,10 @@ from hailyard.streaming.ingest import copy_messages, track_station_status, watch
 from hailyard.streaming.jobs import publish_green_trips
 from hailyard.streaming.messages import EVENTS, FULL_TRIPS, FULL_TRIPS_AS_SENT, SHORT_TRIPS
 from hailyard.streaming.publish import publish_csv_rows, publish_trips
+from hailyard.streaming.routes import longest_session, track_route_sessions
 from hailyard.streaming.runs import StreamRun
 from hailyard.streaming.topics import FolderTopic, from_kafka_records
-from hailyard.streaming.windows import count_minute_hits, longest_session, track_route_sessions
+from hailyard.streaming.windows import count_minute_hits
 from tests.samples import at, csv_line, deliver, dropoff, event, for_hire_line, frame, land_file, trip
 from tests.support import assert_matches_sql, final_plan, tuples
 
@@ -85,6 +89,29 @@ def test_full_trips_keep_their_times_as_sent(spark):
     assert filled == {"vendorid": 2, GREEN.pickup: "", GREEN.dropoff: "soon", "extra": 0.5}
 
 
+def test_a_payload_cannot_close_its_envelope_or_hold_an_infinity(spark):
+    # Deliberately corrupted payloads, and one whose text only looks so.
+    hostile = ['{"test_data":2}],"x":[', '{"test_data":2},"x":1', '1},"found":{"":{"test_data":2}', '{"test_data":2}}}']
+    hostile += ['{"test_data":2,"x":Infinity}', '{"test_data":2,"x":[-INF]}']
+    messages = frame(spark, "payload string", zip([*hostile, '{"test_data":1,"x\\"":"Infinity","y":NaN}']))
+    assert tuples(EVENTS.decode(messages)) == [(1, None)]
+    assert tuples(EVENTS.undecodable(messages)) == sorted(zip(hostile))
+
+
+def test_the_fraction_of_an_event_time_is_cut_from_its_written_digits(spark):
+    spellings = ["1740992459999.9999", f'" 1740992459999.{"9" * 30}"', "1.7409924599999999e12", "1740992459999"]
+    messages = frame(spark, "payload string", [(f'{{"event_timestamp": {text}}}',) for text in spellings])
+    assert tuples(EVENTS.decode(messages)) == [(None, at("2025-03-03 09:00:59.999"))] * 4
+
+
+def test_the_mark_for_latest_grows_with_partitions_and_not_with_files(events, warehouse, run):
+    for number in range(6):
+        deliver(events, event(0), partition_no=number % 2)
+    copy_messages(events, EVENTS, warehouse, "events", replace(run, start="latest"))
+    marks = json.loads(Path(run.location(f"first_offsets/{events.name}")).read_text())
+    assert {partition: mark["offset"] for partition, mark in marks.items()} == {"0": 4, "1": 5}
+
+
 def test_starting_from_latest_applies_to_the_first_run_only(events, warehouse, run):
     run = replace(run, start="latest")
     assert copy_messages(deliver(events, event(0, key=1)), EVENTS, warehouse, "events", run).isEmpty()
@@ -157,6 +184,27 @@ def test_a_restart_extends_open_sessions_and_spares_closed_ones(trips, warehouse
     assert any(Path(run.checkpoint).rglob("*.delta")) != state_on_disk
 
 
+def test_a_sparse_hot_route_is_spread_over_tasks_and_its_sessions_span_hours_and_restarts(spark, trips, warehouse, run):
+    draw = random.Random(0)
+    times = [0]
+    while len(times) < 900:
+        times.append(times[-1] + draw.choice([301, 4000] if draw.random() < 0.04 else [0, 200, 299, 300]))
+    for stop in (300, 302, 600, 900):
+        arrived = trips.read().count() if stop > 300 else 0
+        deliver(trips, *map(dropoff, draw.sample(times[arrived:stop], stop - arrived)))
+        runs = np.split(times[:stop], np.flatnonzero(np.diff(times[:stop]) > 300) + 1)
+        assert spans(track_route_sessions(trips, warehouse, run)) == [(r[0], r[-1], 1, 2, len(r)) for r in runs]
+    backlog = spark.read.format("statestore").load(run.location("hourly_sessions"), batchId=0)
+    assert backlog.select("partition_id").distinct().count() == 4
+
+
+def test_an_open_session_continues_one_that_closed_in_the_hour_before(trips, warehouse, run):
+    steps = {(3400, 3590, 3700, 3950): [(3400, 3950, 1, 2, 4)], (4000,): [(3400, 4000, 1, 2, 5)]}
+    steps[(9000,)] = [(3400, 4000, 1, 2, 5), (9000, 9000, 1, 2, 1)]
+    for batch, expected in steps.items():
+        assert spans(track_route_sessions(deliver(trips, *map(dropoff, batch)), warehouse, run)) == expected
+
+
 def test_streams_can_end_in_a_database(spark, events, trips, run):
     database = Database.from_session(spark)
     for batch in ([event(0), event(0, None), "ping"], [event(1, None)]):
@@ -167,9 +215,11 @@ def test_streams_can_end_in_a_database(spark, events, trips, run):
         copied = database_streams.copy_messages_to_database(events, EVENTS, database, "events", attempt)
     assert tuples(copied.select("msg_offset", "test_data")) == [(0, 1), (1, None), (3, None)]
     assert tuples(database.read_table("events_quarantine").select("payload")) == [("ping",)]
+    assert tuples(database.read_table("minute_hits_quarantine").select("payload")) == [("ping",)]
 
-    deliver(trips, dropoff(0), dropoff(10), dropoff(999))
-    assert spans(database_streams.track_route_sessions_in_database(trips, database, run)) == [(0, 10, 1, 2, 2)]
+    for batch, last_session in (((0, 10, 999), (999, 999, 1, 2, 1)), ((997,), (997, 999, 1, 2, 2))):
+        stored = database_streams.track_route_sessions_in_database(deliver(trips, *map(dropoff, batch)), database, run)
+        assert spans(stored) == [(0, 10, 1, 2, 2), last_session]
 
 
 def test_the_audit_names_the_first_defect_and_strict_mode_stops(events, warehouse, run):
@@ -211,6 +261,22 @@ def test_landed_files_are_loaded_once_whatever_their_date(warehouse, run, tmp_pa
         ]
 
 
+def test_parts_of_a_delivery_that_arrive_in_two_batches_all_stay(warehouse, run, tmp_path):
+    for part, size in enumerate((5, 2)):
+        lines = [*[for_hire_line()] * size, "short"]
+        land_file(tmp_path / "landing", FHV, "2019-01", lines, suffix=f"/part-{part}.csv")
+        report = watch_trip_files(warehouse, str(tmp_path / "landing"), FHV, run)
+    assert tuples(report.select("loaded_rows", "bad_lines")) == [(7, 2)]
+
+
+def test_a_mistyped_station_value_is_null_and_not_converted(spark):
+    station = {"station_id": "a", "num_bikes_available": 0.7, "num_docks_available": 3, "is_installed": True}
+    body = json.dumps({"last_updated": 9, "data": {"stations": [{**station, "is_renting": "1", "is_charging": 5}]}})
+    row = station_readings(frame(spark, "station_feed", [(1, body)])).drop("snapshot_id", "place").first()
+    filled = {name: value for name, value in row.asDict().items() if value is not None}
+    assert filled == {"last_updated": 9, "station_id": "a", "num_docks_available": 3}
+
+
 def test_an_older_snapshot_overwrites_no_station(spark, warehouse, run, tmp_path):
     def snapshot(number, updated, *stations):
         listed = [{"station_id": name, "num_bikes_available": bikes} for name, bikes in stations]
@@ -250,6 +316,12 @@ def test_csv_lines_are_published_as_written(spark, warehouse, tmp_path):
     assert tuples(reasons) == [("too_few_fields",), ("too_many_fields",)]
 
 
+def test_only_a_line_equal_to_the_header_is_skipped(spark, warehouse, tmp_path):
+    land_file(tmp_path, GREEN, "2019-10", [",".join(GREEN.header), ",".join(GREEN.columns)])
+    topic = FolderTopic(spark, str(tmp_path / "log"), FULL_TRIPS.topic)
+    assert tuples(publish_csv_rows(str(tmp_path), topic, warehouse).select("vendorid")) == [("vendorid",)]
+
+
 def test_kafka_records_take_the_columns_of_a_folder_topic(spark, events):
     records = spark.sql(
         "SELECT binary('{}') AS value, 'test-topic' AS topic, 0 AS partition, 0L AS offset, "
