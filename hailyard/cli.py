@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import os
 from collections.abc import Callable, Sequence
 from contextlib import suppress
 from datetime import date, datetime
@@ -10,16 +11,17 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from hailyard.analysis import bases, fares, travel_time, zones
-from hailyard.loads import api, backfill, database, issues, monthly, products, tables
+from hailyard.loads import api, backfill, database, issues, monthly, products, tables, tracker
 from hailyard.plans import build
 from hailyard.plans import jobs as models
-from hailyard.reports import audits, bikes, trips
+from hailyard.reports import audits, bikes, codes, trips
 from hailyard.services import METERED, SERVICES
 from hailyard.session import build_session, scoped_settings
+from hailyard.sources.crawler import Api
 from hailyard.storage.database import URL_SETTING, Database
 from hailyard.storage.warehouse import DEFAULT_SCHEMA, FOLDER_SETTING, SCHEMA_SETTING, Warehouse
 from hailyard.streaming import database as database_streams
-from hailyard.streaming import ingest, windows
+from hailyard.streaming import ingest, routes, windows
 from hailyard.streaming import jobs as streams
 from hailyard.streaming.messages import EVENTS, FULL_TRIPS_AS_SENT, SHORT_TRIPS
 from hailyard.streaming.runs import StreamRun
@@ -29,6 +31,7 @@ _JOB_MODULES = (
     models,
     trips,
     audits,
+    codes,
     bikes,
     tables,
     database,
@@ -113,6 +116,28 @@ def _to_database(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return database.ingest_files(SERVICES[args.service], args.files, args.table, _database(spark), rejects)
 
 
+def _csv_to_database(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """replace a database table with headed CSV files of any layout, inferring the column types"""
+    return database.ingest_any_csv(args.files, args.table, _database(spark))
+
+
+def _load_parquet(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """replace a table with monthly Parquet files of trips, whatever types they store"""
+    return tables.load_parquet_months(_warehouse(spark, args), SERVICES[args.service], args.files, args.table)
+
+
+def _load_products(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """replace a table with the products in downloaded JSON files"""
+    return products.load_product_files(_warehouse(spark, args), args.files, args.table)
+
+
+def _sync_tracker(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """merge a live tracker's changed issues and their comments; TRACKER_TOKEN may hold a bearer token"""
+    warehouse, keys = _warehouse(spark, args), tracker.SOURCE_KEYS | dict(args.key)
+    tracker.Tracker(Api(args.url, os.environ.get("TRACKER_TOKEN")), args.page_size, keys).sync(warehouse, date.today())
+    return tracker.synced_records(warehouse)
+
+
 def _watch_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """load each trip file once as it lands"""
     warehouse = _warehouse(spark, args)
@@ -127,7 +152,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.table == "minute_hits":
         return windows.count_minute_hits(topic, warehouse, run)
     if args.table == "route_sessions":
-        return windows.track_route_sessions(topic, warehouse, run)
+        return routes.track_route_sessions(topic, warehouse, run)
     return ingest.copy_messages(topic, _STREAM_FORMATS[args.table], warehouse, args.table, run)
 
 
@@ -201,10 +226,19 @@ def _add_load_commands(commands) -> None:
     options.add_argument("landing", help="folder of the monthly files")
     options.add_argument("zones_csv")
 
-    options = _add_command(commands, "to-database", _to_database)
-    options.add_argument("service", choices=SERVICES)
-    options.add_argument("table")
-    options.add_argument("files", nargs="+", help="paths or wildcard patterns")
+    trip_csv = _add_command(commands, "to-database", _to_database)
+    trip_parquet = _add_command(commands, "load-parquet", _load_parquet)
+    any_csv = _add_command(commands, "csv-to-database", _csv_to_database, stores=False)
+    for options in (trip_csv, trip_parquet):
+        options.add_argument("service", choices=SERVICES)
+    for options in (trip_csv, trip_parquet, any_csv, _add_command(commands, "load-products", _load_products)):
+        options.add_argument("table")
+        options.add_argument("files", nargs="+", help="paths or wildcard patterns")
+
+    options = _add_command(commands, "sync-tracker", _sync_tracker)
+    options.add_argument("url", help="address under which the tracker serves `issues`, with its final slash")
+    options.add_argument("--page-size", type=int, default=100)
+    options.add_argument("--key", type=_parameter, action="append", default=[], metavar="COLUMN=SOURCE_KEY")
 
 
 def _add_stream_commands(commands) -> None:
