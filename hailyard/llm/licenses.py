@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hailyard.llm.expressions import let
 from hailyard.llm.license_notices import FAMILIES, LICENSING_WORDS, TERMS, UNKNOWN, labelled_paragraphs
 from hailyard.llm.logistic import calibrate, fit_logistic, sigmoid
-from hailyard.llm.tables import texts_of
+from hailyard.llm.tables import draw_by_hash, texts_of
 from hailyard.llm.words import WordCoder, bounds_of, sorted_distinct
 from hailyard.llm.workers import Columns, map_batches, text_chunks
 from hailyard.operators.frames import with_evaluated
@@ -75,9 +75,10 @@ def fit_license_model(background: Sequence[str] = (), examples: int = 6000, seed
 def sample_background(documents: DataFrame, size: int = 500) -> list[str]:
     """At most `size` lines of ordinary length, drawn by hash, that show what text without a notice looks like."""
     line = let(F.split("text", "\n"), lambda lines: F.get(lines, F.pmod(F.hash("doc_id"), F.size(lines))))
-    lines = with_evaluated(texts_of(documents), "line", line).select("line")
+    drawn = draw_by_hash(documents.select("doc_id", "text"), "doc_id", size)
+    lines = with_evaluated(drawn, "line", line).select("line")
     ordinary = lines.where(F.length("line").between(1, _MAX_BACKGROUND_CHARS) & ~F.col("line").rlike(_MAY_BE_NOTICE))
-    return [row.line for row in ordinary.orderBy(F.xxhash64("line")).limit(size).collect()]
+    return sorted(row.line for row in ordinary.collect())
 
 
 def scan_licenses(

@@ -38,3 +38,12 @@ def join_ids(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     Up to `BROADCAST_IDS` rows it is broadcast, which leaves the texts where they are; beyond that both shuffle.
     """
     return rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", how)
+
+
+def draw_by_hash(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """About `size` rows and never more, the same ones in any partitioning, in the order of the hash of `key`.
+
+    Most rows are discarded by their hash alone, so what meets in the final sort does not grow with the input.
+    """
+    place = F.xxhash64(key) / 2.0**64 + 0.5
+    return rows.where(place <= 2 * size / max(rows.count(), 1)).orderBy(place, key).limit(size)
