@@ -68,7 +68,7 @@ def fit_license_model(background: Sequence[str] = (), examples: int = 6000, seed
     held_out = examples // 4
     weights, intercepts = fit_logistic(features[held_out:], labels[held_out:], penalty=1e-4)
     logits = features[:held_out] @ weights + intercepts
-    slopes, shifts = np.array([calibrate(*pair) for pair in zip(logits.T, labels[:held_out].T)]).T
+    slopes, shifts = np.array([calibrate([raw], truth) for raw, truth in zip(logits.T, labels[:held_out].T)]).T
     return LicenseModel(vocabulary, feature_of, weights * slopes, intercepts * slopes + shifts)
 
 

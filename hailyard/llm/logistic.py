@@ -1,5 +1,7 @@
 """Small logistic fits for models whose training data is bounded."""
 
+from collections.abc import Sequence
+
 import numpy as np
 
 _NEWTON_STEPS = 100
@@ -11,20 +13,22 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(logits / 2)) / 2
 
 
-def calibrate(logits: np.ndarray, labels: np.ndarray, prior_strength: float = 0.1) -> tuple[float, float]:
-    """The slope and shift that turn `logits` into calibrated log odds of `labels` (Platt, 1999).
+def calibrate(inputs: Sequence[np.ndarray], labels: np.ndarray, prior_strength: float = 0.1) -> tuple[float, ...]:
+    """A slope for each of the `inputs`, and a shift, that give calibrated log odds of `labels` (Platt, 1999).
 
-    A prior pulls them towards 1 and 0, so separable data gives a finite answer, and no data changes nothing.
+    The first input is the uncalibrated log odds. A prior pulls towards just those, so separable data gives a finite
+    answer, and no data changes nothing.
     """
-    design, prior = np.column_stack([logits, np.ones(len(logits))]), np.array([1.0, 0.0])
-    fitted = prior.copy()
+    design = np.column_stack([*inputs, np.ones(len(labels))])
+    identity = np.eye(design.shape[1])
+    fitted = identity[0].copy()
     for _ in range(_NEWTON_STEPS):
         predicted = sigmoid(design @ fitted)
-        gradient = design.T @ (predicted - labels) + prior_strength * (fitted - prior)
-        curvature = (design.T * (predicted * (1 - predicted))) @ design + prior_strength * np.eye(2)
+        gradient = design.T @ (predicted - labels) + prior_strength * (fitted - identity[0])
+        curvature = (design.T * (predicted * (1 - predicted))) @ design + prior_strength * identity
         step = np.linalg.solve(curvature, gradient)
         fitted -= step / max(2 * np.abs(step).max(), 1)
-    return float(fitted[0]), float(fitted[1])
+    return tuple(fitted.tolist())
 
 
 def fit_logistic(features: np.ndarray, labels: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:

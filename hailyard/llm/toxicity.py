@@ -11,24 +11,27 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hailyard.llm.expressions import let
 from hailyard.llm.grammar import FUNCTION_WORDS, ClauseGrammar, Symbol, Weights
 from hailyard.llm.logistic import calibrate
-from hailyard.llm.tables import join_ids, texts_of
+from hailyard.llm.tables import draw_by_hash, join_ids, texts_of
 from hailyard.llm.words import WordCoder, sorted_distinct
 from hailyard.llm.workers import Columns, map_batches, text_chunks
 from hailyard.operators.layout import spread
 from hailyard.storage.scratch import working_tables
 
-STEM_LETTERS = 5
+STEM_LETTERS = range(3, 8)
 
 _SYMBOL_OF = {word: symbol.value for symbol, words in FUNCTION_WORDS.items() for word in words.split()}
 _INSULT, _OTHER = Symbol.INSULT.value, Symbol.OTHER.value
 _TOKEN = re.compile(r"[^\W\d_]+(?:'(?:t|ll|re)\b)?|[^\w\s]")
-_MAX_CANDIDATES = 2000
-_MIN_PRECISION = 0.9
-_MIN_GAIN = 1.5
-_LEFT_TO_EXPLAIN = 0.3
+
+# How insults are learned; chosen by cross-validation.
+_MAX_CANDIDATES = 5000
+_MIN_PRECISION = 0.7
+_MIN_GAIN = 2.2
+_LEFT_TO_EXPLAIN = 0.87
+_CLEAN_TEXT_COST = 0.3
+
 # A text's evidence is the sum of its clause weights. Before calibration, this much gives even odds.
 _EVEN_EVIDENCE = 0.4
 _LEAST_EVIDENCE = 0.02
@@ -36,15 +39,15 @@ _LEAST_EVIDENCE = 0.02
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The grammar's `insults` and `weights`, and the `slope` and `shift` that calibrate its evidence.
+    """The grammar's `insults` and `weights`, and the `calibration` that turns its evidence into log odds.
 
-    An insult is a lower-case word, or its first `STEM_LETTERS` letters and a `*` for all words that begin so.
+    An insult is a lower-case word, or a stem of `STEM_LETTERS` letters and a `*` for all words that begin so.
+    The calibration is a slope for the amount of evidence, one for its density, and a shift.
     """
 
     insults: frozenset[str]
     weights: Weights = Weights()
-    slope: float = 1.0
-    shift: float = 0.0
+    calibration: tuple[float, float, float] = (1.0, 0.0, 0.0)
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, max_labelled: int = 20_000) -> ToxicityModel:
@@ -53,20 +56,18 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_labelled: int = 20
     Only texts are inputs. Null ids and labels are passed over, and an id labelled both ways counts as toxic.
     Without labels the model knows no insults and still scores threats.
     """
-    chosen = (
+    verdicts = (
         labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
         .groupBy("doc_id")
         .agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_labelled)
     )
     with working_tables(documents.sparkSession, "toxicity") as store:
-        labelled = join_ids(texts_of(documents), store(chosen), "inner")
+        labelled = join_ids(texts_of(documents), store(draw_by_hash(verdicts, "doc_id", max_labelled)), "inner")
         examples = store(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
         model = ToxicityModel(_learn_insults(examples))
-        weighed = _weigh_clauses(examples, model, "toxic boolean").select(_log_odds(), "toxic").toArrow()
-    slope, shift = calibrate(*(column.to_numpy() for column in weighed.columns))
-    return replace(model, slope=slope, shift=shift)
+        weighed = _weigh_clauses(examples, model, "toxic boolean").select(*_signals(), "toxic").toArrow()
+    *signals, toxic = (column.to_numpy() for column in weighed.columns)
+    return replace(model, calibration=calibrate(signals, toxic))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -76,7 +77,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     and the score of any other text without one. Null and repeated ids keep their rows, other columns are ignored,
     and no rows give no rows.
     """
-    score = 1 / (1 + F.exp(-(model.slope * _log_odds() + model.shift)))
+    log_odds = sum(factor * signal for factor, signal in zip(model.calibration, [*_signals(), F.lit(1)]))
+    score = 1 / (1 + F.exp(-log_odds))
     return _weigh_clauses(texts_of(documents), model, "doc_id bigint").select(
         "doc_id", score.alias("score"), (score >= 0.5).cast("int").alias("predicted"), "n_clauses", "evidence"
     )
@@ -87,61 +89,69 @@ def is_held_out(doc_id: Column, folds: int = 5) -> Column:
     return F.crc32(doc_id.cast("string")) % folds == 0
 
 
-def _log_odds() -> Column:
-    return F.log((F.col("evidence") + _LEAST_EVIDENCE) / (_EVEN_EVIDENCE + _LEAST_EVIDENCE))
+def _signals() -> list[Column]:
+    """The log odds that a text's evidence gives on its own, and how densely the evidence lies."""
+    evidence = F.col("evidence")
+    amount = F.log((evidence + _LEAST_EVIDENCE) / (_EVEN_EVIDENCE + _LEAST_EVIDENCE))
+    return [amount, F.log1p(100 * evidence / (F.col("n_symbols") + 100))]
 
 
 def _learn_insults(examples: DataFrame) -> frozenset[str]:
-    """Of the words and stems that occur almost only in toxic texts, those that explain the labels best."""
-    held = spread(examples).select(F.xxhash64("text").alias("example"), "toxic", F.explode(_terms()).alias("term"))
+    """Of the words and stems that occur mostly in toxic texts, those that explain the labels best."""
+    word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0)).alias("word")
+    uses = spread(examples).select(F.xxhash64("text").alias("example"), "toxic", word)
+    uses = uses.where(~F.col("word").isin(*_SYMBOL_OF))
+    stems = (F.when(F.length("word") >= n, F.concat(F.left("word", F.lit(n)), F.lit("*"))) for n in STEM_LETTERS)
+    term = F.explode(F.array("word", *stems)).alias("term")
     candidates = (
-        held.groupBy("term")
-        .agg(F.count_if("toxic").alias("n_toxic"), F.count("*").alias("n_all"))
-        .where((F.col("n_toxic") >= _MIN_GAIN) & (F.col("n_toxic") >= _MIN_PRECISION * F.col("n_all")))
-        .where(~F.col("term").isin(*_SYMBOL_OF))
-        .orderBy(F.desc("n_toxic"), "term")
+        uses.groupBy("word")
+        .agg(F.count_if("toxic").alias("in_toxic"), F.count("*").alias("in_all"))
+        .select(term, "in_toxic", "in_all")
+        .groupBy("term")
+        .agg(F.sum("in_toxic").alias("in_toxic"), F.sum("in_all").alias("in_all"))
+        .where((F.col("in_toxic") >= _MIN_GAIN) & (F.col("in_toxic") >= _MIN_PRECISION * F.col("in_all")))
+        .orderBy(F.desc("in_toxic"), "term")
         .limit(_MAX_CANDIDATES)
     )
+    toxic_uses = F.collect_list(F.when(F.col("toxic"), F.struct("example", "count"))).alias("uses")
     found_in = (
-        held.where("toxic")
+        uses.select("example", "toxic", term)
         .join(F.broadcast(candidates), "term")
-        .groupBy("term", (F.col("n_all") - F.col("n_toxic")).alias("n_clean"))
-        .agg(F.collect_list("example").alias("examples"))
-        .withColumn("is_stem", F.col("term").endswith("*"))
+        .groupBy("term", "example", "toxic")
+        .count()
+        .groupBy("term", F.length(F.replace("term", F.lit("*"))).alias("letters"))
+        .agg(toxic_uses, F.count_if(~F.col("toxic")).alias("n_clean"))
+        .where(F.size("uses") >= F.greatest("n_clean", F.lit(2)))
     )
-    return frozenset(_cover(found_in.toArrow().sort_by([("is_stem", "ascending"), ("term", "ascending")])))
-
-
-def _terms() -> Column:
-    def with_stems(words: Column) -> Column:
-        long_words = F.filter(words, lambda word: F.length(word) >= STEM_LETTERS)
-        stems = F.transform(long_words, lambda word: F.concat(F.left(word, F.lit(STEM_LETTERS)), F.lit("*")))
-        return F.array_union(words, stems)
-
-    return let(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0), with_stems)
+    return frozenset(_cover(found_in.toArrow().sort_by([("letters", "descending"), ("term", "ascending")])))
 
 
 def _cover(candidates: pa.Table) -> Iterator[str]:
-    """Pick terms greedily by the toxic texts they occur in, each text counting less with every term that it has.
+    """Pick terms greedily by their uses in toxic texts, each use counting less than the one before it in its text.
 
-    A harmless word of a much-copied toxic text is then worth nothing once that text's insults have been picked.
+    A harmless word of a toxic text is then worth little once that text's insults have been picked.
     """
-    lists = candidates["examples"].combine_chunks()
-    term = pc.list_parent_indices(lists).to_numpy()
-    example = lists.flatten().dictionary_encode().indices.to_numpy()
-    unexplained, cost = np.ones(len(example)), candidates["n_clean"].to_numpy().astype(float)
-    for _ in range(len(candidates)):
-        gains = np.bincount(term, unexplained[example], len(candidates)).round(9) - cost
-        best = gains.argmax()
+    names, uses = candidates["term"].to_pylist(), candidates["uses"].combine_chunks()
+    term = pc.list_parent_indices(uses).to_numpy()
+    example = uses.flatten().field("example").dictionary_encode().indices.to_numpy()
+    left = _LEFT_TO_EXPLAIN ** uses.flatten().field("count").to_numpy()
+    unexplained, cost = np.ones(len(example)), _CLEAN_TEXT_COST * candidates["n_clean"].to_numpy()
+    for _ in names:
+        explained = np.bincount(term, unexplained[example] * (1 - left), len(names)) / (1 - _LEFT_TO_EXPLAIN)
+        best = (gains := explained.round(9) - cost).argmax()
         if gains[best] < _MIN_GAIN:
             return
-        yield candidates["term"][best].as_py()
-        unexplained[example[term == best]] *= _LEFT_TO_EXPLAIN
-        cost[best] = np.inf
+        yield names[best]
+        unexplained[example[term == best]] *= left[term == best]
+        cost[[_includes(name, names[best]) or _includes(names[best], name) for name in names]] = np.inf
+
+
+def _includes(term: str, other: str) -> bool:
+    return other.startswith(term[:-1]) if term.endswith("*") else other == term
 
 
 def _weigh_clauses(texts: DataFrame, model: ToxicityModel, carried: str) -> DataFrame:
-    """The `carried` column, the number of clauses that the grammar gives any weight, and the sum of those weights."""
+    """The `carried` column, the numbers of symbols and of clauses with any weight, and the sum of those weights."""
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         read_symbols, grammar = _machines(model.insults, model.weights)
@@ -156,18 +166,22 @@ def _weigh_clauses(texts: DataFrame, model: ToxicityModel, carried: str) -> Data
             owners = np.searchsorted(bounds, starts, "right") - 1
             yield dict(
                 zip(chunk.column_names, chunk.columns),
+                n_symbols=np.diff(bounds),
                 n_clauses=np.bincount(owners[weights > 0], minlength=len(chunk)),
                 evidence=np.bincount(owners, weights, len(chunk)),
             )
 
     ended = F.replace(F.concat("text", F.lit("\n")), F.lit("\n"), F.lit(" . "))
-    return map_batches(texts.withColumn("text", ended), weigh, f"{carried}, n_clauses bigint, evidence double")
+    columns = f"{carried}, n_symbols bigint, n_clauses bigint, evidence double"
+    return map_batches(texts.withColumn("text", ended), weigh, columns)
 
 
 @lru_cache(maxsize=1)
 def _machines(insults: frozenset[str], weights: Weights) -> tuple[WordCoder, ClauseGrammar]:
+    stems = {insult[:-1] for insult in insults if insult.endswith("*")}
+
     def symbol(token: str) -> int:
-        is_insult = token in insults or f"{token[:STEM_LETTERS]}*" in insults
+        is_insult = token in insults or not stems.isdisjoint([token[:letters] for letters in STEM_LETTERS])
         return _SYMBOL_OF.get(token, _INSULT if is_insult else _OTHER)
 
     def encode(words: list[str]) -> list[list[int]]:
