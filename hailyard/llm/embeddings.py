@@ -6,9 +6,11 @@ Each vector then searches that graph in every block of its shards. Finds are ver
 leave the task as counts and spanning links, never as pairs. A brute-force audit decides if the search is accepted.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +18,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hailyard.llm.tables import draw_by_hash
 from hailyard.llm.vector_graph import (
     Graph,
     build_graph,
-    component_roots,
+    join_components,
     medoid,
     paired_cosines,
     range_search,
@@ -28,12 +31,12 @@ from hailyard.llm.vector_graph import (
 from hailyard.llm.vector_shards import NO_CLIQUE, Router
 from hailyard.llm.workers import Columns, map_batches, map_groups
 from hailyard.operators.graphs import connected_components
-from hailyard.operators.joins import join_summary
+from hailyard.operators.joins import broadcast_if_small, join_summary
 from hailyard.storage.scratch import Store, stored, working_tables
 
-_NODES = "node bigint, vec_id bigint, copies bigint, vector array<double>"
 _SAMPLE_VALUES = 8_000_000
 _ROWS_PER_STEP = 1024
+_QUERIES_PER_STEP = 128
 _ATTEMPTS = 3
 # The graph is searched in single precision, a little beyond the threshold.
 _SEARCH_MARGIN = 1e-3
@@ -52,9 +55,9 @@ class GraphSearch:
     min_cosine: float = 0.95
     overlap: int = 4
     block_size: int = 2048
-    degree: int = 8
+    degree: int = 12
     alpha: float = 1.2
-    beam: int = 4
+    beam: int = 8
     sample_size: int = 16_384
     audit_size: int = 2048
     min_recall: float = 0.9
@@ -80,7 +83,7 @@ def near_duplicate_vectors(embeddings: DataFrame, search: GraphSearch = GraphSea
         nodes = store(_distinct_vectors(rows))
         total, longest = nodes.agg(F.count("*"), F.max(F.size("vector"))).first()
         sample_size = max(min(search.sample_size, _SAMPLE_VALUES // (longest or 1)), 1)
-        sample = nodes.orderBy("fingerprint").limit(sample_size).select("node", "vector").toArrow()
+        sample = draw_by_hash(nodes, "fingerprint", sample_size).select("node", "vector").toArrow()
         truth = store(_true_link_counts(nodes, sample[: search.audit_size], search.min_cosine))
         for _ in range(_ATTEMPTS):
             found = store(_find_links(_route(nodes, sample, total, search), search, store))
@@ -92,7 +95,7 @@ def near_duplicate_vectors(embeddings: DataFrame, search: GraphSearch = GraphSea
 
 def _fingerprinted(embeddings: DataFrame) -> DataFrame:
     """`vec_id` and `vector`, with a 128-bit `fingerprint` of the vector if the row can be linked."""
-    rows = embeddings.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>").alias("vector"))
+    rows = embeddings.select(F.col("vec_id").cast("bigint"), F.col("embedding").alias("vector"))
     finite = F.forall("vector", lambda value: F.abs(value) < float("inf"))
     can_link = F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda value: value != 0)
     halves = (F.lpad(F.hex(F.xxhash64(F.lit(half), "vector")), 16, "0") for half in range(2))
@@ -115,7 +118,7 @@ def _route(nodes: DataFrame, sample: pa.Table, total: int, search: GraphSearch)
     for _, points in _by_length(sample):
         represented = total * len(points) / len(sample)
         shards = 2 * represented * search.overlap / search.block_size
-        fitted[points.shape[1]] = Router.fit(points, shards, search.min_cosine, search.block_size / 2 / represented)
+        fitted[points.shape[1]] = Router.fit(points, shards, search.min_cosine, search.block_size / 8 / represented)
     routers = nodes.sparkSession.sparkContext.broadcast(fitted)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -127,24 +130,28 @@ def _route(nodes: DataFrame, sample: pa.Table, total: int, search: GraphSearch)
                 clique=router.cliques(points) if router else [NO_CLIQUE] * len(rows),
             )
 
-    return map_batches(nodes.drop("fingerprint"), route, f"{_NODES}, shards array<bigint>, clique bigint")
+    unrouted = nodes.drop("fingerprint")
+    return map_batches(unrouted, route, f"{unrouted.schema.toDDL()}, shards array<bigint>, clique bigint")
 
 
 def _find_links(routed: DataFrame, search: GraphSearch, store: Store) -> DataFrame:
     """Rows of `node, vec_id, n_links, root`: a part of the node's count of links, and an id it is connected with."""
-    routed = store(routed)
-    part = ["length", "shard", "clique"]
-    placed = routed.select("*", F.size("vector").alias("length"), F.explode("shards").alias("shard"))
-    parts = placed.groupBy(*part).agg(F.ceil(F.count("*") / search.block_size).alias("slices"))
-    block = F.struct(*part, F.pmod(F.xxhash64("vector"), "slices").alias("slice"))
-    residents = join_summary(placed, parts, part).select(*routed.drop("clique").columns, block.alias("block"))
+    routed, part = store(routed.withColumn("length", F.size("vector"))), ["length", "shard", "clique"]
+    slices = F.ceil(F.count("*") / search.block_size).alias("slices")
+    parts = store(routed.withColumn("shard", F.explode("shards")).groupBy(*part).agg(slices))
 
+    def in_blocks(vectors: DataFrame) -> DataFrame:
+        placed = join_summary(vectors.withColumn("shard", F.explode("shards")), broadcast_if_small(parts), part)
+        block = F.struct(*part, F.pmod(F.xxhash64("vector"), "slices").alias("slice"))
+        return placed.withColumn("block", block).drop(*part, "slices")
+
+    residents = in_blocks(routed).select("block", "node", "vec_id", "vector")
     shard_graphs = map_groups(residents, ["block"], partial(_build, search), "node bigint, neighbours array<bigint>")
     united = F.array_distinct(F.flatten(F.collect_list("neighbours")))
     graph = shard_graphs.groupBy("node").agg(united.alias("neighbours"))
 
-    visits = _visits(parts).withColumn("block", F.explode(F.array_distinct(F.array("host", "guest"))))
-    meetings = residents.join(graph, "node").join(visits, "block")
+    visits = store(_visits(parts).withColumn("block", F.explode(F.array_distinct(F.array("host", "guest")))))
+    meetings = in_blocks(routed.join(graph, "node")).join(broadcast_if_small(visits), "block")
     meetings = meetings.withColumn("is_host", F.col("block") == F.col("host")).drop("block")
     finds = "node bigint, vec_id bigint, n_links bigint, root bigint"
     searched = map_groups(meetings, ["host", "guest"], partial(_search, search), finds)
@@ -174,45 +181,53 @@ def _build(search: GraphSearch, block: pa.Table) -> Columns:
 
 
 def _search(search: GraphSearch, meeting: pa.Table) -> Columns:
-    """Search the hosts' part of the graph for each guest, or for each host if the block meets itself."""
+    """The verified links of a meeting, as each vector's count of them and the root of its component there."""
     meeting = meeting.sort_by([("is_host", "descending"), ("vec_id", "ascending")])
-    points, n_hosts = _points(meeting), pc.sum(meeting["is_host"]).as_py()
-    rough = points.astype(np.float32)
-    queries = np.arange(n_hosts if n_hosts < len(meeting) else 0, len(meeting))
-    centre = medoid(rough[:n_hosts])
-    entries = np.column_stack([np.full(len(queries), centre), np.where(queries < n_hosts, queries, centre)])
-    graph, radius = _induced_graph(meeting[:n_hosts]), search.min_cosine - _SEARCH_MARGIN
-    query, point = range_search(graph, rough[:n_hosts], rough[queries], entries, radius, search.beam)
-
-    pairs = Graph.from_edges(np.minimum(queries[query], point), np.maximum(queries[query], point), len(meeting))
-    one, other = pairs.neighbours(np.arange(len(meeting)))
-    ours = (one != other) & _meet_here_first(meeting, one, other)
-    one, other = one[ours], other[ours]
-    verified = paired_cosines(points, one, points, other) >= search.min_cosine
-    one, other = one[verified], other[verified]
-
     nodes, ids, copies = (meeting[name].to_numpy() for name in ("node", "vec_id", "copies"))
-    n_links = np.zeros(len(meeting), np.int64)
-    np.add.at(n_links, one, copies[other])
-    np.add.at(n_links, other, copies[one])
-    linked, roots = n_links > 0, component_roots(one, other, len(meeting))
+    shards = pc.list_flatten(meeting["shards"]).to_numpy().reshape(len(meeting), -1)
+    points, here = _points(meeting), meeting["host"][0]["shard"].as_py()
+    n_links, roots = np.zeros(len(meeting), np.int64), np.arange(len(meeting))
+    for one, other in _finds(_induced_graph(meeting.filter(meeting["is_host"])), points.astype(np.float32), search):
+        ours = _meet_first_in(here, shards[one], shards[other])
+        linked = ours & (paired_cosines(points, one, points, other) >= search.min_cosine)
+        one, other = one[linked], other[linked]
+        np.add.at(n_links, one, copies[other])
+        np.add.at(n_links, other, copies[one])
+        roots = join_components(roots, one, other)
+    linked = n_links > 0
     return {"node": nodes[linked], "vec_id": ids[linked], "n_links": n_links[linked], "root": ids[roots[linked]]}
 
 
+def _finds(graph: Graph, points: np.ndarray, search: GraphSearch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs, each once and a few at a time, that are found in the hosts' graph. Hosts lead the `points`.
+
+    Each guest searches from the medoid. In a block that meets itself each host does, and from its own node too.
+    """
+    hosts, radius = points[: len(graph.bounds) - 1], search.min_cosine - _SEARCH_MARGIN
+    everyone = np.arange(len(hosts) if len(hosts) < len(points) else 0, len(points))
+    steps, centre = np.array_split(everyone, math.ceil(len(everyone) / _QUERIES_PER_STEP)), medoid(hosts)
+    found = np.zeros((len(points), len(hosts)), bool)
+    for queries in steps:
+        entries = np.column_stack([np.full(len(queries), centre), np.where(queries < len(hosts), queries, centre)])
+        query, host = range_search(graph, hosts, points[queries], entries, radius, search.beam)
+        found[np.maximum(queries[query], host), np.minimum(queries[query], host)] = queries[query] != host
+    for queries in steps:
+        query, host = np.nonzero(found[queries])
+        yield queries[query], host
+
+
 def _induced_graph(block: pa.Table) -> Graph:
     neighbours = block["neighbours"].combine_chunks()
+    sources = pc.list_parent_indices(neighbours).to_numpy()
     targets = pc.index_in(neighbours.flatten(), value_set=block["node"].combine_chunks()).fill_null(-1).to_numpy()
-    return Graph.from_edges(pc.list_parent_indices(neighbours).to_numpy()[targets >= 0], targets[targets >= 0], len(block))
+    return Graph.from_edges(sources[targets >= 0], targets[targets >= 0], len(block))
 
 
-def _meet_here_first(meeting: pa.Table, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+def _meet_first_in(shard: int, own_shards: np.ndarray, other_shards: np.ndarray) -> np.ndarray:
     """Two vectors may share several shards; their link counts in the one with the lowest number."""
-    shards = pc.list_flatten(meeting["shards"]).to_numpy().reshape(len(meeting), -1)
-    here, first = meeting["host"][0]["shard"].as_py(), np.ones(len(one), bool)
-    for column in shards.T:
-        earlier = np.where(column < here, column, -1)[one]
-        for other_column in shards.T:
-            first &= earlier != other_column[other]
+    first = np.ones(len(own_shards), bool)
+    for own, other in product(own_shards.T, other_shards.T):
+        first &= (own != other) | (own >= shard)
     return first
 
 

@@ -96,9 +96,9 @@ def range_search(
     return np.divmod(np.concatenate(found), size)
 
 
-def component_roots(one: np.ndarray, other: np.ndarray, size: int) -> np.ndarray:
-    """For each of `size` nodes, the smallest node that the undirected edges connect it with."""
-    roots = np.arange(size)
+def join_components(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Given the smallest node of each node's component, the same after adding some undirected edges."""
+    roots = roots.copy()
     while (apart := roots[one] != roots[other]).any():
         one, other = roots[one[apart]], roots[other[apart]]
         np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
