@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from hailyard.llm.expressions import let
 from hailyard.llm.tables import or_empty
+from hailyard.operators.joins import broadcast_if_small, join_summary
+from hailyard.storage.scratch import stored
 
 _ESCAPE = "\\"
 _BLOCKS = "array<struct<role: string, texts: array<string>>>"
@@ -54,7 +56,7 @@ def format_conversations(
     trained_role: str = "assistant",
     turns_per_segment: int = 1024,
 ) -> DataFrame:
-    """Format rows of `conv_id, turn, role, text` as `conv_id, segment, n_blocks, text, loss_spans`.
+    """Format rows of `conv_id, turn, role, text` as `conv_id, segment, n_segments, n_blocks, text, loss_spans`.
 
     Adjacent turns of one role merge into a block. `loss_spans` are the code points `[start, end)` of each text
     of `trained_role`, without any marker. A conversation is one row per `turns_per_segment` turn numbers, so an
@@ -65,12 +67,15 @@ def format_conversations(
     and no rows give no rows.
     """
     turn = F.struct("turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
-    segments = turns.groupBy("conv_id", F.floor(F.col("turn") / turns_per_segment).alias("segment")).agg(
-        _merge_roles(F.sort_array(F.collect_list(turn))).alias("blocks")
-    )
+    keys = "conv_id", F.floor(F.col("turn") / turns_per_segment).alias("segment")
+    segments = turns.groupBy(*keys).agg(_merge_roles(F.sort_array(F.collect_list(turn))).alias("blocks"))
+    cut = stored(turns.select(*keys).distinct().groupBy("conv_id").count().where("count > 1"), "cut_conversations")
     rendered = let(_fragments(F.col("blocks"), template), lambda fragments: _render(fragments, trained_role))
-    formatted = segments.select("conv_id", "segment", F.size("blocks").alias("n_blocks"), rendered.alias("rendered"))
-    return formatted.select("conv_id", "segment", "n_blocks", "rendered.*")
+    return (
+        join_summary(segments, broadcast_if_small(cut), ["conv_id"], "left")
+        .withColumns({"n_segments": F.coalesce("count", F.lit(1)), "n_blocks": F.size("blocks"), "rendered": rendered})
+        .select("conv_id", "segment", "n_segments", "n_blocks", "rendered.*")
+    )
 
 
 def parse_turns(text: Column, template: ChatTemplate = ChatTemplate()) -> Column:
@@ -98,7 +103,7 @@ def audit_conversations(formatted: DataFrame, template: ChatTemplate = ChatTempl
     """Read formatted segments back into one row of counts and digests per conversation, to hold against the source.
 
     `turns_sha256` covers role, line feed, text and line feed of every turn; `loss_chars` and `loss_sha256` cover
-    the masked text. Segments are parsed where they lie and meet only for SHA-256, which cannot be split.
+    the masked text. Segments are parsed where they lie; only those of a cut conversation meet, for SHA-256.
     """
     parsed = formatted.withColumn("turns", parse_turns(F.col("text"), template))
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
@@ -108,12 +113,12 @@ def audit_conversations(formatted: DataFrame, template: ChatTemplate = ChatTempl
         F.array_join(lines, "").alias("turns"),
         masked_text(F.col("text"), F.col("loss_spans"), template).alias("loss"),
     )
-    whole = parsed.groupBy("conv_id").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        F.sort_array(F.collect_list(content)).alias("content"),
-        F.sum(F.length("text")).alias("formatted_chars"),
-        F.sum("n_blocks").alias("n_blocks"),
+    counts = {"n_turns": F.size("turns"), "formatted_chars": F.length("text"), "n_blocks": F.col("n_blocks")}
+    uncut = parsed.where("n_segments = 1").select(
+        "conv_id", F.array(content).alias("content"), *(count.alias(name) for name, count in counts.items())
     )
+    cut = parsed.where("n_segments > 1").groupBy("conv_id")
+    whole = uncut.union(cut.agg(F.sort_array(F.collect_list(content)), *map(F.sum, counts.values())))
     loss = F.array_join("content.loss", "")
     return whole.select(
         "conv_id",
