@@ -87,7 +87,7 @@ def convert_archives(
     with working_tables(spark, "archive_index") as store:
         work = files.join(_revisits(store(map_rows(files, index, _INDEX))), "path", "left")
         # These rows are tiny, but each stands for a whole file, so their number decides the tasks.
-        work = work.repartition(max(files.count(), 1), "path")
+        work = work.repartition(max(files.count(), 1))
         return stored_at(map_rows(work, convert, _MANIFEST), f"{target}/manifest")
 
 

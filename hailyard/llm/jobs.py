@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hailyard.llm.chat import format_conversations
 from hailyard.llm.embeddings import near_duplicate_vectors
 from hailyard.llm.licenses import fit_license_model, sample_background, scan_licenses
 from hailyard.llm.minhash import near_duplicates
 from hailyard.llm.mixing import Recipe, plan_mixture
 from hailyard.llm.packing import pack_documents
-from hailyard.llm.quality import apply_policy, write_ledger
+from hailyard.llm.quality import apply_policy, with_deciding_rule, write_ledger
 from hailyard.llm.secrets import RandomnessTest, find_secrets, summarize_secrets
 from hailyard.llm.tables import read_corpus
 from hailyard.llm.tokens import vocabulary_path
@@ -30,9 +31,14 @@ RECIPE = Recipe(
 )
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as a training text with its loss mask."""
+    return format_conversations(read_corpus(spark, data_dir, "conversations"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's measurements and failure bits, and whether the current policy keeps it."""
-    return apply_policy(write_ledger(read_corpus(spark, data_dir, "documents")))
+    """Each document's measurements and failure bits, the current policy's verdict, and the rule that decided it."""
+    return with_deciding_rule(apply_policy(write_ledger(read_corpus(spark, data_dir, "documents"))))
 
 
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,7 +99,7 @@ def ablations(ledger: DataFrame, policy: Policy = PROSE_POLICY) -> DataFrame:
     failed, bit = F.col("failed_rules"), F.col("bit")
     failures = patterns.select("*", F.inline(F.array(*rules))).where(failed.bitwiseAND(bit) != 0)
     others = failed.bitwiseXOR(bit)
-    return failures.groupBy("rule", (~policy.keeps(bit)).alias("enforced")).agg(
+    return failures.groupBy("rule", "bit", (~policy.keeps(bit)).alias("enforced")).agg(
         F.sum("documents").alias("n_failed"),
         F.sum(F.when(policy.keeps(others), F.col("documents")).otherwise(0)).alias("n_decided"),
         F.sum(F.when(policy.keeps(others), F.col("words")).otherwise(0)).alias("words_decided"),
@@ -108,6 +108,14 @@ def ablations(ledger: DataFrame, policy: Policy = PROSE_POLICY) -> DataFrame:
     )
 
 
+def with_deciding_rule(verdicts: DataFrame, policy: Policy = PROSE_POLICY) -> DataFrame:
+    """Add, where a single rule of `policy` rejects a document, that `deciding_rule` and its `n_decided` in all."""
+    # There is at most one row per rule.
+    costs = F.broadcast(ablations(verdicts, policy).select("bit", F.col("rule").alias("deciding_rule"), "n_decided"))
+    is_only_failure = F.col("failed_rules").bitwiseAND(policy.enforced.value) == F.col("bit")
+    return verdicts.join(costs, is_only_failure, "left").drop("bit")
+
+
 def _entry(text: Column) -> Column:
     return let(_measurements(text), lambda measured: measured.withField("failed_rules", _failure_bits(measured)))
 

@@ -2,7 +2,6 @@
 
 import random
 
-import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
@@ -45,14 +44,6 @@ def sample_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(table_path(data_dir, table)).to_pylist()
 
 
-def corpus_database(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the corpus tables of a data folder as views."""
-    connection = duckdb.connect()
-    for name in ("documents", "embeddings", "pages", "conversations"):
-        connection.read_parquet(table_path(data_dir, name)).create_view(name)
-    return connection
-
-
 def training_tokenizer() -> Tokenizer:
     """The training vocabulary's own tokenizer."""
     return Tokenizer.from_file(vocabulary_path(TRAINING_VOCABULARY))

@@ -6,12 +6,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from hailyard.expected import expected_sql
 from hailyard.llm import minhash
 from hailyard.llm.jobs import document_duplicates
 from hailyard.llm.minhash import drop_near_duplicates, near_duplicates
 from hailyard.llm.shingles import min_max_signatures, shingle_sets
-from tests.llm.samples import documents, prose, sample_rows, smallest_reachable, with_clashing, words
-from tests.support import tuples
+from tests.llm.samples import documents, prose, smallest_reachable, with_clashing, words
+from tests.support import assert_matches_sql, tuples
 
 
 def shingles_by_hand(text):
@@ -37,8 +38,7 @@ def edited(original, edits, draw, replacements=10**6):
 
 
 def test_groups_of_the_sample_equal_brute_force(spark, data_dir):
-    texts = [row["text"] for row in sorted(sample_rows(data_dir, "documents"), key=lambda row: row["doc_id"])]
-    assert tuples(document_duplicates(spark, data_dir)) == brute_force(texts)
+    assert_matches_sql(document_duplicates(spark, data_dir), data_dir, expected_sql("llm/document_duplicates"))
 
 
 def test_short_empty_recased_long_and_borderline_texts(spark):

@@ -1,6 +1,7 @@
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from hailyard.llm.__main__ import main
 from hailyard.llm.tables import read_corpus
 from hailyard.sources.datasets import table_path
 from hailyard.storage.scratch import stored
@@ -45,3 +46,8 @@ def test_every_stage_takes_odd_rows(spark, data_dir):
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     pq.write_table(arrow_table(DOCUMENTS, []), table_path(tmp_path, "documents"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_single_job_runs_from_the_command_line(spark, data_dir, tmp_path):
+    main(["formatted_conversations", data_dir, str(tmp_path / "out")])
+    assert spark.read.parquet(str(tmp_path / "out")).first().text.startswith("### ")

@@ -11,6 +11,7 @@ from hailyard.llm.quality import (
     ablations,
     apply_policy,
     keep_passing,
+    with_deciding_rule,
     write_ledger,
 )
 from hailyard.llm.tables import read_corpus
@@ -57,8 +58,10 @@ def test_each_rule_sets_its_own_bit_and_policies_read_the_stored_bits(spark, tmp
     assert kept == [6, 4, 1]
 
     report = {row.rule: row for row in ablations(ledger, LAYOUT_POLICY).collect()}
-    assert report["too_few_words"][1:] == (True, 2, 2, 69, 0, Rule.SHOUTING)
-    assert report["shouting"][1:] == (False, 2, 1, 60, 0, Rule.TOO_FEW_WORDS)
+    assert report["too_few_words"][2:] == (True, 2, 2, 69, 0, Rule.SHOUTING)
+    assert report["shouting"][2:] == (False, 2, 1, 60, 0, Rule.TOO_FEW_WORDS)
+    decided = with_deciding_rule(apply_policy(ledger)).orderBy("doc_id").collect()
+    assert [row.deciding_rule for row in decided] == [*(rule.name.lower() for rule in Rule), None, None]
 
 
 def test_odd_rows_keep_their_entries_and_their_columns(spark):
