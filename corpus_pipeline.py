@@ -46,8 +46,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document in sequences of 4,096 tokens; one row per piece."""
-    return pack_documents(docs, vocabulary_path(TRAINING_VOCABULARY), END_OF_DOCUMENT)
+    """Place every document in sequences of 4,096 tokens; one row per piece, with its token ids."""
+    return pack_documents(docs, vocabulary_path(TRAINING_VOCABULARY), END_OF_DOCUMENT, with_ids=True)
 
 
 STAGES = [
