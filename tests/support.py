@@ -7,8 +7,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from hailyard.sources.datasets import SCHEMAS, table_path
-
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
@@ -20,10 +18,8 @@ def sample_data(scale: str) -> str:
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with the folder's tables as views."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(table_path(data_dir, name))
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 
