@@ -5,23 +5,24 @@ from pyspark.sql import functions as F
 
 from hailyard.operators.joins import broadcast_if_small, join_summary
 from hailyard.session import checkpoint
-from hailyard.storage.scratch import working_tables
+from hailyard.storage.scratch import Store, working_tables
 
 _ROUNDS_PER_CHECK = 8
 # A pool that paid out everything at once could make the scores swing to and fro forever.
 _POOL_KEEPS = 0.25
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, store: Store = checkpoint) -> DataFrame:
     """For undirected edges `(src, dst)`, each `node` with the smallest node of its `component`.
 
     Those smallest nodes, and nodes without a partner, are left out. This is the alternating large-star and
     small-star algorithm (Kiveris et al., 2014): the passes needed grow with the logarithm of the longest
     chain, and a hub's neighbours are only ever reduced to their minimum, never gathered in a list.
+    `store` cuts the lineage after each pass.
     """
-    links = checkpoint(_downward(edges, "src", "dst"))
+    links = store(_downward(edges, "src", "dst"))
     while not _is_star_forest(links):
-        links = checkpoint(_small_star(_large_star(links)))
+        links = store(_small_star(_large_star(links)))
     return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 

@@ -3,6 +3,7 @@
 Unlike a checkpoint, such a table is computed once, has a known size, and can be read column by column.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -13,6 +14,8 @@ from hailyard.storage.files import hadoop_path
 
 Store = Callable[[DataFrame], DataFrame]
 
+_SOURCE_ROWS_PER_FILE = 250_000
+
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Write `rows` to a new table in the shared folder and read them from there."""
@@ -35,3 +38,13 @@ def working_tables(spark: SparkSession, label: str) -> Iterator[Store]:
         yield lambda rows: stored_at(rows, f"{folder}/{unique_name('table')}")
     finally:
         system.delete(made, True)
+
+
+def compacting(store: Store, source: DataFrame) -> Store:
+    """Like `store`, for tables derived from the rows of `source`, which it counts.
+
+    They get a file per core, or per `_SOURCE_ROWS_PER_FILE`, however many shuffle partitions make them. Tasks that
+    read them later then have even shares, and no narrow table ends as thousands of tiny files.
+    """
+    files = max(source.sparkSession.sparkContext.defaultParallelism, math.ceil(source.count() / _SOURCE_ROWS_PER_FILE))
+    return lambda rows: store(rows.repartition(files))
