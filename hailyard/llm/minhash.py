@@ -11,6 +11,7 @@ No bucket is expanded into all its pairs, and none is capped:
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from hailyard.operators.frames import union_all
 from hailyard.operators.graphs import connected_components
 from hailyard.operators.joins import join_summary
 from hailyard.operators.ranking import first_per_key
-from hailyard.storage.scratch import Store, stored, working_tables
+from hailyard.storage.scratch import Store, compacting, stored, working_tables
 
 _FIRST_PARTNERS = 16
 _PARTNER_GROWTH = 16
@@ -60,15 +61,17 @@ def near_duplicates(documents: DataFrame, method: MinMaxHash = MinMaxHash()) ->
     row without an id is linked with nothing and kept. Other columns are ignored, and no rows give no rows.
     """
     texts = texts_of(documents)
-    with working_tables(documents.sparkSession, "minhash") as store:
-        sketches = store(_sketch(texts, method))
+    with working_tables(documents.sparkSession, "minhash") as store_as_is:
+        sketches = store_as_is(_sketch(texts, method))
+        store = compacting(store_as_is, sketches)
         linkable = sketches.where(F.col("fingerprint").isNotNull())
         buckets = store(_shared_buckets(first_per_key(linkable, ["fingerprint"], [F.col("doc_id")])))
         proposals = store(_leaders(buckets))
         candidates = store(join_ids(texts, proposals.select("doc_id"), "left_semi").distinct())
         followers = store(_confirm(proposals.where(F.col("doc_id") != F.col("other")), candidates, method))
         links = [followers, *_remaining_links(buckets, followers, candidates, method, store)]
-        return stored(_components(sketches, union_all(links)), "near_duplicates")
+        keep = compacting(partial(stored, label="near_duplicates"), sketches)
+        return keep(_components(sketches, union_all(links), store))
 
 
 def drop_near_duplicates(documents: DataFrame, method: MinMaxHash = MinMaxHash()) -> DataFrame:
@@ -160,7 +163,7 @@ def _remaining_links(
         entries = entries.where(F.col("outsiders") > partners).drop("main_group", "outsiders")
         if entries.isEmpty():
             return links
-        merged = connected_components(union_all([followers, *links]).toDF("src", "dst")).toDF("doc_id", "group")
+        merged = connected_components(union_all([followers, *links]).toDF("src", "dst"), store).toDF("doc_id", "group")
         entries = entries.drop("group").join(merged, "doc_id", "left").withColumn("group", F.nvl("group", "doc_id"))
         partners *= _PARTNER_GROWTH
 
@@ -233,11 +236,11 @@ def _pairs_in_slices(entries: DataFrame, partners: int) -> DataFrame:
     )
 
 
-def _components(sketches: DataFrame, links: DataFrame) -> DataFrame:
+def _components(sketches: DataFrame, links: DataFrame, store: Store) -> DataFrame:
     linkable = sketches.where(F.col("fingerprint").isNotNull()).select("doc_id", "fingerprint")
     originals = linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("other"))
     copies = join_summary(linkable, originals, ["fingerprint"]).drop("fingerprint")
-    components = connected_components(links.unionByName(copies).toDF("src", "dst")).toDF("doc_id", "smallest")
+    components = connected_components(links.unionByName(copies).toDF("src", "dst"), store).toDF("doc_id", "smallest")
     return join_summary(sketches.select("doc_id", "n_shingles"), components, ["doc_id"], "left").select(
         "doc_id",
         "n_shingles",
