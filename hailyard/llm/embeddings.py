@@ -32,7 +32,7 @@ from hailyard.llm.vector_shards import NO_CLIQUE, Router
 from hailyard.llm.workers import Columns, map_batches, map_groups
 from hailyard.operators.graphs import connected_components
 from hailyard.operators.joins import broadcast_if_small, join_summary
-from hailyard.storage.scratch import Store, stored, working_tables
+from hailyard.storage.scratch import Store, compacting, stored, working_tables
 
 _SAMPLE_VALUES = 8_000_000
 _ROWS_PER_STEP = 1024
@@ -79,16 +79,18 @@ def near_duplicate_vectors(embeddings: DataFrame, search: GraphSearch = GraphSea
     others, and rows with one id share a component. Other columns are ignored, and no rows give no rows.
     """
     rows = _fingerprinted(embeddings)
-    with working_tables(embeddings.sparkSession, "vector_graph") as store:
+    with working_tables(embeddings.sparkSession, "vector_graph") as store_as_is:
+        store, keep = compacting(store_as_is, rows), compacting(partial(stored, label="vector_groups"), rows)
         nodes = store(_distinct_vectors(rows))
         total, longest = nodes.agg(F.count("*"), F.max(F.size("vector"))).first()
         sample_size = max(min(search.sample_size, _SAMPLE_VALUES // (longest or 1)), 1)
         sample = draw_by_hash(nodes, "fingerprint", sample_size).select("node", "vector").toArrow()
         truth = store(_true_link_counts(nodes, sample[: search.audit_size], search.min_cosine))
         for _ in range(_ATTEMPTS):
-            found = store(_find_links(_route(nodes, sample, total, search), search, store))
+            routed = store_as_is(_route(nodes, sample, total, search).withColumn("length", F.size("vector")))
+            found = store(_find_links(routed, search, store))
             if (recall := _recall(found, truth)) >= search.min_recall:
-                return stored(_per_row(rows, nodes, found).withColumn("audit_recall", F.lit(recall)), "vector_groups")
+                return keep(_per_row(rows, nodes, found, store).withColumn("audit_recall", F.lit(recall)))
             search = replace(search, overlap=2 * search.overlap, beam=2 * search.beam)
     raise RuntimeError(f"the search found only {recall:.0%} of the audited links; raise overlap, degree or beam")
 
@@ -136,7 +138,7 @@ def _route(nodes: DataFrame, sample: pa.Table, total: int, search: GraphSearch)
 
 def _find_links(routed: DataFrame, search: GraphSearch, store: Store) -> DataFrame:
     """Rows of `node, vec_id, n_links, root`: a part of the node's count of links, and an id it is connected with."""
-    routed, part = store(routed.withColumn("length", F.size("vector"))), ["length", "shard", "clique"]
+    part = ["length", "shard", "clique"]
     slices = F.ceil(F.count("*") / search.block_size).alias("slices")
     parts = store(routed.withColumn("shard", F.explode("shards")).groupBy(*part).agg(slices))
 
@@ -261,14 +263,14 @@ def _recall(found: DataFrame, truth: DataFrame) -> float:
     return audited.agg(F.coalesce(F.avg(F.zeroifnull("found") / F.col("true_links")), F.lit(1.0))).first()[0]
 
 
-def _per_row(rows: DataFrame, nodes: DataFrame, found: DataFrame) -> DataFrame:
+def _per_row(rows: DataFrame, nodes: DataFrame, found: DataFrame, store: Store) -> DataFrame:
     totals = found.groupBy("node").agg(F.sum("n_links").alias("to_others"))
     per_vector = nodes.join(totals, "node", "left").select(
         "fingerprint", F.col("vec_id").alias("root"), (F.zeroifnull("to_others") + F.col("copies") - 1).alias("n_links")
     )
     linked = join_summary(rows.select("vec_id", "fingerprint"), per_vector, ["fingerprint"], "left")
     edges = linked.select("vec_id", "root").union(found.select("vec_id", "root"))
-    components = connected_components(edges.toDF("src", "dst")).toDF("vec_id", "smallest")
+    components = connected_components(edges.toDF("src", "dst"), store).toDF("vec_id", "smallest")
     return join_summary(linked, components, ["vec_id"], "left").select(
         "vec_id",
         F.zeroifnull("n_links").alias("n_links"),

@@ -16,8 +16,7 @@ from hailyard.llm.logistic import calibrate
 from hailyard.llm.tables import draw_by_hash, join_ids, texts_of
 from hailyard.llm.words import WordCoder, sorted_distinct
 from hailyard.llm.workers import Columns, map_batches, text_chunks
-from hailyard.operators.layout import spread
-from hailyard.storage.scratch import working_tables
+from hailyard.storage.scratch import compacting, working_tables
 
 STEM_LETTERS = range(3, 8)
 
@@ -62,8 +61,9 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_labelled: int = 20
         .agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     )
     with working_tables(documents.sparkSession, "toxicity") as store:
-        labelled = join_ids(texts_of(documents), store(draw_by_hash(verdicts, "doc_id", max_labelled)), "inner")
-        examples = store(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
+        chosen = store(draw_by_hash(verdicts, "doc_id", max_labelled))
+        labelled = join_ids(texts_of(documents), chosen, "inner")
+        examples = compacting(store, chosen)(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
         model = ToxicityModel(_learn_insults(examples))
         weighed = _weigh_clauses(examples, model, "toxic boolean").select(*_signals(), "toxic").toArrow()
     *signals, toxic = (column.to_numpy() for column in weighed.columns)
@@ -99,7 +99,7 @@ def _signals() -> list[Column]:
 def _learn_insults(examples: DataFrame) -> frozenset[str]:
     """Of the words and stems that occur mostly in toxic texts, those that explain the labels best."""
     word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0)).alias("word")
-    uses = spread(examples).select(F.xxhash64("text").alias("example"), "toxic", word)
+    uses = examples.select(F.xxhash64("text").alias("example"), "toxic", word)
     uses = uses.where(~F.col("word").isin(*_SYMBOL_OF))
     stems = (F.when(F.length("word") >= n, F.concat(F.left("word", F.lit(n)), F.lit("*"))) for n in STEM_LETTERS)
     term = F.explode(F.array("word", *stems)).alias("term")
