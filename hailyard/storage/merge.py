@@ -14,8 +14,8 @@ from hailyard.session import cached
 from hailyard.storage.files import read_marker, write_marker
 from hailyard.storage.warehouse import Table, Warehouse
 
-_UNPUBLISHED = "unpublished"
-_PUBLISHED = "published"
+# How far the rewrite of some partitions has come.
+_STAGED, _CHANGES_IN, _PUBLISHED = "staged", "changes_in", "published"
 
 
 def append_new_rows(target: Table, batch: DataFrame, key: str, delivery: str, stored_within: Column) -> None:
@@ -48,10 +48,10 @@ def append_new_rows(target: Table, batch: DataFrame, key: str, delivery: str, st
 class KeyedTable:
     """A table with one row per key, partitioned by a function of the key.
 
-    An upsert appends new keys and rewrites only the partitions in which a stored row changes. Those are first
-    written beside the table and then published; if the job stops while publishing, the next use of the table
-    finishes it, so rows that merely shared a partition with the batch are never lost. This handle is for the job
-    that owns the table; everyone else reads it through the catalog.
+    An upsert appends new keys and rewrites only the partitions in which a stored row changes. Their other
+    rows are written once, beside the table, and moved in after the changes. If the job stops in between, the next
+    use of the table finishes it, so rows that merely shared a partition with the batch are never lost. This handle
+    is for the job that owns the table; everyone else reads it through the catalog.
     """
 
     table: Table
@@ -114,8 +114,9 @@ class KeyedTable:
         if to_rewrite:
             changed_keys = broadcast_if_small(changes.select(*self.key))
             kept = join_summary(self.table.read().where(rewritten), changed_keys, self.key, "left_anti")
-            kept.unionByName(changes.where(rewritten)).write.parquet(self._staged_rows, mode="overwrite")
-            write_marker(self.table.spark, self._stage_marker, _UNPUBLISHED)
+            self.table.write_files(kept, self._staged("kept"))
+            changes.where(rewritten).write.parquet(self._staged("changes"), mode="overwrite")
+            write_marker(self.table.spark, self._staged("state"), _STAGED)
         if not changes.where(~rewritten).isEmpty():
             self.table.append(changes.where(~rewritten))
 
@@ -125,19 +126,18 @@ class KeyedTable:
     def _is_in(self, partitions: list) -> Column:
         return among(F.col(self.table.partition_by[0]), partitions)
 
-    @property
-    def _staged_rows(self) -> str:
-        return f"{self.table.path}.merge/rows"
-
-    @property
-    def _stage_marker(self) -> str:
-        return f"{self.table.path}.merge/state"
+    def _staged(self, name: str) -> str:
+        return f"{self.table.path}.merge/{name}"
 
     def _partitioned(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.table.partition_by[0], self.partition)
 
     def _publish(self) -> None:
-        spark = self.table.spark
-        if read_marker(spark, self._stage_marker) == _UNPUBLISHED:
-            self.table.refill(spark.read.parquet(self._staged_rows))
-            write_marker(spark, self._stage_marker, _PUBLISHED)
+        spark, marker = self.table.spark, self._staged("state")
+        state = read_marker(spark, marker)
+        if state == _STAGED:
+            self.table.refill(spark.read.parquet(self._staged("changes")))
+            write_marker(spark, marker, _CHANGES_IN)
+        if state in (_STAGED, _CHANGES_IN):
+            self.table.take_files(self._staged("kept"))
+            write_marker(spark, marker, _PUBLISHED)

@@ -81,11 +81,11 @@ class Table:
         """
         self._switch()
         if exists(self.spark, self.path) or self.spark.catalog.tableExists(self.name):
-            _overwrite(self._laid_out(rows, rows), f"{self.path}.next/rows", self.partition_by)
+            self.write_files(rows, self._next_rows)
             write_marker(self.spark, self._switch_marker, _WRITTEN)
             self._switch()
         else:
-            _overwrite(self._laid_out(rows, rows), self.path, self.partition_by)
+            self.write_files(rows, self.path)
         return self.ensure(rows.schema).read().select(*map(quote_name, rows.columns))
 
     def append(self, rows: DataFrame, sized_like: DataFrame | None = None) -> None:
@@ -110,6 +110,14 @@ class Table:
             empty = no_rows(self.spark, self.spark.table(self.name).schema)
             empty.drop(*self.partition_by).write.parquet(self._folder_of(values), mode="overwrite")
 
+    def write_files(self, rows: DataFrame, folder: str) -> None:
+        """Overwrite `folder` with `rows`, laid out like the table."""
+        _overwrite(self._laid_out(rows, rows), folder, self.partition_by)
+
+    def take_files(self, folder: str) -> None:
+        """Move in the files that `write_files` left in `folder`. A catalog entry must know their partitions."""
+        _merge_folders(self.spark, folder, self.path)
+
     def add_columns(self, columns: Mapping[str, str]) -> None:
         """Add columns, given with their types. Rows stored earlier read as null in them."""
         added = ", ".join(f"{quote_name(name)} {data_type}" for name, data_type in columns.items())
@@ -122,6 +130,10 @@ class Table:
     def _first_file(self, values: tuple) -> str | None:
         return first_match(self.spark, f"{escape_glob(self._folder_of(values))}/part-*")
 
+    @property
+    def _next_rows(self) -> str:
+        return f"{self.path}.next/rows"
+
     @property
     def _switch_marker(self) -> str:
         return f"{self.path}.next/state"
@@ -134,8 +146,7 @@ class Table:
             _overwrite(self.spark.range(0).selectExpr("id", "id AS part"), self.path, ["part"])
             write_marker(self.spark, self._switch_marker, _CLEARED)
         if state in (_WRITTEN, _CLEARED):
-            for entry in matching_paths(self.spark, f"{escape_glob(self.path)}.next/rows/{{part-*,*=*}}"):
-                move(self.spark, entry, f"{self.path}/{entry.rpartition('/')[2]}")
+            self.take_files(self._next_rows)
             write_marker(self.spark, self._switch_marker, _SWITCHED)
 
     def _insert(self, rows: DataFrame, overwrite: bool, sized_like: DataFrame | None = None) -> None:
@@ -217,6 +228,15 @@ def _overwrite(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
 
 
+def _merge_folders(spark: SparkSession, source: str, target: str) -> None:
+    for entry in matching_paths(spark, f"{escape_glob(source)}/{{part-*,*=*}}"):
+        destination = f"{target}/{entry.rpartition('/')[2]}"
+        if exists(spark, destination):
+            _merge_folders(spark, entry, destination)
+        else:
+            move(spark, entry, destination)
+
+
 def _described(schema: StructType, descriptions: Mapping[str, str]) -> StructType:
     comments = {name: {"comment": text} for name, text in descriptions.items()}
     return StructType([StructField(f.name, f.dataType, True, comments.get(f.name)) for f in schema.toNullable()])

@@ -144,6 +144,15 @@ def test_an_upsert_that_stops_while_publishing_loses_nothing(spark, warehouse, m
     assert tuples(keyed.read()) == [(1, "new"), (2, "bystander"), (3, "next")]
 
 
+def test_an_upsert_that_stops_before_the_other_rows_are_moved_in_loses_nothing(spark, warehouse, monkeypatch):
+    keyed = KeyedTable.by_id_range(warehouse, "t")
+    keyed.upsert(frame(spark, "id int, v string", [(1, "old"), (2, "bystander")]))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Table, "take_files", lambda *_: 1 / 0)
+        keyed.upsert(frame(spark, "id int, v string", [(1, "new")]))
+    assert tuples(keyed.read()) == [(1, "new"), (2, "bystander")]
+
+
 def test_even_files_are_overwritten_and_measured(spark, tmp_path):
     for _ in range(2):
         report = write_even_files(spark.range(1000), str(tmp_path / "out"), 4).collect()
