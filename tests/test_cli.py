@@ -82,6 +82,16 @@ def test_files_and_streams_reach_the_database_that_the_session_names(spark, hail
     assert (database.count("trips"), database.count("events")) == (2, 1)
 
 
+def test_files_without_a_fixed_layout_have_their_commands(spark, hailyard, target, tmp_path):
+    months = write_tables(tmp_path / "data", yellow_tripdata=[trip(YELLOW)])
+    assert hailyard("load-parquet", "yellow", "trips", f"{months}/yellow*", *target).first().vendorid == 1
+    (tmp_path / "1.json").write_text('{"products": [{"id": 7}]}')
+    assert hailyard("load-products", "products", tmp_path / "*.json", *target).first().id == 7
+    (tmp_path / "any.csv").write_text("n\n5\n")
+    with scoped_settings(spark, {URL_SETTING: Database.from_session(spark).url}):
+        assert tuples(hailyard("csv-to-database", "numbers", tmp_path / "any.csv")) == [(5,)]
+
+
 def test_a_month_that_does_not_exist_is_refused():
     with pytest.raises(SystemExit):
         main(["load-month", "yellow", "2019-13", "landing", "--warehouse", "tables"])

@@ -5,7 +5,9 @@ import pytest
 
 from hailyard.expected import expected_sql
 from hailyard.loads.tables import repartition_trips
+from hailyard.plans.core import plan_facts
 from hailyard.reports import audits, bikes, trips
+from hailyard.reports.codes import check_codes
 from hailyard.services import GREEN, YELLOW
 from hailyard.sources.documents import station_readings
 from tests.samples import frame, trip, write_tables
@@ -64,3 +66,13 @@ def test_a_mistyped_station_value_spares_its_document(spark):
     feed = frame(spark, "station_feed", enumerate([body, body[:-1], f"[{body}]", '{"data": {"stations": {}}}', None]))
     found = station_readings(feed, ["station_id", "num_bikes_available"])
     assert tuples(found) == [(0, 5, 0, "a", None), (0, 5, 1, "b", 2), (0, 5, 2, None, None)]
+
+
+def test_failing_codes_are_counted_and_kept_and_a_service_without_trips_passes(spark, warehouse, tmp_path):
+    rows = [trip(YELLOW, vendorid="4", store_and_fwd_flag="y", payment_type=None), trip(YELLOW, ratecodeid="unk")]
+    report = check_codes(plan_facts(spark, write_tables(tmp_path, yellow_tripdata=rows * 2)), warehouse)
+    tallies = {row[:2]: row[2:] for row in report.collect()}
+    assert len(tallies) == 10 and tallies["Green", "vendorid"] == (0, 0, 0, True)
+    assert tallies["Yellow", "ratecodeid"] == (2, 2, 0, True) and tallies["Yellow", "vendorid"] == (2, 0, 1, False)
+    failures = warehouse.table("fact_trips_code_failures").read().select("column_name", "value")
+    assert tuples(failures) == [("payment_type", "0"), ("store_and_fwd_flag", "y"), ("vendorid", "4")]
