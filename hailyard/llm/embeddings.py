@@ -235,9 +235,9 @@ def _meet_first_in(shard: int, own_shards: np.ndarray, other_shards: np.ndarray)
 
 def _clique_links(routed: DataFrame) -> DataFrame:
     members = routed.where(F.col("clique") != NO_CLIQUE)
-    cliques = members.groupBy("clique").agg(F.sum("copies").alias("size"), F.min("vec_id").alias("root"))
+    cliques = members.groupBy("length", "clique").agg(F.sum("copies").alias("size"), F.min("vec_id").alias("root"))
     n_links = (F.col("size") - F.col("copies")).alias("n_links")
-    return join_summary(members, cliques, ["clique"]).select("node", "vec_id", n_links, "root")
+    return join_summary(members, cliques, ["length", "clique"]).select("node", "vec_id", n_links, "root")
 
 
 def _true_link_counts(nodes: DataFrame, audited: pa.Table, min_cosine: float) -> DataFrame:

@@ -74,6 +74,12 @@ def test_unusable_repeated_and_uneven_vectors(spark):
     assert near_duplicate_vectors(rows.limit(0)).collect() == []
 
 
+def test_masses_of_different_lengths_stay_apart(spark):
+    vectors = [[1.0, number / 1000, *[0.0] * (number % 2)] for number in range(60)]
+    rows = near_duplicate_vectors(frame(spark, VECTORS, enumerate(vectors)), GraphSearch(block_size=16))
+    assert [row[:3] for row in tuples(rows)] == [(number, 29, number % 2) for number in range(60)]
+
+
 def test_a_failed_audit_widens_the_search(spark):
     rng = np.random.default_rng(2)
     originals = unit_rows(rng.normal(size=(400, 32)))
