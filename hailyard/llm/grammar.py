@@ -46,6 +46,7 @@ FUNCTION_WORDS = {
     Symbol.PAUSE: ", : but aber mais pero",
     Symbol.END: ". ! ? ;",
 }
+SYMBOL_OF = {word: symbol.value for symbol, words in FUNCTION_WORDS.items() for word in words.split()}
 
 _NEGATION_REACH = 3
 _THREAT_REACH = 4

@@ -7,30 +7,20 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hailyard.llm.grammar import FUNCTION_WORDS, ClauseGrammar, Symbol, Weights
+from hailyard.llm.grammar import SYMBOL_OF, ClauseGrammar, Symbol, Weights
+from hailyard.llm.insults import insult_test, learn_insults
 from hailyard.llm.logistic import calibrate
 from hailyard.llm.tables import draw_by_hash, join_ids, texts_of
 from hailyard.llm.words import WordCoder, sorted_distinct
 from hailyard.llm.workers import Columns, map_batches, text_chunks
 from hailyard.storage.scratch import compacting, working_tables
 
-STEM_LETTERS = range(3, 8)
-
-_SYMBOL_OF = {word: symbol.value for symbol, words in FUNCTION_WORDS.items() for word in words.split()}
 _INSULT, _OTHER = Symbol.INSULT.value, Symbol.OTHER.value
 _TOKEN = re.compile(r"[^\W\d_]+(?:'(?:t|ll|re)\b)?|[^\w\s]")
 
-# How insults are learned; chosen by cross-validation.
-_MAX_CANDIDATES = 5000
-_MIN_PRECISION = 0.7
-_MIN_GAIN = 2.2
-_LEFT_TO_EXPLAIN = 0.87
-_CLEAN_TEXT_COST = 0.3
-
 # A text's evidence is the sum of its clause weights. Before calibration, this much gives even odds.
 _EVEN_EVIDENCE = 0.4
 _LEAST_EVIDENCE = 0.02
@@ -40,7 +30,7 @@ _LEAST_EVIDENCE = 0.02
 class ToxicityModel:
     """The grammar's `insults` and `weights`, and the `calibration` that turns its evidence into log odds.
 
-    An insult is a lower-case word, or a stem of `STEM_LETTERS` letters and a `*` for all words that begin so.
+    An insult is a lower-case word, or a stem and a `*` for all words that begin so.
     The calibration is a slope for the amount of evidence, one for its density, and a shift.
     """
 
@@ -64,7 +54,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_labelled: int = 20
         chosen = store(draw_by_hash(verdicts, "doc_id", max_labelled))
         labelled = join_ids(texts_of(documents), chosen, "inner")
         examples = compacting(store, chosen)(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
-        model = ToxicityModel(_learn_insults(examples))
+        model = ToxicityModel(learn_insults(examples))
         weighed = _weigh_clauses(examples, model, "toxic boolean").select(*_signals(), "toxic").toArrow()
     *signals, toxic = (column.to_numpy() for column in weighed.columns)
     return replace(model, calibration=calibrate(signals, toxic))
@@ -96,60 +86,6 @@ def _signals() -> list[Column]:
     return [amount, F.log1p(100 * evidence / (F.col("n_symbols") + 100))]
 
 
-def _learn_insults(examples: DataFrame) -> frozenset[str]:
-    """Of the words and stems that occur mostly in toxic texts, those that explain the labels best."""
-    word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0)).alias("word")
-    uses = examples.select(F.xxhash64("text").alias("example"), "toxic", word)
-    uses = uses.where(~F.col("word").isin(*_SYMBOL_OF))
-    stems = (F.when(F.length("word") >= n, F.concat(F.left("word", F.lit(n)), F.lit("*"))) for n in STEM_LETTERS)
-    term = F.explode(F.array("word", *stems)).alias("term")
-    candidates = (
-        uses.groupBy("word")
-        .agg(F.count_if("toxic").alias("in_toxic"), F.count("*").alias("in_all"))
-        .select(term, "in_toxic", "in_all")
-        .groupBy("term")
-        .agg(F.sum("in_toxic").alias("in_toxic"), F.sum("in_all").alias("in_all"))
-        .where((F.col("in_toxic") >= _MIN_GAIN) & (F.col("in_toxic") >= _MIN_PRECISION * F.col("in_all")))
-        .orderBy(F.desc("in_toxic"), "term")
-        .limit(_MAX_CANDIDATES)
-    )
-    toxic_uses = F.collect_list(F.when(F.col("toxic"), F.struct("example", "count"))).alias("uses")
-    found_in = (
-        uses.select("example", "toxic", term)
-        .join(F.broadcast(candidates), "term")
-        .groupBy("term", "example", "toxic")
-        .count()
-        .groupBy("term", F.length(F.replace("term", F.lit("*"))).alias("letters"))
-        .agg(toxic_uses, F.count_if(~F.col("toxic")).alias("n_clean"))
-        .where(F.size("uses") >= F.greatest("n_clean", F.lit(2)))
-    )
-    return frozenset(_cover(found_in.toArrow().sort_by([("letters", "descending"), ("term", "ascending")])))
-
-
-def _cover(candidates: pa.Table) -> Iterator[str]:
-    """Pick terms greedily by their uses in toxic texts, each use counting less than the one before it in its text.
-
-    A harmless word of a toxic text is then worth little once that text's insults have been picked.
-    """
-    names, uses = candidates["term"].to_pylist(), candidates["uses"].combine_chunks()
-    term = pc.list_parent_indices(uses).to_numpy()
-    example = uses.flatten().field("example").dictionary_encode().indices.to_numpy()
-    left = _LEFT_TO_EXPLAIN ** uses.flatten().field("count").to_numpy()
-    unexplained, cost = np.ones(len(example)), _CLEAN_TEXT_COST * candidates["n_clean"].to_numpy()
-    for _ in names:
-        explained = np.bincount(term, unexplained[example] * (1 - left), len(names)) / (1 - _LEFT_TO_EXPLAIN)
-        best = (gains := explained.round(9) - cost).argmax()
-        if gains[best] < _MIN_GAIN:
-            return
-        yield names[best]
-        unexplained[example[term == best]] *= left[term == best]
-        cost[[_includes(name, names[best]) or _includes(names[best], name) for name in names]] = np.inf
-
-
-def _includes(term: str, other: str) -> bool:
-    return other.startswith(term[:-1]) if term.endswith("*") else other == term
-
-
 def _weigh_clauses(texts: DataFrame, model: ToxicityModel, carried: str) -> DataFrame:
     """The `carried` column, the numbers of symbols and of clauses with any weight, and the sum of those weights."""
 
@@ -178,11 +114,10 @@ def _weigh_clauses(texts: DataFrame, model: ToxicityModel, carried: str) -> Data
 
 @lru_cache(maxsize=1)
 def _machines(insults: frozenset[str], weights: Weights) -> tuple[WordCoder, ClauseGrammar]:
-    stems = {insult[:-1] for insult in insults if insult.endswith("*")}
+    is_insult = insult_test(insults)
 
     def symbol(token: str) -> int:
-        is_insult = token in insults or not stems.isdisjoint([token[:letters] for letters in STEM_LETTERS])
-        return _SYMBOL_OF.get(token, _INSULT if is_insult else _OTHER)
+        return SYMBOL_OF.get(token, _INSULT if is_insult(token) else _OTHER)
 
     def encode(words: list[str]) -> list[list[int]]:
         return [list(map(symbol, _TOKEN.findall(word.lower().replace("’", "'")))) for word in words]

@@ -50,9 +50,10 @@ def test_composition_feeds_output_to_input_and_multiplies_weights():
     assert machine.step(machine.start, Symbol.INSULT) == ((1, "only"), Symbol.INSULT | Symbol.NEGATED, 0.1)
 
 
-def test_insults_are_learned_and_the_other_words_of_a_repeated_text_are_not(spark):
+def test_insults_are_learned_and_the_other_words_of_a_copied_text_are_not(spark):
     toxic = [f"{prose(30, n)} {'grobnak' if n % 2 else 'snarfle' + 'xyz'[n % 3]}" for n in range(24)]
-    texts = [*toxic, *["peculiar grobnak"] * 30, *(prose(300, n) for n in range(100, 300))]
+    texts = [*toxic, *(f"peculiar extraordinary grobnak {n}" for n in range(30))]
+    texts += [prose(300, n) for n in range(100, 300)]
     labels = frame(spark, LABELS, [*((n, int(n < 54)) for n in range(len(texts))), (None, 1), (60, None)])
     assert fit_toxicity(documents(spark, texts), labels).insults >= {"grobnak", "snarfle*"}
     model = fit_toxicity(with_clashing(documents(spark, texts), "toxic", "term"), labels, max_labelled=200)
