@@ -23,7 +23,7 @@ from hailyard.llm.expressions import own_columns
 from hailyard.llm.shingles import band_keys, min_max_signatures, overlap, shingle_sets
 from hailyard.llm.tables import join_ids, texts_of
 from hailyard.llm.words import bounds_of
-from hailyard.llm.workers import Columns, map_batches, text_chunks
+from hailyard.llm.workers import Columns, map_batches, small_batches, text_chunks
 from hailyard.operators.frames import union_all
 from hailyard.operators.graphs import connected_components
 from hailyard.operators.joins import join_summary
@@ -60,8 +60,8 @@ def near_duplicates(documents: DataFrame, method: MinMaxHash = MinMaxHash()) ->
     A null or wordless text has none and is linked with nothing. A repeated id has the links of all its texts. A
     row without an id is linked with nothing and kept. Other columns are ignored, and no rows give no rows.
     """
-    texts = texts_of(documents)
-    with working_tables(documents.sparkSession, "minhash") as store_as_is:
+    spark, texts = documents.sparkSession, texts_of(documents)
+    with small_batches(spark), working_tables(spark, "minhash") as store_as_is:
         sketches = store_as_is(_sketch(texts, method))
         store = compacting(store_as_is, sketches)
         linkable = sketches.where(F.col("fingerprint").isNotNull())

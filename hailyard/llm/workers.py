@@ -2,6 +2,7 @@
 
 import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import AbstractContextManager
 from itertools import pairwise
 
 import numpy as np
@@ -13,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 from hailyard.executors import supply_package
+from hailyard.session import scoped_settings
 
 Columns = Mapping[str, object]
 
@@ -63,6 +65,11 @@ def map_column(spark: SparkSession, column: str, work: Callable[[pa.Array], list
     return F.arrow_udf(convert, data_type)(column)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Inside the block, send Python two chunks at a time instead of 64 MB, which both sides would hold off the heap."""
+    return scoped_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * CHUNK_BYTES)})
+
+
 def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows into about `CHUNK_BYTES` of `text`, which bounds the arrays derived from them."""
     for batch in batches:
