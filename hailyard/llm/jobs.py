@@ -10,7 +10,7 @@ from hailyard.llm.minhash import near_duplicates
 from hailyard.llm.mixing import Recipe, plan_mixture
 from hailyard.llm.packing import pack_documents
 from hailyard.llm.quality import apply_policy, with_deciding_rule, write_ledger
-from hailyard.llm.secrets import RandomnessTest, find_secrets, summarize_secrets
+from hailyard.llm.secret_scan import RandomnessTest, find_secrets, summarize_secrets
 from hailyard.llm.tables import read_corpus
 from hailyard.llm.tokens import vocabulary_path
 from hailyard.llm.toxicity import fit_toxicity, is_held_out, score_toxicity

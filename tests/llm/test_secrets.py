@@ -10,7 +10,7 @@ from hashlib import sha256
 import pytest
 
 from hailyard.llm.jobs import SCANNING_VOCABULARY, secret_findings
-from hailyard.llm.secrets import RandomnessTest, find_secrets, redact_secrets, summarize_secrets
+from hailyard.llm.secret_scan import RandomnessTest, find_secrets, redact_secrets, summarize_secrets
 from hailyard.llm.tokens import vocabulary_path
 from tests.llm.samples import documents, prose, sample_rows, with_clashing
 from tests.support import tuples
