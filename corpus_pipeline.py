@@ -15,7 +15,7 @@ from hailyard.llm.minhash import drop_near_duplicates
 from hailyard.llm.mixing import plan_mixture
 from hailyard.llm.packing import pack_documents
 from hailyard.llm.quality import keep_passing
-from hailyard.llm.secrets import RandomnessTest, redact_secrets
+from hailyard.llm.secret_scan import RandomnessTest, redact_secrets
 from hailyard.llm.tables import read_corpus
 from hailyard.llm.tokens import vocabulary_path
 from hailyard.storage.scratch import stored
