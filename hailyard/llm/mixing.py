@@ -6,6 +6,7 @@ into the seeded order of the next epoch it goes. Applying the plan is a lookup,
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -17,11 +18,11 @@ from hailyard.llm.expressions import own_columns
 from hailyard.llm.tables import or_empty
 from hailyard.llm.tokens import share_vocabulary, text_encoder
 from hailyard.llm.totals import with_total_before
-from hailyard.llm.workers import Columns, map_batches, text_chunks
+from hailyard.llm.workers import Columns, map_batches, small_batches, text_chunks
 from hailyard.operators.frames import all_of
 from hailyard.operators.joins import broadcast_if_small
 from hailyard.operators.layout import spread
-from hailyard.storage.scratch import stored
+from hailyard.storage.scratch import compacting, stored
 
 _LEVELS = ["domain", "lang", "source"]
 # A source lies in one domain, so these two name a leaf.
@@ -96,8 +97,10 @@ def plan_mixture(documents: DataFrame, recipe: Recipe, tokenizer_path: str) -> M
     source is the empty name. Null and repeated ids are allowed; rows that agree in id, text and leaf are drawn
     together. Other columns are ignored, and no rows give an empty mixture.
     """
-    sizes = stored(_count_tokens(documents, tokenizer_path), "token_counts")
-    budgets = stored(_leaf_budgets(sizes, recipe), "budgets")
+    with small_batches(documents.sparkSession):
+        sizes = stored(_count_tokens(documents, tokenizer_path), "token_counts")
+    keep = compacting(partial(stored, label="mixture"), sizes.select(*_LEAF).distinct())
+    budgets = keep(_leaf_budgets(sizes, recipe))
     units = (
         sizes.groupBy(*_LEAF, "identity")
         .agg(F.sum("n_tokens").alias("n_tokens"))
@@ -110,7 +113,7 @@ def plan_mixture(documents: DataFrame, recipe: Recipe, tokenizer_path: str) -> M
         .groupBy(*_LEAF)
         .agg(F.max("order").alias("cutoff"))
     )
-    return Mixture(sizes, stored(budgets.join(cutoffs, _LEAF, "left"), "mixture"), recipe.seed)
+    return Mixture(sizes, keep(budgets.join(cutoffs, _LEAF, "left")), recipe.seed)
 
 
 def _keys() -> list[Column]:

@@ -19,11 +19,12 @@ from hailyard.llm.tables import texts_of
 from hailyard.llm.tokens import share_vocabulary, text_encoder
 from hailyard.llm.totals import with_total_before
 from hailyard.llm.words import bounds_of
-from hailyard.llm.workers import Columns, map_batches, text_chunks
+from hailyard.llm.workers import Columns, map_batches, small_batches, text_chunks
 from hailyard.operators.joins import broadcast_if_small
 from hailyard.storage.scratch import stored
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
+_PIECES_PER_FILE = 100_000
 
 
 class Placement(NamedTuple):
@@ -59,10 +60,13 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
-    pieces = stored(_cut(documents, tokenizer_path, end_id, capacity, with_ids), "pieces")
-    plan = plan_packing(dict(pieces.groupBy("length").count().collect()), capacity)
-    columns = np.array(plan, np.int64).reshape(-1, len(Placement._fields)).T
-    placements = documents.sparkSession.createDataFrame(pa.table(dict(zip(Placement._fields, columns))))
+    spark = documents.sparkSession
+    with small_batches(spark):
+        pieces = stored(_cut(documents, tokenizer_path, end_id, capacity, with_ids), "pieces")
+    counts = dict(pieces.groupBy("length").count().collect())
+    columns = np.array(plan_packing(counts, capacity), np.int64).reshape(-1, len(Placement._fields)).T
+    placements = spark.createDataFrame(pa.table(dict(zip(Placement._fields, columns))))
+    files = max(spark.sparkContext.defaultParallelism, sum(counts.values()) // _PIECES_PER_FILE)
 
     shuffled = pieces.withColumn("order", F.xxhash64("doc_id", "piece", "ids_crc32"))
     ranked = with_total_before(shuffled, ["length"], "order", F.lit(1), "rank")
@@ -75,6 +79,7 @@ def pack_documents(
             (F.col("first_sequence") + F.call_function("div", nth, F.col("per_sequence"))).alias("sequence_id"),
             (F.col("first_offset") + nth % F.col("per_sequence") * F.col("length")).alias("offset"),
         )
+        .coalesce(files)
     )
 
 
