@@ -24,7 +24,7 @@ from hailyard.operators.joins import broadcast_if_small
 from hailyard.storage.scratch import stored
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
-_PIECES_PER_FILE = 100_000
+_MIN_PIECES_PER_FILE = 5000
 
 
 class Placement(NamedTuple):
@@ -66,7 +66,7 @@ def pack_documents(
     counts = dict(pieces.groupBy("length").count().collect())
     columns = np.array(plan_packing(counts, capacity), np.int64).reshape(-1, len(Placement._fields)).T
     placements = spark.createDataFrame(pa.table(dict(zip(Placement._fields, columns))))
-    files = max(spark.sparkContext.defaultParallelism, sum(counts.values()) // _PIECES_PER_FILE)
+    files = max(spark.sparkContext.defaultParallelism, sum(counts.values()) // _MIN_PIECES_PER_FILE)
 
     shuffled = pieces.withColumn("order", F.xxhash64("doc_id", "piece", "ids_crc32"))
     ranked = with_total_before(shuffled, ["length"], "order", F.lit(1), "rank")
