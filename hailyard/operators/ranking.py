@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hailyard.operators.frames import pick
 from hailyard.operators.joins import join_summary
 from hailyard.session import checkpoint
+from hailyard.storage.scratch import Store
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int, rank: str) -> DataFrame:
@@ -25,14 +26,14 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return top_per_group(rows, keys, order, 1, "_rank").drop("_rank")
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+def number_rows(rows: DataFrame, order: Sequence[Column], name: str, store: Store = checkpoint) -> DataFrame:
     """Sort all rows and number them from 1, without passing them through one task.
 
-    The sorted ranges are checkpointed so that their borders cannot move, and each range is then shifted by
+    The sorted ranges are kept by `store` so that their borders cannot move, and each range is then shifted by
     the rows ahead of it. Rows that tie on all of `order` share a range, so end it with a distinguishing
-    column if ties can be many. The result's partitions are in order.
+    column if ties can be many. From a checkpoint, the result's partitions are in order.
     """
-    ranges = checkpoint(
+    ranges = store(
         rows.orderBy(*order).withColumns({"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()})
     )
     extents = sorted(ranges.groupBy("_range").agg(F.min(name), F.count("*")).collect())
