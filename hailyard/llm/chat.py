@@ -3,6 +3,7 @@
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from hailyard.llm.expressions import let
 from hailyard.llm.tables import or_empty
 from hailyard.operators.joins import broadcast_if_small, join_summary
+from hailyard.operators.ranking import number_rows
 from hailyard.storage.scratch import stored
 
 _ESCAPE = "\\"
@@ -59,22 +61,29 @@ def format_conversations(
     """Format rows of `conv_id, turn, role, text` as `conv_id, segment, n_segments, n_blocks, text, loss_spans`.
 
     Adjacent turns of one role merge into a block. `loss_spans` are the code points `[start, end)` of each text
-    of `trained_role`, without any marker. A conversation is one row per `turns_per_segment` turn numbers, so an
-    endless one is spread over many tasks; its segments in order make its whole text.
+    of `trained_role`, without any marker. A conversation is one row per `turns_per_segment` turns, however they are
+    numbered, so an endless one is spread over many tasks. Its segments in order make the same text wherever they
+    are cut: one that begins inside a block names its role in `open_role`, and does not count it in `n_blocks`.
 
-    A null role or text is empty, a null `conv_id` is an id like any other, and turns without a number come last,
-    in a null segment. Rows with the same number all stay, ordered by role and text. Other columns are ignored,
-    and no rows give no rows.
+    A null role or text is empty, a null `conv_id` is an id like any other, and turns without a number come last.
+    Rows with the same number all stay, ordered by role and text. Texts of any length stay whole, other columns are
+    ignored, and no rows give no rows.
     """
-    turn = F.struct("turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
-    keys = "conv_id", F.floor(F.col("turn") / turns_per_segment).alias("segment")
-    segments = turns.groupBy(*keys).agg(_merge_roles(F.sort_array(F.collect_list(turn))).alias("blocks"))
-    cut = stored(turns.select(*keys).distinct().groupBy("conv_id").count().where("count > 1"), "cut_conversations")
-    rendered = let(_fragments(F.col("blocks"), template), lambda fragments: _render(fragments, trained_role))
+    said = or_empty("role").alias("role"), or_empty("text").alias("text")
+    rows = turns.select("conv_id", F.struct(F.isnull("turn").alias("unnumbered"), "turn", *said).alias("turn"))
+    too_long = turns.groupBy("conv_id").count().where(F.col("count") > turns_per_segment)
+    to_cut = broadcast_if_small(stored(too_long.select("conv_id"), "cut_conversations"))
+    only_segment = {"segment": F.lit(0), "n_segments": F.lit(1)}
+    whole = _as_blocks(join_summary(rows, to_cut, ["conv_id"], "left_anti"), "conv_id").withColumns(only_segment)
+    cut = _cut_into_segments(join_summary(rows, to_cut, ["conv_id"], "left_semi"), turns_per_segment)
+    segments = whole.unionByName(cut, allowMissingColumns=True)
+
+    begins_open, ends_open = F.col("open_role").isNotNull(), F.col("next_open_role").isNotNull()
+    fragments = _fragments(F.col("blocks"), begins_open, ends_open, template)
     return (
-        join_summary(segments, broadcast_if_small(cut), ["conv_id"], "left")
-        .withColumns({"n_segments": F.coalesce("count", F.lit(1)), "n_blocks": F.size("blocks"), "rendered": rendered})
-        .select("conv_id", "segment", "n_segments", "n_blocks", "rendered.*")
+        segments.withColumn("rendered", let(fragments, lambda bound: _render(bound, trained_role)))
+        .withColumn("n_blocks", F.size("blocks") - begins_open.cast("int"))
+        .select("conv_id", "segment", "n_segments", "n_blocks", "rendered.*", "open_role")
     )
 
 
@@ -105,10 +114,11 @@ def audit_conversations(formatted: DataFrame, template: ChatTemplate = ChatTempl
     `turns_sha256` covers role, line feed, text and line feed of every turn; `loss_chars` and `loss_sha256` cover
     the masked text. Segments are parsed where they lie; only those of a cut conversation meet, for SHA-256.
     """
-    parsed = formatted.withColumn("turns", parse_turns(F.col("text"), template))
+    reopened = F.concat(_heading(F.col("open_role"), template), F.substr("text", F.lit(len(template.joint) + 1)))
+    readable = F.when(F.col("open_role").isNotNull(), reopened).otherwise(F.col("text"))
+    parsed = formatted.withColumn("turns", parse_turns(readable, template))
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     content = F.struct(
-        F.isnull("segment"),
         "segment",
         F.array_join(lines, "").alias("turns"),
         masked_text(F.col("text"), F.col("loss_spans"), template).alias("loss"),
@@ -131,6 +141,33 @@ def audit_conversations(formatted: DataFrame, template: ChatTemplate = ChatTempl
     )
 
 
+def _cut_into_segments(rows: DataFrame, size: int) -> DataFrame:
+    """The `blocks` of every `size` turns of a conversation, with the roles of blocks that run over its two ends.
+
+    Places come from a sort in ranges, in which even copies of one turn are parted by the task that they come from.
+    """
+    order = [F.col(name) for name in ("conv_id", "turn", "origin")]
+    traced = rows.withColumn("origin", F.spark_partition_id())
+    numbered = number_rows(traced, order, "number", partial(stored, label="numbered_turns"))
+    extents = numbered.groupBy("conv_id").agg(F.min("number").alias("first"), F.count("*").alias("n_turns"))
+    place = F.col("number") - F.col("first")
+    placed = join_summary(numbered, extents, ["conv_id"]).withColumns(
+        {"segment": F.floor(place / size), "n_segments": F.ceil(F.col("n_turns") / size)}
+    )
+    borders = placed.select("conv_id", "turn.role", F.explode(F.array(place, place + 1)).alias("border"))
+    inside_blocks = borders.where(F.col("border") % size == 0).groupBy(*borders.columns).count().where("count = 2")
+    segments = _as_blocks(placed, "conv_id", "segment", "n_segments")
+    for back, name in enumerate(("open_role", "next_open_role")):
+        segment = (F.floor(F.col("border") / size) - back).alias("segment")
+        roles = inside_blocks.select("conv_id", segment, F.col("role").alias(name))
+        segments = join_summary(segments, roles, ["conv_id", "segment"], "left")
+    return segments
+
+
+def _as_blocks(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(_merge_roles(F.sort_array(F.collect_list("turn"))).alias("blocks"))
+
+
 def _merge_roles(turns: Column) -> Column:
     def add(blocks: Column, turn: Column) -> Column:
         last = F.get(blocks, F.size(blocks) - 1)
@@ -143,25 +180,29 @@ def _merge_roles(turns: Column) -> Column:
     return F.aggregate(turns, F.array().cast(_BLOCKS), add)
 
 
-def _fragments(blocks: Column, template: ChatTemplate) -> Column:
+def _fragments(blocks: Column, begins_open: Column, ends_open: Column, template: ChatTemplate) -> Column:
     """For each turn, its role, its escaped text as `body`, and the markers before and after that."""
 
-    def of_block(block: Column) -> Column:
-        role = _escape(block["role"], template.role_controls)
-        heading = F.concat(F.lit(template.opening), role, F.lit(template.after_role))
+    def of_block(block: Column, number: Column) -> Column:
+        opens, closes = (number > 0) | ~begins_open, (number < F.size(blocks) - 1) | ~ends_open
+        heading, last = _heading(block["role"], template), F.size(block["texts"]) - 1
         return F.transform(
             block["texts"],
             lambda text, place: F.struct(
                 block["role"].alias("role"),
-                F.when(place == 0, heading).otherwise(template.joint).alias("before"),
+                F.when((place == 0) & opens, heading).otherwise(template.joint).alias("before"),
                 _escape(text, template.text_controls).alias("body"),
-                F.when(place == F.size(block["texts"]) - 1, template.closing).otherwise("").alias("after"),
+                F.when((place == last) & closes, template.closing).otherwise("").alias("after"),
             ),
         )
 
     return F.flatten(F.transform(blocks, of_block))
 
 
+def _heading(role: Column, template: ChatTemplate) -> Column:
+    return F.concat(F.lit(template.opening), _escape(role, template.role_controls), F.lit(template.after_role))
+
+
 def _render(fragments: Column, trained_role: str) -> Column:
     def advance(state: Column, fragment: Column) -> Column:
         start = state["position"] + F.length(fragment["before"])

@@ -65,6 +65,30 @@ def test_an_endless_conversation_is_cut_into_segments_that_make_it_whole(spark):
     assert audit_conversations(formatted).first()[1:5] == digests(turns)
 
 
+@pytest.mark.parametrize("turns_per_segment", [1, 4])
+def test_text_and_mask_do_not_depend_on_where_segments_are_cut(spark, turns_per_segment):
+    draw = random.Random(2)
+    roles, texts = ["user", "assistant", "assistant", "a:", None], ["", "\n", "<more/>", "é🙂", None]
+    rows = [(key, n * 5000, draw.choice(roles), draw.choice(texts)) for key in (1, 2, None) for n in range(30)]
+    turns = frame(spark, TURNS, rows)
+    whole, cut = format_conversations(turns), format_conversations(turns, turns_per_segment=turns_per_segment)
+    joined = dict.fromkeys((1, 2, None), "")
+    for row in cut.orderBy("segment").collect():
+        joined[row.conv_id] += row.text
+    assert tuples(whole.select("conv_id", "text")) == list(joined.items())
+    assert tuples(audit_conversations(cut)) == tuples(audit_conversations(whole))
+
+
+def test_masses_of_tied_and_unnumbered_turns_are_cut_too(spark):
+    turns = frame(spark, TURNS, [(1, 0, "user", "again")] * 250 + [(1, None, "assistant", "and again")] * 250)
+    formatted = format_conversations(turns, turns_per_segment=100)
+    said = F.regexp_count("text", F.lit("again"))
+    assert tuples(formatted.select("segment", said)) == [(segment, 100) for segment in range(5)]
+    audit = audit_conversations(formatted).first()
+    assert audit[1:5] == digests([("user", "again")] * 250 + [("assistant", "and again")] * 250)
+    assert audit.n_blocks == 2
+
+
 @pytest.mark.parametrize("markers", [{"closing": "\n"}, {"joint": "##"}, {"closing": "\\end"}, {"closing": "||"}])
 def test_ambiguous_templates_are_refused(markers):
     with pytest.raises(ValueError, match="marker"):
