@@ -4,13 +4,13 @@ Each distinct vector goes to its few nearest cluster shards, and a shard too lar
 Every block builds a graph, and a vector's adjacency lists from all its blocks are united into one flat graph.
 Each vector then searches that graph in every block of its shards. Finds are verified in double precision and
 leave the task as counts and spanning links, never as pairs. A brute-force audit decides if the search is accepted.
+
+The shards get codes of a byte per coordinate. A vector itself is shuffled only if the search finds it a partner.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailyard.llm.tables import draw_by_hash
-from hailyard.llm.vector_graph import (
-    Graph,
-    build_graph,
-    join_components,
-    medoid,
-    paired_cosines,
-    range_search,
-    unit_rows,
+from hailyard.llm.vector_blocks import (
+    FINDS,
+    LINKS,
+    NEIGHBOURS,
+    build_block,
+    points_of,
+    quantize,
+    search_meeting,
+    verify_meeting,
 )
 from hailyard.llm.vector_shards import NO_CLIQUE, Router
 from hailyard.llm.workers import Columns, map_batches, map_groups
@@ -36,10 +37,7 @@ from hailyard.storage.scratch import Store, compacting, stored, working_tables
 
 _SAMPLE_VALUES = 8_000_000
 _ROWS_PER_STEP = 1024
-_QUERIES_PER_STEP = 128
 _ATTEMPTS = 3
-# The graph is searched in single precision, a little beyond the threshold.
-_SEARCH_MARGIN = 1e-3
 
 
 @dataclass(frozen=True)
@@ -81,14 +79,17 @@ def near_duplicate_vectors(embeddings: DataFrame, search: GraphSearch = GraphSea
     rows = _fingerprinted(embeddings)
     with working_tables(embeddings.sparkSession, "vector_graph") as store_as_is:
         store, keep = compacting(store_as_is, rows), compacting(partial(stored, label="vector_groups"), rows)
-        nodes = store(_distinct_vectors(rows))
-        total, longest = nodes.agg(F.count("*"), F.max(F.size("vector"))).first()
+        store_numbered = compacting(partial(_numbered, store_as_is), rows)
+        nodes = store_numbered(_distinct_codes(rows)).withColumnRenamed("number", "node")
+        total, longest = nodes.agg(F.count("*"), F.max(F.size("code"))).first()
         sample_size = max(min(search.sample_size, _SAMPLE_VALUES // (longest or 1)), 1)
-        sample = draw_by_hash(nodes, "fingerprint", sample_size).select("node", "vector").toArrow()
-        truth = store(_true_link_counts(nodes, sample[: search.audit_size], search.min_cosine))
+        drawn = store(draw_by_hash(nodes.select("fingerprint", "node", "copies"), "fingerprint", sample_size))
+        sample = _with_vectors(drawn, rows).toArrow().sort_by("fingerprint")
+        truth = store(_true_link_counts(rows, sample[: search.audit_size], search.min_cosine))
         for _ in range(_ATTEMPTS):
-            routed = store_as_is(_route(nodes, sample, total, search).withColumn("length", F.size("vector")))
-            found = store(_find_links(routed, search, store))
+            routed = store_as_is(_route(nodes, sample, total, search).withColumn("length", F.size("code")))
+            finds = store(_search(routed, search, store, store_numbered))
+            found = store(_verify(finds, nodes, rows, search.min_cosine, store).unionByName(_clique_links(routed)))
             if (recall := _recall(found, truth)) >= search.min_recall:
                 return keep(_per_row(rows, nodes, found, store).withColumn("audit_recall", F.lit(recall)))
             search = replace(search, overlap=2 * search.overlap, beam=2 * search.beam)
@@ -96,68 +97,96 @@ def near_duplicate_vectors(embeddings: DataFrame, search: GraphSearch = GraphSea
 
 
 def _fingerprinted(embeddings: DataFrame) -> DataFrame:
-    """`vec_id` and `vector`, with a 128-bit `fingerprint` of the vector if the row can be linked."""
+    """`vec_id`, `vector`, whether the row `can_link`, and a 128-bit `fingerprint` that tells apart those that can."""
     rows = embeddings.select(F.col("vec_id").cast("bigint"), F.col("embedding").alias("vector"))
     finite = F.forall("vector", lambda value: F.abs(value) < float("inf"))
     can_link = F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda value: value != 0)
     halves = (F.lpad(F.hex(F.xxhash64(F.lit(half), "vector")), 16, "0") for half in range(2))
-    return rows.withColumn("fingerprint", F.when(can_link, F.concat(*halves)))
+    return rows.withColumns({"can_link": can_link, "fingerprint": F.unhex(F.concat(*halves))})
+
+
+def _numbered(store: Store, rows: DataFrame) -> DataFrame:
+    """Store `rows` with a unique `number`. The task that writes a row numbers it, so a retry cannot repeat one."""
+    return store(rows.withColumn("number", F.monotonically_increasing_id()))
+
+
+def _distinct_codes(rows: DataFrame) -> DataFrame:
+    """Each distinct vector's `fingerprint`, smallest id, number of `copies`, `code` and `slack`."""
 
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for alike, points in _in_steps(batches, "vector"):
+            codes, slack = quantize(points)
+            yield dict(zip(alike.column_names, alike.columns), code=_as_lists(codes), slack=slack)
 
-def _distinct_vectors(rows: DataFrame) -> DataFrame:
-    """Each distinct vector with its smallest id, its number of `copies` and a unique `node` number."""
+    columns = "fingerprint binary, vec_id bigint, code array<tinyint>, slack float"
+    encoded = (F.first(name).alias(name) for name in ("code", "slack"))
     return (
-        rows.where(F.col("fingerprint").isNotNull())
+        map_batches(rows.where("can_link"), encode, columns)
         .groupBy("fingerprint")
-        .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
-        .withColumn("node", F.monotonically_increasing_id())
+        .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), *encoded)
     )
 
 
+def _with_vectors(nodes: DataFrame, rows: DataFrame) -> DataFrame:
+    """A stored choice of `nodes`, each with its `vector` from the input."""
+    vectors = rows.where("can_link").select("fingerprint", "vector")
+    matched = join_summary(vectors, broadcast_if_small(nodes), ["fingerprint"])
+    return matched.groupBy(*nodes.columns).agg(F.first("vector").alias("vector"))
+
+
 def _route(nodes: DataFrame, sample: pa.Table, total: int, search: GraphSearch) -> DataFrame:
     """Add each vector's `shards` and `clique`. Vectors of a length too rare to be sampled share one shard."""
     fitted = {}
-    for _, points in _by_length(sample):
+    for _, points in _by_length(sample, "vector"):
         represented = total * len(points) / len(sample)
         shards = 2 * represented * search.overlap / search.block_size
         fitted[points.shape[1]] = Router.fit(points, shards, search.min_cosine, search.block_size / 8 / represented)
     routers = nodes.sparkSession.sparkContext.broadcast(fitted)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for rows, points in _in_steps(batches):
+        for rows, points in _in_steps(batches, "code"):
             router = routers.value.get(points.shape[1])
             yield dict(
                 zip(rows.column_names, rows.columns),
-                shards=router.shards(points, search.overlap).tolist() if router else [[0]] * len(rows),
-                clique=router.cliques(points) if router else [NO_CLIQUE] * len(rows),
+                shards=_as_lists(router.shards(points, search.overlap)) if router else [[0]] * len(rows),
+                clique=router.cliques(points, rows["slack"].to_numpy()) if router else [NO_CLIQUE] * len(rows),
             )
 
-    unrouted = nodes.drop("fingerprint")
+    unrouted = nodes.withColumn("salt", F.hash("fingerprint")).drop("fingerprint")
     return map_batches(unrouted, route, f"{unrouted.schema.toDDL()}, shards array<bigint>, clique bigint")
 
 
-def _find_links(routed: DataFrame, search: GraphSearch, store: Store) -> DataFrame:
-    """Rows of `node, vec_id, n_links, root`: a part of the node's count of links, and an id it is connected with."""
+def _search(routed: DataFrame, search: GraphSearch, store: Store, store_numbered: Store) -> DataFrame:
+    """Build the graphs of all blocks, unite them, and return the `FINDS` of every meeting of two blocks."""
     part = ["length", "shard", "clique"]
     slices = F.ceil(F.count("*") / search.block_size).alias("slices")
     parts = store(routed.withColumn("shard", F.explode("shards")).groupBy(*part).agg(slices))
 
     def in_blocks(vectors: DataFrame) -> DataFrame:
         placed = join_summary(vectors.withColumn("shard", F.explode("shards")), broadcast_if_small(parts), part)
-        block = F.struct(*part, F.pmod(F.xxhash64("vector"), "slices").alias("slice"))
-        return placed.withColumn("block", block).drop(*part, "slices")
+        return placed.withColumn("block", F.struct(*part, F.pmod("salt", "slices").alias("slice")))
 
-    residents = in_blocks(routed).select("block", "node", "vec_id", "vector")
-    shard_graphs = map_groups(residents, ["block"], partial(_build, search), "node bigint, neighbours array<bigint>")
-    united = F.array_distinct(F.flatten(F.collect_list("neighbours")))
+    residents = in_blocks(routed).select("block", "node", "vec_id", "code")
+    shard_graphs = map_groups(residents, ["block"], partial(build_block, search.degree, search.alpha), NEIGHBOURS)
+    united = F.sort_array(F.array_distinct(F.flatten(F.collect_list("neighbours"))))
     graph = shard_graphs.groupBy("node").agg(united.alias("neighbours"))
 
-    visits = store(_visits(parts).withColumn("block", F.explode(F.array_distinct(F.array("host", "guest")))))
-    meetings = in_blocks(routed.join(graph, "node")).join(broadcast_if_small(visits), "block")
-    meetings = meetings.withColumn("is_host", F.col("block") == F.col("host")).drop("block")
-    finds = "node bigint, vec_id bigint, n_links bigint, root bigint"
-    searched = map_groups(meetings, ["host", "guest"], partial(_search, search), finds)
-    return searched.unionByName(_clique_links(routed))
+    meetings = store_numbered(_visits(parts)).withColumnRenamed("number", "meeting")
+    attending = meetings.withColumn("block", F.explode(F.array_distinct(F.array("host", "guest"))))
+    roles = ((F.col("block") == F.col(role)).alias(f"is_{role}") for role in ("host", "guest"))
+    members = (
+        in_blocks(routed.join(graph, "node"))
+        .join(broadcast_if_small(attending), "block")
+        .select("meeting", "shard", *roles, "shards", "slack", "node", "vec_id", "code", "neighbours")
+    )
+    return map_groups(members, ["meeting"], partial(search_meeting, search.min_cosine, search.beam), FINDS)
+
+
+def _verify(finds: DataFrame, nodes: DataFrame, rows: DataFrame, min_cosine: float, store: Store) -> DataFrame:
+    """Rows of `node, vec_id, n_links, root`: a part of the node's count of links, and an id it is connected with."""
+    involved = store(nodes.select("fingerprint", "node", "vec_id", "copies").join(finds, "node", "left_semi"))
+    members = finds.join(_with_vectors(involved, rows).drop("fingerprint"), "node")
+    return map_groups(members, ["meeting"], partial(verify_meeting, min_cosine), LINKS)
 
 
 def _visits(parts: DataFrame) -> DataFrame:
@@ -175,64 +204,6 @@ def _visits(parts: DataFrame) -> DataFrame:
     )
 
 
-def _build(search: GraphSearch, block: pa.Table) -> Columns:
-    block = block.sort_by("vec_id")
-    graph = build_graph(_points(block).astype(np.float32), search.degree, search.alpha)
-    nodes = block["node"].to_numpy()
-    return {"node": nodes, "neighbours": pa.ListArray.from_arrays(graph.bounds, nodes[graph.targets])}
-
-
-def _search(search: GraphSearch, meeting: pa.Table) -> Columns:
-    """The verified links of a meeting, as each vector's count of them and the root of its component there."""
-    meeting = meeting.sort_by([("is_host", "descending"), ("vec_id", "ascending")])
-    nodes, ids, copies = (meeting[name].to_numpy() for name in ("node", "vec_id", "copies"))
-    shards = pc.list_flatten(meeting["shards"]).to_numpy().reshape(len(meeting), -1)
-    points, here = _points(meeting), meeting["host"][0]["shard"].as_py()
-    n_links, roots = np.zeros(len(meeting), np.int64), np.arange(len(meeting))
-    for one, other in _finds(_induced_graph(meeting.filter(meeting["is_host"])), points.astype(np.float32), search):
-        ours = _meet_first_in(here, shards[one], shards[other])
-        linked = ours & (paired_cosines(points, one, points, other) >= search.min_cosine)
-        one, other = one[linked], other[linked]
-        np.add.at(n_links, one, copies[other])
-        np.add.at(n_links, other, copies[one])
-        roots = join_components(roots, one, other)
-    linked = n_links > 0
-    return {"node": nodes[linked], "vec_id": ids[linked], "n_links": n_links[linked], "root": ids[roots[linked]]}
-
-
-def _finds(graph: Graph, points: np.ndarray, search: GraphSearch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The pairs, each once and a few at a time, that are found in the hosts' graph. Hosts lead the `points`.
-
-    Each guest searches from the medoid. In a block that meets itself each host does, and from its own node too.
-    """
-    hosts, radius = points[: len(graph.bounds) - 1], search.min_cosine - _SEARCH_MARGIN
-    everyone = np.arange(len(hosts) if len(hosts) < len(points) else 0, len(points))
-    steps, centre = np.array_split(everyone, math.ceil(len(everyone) / _QUERIES_PER_STEP)), medoid(hosts)
-    found = np.zeros((len(points), len(hosts)), bool)
-    for queries in steps:
-        entries = np.column_stack([np.full(len(queries), centre), np.where(queries < len(hosts), queries, centre)])
-        query, host = range_search(graph, hosts, points[queries], entries, radius, search.beam)
-        found[np.maximum(queries[query], host), np.minimum(queries[query], host)] = queries[query] != host
-    for queries in steps:
-        query, host = np.nonzero(found[queries])
-        yield queries[query], host
-
-
-def _induced_graph(block: pa.Table) -> Graph:
-    neighbours = block["neighbours"].combine_chunks()
-    sources = pc.list_parent_indices(neighbours).to_numpy()
-    targets = pc.index_in(neighbours.flatten(), value_set=block["node"].combine_chunks()).fill_null(-1).to_numpy()
-    return Graph.from_edges(sources[targets >= 0], targets[targets >= 0], len(block))
-
-
-def _meet_first_in(shard: int, own_shards: np.ndarray, other_shards: np.ndarray) -> np.ndarray:
-    """Two vectors may share several shards; their link counts in the one with the lowest number."""
-    first = np.ones(len(own_shards), bool)
-    for own, other in product(own_shards.T, other_shards.T):
-        first &= (own != other) | (own >= shard)
-    return first
-
-
 def _clique_links(routed: DataFrame) -> DataFrame:
     members = routed.where(F.col("clique") != NO_CLIQUE)
     cliques = members.groupBy("length", "clique").agg(F.sum("copies").alias("size"), F.min("vec_id").alias("root"))
@@ -240,22 +211,25 @@ def _clique_links(routed: DataFrame) -> DataFrame:
     return join_summary(members, cliques, ["length", "clique"]).select("node", "vec_id", n_links, "root")
 
 
-def _true_link_counts(nodes: DataFrame, audited: pa.Table, min_cosine: float) -> DataFrame:
+def _true_link_counts(rows: DataFrame, audited: pa.Table, min_cosine: float) -> DataFrame:
     """For each audited vector that has links to different vectors, how many: one pass over all, block by block."""
-    queries = nodes.sparkSession.sparkContext.broadcast(
-        {points.shape[1]: (rows["node"].to_numpy(), points) for rows, points in _by_length(audited)}
+    queries = rows.sparkSession.sparkContext.broadcast(
+        {
+            points.shape[1]: (alike["node"].to_numpy(), alike["copies"].to_numpy(), points)
+            for alike, points in _by_length(audited, "vector")
+        }
     )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for rows, points in _in_steps(batches):
+        for _, points in _in_steps(batches, "vector"):
             if points.shape[1] in queries.value:
-                audited_nodes, audited_points = queries.value[points.shape[1]]
-                near = (audited_points @ points.T >= min_cosine) & (audited_nodes[:, None] != rows["node"].to_numpy())
-                linked = near.any(axis=1)
-                yield {"node": audited_nodes[linked], "n_links": near[linked] @ rows["copies"].to_numpy()}
+                nodes, copies, audited_points = queries.value[points.shape[1]]
+                near = (audited_points @ points.T >= min_cosine).sum(axis=1)
+                yield {"node": nodes[near > 0], "copies": copies[near > 0], "near": near[near > 0]}
 
-    counts = map_batches(nodes.select("node", "copies", "vector"), count, "node bigint, n_links bigint")
-    return counts.groupBy("node").agg(F.sum("n_links").alias("true_links"))
+    counts = map_batches(rows.where("can_link").select("vector"), count, "node bigint, copies bigint, near bigint")
+    true_links = (F.sum("near") - F.max("copies")).alias("true_links")
+    return counts.groupBy("node").agg(true_links).where(F.col("true_links") > 0)
 
 
 def _recall(found: DataFrame, truth: DataFrame) -> float:
@@ -268,7 +242,8 @@ def _per_row(rows: DataFrame, nodes: DataFrame, found: DataFrame, store: Store)
     per_vector = nodes.join(totals, "node", "left").select(
         "fingerprint", F.col("vec_id").alias("root"), (F.zeroifnull("to_others") + F.col("copies") - 1).alias("n_links")
     )
-    linked = join_summary(rows.select("vec_id", "fingerprint"), per_vector, ["fingerprint"], "left")
+    marked = rows.select("vec_id", F.when(F.col("can_link"), F.col("fingerprint")).alias("fingerprint"))
+    linked = join_summary(marked, per_vector, ["fingerprint"], "left")
     edges = linked.select("vec_id", "root").union(found.select("vec_id", "root"))
     components = connected_components(edges.toDF("src", "dst"), store).toDF("vec_id", "smallest")
     return join_summary(linked, components, ["vec_id"], "left").select(
@@ -279,18 +254,18 @@ def _per_row(rows: DataFrame, nodes: DataFrame, found: DataFrame, store: Store)
     )
 
 
-def _points(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return unit_rows(pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1))
+def _as_lists(matrix: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 
 
-def _by_length(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[pa.Table | pa.RecordBatch, np.ndarray]]:
-    lengths = pc.list_value_length(rows["vector"])
+def _by_length(rows: pa.Table | pa.RecordBatch, column: str) -> Iterator[tuple[pa.Table | pa.RecordBatch, np.ndarray]]:
+    lengths = pc.list_value_length(rows[column])
     for length in pc.unique(lengths):
         alike = rows.filter(pc.equal(lengths, length))
-        yield alike, _points(alike)
+        yield alike, points_of(alike, column)
 
 
-def _in_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+def _in_steps(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     for batch in batches:
         for start in range(0, len(batch), _ROWS_PER_STEP):
-            yield from _by_length(batch.slice(start, _ROWS_PER_STEP))
+            yield from _by_length(batch.slice(start, _ROWS_PER_STEP), column)

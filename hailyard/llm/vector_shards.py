@@ -10,7 +10,7 @@ NO_CLIQUE = -1
 _KMEANS_ROUNDS = 10
 _CLIQUE_SAMPLE = 4096
 _CLIQUE_WITNESSES = 4
-_ROUNDING_MARGIN = 1e-9
+_ROUNDING_MARGIN = 1e-7
 
 
 @dataclass(frozen=True)
@@ -26,7 +26,7 @@ class Router:
 
     codebooks: tuple[np.ndarray, np.ndarray]
     anchors: np.ndarray
-    clique_cosine: float
+    clique_angle: float
 
     @classmethod
     def fit(cls, sample: np.ndarray, shards: float, min_cosine: float, clique_share: float) -> "Router":
@@ -34,7 +34,7 @@ class Router:
         centroids = min(math.ceil(math.sqrt(shards)), len(sample))
         first, second = (_kmeans(half, centroids) for half in np.array_split(sample, 2, axis=1))
         anchors = _dense_centres(sample[:_CLIQUE_SAMPLE], min_cosine, clique_share)
-        return cls((first, second), anchors, math.cos(math.acos(min_cosine) / 2) + _ROUNDING_MARGIN)
+        return cls((first, second), anchors, math.acos(min_cosine) / 2 - _ROUNDING_MARGIN)
 
     def shards(self, points: np.ndarray, overlap: int) -> np.ndarray:
         """For each point the numbers of its `overlap` nearest clusters, or of all if there are fewer, ascending."""
@@ -47,12 +47,13 @@ class Router:
             numbers = (numbers[:, :, None] * len(codebook) + nearest[:, None]).reshape(len(points), -1)
         return np.sort(np.take_along_axis(numbers, np.argsort(costs, axis=1, kind="stable")[:, :overlap], axis=1))
 
-    def cliques(self, points: np.ndarray) -> np.ndarray:
-        """For each point the number of its clique, or `NO_CLIQUE`."""
+    def cliques(self, points: np.ndarray, slack: np.ndarray | float = 0.0) -> np.ndarray:
+        """For each point the number of the clique that holds all within the angle `slack` of it, or `NO_CLIQUE`."""
         if not len(self.anchors):
             return np.full(len(points), NO_CLIQUE)
         cosines = points @ self.anchors.T
-        return np.where(cosines.max(axis=1) >= self.clique_cosine, cosines.argmax(axis=1), NO_CLIQUE)
+        angles = np.arccos(cosines.max(axis=1).clip(-1, 1))
+        return np.where(angles + slack <= self.clique_angle, cosines.argmax(axis=1), NO_CLIQUE)
 
 
 def _costs(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from hailyard.llm.embeddings import GraphSearch, near_duplicate_vectors
+from hailyard.llm.vector_blocks import quantize
 from hailyard.llm.vector_graph import build_graph, join_components, medoid, range_search, unit_rows
 from hailyard.llm.vector_shards import NO_CLIQUE, Router
 from tests.llm.samples import smallest_reachable, with_clashing
@@ -80,6 +81,27 @@ def test_masses_of_different_lengths_stay_apart(spark):
     assert [row[:3] for row in tuples(rows)] == [(number, 29, number % 2) for number in range(60)]
 
 
+def test_pairs_that_codes_cannot_tell_apart_are_decided_by_their_vectors(spark):
+    rng = np.random.default_rng(6)
+    originals = unit_rows(rng.normal(size=(200, 48)))
+    above = np.arange(200) % 2
+    points = np.vstack([originals, turned(originals, 0.95 + np.where(above, 1e-9, -1e-9), rng)])
+    assert [row[1] for row in search(spark, points)] == [*above, *above]
+
+
+def test_blocks_that_hashing_leaves_empty_change_no_count(spark):
+    angles = np.arange(12) * 0.2
+    points = np.column_stack([np.cos(angles), np.sin(angles)])
+    rows = search(spark, points, block_size=1, sample_size=1)
+    assert [row[1:3] for row in rows] == [(count, 0) for count in true_links(points).sum(axis=1)]
+
+
+def test_a_code_lies_within_its_slack_of_the_vector():
+    points = unit_rows(np.random.default_rng(7).standard_cauchy(size=(500, 300)))
+    codes, slack = quantize(points)
+    assert ((unit_rows(codes) * points).sum(axis=1) >= np.cos(slack)).all() and slack.max() < 0.05
+
+
 def test_a_failed_audit_widens_the_search(spark):
     rng = np.random.default_rng(2)
     originals = unit_rows(rng.normal(size=(400, 32)))
