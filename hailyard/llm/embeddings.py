@@ -46,8 +46,9 @@ class GraphSearch:
 
     A vector lies in `overlap` shards, and a task holds at most two blocks of about `block_size`. `degree` and
     `alpha` steer pruning, `beam` the search. Shards are fitted on at most `sample_size` vectors, and the first
-    `audit_size` of those are compared with all rows. Below `min_recall` the search is repeated with twice the
-    overlap and beam; if that fails twice more, the job fails.
+    `audit_size` of those are compared with all rows. Unless their recall is two standard errors above
+    `min_recall`, the search is repeated, at most twice, with double the overlap and beam. If the last one is below
+    `min_recall`, the job fails.
     """
 
     min_cosine: float = 0.95
@@ -86,11 +87,12 @@ def near_duplicate_vectors(embeddings: DataFrame, search: GraphSearch = GraphSea
         drawn = store(draw_by_hash(nodes.select("fingerprint", "node", "copies"), "fingerprint", sample_size))
         sample = _with_vectors(drawn, rows).toArrow().sort_by("fingerprint")
         truth = store(_true_link_counts(rows, sample[: search.audit_size], search.min_cosine))
-        for _ in range(_ATTEMPTS):
+        for attempts_left in reversed(range(_ATTEMPTS)):
             routed = store_as_is(_route(nodes, sample, total, search).withColumn("length", F.size("code")))
             finds = store(_search(routed, search, store, store_numbered))
             found = store(_verify(finds, nodes, rows, search.min_cosine, store).unionByName(_clique_links(routed)))
-            if (recall := _recall(found, truth)) >= search.min_recall:
+            recall, error = _recall(found, truth)
+            if recall >= search.min_recall + (2 * error if attempts_left else 0):
                 return keep(_per_row(rows, nodes, found, store).withColumn("audit_recall", F.lit(recall)))
             search = replace(search, overlap=2 * search.overlap, beam=2 * search.beam)
     raise RuntimeError(f"the search found only {recall:.0%} of the audited links; raise overlap, degree or beam")
@@ -130,8 +132,7 @@ def _distinct_codes(rows: DataFrame) -> DataFrame:
 def _with_vectors(nodes: DataFrame, rows: DataFrame) -> DataFrame:
     """A stored choice of `nodes`, each with its `vector` from the input."""
     vectors = rows.where("can_link").select("fingerprint", "vector")
-    matched = join_summary(vectors, broadcast_if_small(nodes), ["fingerprint"])
-    return matched.groupBy(*nodes.columns).agg(F.first("vector").alias("vector"))
+    return join_summary(vectors, broadcast_if_small(nodes), ["fingerprint"]).dropDuplicates(["node"])
 
 
 def _route(nodes: DataFrame, sample: pa.Table, total: int, search: GraphSearch) -> DataFrame:
@@ -232,9 +233,12 @@ def _true_link_counts(rows: DataFrame, audited: pa.Table, min_cosine: float) ->
     return counts.groupBy("node").agg(true_links).where(F.col("true_links") > 0)
 
 
-def _recall(found: DataFrame, truth: DataFrame) -> float:
+def _recall(found: DataFrame, truth: DataFrame) -> tuple[float, float]:
+    """The mean share of their true links that the audited vectors were given, and its standard error."""
     audited = truth.join(found, "node", "left").groupBy("node", "true_links").agg(F.sum("n_links").alias("found"))
-    return audited.agg(F.coalesce(F.avg(F.zeroifnull("found") / F.col("true_links")), F.lit(1.0))).first()[0]
+    share = F.zeroifnull("found") / F.col("true_links")
+    error = F.try_divide(F.stddev_pop(share), F.sqrt(F.count("*")))
+    return tuple(audited.agg(F.coalesce(F.avg(share), F.lit(1.0)), F.zeroifnull(error)).first())
 
 
 def _per_row(rows: DataFrame, nodes: DataFrame, found: DataFrame, store: Store) -> DataFrame:

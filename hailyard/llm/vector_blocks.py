@@ -15,8 +15,8 @@ import pyarrow.compute as pc
 from hailyard.llm.vector_graph import (
     Graph,
     build_graph,
+    cell_medoids,
     join_components,
-    medoid,
     paired_cosines,
     range_search,
     unit_rows,
@@ -28,6 +28,7 @@ FINDS = "meeting bigint, shard bigint, is_host boolean, is_guest boolean, node b
 LINKS = "node bigint, vec_id bigint, n_links bigint, root bigint"
 
 _GUESTS_PER_STEP = 128
+_HOSTS_PER_MEDOID = 24
 _SLACK_STEP = 2.0**-12
 # The graph is searched in single precision, a little beyond the threshold.
 _SEARCH_MARGIN = 1e-3
@@ -58,17 +59,18 @@ def build_block(degree: int, alpha: float, block: pa.Table) -> Columns:
 def search_meeting(min_cosine: float, beam: int, rows: pa.Table) -> Columns:
     """The `FINDS` of a meeting: the rows that found or were found by another, with the `group` that finds connect.
 
-    Each guest searches from the hosts' medoid, and from its own node if it is a host. The range is widened by the
-    slack of the codes, so that rounding puts no linked pair out of it.
+    Each guest searches from the `beam` medoids of the hosts that are nearest to it, and from its own node if it is
+    a host. The range is widened by the slack of the codes, so that rounding puts no linked pair out of it.
     """
     meeting = _Meeting(rows)
     points = points_of(meeting.rows, "code").astype(np.float32)
     hosts, graph = points[: meeting.n_hosts], _induced_graph(meeting.rows[: meeting.n_hosts])
     widest = min(math.acos(min_cosine) + 2 * pc.max(rows["slack"]).as_py(), math.pi)
+    centres = cell_medoids(hosts, math.ceil(len(hosts) / _HOSTS_PER_MEDOID)) if len(hosts) else None
     groups = np.arange(len(rows))
     for guests in meeting.guest_steps():
-        centre = medoid(hosts)
-        entries = np.column_stack([np.full(len(guests), centre), np.where(guests < len(hosts), guests, centre)])
+        nearest = centres[np.argsort(-points[guests] @ hosts[centres].T, axis=1)[:, :beam]]
+        entries = np.column_stack([nearest, np.where(guests < len(hosts), guests, nearest[:, 0])])
         guest, host = range_search(graph, hosts, points[guests], entries, math.cos(widest) - _SEARCH_MARGIN, beam)
         groups = join_components(groups, *meeting.own_pairs(guests[guest], host))
     has_company = np.bincount(groups)[groups] > 1

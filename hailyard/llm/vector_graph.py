@@ -47,6 +47,20 @@ def medoid(points: np.ndarray) -> int:
     return int(np.argmax(points @ points.sum(axis=0)))
 
 
+def cell_medoids(points: np.ndarray, cells: int) -> np.ndarray:
+    """The medoids of up to `cells` cells, each seeded at the point that is farthest from all seeds before it.
+
+    Greedy search has nothing to guide it from one distant cluster to another, so each needs an entry of its own.
+    """
+    cell, closeness = np.zeros(len(points), np.int64), points @ points[medoid(points)]
+    for number in range(1, cells):
+        cosines = points @ points[closeness.argmin()]
+        cell[cosines > closeness] = number
+        closeness = np.maximum(closeness, cosines)
+    members = (np.flatnonzero(cell == number) for number in sorted_distinct(cell))
+    return np.array([inside[medoid(points[inside])] for inside in members])
+
+
 def build_graph(points: np.ndarray, degree: int, alpha: float) -> Graph:
     """Link each point, both ways, to at most `degree` of its nearest, chosen by robust pruning.
 

@@ -5,7 +5,7 @@ import pytest
 
 from hailyard.llm.embeddings import GraphSearch, near_duplicate_vectors
 from hailyard.llm.vector_blocks import quantize
-from hailyard.llm.vector_graph import build_graph, join_components, medoid, range_search, unit_rows
+from hailyard.llm.vector_graph import build_graph, cell_medoids, join_components, medoid, range_search, unit_rows
 from hailyard.llm.vector_shards import NO_CLIQUE, Router
 from tests.llm.samples import smallest_reachable, with_clashing
 from tests.samples import frame
@@ -120,6 +120,17 @@ def test_greedy_search_from_the_medoid_finds_what_brute_force_does():
     assert len(graph.targets) <= 2 * (settings.degree + 1) * len(points)
 
 
+def test_medoids_give_every_distant_cluster_an_entry():
+    rng = np.random.default_rng(8)
+    cluster = np.arange(1000) % 40
+    points = unit_rows(rng.normal(size=(40, 512))[cluster] + rng.normal(size=(1000, 512)))
+    centres = cell_medoids(points, 40)
+    assert sorted(cluster[centres]) == list(range(40))
+    queries, entries = turned(points[:200], np.full(200, 0.96), rng), np.tile(centres, (200, 1))
+    query, point = range_search(build_graph(points, 12, 1.2), points, queries, entries, 0.95, 8)
+    assert sorted(query) == sorted(point) == list(range(200))
+
+
 def test_members_of_a_clique_are_all_linked():
     rng = np.random.default_rng(4)
     scattered = unit_rows(rng.normal(size=(500, 24)))
