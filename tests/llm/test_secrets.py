@@ -74,6 +74,13 @@ def test_digests_and_identifiers_are_left_alone(spark, randomness):
     assert random_spans(spark, randomness, harmless) == []
 
 
+def test_a_label_clears_only_the_run_right_after_it(spark, randomness):
+    run = base64.b64encode(sha256(b"made up").digest()).decode()
+    labels = ["sha1:", "Content-MD5: ", '"digest": "', "SHA-256=", "data:image/png;base64,", "ssh-ed25519 "]
+    assert random_spans(spark, randomness, [f"{label}{run}" for label in labels]) == []
+    assert random_spans(spark, randomness, [f"{label}{run} {run}" for label in labels]) == [run] * len(labels)
+
+
 def test_redaction_merges_overlaps_and_spares_everything_else(spark, randomness):
     long_text = prose(100_000)
     texts = [(1, None), (2, ""), (3, f"🙂 token='{'ab12' * 8}.x' end"), (None, f"{long_text} q7ZxK2mW9vTb4LpY8dRc")]
