@@ -32,7 +32,7 @@ class Symbol(IntFlag):
     AIMED = auto()
 
 
-# The closed classes of the grammar, in English, German, French and Spanish. Insults are learned from labels.
+# The closed classes of the grammar, in English, German, French and Spanish. Insults come with the model.
 FUNCTION_WORDS = {
     Symbol.HARM: "kill murder hurt beat stab shoot strangle destroy töten umbringen schlagen erschießen "
     "tuer frapper détruire matar golpear destruir",

@@ -13,6 +13,14 @@ from pyspark.sql import functions as F
 
 from hailyard.llm.grammar import SYMBOL_OF
 
+# Everyday insults in English, German, French and Spanish, which count unless the labels speak against them.
+COMMON_INSULTS = frozenset(
+    "idiot idiots moron morons imbecile imbeciles scumbag scumbags asshole assholes dumbass dimwit halfwit "
+    "idioten vollidiot dummkopf trottel arschloch schwachkopf "
+    "idiote imbécile crétin abruti connard connasse "
+    "idiota imbécil estúpido gilipollas pendejo cretino".split()
+)
+
 # These settings were chosen by cross-validation.
 _STEM_LETTERS = range(3, 8)
 _MIN_PRECISION = 0.7
@@ -26,7 +34,7 @@ def learn_insults(examples: DataFrame, max_terms: int = 5000) -> frozenset[str]:
 
     They are chosen among the `max_terms` most used of those that occur mostly in toxic texts.
     """
-    word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0)).alias("word")
+    word = F.explode(_words()).alias("word")
     named = examples.withColumns({"example": F.xxhash64("text"), "family": _family()})
     uses = named.select("example", "family", "toxic", word).where(~F.col("word").isin(*SYMBOL_OF))
     stems = (F.when(F.length("word") >= n, F.concat(F.left("word", F.lit(n)), F.lit("*"))) for n in _STEM_LETTERS)
@@ -54,6 +62,14 @@ def learn_insults(examples: DataFrame, max_terms: int = 5000) -> frozenset[str]:
     return frozenset(_cover(found_in.toArrow().sort_by([("letters", "descending"), ("term", "ascending")])))
 
 
+def unrefuted_insults(examples: DataFrame, assumed: frozenset[str]) -> frozenset[str]:
+    """The `assumed` words, less those that rows of `text, toxic` hold in more clean texts than toxic ones."""
+    used = F.array_intersect(_words(), F.lit(sorted(assumed)).cast("array<string>"))
+    toxic_share = F.avg(F.col("toxic").cast("int")).alias("toxic_share")
+    shares = examples.select("toxic", F.explode(used).alias("word")).groupBy("word").agg(toxic_share)
+    return assumed - {row.word for row in shares.where(F.col("toxic_share") < 0.5).collect()}
+
+
 def insult_test(terms: frozenset[str]) -> Callable[[str], bool]:
     """A function that tells whether a lower-case word falls under one of the terms."""
     stems = {term[:-1] for term in terms if term.endswith("*")}
@@ -61,6 +77,10 @@ def insult_test(terms: frozenset[str]) -> Callable[[str], bool]:
     return lambda word: word in terms or not stems.isdisjoint([word[:letters] for letters in lengths])
 
 
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0)
+
+
 def _family() -> Column:
     """The least hash of a text's long words, in which its edited copies nearly always agree."""
     long_words = F.regexp_extract_all("text", F.lit(r"\p{L}{9,}"), 0)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailyard.llm.grammar import SYMBOL_OF, ClauseGrammar, Symbol, Weights
-from hailyard.llm.insults import insult_test, learn_insults
+from hailyard.llm.insults import COMMON_INSULTS, insult_test, learn_insults, unrefuted_insults
 from hailyard.llm.logistic import calibrate
 from hailyard.llm.tables import draw_by_hash, join_ids, texts_of
 from hailyard.llm.words import WordCoder, sorted_distinct
@@ -39,11 +39,14 @@ class ToxicityModel:
     calibration: tuple[float, float, float] = (1.0, 0.0, 0.0)
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, max_labelled: int = 20_000) -> ToxicityModel:
+def fit_toxicity(
+    documents: DataFrame, labels: DataFrame, max_labelled: int = 20_000, assumed: frozenset[str] = COMMON_INSULTS
+) -> ToxicityModel:
     """Learn insults and calibration from `labels` (`doc_id, toxic`) of at most `max_labelled` ids, drawn by hash.
 
     Only texts are inputs. Null ids and labels are passed over, and an id labelled both ways counts as toxic.
-    Without labels the model knows no insults and still scores threats.
+    The lower-case words in `assumed` are insults too, unless most labelled texts with them are clean. Without labels
+    the model scores those and threats.
     """
     verdicts = (
         labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
@@ -54,7 +57,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_labelled: int = 20
         chosen = store(draw_by_hash(verdicts, "doc_id", max_labelled))
         labelled = join_ids(texts_of(documents), chosen, "inner")
         examples = compacting(store, chosen)(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
-        model = ToxicityModel(learn_insults(examples))
+        model = ToxicityModel(learn_insults(examples) | unrefuted_insults(examples, assumed))
         weighed = _weigh_clauses(examples, model, "toxic boolean").select(*_signals(), "toxic").toArrow()
     *signals, toxic = (column.to_numpy() for column in weighed.columns)
     return replace(model, calibration=calibrate(signals, toxic))

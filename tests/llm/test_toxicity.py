@@ -61,6 +61,13 @@ def test_insults_are_learned_and_the_other_words_of_a_copied_text_are_not(spark)
     assert tuples(score_toxicity(fresh, model).select("doc_id", "predicted")) == [(0, 1), (1, 0)]
 
 
+def test_everyday_insults_count_unless_the_labels_call_them_clean(spark):
+    labelled = documents(spark, ["The Idiot is a novel.", "We read The Idiot twice."])
+    model = fit_toxicity(labelled, frame(spark, LABELS, [(0, 0), (1, 0)]))
+    fresh = documents(spark, ["You moron!", "Du Trottel.", "You are not a moron.", "Did you like The Idiot?"])
+    assert [row[2] for row in tuples(score_toxicity(fresh, model))] == [1, 1, 0, 0]
+
+
 def test_odd_rows_get_scores_even_from_a_model_without_labels(spark):
     texts = [(1, None), (2, ""), (3, f"{prose(100_000)} I will kill you"), (None, "..."), (2, "")]
     rows = with_clashing(documents(spark, texts), "score", "evidence")
