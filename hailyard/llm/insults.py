@@ -3,11 +3,11 @@
 A term is a lower-case word, or a stem and a `*` for all words that begin so.
 """
 
+import heapq
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,37 +29,51 @@ _LEFT_TO_EXPLAIN = 0.87
 _CLEAN_TEXT_COST = 0.3
 
 
-def learn_insults(examples: DataFrame, max_terms: int = 5000) -> frozenset[str]:
+def learn_insults(examples: DataFrame) -> frozenset[str]:
     """From distinct rows of `text, toxic`, the terms that explain the labels best.
 
-    They are chosen among the `max_terms` most used of those that occur mostly in toxic texts.
+    They are chosen among all that occur mostly in toxic texts, and in two or more families of them. A family of
+    copies counts as one text there, so copying a toxic text does not make its harmless words look like insults.
     """
-    word = F.explode(_words()).alias("word")
-    named = examples.withColumns({"example": F.xxhash64("text"), "family": _family()})
-    uses = named.select("example", "family", "toxic", word).where(~F.col("word").isin(*SYMBOL_OF))
+    named = examples.withColumn("example", F.xxhash64("text"))
+    texts = _with_shares(named.select("example", _family().alias("family"), "toxic").toArrow())
+    shares = F.broadcast(examples.sparkSession.createDataFrame(texts).drop("toxic"))
+    uses = (
+        named.join(shares, "example")
+        .select(*texts.column_names, F.explode(_words()).alias("word"))
+        .where(~F.col("word").isin(*SYMBOL_OF))
+    )
     stems = (F.when(F.length("word") >= n, F.concat(F.left("word", F.lit(n)), F.lit("*"))) for n in _STEM_LETTERS)
-    term = F.explode(F.array("word", *stems)).alias("term")
+    term, toxic = F.explode(F.array("word", *stems)).alias("term"), F.col("toxic")
+    sums = [F.sum(name).alias(name) for name in ("in_toxic", "in_all", "to_explain")]
     candidates = (
-        uses.groupBy("word")
-        .agg(F.count_if("toxic").alias("in_toxic"), F.count("*").alias("in_all"))
-        .select(term, "in_toxic", "in_all")
+        uses.withColumns({"in_toxic": F.when(toxic, F.col("share")), "in_all": F.col("share")})
+        .groupBy("word")
+        .agg(*sums)
+        .select("*", term)
         .groupBy("term")
-        .agg(F.sum("in_toxic").alias("in_toxic"), F.sum("in_all").alias("in_all"))
-        .where((F.col("in_toxic") >= _MIN_GAIN) & (F.col("in_toxic") >= _MIN_PRECISION * F.col("in_all")))
-        .orderBy(F.desc("in_toxic"), "term")
-        .limit(max_terms)
+        .agg(*sums)
+        .where(_reaches(F.col("to_explain"), _MIN_GAIN) & _reaches(F.col("in_toxic") / F.col("in_all"), _MIN_PRECISION))
+        .select("term")
     )
-    toxic_uses = F.collect_list(F.when(F.col("toxic"), F.struct("example", "family", "count"))).alias("uses")
+    explained = F.col("to_explain") * (1 - F.pow(F.lit(_LEFT_TO_EXPLAIN), "count")) / (1 - _LEFT_TO_EXPLAIN)
     found_in = (
         uses.select("*", term)
         .join(F.broadcast(candidates), "term")
-        .groupBy("term", "example", "family", "toxic")
-        .count()
+        .groupBy("term", "example", "family", "toxic", "to_explain")
+        .agg(F.count("*").cast("int").alias("count"))
         .groupBy("term", F.length(F.replace("term", F.lit("*"))).alias("letters"))
-        .agg(toxic_uses, F.count_if(~F.col("toxic")).alias("n_clean"))
-        .where(F.size("uses") >= F.greatest("n_clean", F.lit(2)))
+        .agg(
+            F.collect_list(F.when(toxic, F.struct("example", "count"))).alias("uses"),
+            F.size(F.collect_set(F.when(toxic, F.col("family")))).alias("n_families"),
+            F.count_if(~toxic).alias("n_clean"),
+            F.sum(explained).alias("explained"),
+        )
+        .where((F.col("n_families") >= 2) & (F.size("uses") >= F.col("n_clean")))
+        # A term's gain only falls as others are picked, so one that starts too low can never be.
+        .where(_reaches(F.col("explained") - _CLEAN_TEXT_COST * F.col("n_clean"), _MIN_GAIN))
     )
-    return frozenset(_cover(found_in.toArrow().sort_by([("letters", "descending"), ("term", "ascending")])))
+    return frozenset(_cover(found_in.toArrow().sort_by([("letters", "descending"), ("term", "ascending")]), texts))
 
 
 def unrefuted_insults(examples: DataFrame, assumed: frozenset[str]) -> frozenset[str]:
@@ -87,27 +101,42 @@ def _family() -> Column:
     return F.coalesce(F.array_min(F.transform(long_words, lambda word: F.xxhash64(word))), F.xxhash64("text"))
 
 
-def _cover(candidates: pa.Table) -> Iterator[str]:
+def _with_shares(texts: pa.Table) -> pa.Table:
+    """In order of `example`, with each one's `share` of its family, and its share of the toxic part, `to_explain`."""
+    texts = texts.sort_by("example")
+    toxic, family = texts["toxic"].to_numpy(), np.unique(texts["family"].to_numpy(), return_inverse=True)[1]
+    share, to_explain = 1 / np.bincount(family)[family], toxic / np.maximum(np.bincount(family, toxic), 1)[family]
+    return texts.append_column("share", pa.array(share)).append_column("to_explain", pa.array(to_explain))
+
+
+def _reaches(value: Column, least: float) -> Column:
+    """Whether `value` is `least` or more, in whatever order it was summed."""
+    return F.round(value, 9) >= least
+
+
+def _cover(candidates: pa.Table, texts: pa.Table) -> Iterator[str]:
     """Pick terms greedily by their uses in toxic texts, each use counting less than the one before it in its text.
 
     A family of copies counts as one text. A harmless word of a toxic text is thus worth little once that text's
-    insults have been picked, however often it was copied.
+    insults have been picked, however often it was copied. Gains only fall, so only the leader's is brought up to date.
     """
-    names, uses = candidates["term"].to_pylist(), candidates["uses"].combine_chunks()
-    term = pc.list_parent_indices(uses).to_numpy()
-    texts, families, counts = (field.to_numpy() for field in uses.flatten().flatten())
-    _, first_use, example = np.unique(texts, return_index=True, return_inverse=True)
-    _, family, members = np.unique(families[first_use], return_inverse=True, return_counts=True)
-    unexplained, left = 1 / members[family], _LEFT_TO_EXPLAIN**counts
+    names, uses = candidates["term"].to_pylist(), candidates["uses"]
+    examples, unexplained = texts["example"].to_numpy(), texts["to_explain"].to_numpy().copy()
     cost = _CLEAN_TEXT_COST * candidates["n_clean"].to_numpy()
-    for _ in names:
-        explained = np.bincount(term, unexplained[example] * (1 - left), len(names)) / (1 - _LEFT_TO_EXPLAIN)
-        best = (gains := explained.round(9) - cost).argmax()
-        if gains[best] < _MIN_GAIN:
-            return
-        yield names[best]
-        unexplained[example[term == best]] *= left[term == best]
-        cost[[_includes(name, names[best]) or _includes(names[best], name) for name in names]] = np.inf
+    queue, picked = [(-np.inf, term) for term in range(len(names))], []
+    while queue:
+        _, term = heapq.heappop(queue)
+        used_in, counts = (field.to_numpy() for field in uses[term].values.flatten())
+        example, left = np.searchsorted(examples, used_in), _LEFT_TO_EXPLAIN**counts
+        gain = (unexplained[example] @ (1 - left) / (1 - _LEFT_TO_EXPLAIN)).round(9) - cost[term]
+        if gain < _MIN_GAIN:
+            continue
+        if queue and (-gain, term) > queue[0]:
+            heapq.heappush(queue, (-gain, term))
+        elif not any(_includes(name, names[term]) or _includes(names[term], name) for name in picked):
+            yield names[term]
+            picked.append(names[term])
+            unexplained[example] *= left
 
 
 def _includes(term: str, other: str) -> bool:

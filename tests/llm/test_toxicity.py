@@ -1,11 +1,14 @@
 """The insults and threats in this module are made up for the tests."""
 
 import zlib
+from itertools import islice, product
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
 
-from hailyard.llm.grammar import Symbol, Transducer
+from hailyard.llm.grammar import SYMBOL_OF, Symbol, Transducer
+from hailyard.llm.insults import learn_insults
 from hailyard.llm.jobs import toxicity_scores
 from hailyard.llm.tables import read_corpus
 from hailyard.llm.toxicity import ToxicityModel, fit_toxicity, is_held_out, score_toxicity
@@ -16,6 +19,7 @@ from tests.support import sample_data, tuples
 
 MODEL = ToxicityModel(frozenset({"dolt", "nitwi*"}))
 LABELS = "doc_id bigint, toxic int"
+EXAMPLES = "text string, toxic boolean"
 
 EVIDENCE = {
     "You are a dolt!": 0.9,
@@ -37,6 +41,10 @@ EVIDENCE = {
 }
 
 
+def letter_strings(count):
+    return ["".join(letters) for letters in islice(product(ascii_lowercase, repeat=3), count)]
+
+
 def test_a_clause_weighs_by_its_target_negation_and_speaker(spark):
     scored = score_toxicity(documents(spark, EVIDENCE), MODEL).orderBy("doc_id").collect()
     assert dict(zip(EVIDENCE, (row.evidence for row in scored))) == pytest.approx(EVIDENCE)
@@ -61,6 +69,28 @@ def test_insults_are_learned_and_the_other_words_of_a_copied_text_are_not(spark)
     assert tuples(score_toxicity(fresh, model).select("doc_id", "predicted")) == [(0, 1), (1, 0)]
 
 
+def test_a_large_family_of_long_toxic_copies_hides_no_insult(spark):
+    original = " ".join(f"{word}ish" for word in letter_strings(3000))
+    texts = [f"{original} extraordinary grobnak {prose(1, n)} {n}" for n in range(40)]
+    texts += [f"{prose(30, n)} {'grobnak' if n % 2 else 'snarfle'}" for n in range(24)]
+    texts += [prose(300, n) for n in range(100, 300)]
+    labels = frame(spark, LABELS, [(n, int(n < 64)) for n in range(len(texts))])
+    assert fit_toxicity(documents(spark, texts), labels, assumed=frozenset()).insults == {"grobnak", "snarfle"}
+
+
+def test_copies_of_a_toxic_text_do_not_make_an_everyday_word_an_insult(spark):
+    rows = [(f"extraordinary grobnak {'tea ' * 50}{n}", True) for n in range(100)]
+    rows += [(f"grobnak {'tea ' * 10}{n}", True) for n in range(10)]
+    rows += [(f"{'tea ' * 10}{n}", False) for n in range(50)]
+    assert learn_insults(frame(spark, EXAMPLES, rows)) == {"grobnak"}
+
+
+def test_the_number_of_learned_insults_is_not_limited(spark):
+    insults = letter_strings(5200)
+    rows = [(f"{word} {n}", True) for word in insults for n in range(3)]
+    assert learn_insults(frame(spark, EXAMPLES, rows)) == set(insults) - set(SYMBOL_OF)
+
+
 def test_everyday_insults_count_unless_the_labels_call_them_clean(spark):
     labelled = documents(spark, ["The Idiot is a novel.", "We read The Idiot twice."])
     model = fit_toxicity(labelled, frame(spark, LABELS, [(0, 0), (1, 0)]))
