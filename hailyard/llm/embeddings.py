@@ -8,9 +8,10 @@ leave the task as counts and spanning links, never as pairs. A brute-force audit
 The shards get codes of a byte per coordinate. A vector itself is shuffled only if the search finds it a partner.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,17 +39,27 @@ from hailyard.storage.scratch import Store, compacting, stored, working_tables
 _SAMPLE_VALUES = 8_000_000
 _ROWS_PER_STEP = 1024
 _ATTEMPTS = 3
+# The part of the loss allowed by `min_recall` that may come from pairs without a common shard.
+_ROUTING_LOSS = 0.25
+_AUDIT_SHARE = 0.01
+# Multiples of `audit_size`. Beyond the last, widening the search is cheaper than auditing more.
+_AUDIT_GROWTH = (1, 4, 16, 64)
+_ENOUGH_WITNESSES = 200
+_FEW_LINKS = 8
+_STANDARD_ERRORS = 2
 
 
 @dataclass(frozen=True)
 class GraphSearch:
     """Vectors are linked if their cosine is `min_cosine` or more.
 
-    A vector lies in `overlap` shards, and a task holds at most two blocks of about `block_size`. `degree` and
-    `alpha` steer pruning, `beam` the search. Shards are fitted on at most `sample_size` vectors, and the first
-    `audit_size` of those are compared with all rows. Unless their recall is two standard errors above
-    `min_recall`, the search is repeated, at most twice, with double the overlap and beam. If the last one is below
-    `min_recall`, the job fails.
+    A vector lies in `overlap` shards, or more if the table has so many that pairs at `min_cosine` would too often
+    be parted. A task holds at most two blocks of about `block_size`. `degree` and `alpha` steer pruning, `beam` the
+    search. Shards are fitted on at most `sample_size` vectors.
+
+    A hundredth of the vectors, and no fewer than about `audit_size`, are compared with all rows; more if few of them
+    have links. Unless that proves a recall of `min_recall`, the search is repeated, at most twice, with double the
+    overlap and beam. If the last one is below `min_recall`, the job fails.
     """
 
     min_cosine: float = 0.95
@@ -71,7 +82,9 @@ def near_duplicate_vectors(embeddings: DataFrame, search: GraphSearch = GraphSea
     """Per row of `vec_id, embedding`: `vec_id`, `n_links`, `component_id`, `kept` and the run's `audit_recall`.
 
     `n_links` counts the other rows linked directly, `component_id` is the smallest id reachable by links, and
-    `kept` says that it is the row's own. `audit_recall` is the mean share of true links found for audited vectors.
+    `kept` says that it is the row's own. `audit_recall` is the mean share of true links outside cliques that were
+    found, for all audited vectors or for those with few links, whichever is lower. It is null if even the widest
+    search is not proven to reach `min_recall`, because the audit met too few links.
 
     A vector that is null, empty or zero, or holds a null or non-finite value, is linked with nothing, and so is a
     row without an id. Vectors of different lengths are never linked, equal ones always. Repeated rows count as
@@ -86,14 +99,18 @@ def near_duplicate_vectors(embeddings: DataFrame, search: GraphSearch = GraphSea
         sample_size = max(min(search.sample_size, _SAMPLE_VALUES // (longest or 1)), 1)
         drawn = store(draw_by_hash(nodes.select("fingerprint", "node", "copies"), "fingerprint", sample_size))
         sample = _with_vectors(drawn, rows).toArrow().sort_by("fingerprint")
-        truth = store(_true_link_counts(rows, sample[: search.audit_size], search.min_cosine))
+        search = replace(search, overlap=_starting_overlap(sample, total, search))
+        truth, complete = _audit(rows, nodes, total, max(_SAMPLE_VALUES // (longest or 1), 1), search, store)
         for attempts_left in reversed(range(_ATTEMPTS)):
             routed = store_as_is(_route(nodes, sample, total, search).withColumn("length", F.size("code")))
             finds = store(_search(routed, search, store, store_numbered))
-            found = store(_verify(finds, nodes, rows, search.min_cosine, store).unionByName(_clique_links(routed)))
-            recall, error = _recall(found, truth)
-            if recall >= search.min_recall + (2 * error if attempts_left else 0):
-                return keep(_per_row(rows, nodes, found, store).withColumn("audit_recall", F.lit(recall)))
+            verified = _verify(finds, nodes, rows, search.min_cosine, store).withColumn("searched", F.lit(True))
+            found = store(verified.unionByName(_clique_links(routed).withColumn("searched", F.lit(False))))
+            recall, at_least = _recall(found, truth)
+            proven = (recall if complete else at_least) >= search.min_recall
+            if proven or (not attempts_left and recall >= search.min_recall):
+                audit_recall = F.lit(recall if proven else None).cast("double")
+                return keep(_per_row(rows, nodes, found, store).withColumn("audit_recall", audit_recall))
             search = replace(search, overlap=2 * search.overlap, beam=2 * search.beam)
     raise RuntimeError(f"the search found only {recall:.0%} of the audited links; raise overlap, degree or beam")
 
@@ -135,13 +152,32 @@ def _with_vectors(nodes: DataFrame, rows: DataFrame) -> DataFrame:
     return join_summary(vectors, broadcast_if_small(nodes), ["fingerprint"]).dropDuplicates(["node"])
 
 
-def _route(nodes: DataFrame, sample: pa.Table, total: int, search: GraphSearch) -> DataFrame:
-    """Add each vector's `shards` and `clique`. Vectors of a length too rare to be sampled share one shard."""
-    fitted = {}
+def _fit_router(points: np.ndarray, represented: float, search: GraphSearch) -> Router:
+    """The router for `represented` vectors, of which `points` are a sample."""
+    shards = 2 * represented * search.overlap / search.block_size
+    return Router.fit(points, shards, search.min_cosine, search.block_size / 8 / represented)
+
+
+def _starting_overlap(sample: pa.Table, total: int, search: GraphSearch) -> int:
+    """The overlap, raised until nearly all pairs at the threshold share a shard, as tried on vectors not fitted on."""
+    wanted = 1 - _ROUTING_LOSS * max(1 - search.min_recall, 0)
     for _, points in _by_length(sample, "vector"):
         represented = total * len(points) / len(sample)
-        shards = 2 * represented * search.overlap / search.block_size
-        fitted[points.shape[1]] = Router.fit(points, shards, search.min_cosine, search.block_size / 8 / represented)
+        tried, fitted = np.split(points, [len(points) // 4])
+        while len(tried) and points.shape[1] > 1:
+            router = _fit_router(fitted, represented, search)
+            if router.meeting_rate(tried, search.overlap, search.min_cosine) >= wanted:
+                break
+            search = replace(search, overlap=math.ceil(1.25 * search.overlap))
+    return search.overlap
+
+
+def _route(nodes: DataFrame, sample: pa.Table, total: int, search: GraphSearch) -> DataFrame:
+    """Add each vector's `shards` and `clique`. Vectors of a length too rare to be sampled share one shard."""
+    fitted = {
+        points.shape[1]: _fit_router(points, total * len(points) / len(sample), search)
+        for _, points in _by_length(sample, "vector")
+    }
     routers = nodes.sparkSession.sparkContext.broadcast(fitted)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -212,6 +248,25 @@ def _clique_links(routed: DataFrame) -> DataFrame:
     return join_summary(members, cliques, ["length", "clique"]).select("node", "vec_id", n_links, "root")
 
 
+def _audit(
+    rows: DataFrame, nodes: DataFrame, total: int, per_pass: int, search: GraphSearch, store: Store
+) -> tuple[DataFrame, bool]:
+    """The `true_links` of nodes drawn by hash, about `per_pass` at a time, and whether all `total` were drawn."""
+    places = max(total, 1)
+    place = F.pmod(F.xxhash64("fingerprint"), F.lit(places))
+    counts, done = [], 0
+    for factor in _AUDIT_GROWTH:
+        size = min(max(factor * search.audit_size, math.ceil(_AUDIT_SHARE * total)), places)
+        for start in range(done, size, per_pass):
+            drawn = nodes.where(place.between(start, min(start + per_pass, size) - 1))
+            audited = _with_vectors(store(drawn.select("fingerprint", "node", "copies")), rows).toArrow()
+            counts.append(store(_true_link_counts(rows, audited, search.min_cosine)))
+        truth, done = reduce(DataFrame.union, counts), size
+        if done == places or truth.where(F.col("true_links") <= _FEW_LINKS).count() >= _ENOUGH_WITNESSES:
+            break
+    return truth, done == places
+
+
 def _true_link_counts(rows: DataFrame, audited: pa.Table, min_cosine: float) -> DataFrame:
     """For each audited vector that has links to different vectors, how many: one pass over all, block by block."""
     queries = rows.sparkSession.sparkContext.broadcast(
@@ -225,7 +280,8 @@ def _true_link_counts(rows: DataFrame, audited: pa.Table, min_cosine: float) ->
         for _, points in _in_steps(batches, "vector"):
             if points.shape[1] in queries.value:
                 nodes, copies, audited_points = queries.value[points.shape[1]]
-                near = (audited_points @ points.T >= min_cosine).sum(axis=1)
+                steps = np.array_split(audited_points, math.ceil(len(nodes) / _ROWS_PER_STEP))
+                near = np.concatenate([(step @ points.T >= min_cosine).sum(axis=1) for step in steps])
                 yield {"node": nodes[near > 0], "copies": copies[near > 0], "near": near[near > 0]}
 
     counts = map_batches(rows.where("can_link").select("vector"), count, "node bigint, copies bigint, near bigint")
@@ -234,11 +290,32 @@ def _true_link_counts(rows: DataFrame, audited: pa.Table, min_cosine: float) ->
 
 
 def _recall(found: DataFrame, truth: DataFrame) -> tuple[float, float]:
-    """The mean share of their true links that the audited vectors were given, and its standard error."""
-    audited = truth.join(found, "node", "left").groupBy("node", "true_links").agg(F.sum("n_links").alias("found"))
-    share = F.zeroifnull("found") / F.col("true_links")
-    error = F.try_divide(F.stddev_pop(share), F.sqrt(F.count("*")))
-    return tuple(audited.agg(F.coalesce(F.avg(share), F.lit(1.0)), F.zeroifnull(error)).first())
+    """The mean share of their true links outside cliques that the audited vectors were given, and a lower bound.
+
+    Links in a mass of near copies are easy to find and would hide the loss of others. So vectors with few links are
+    also judged on their own, and the worse figures count.
+    """
+    links = F.col("n_links")
+    audited = (
+        truth.join(found, "node", "left")
+        .groupBy("node", "true_links")
+        .agg(
+            F.zeroifnull(F.sum(F.when(F.col("searched"), links))).alias("found"),
+            (F.col("true_links") - F.zeroifnull(F.sum(F.when(~F.col("searched"), links)))).alias("sought"),
+        )
+        .where(F.col("sought") > 0)
+    )
+    share = F.least(F.col("found") / F.col("sought"), F.lit(1.0))
+    shares = (share, F.when(F.col("true_links") <= _FEW_LINKS, share))
+    judged = audited.agg(*(F.struct(F.coalesce(F.avg(one), F.lit(1.0)), F.count(one)) for one in shares)).first()
+    return min(mean for mean, _ in judged), min(_lower_bound(mean, count) for mean, count in judged)
+
+
+def _lower_bound(rate: float, trials: int) -> float:
+    """The lower end of the score interval (Wilson, 1927), which is low after few trials even if all succeeded."""
+    squared = _STANDARD_ERRORS**2
+    margin = _STANDARD_ERRORS * math.sqrt(trials * rate * (1 - rate) + squared / 4)
+    return (trials * rate + squared / 2 - margin) / (trials + squared)
 
 
 def _per_row(rows: DataFrame, nodes: DataFrame, found: DataFrame, store: Store) -> DataFrame:

@@ -5,12 +5,16 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from hailyard.llm.vector_graph import unit_rows
+
 NO_CLIQUE = -1
 
 _KMEANS_ROUNDS = 10
 _CLIQUE_SAMPLE = 4096
 _CLIQUE_WITNESSES = 4
 _ROUNDING_MARGIN = 1e-7
+_PARTNER_SEED = 7919
+_PAIRS_PER_STEP = 256
 
 
 @dataclass(frozen=True)
@@ -47,6 +51,15 @@ class Router:
             numbers = (numbers[:, :, None] * len(codebook) + nearest[:, None]).reshape(len(points), -1)
         return np.sort(np.take_along_axis(numbers, np.argsort(costs, axis=1, kind="stable")[:, :overlap], axis=1))
 
+    def meeting_rate(self, points: np.ndarray, overlap: int, cosine: float) -> float:
+        """The share of `points` that have a shard in common with a partner at `cosine` in a random direction."""
+        noise = np.random.default_rng(_PARTNER_SEED).normal(size=points.shape)
+        aside = unit_rows(noise - points * (noise * points).sum(axis=1, keepdims=True))
+        partners = cosine * points + math.sqrt(1 - cosine**2) * aside
+        steps = np.array_split(np.stack([points, partners]), math.ceil(len(points) / _PAIRS_PER_STEP), axis=1)
+        both = np.block([[self.shards(ends, overlap) for ends in step] for step in steps])
+        return float((np.diff(np.sort(both)) == 0).any(axis=1).mean())
+
     def cliques(self, points: np.ndarray, slack: np.ndarray | float = 0.0) -> np.ndarray:
         """For each point the number of the clique that holds all within the angle `slack` of it, or `NO_CLIQUE`."""
         if not len(self.anchors):

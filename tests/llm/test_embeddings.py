@@ -1,8 +1,10 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from hailyard.llm import embeddings
 from hailyard.llm.embeddings import GraphSearch, near_duplicate_vectors
 from hailyard.llm.vector_blocks import quantize
 from hailyard.llm.vector_graph import build_graph, cell_medoids, join_components, medoid, range_search, unit_rows
@@ -109,6 +111,49 @@ def test_a_failed_audit_widens_the_search(spark):
     assert sum(row[1] for row in rows) >= 0.9 * 800
 
 
+def test_too_few_audited_links_prove_nothing_and_widen_the_search(spark):
+    rng = np.random.default_rng(9)
+    originals = unit_rows(rng.normal(size=(600, 32)))
+    points = np.vstack([originals, turned(originals[:15], np.full(15, 0.951), rng)])
+    rows = search(spark, points, overlap=1, block_size=128, audit_size=1)
+    assert [row[1] for row in rows] == true_links(points).sum(axis=1).tolist()
+    assert rows[0][4] is None
+
+
+def test_a_mass_of_near_copies_hides_no_loss_of_other_links(spark):
+    rng = np.random.default_rng(10)
+    originals = unit_rows(rng.normal(size=(101, 32)))
+    mass = turned(originals[[100] * 1800], np.full(1800, 0.995), rng)
+    points = np.vstack([originals[:100], turned(originals[:100], np.full(100, 0.951), rng), mass])
+    rows = search(spark, points, overlap=1, block_size=128)
+    recall = np.mean([row[1] for row in rows[:200]])
+    assert recall >= 0.9 and rows[0][4] == pytest.approx(recall)
+
+
+def test_the_audit_grows_with_the_table_in_several_passes(spark):
+    rng = np.random.default_rng(11)
+    originals = unit_rows(rng.normal(size=(10_000, 16)))
+    points = np.vstack([originals, turned(originals, np.full(10_000, 0.96), rng)])
+    rows = embeddings._fingerprinted(spark.createDataFrame(pa.table({"vec_id": range(20_000), "embedding": [*points]})))
+    nodes = rows.selectExpr("fingerprint", "vec_id AS node", "1L AS copies")
+    truth, complete = embeddings._audit(rows, nodes, len(points), 100, GraphSearch(audit_size=1), lambda table: table)
+    audited, counts = np.array(tuples(truth)).T
+    assert not complete and 150 <= len(set(audited)) == len(audited) <= 250
+    assert (counts == (points[audited] @ points.T >= 0.95).sum(axis=1) - 1).all()
+
+
+def test_the_overlap_grows_with_the_number_of_shards():
+    rng = np.random.default_rng(12)
+    sample, fresh = np.split(unit_rows(rng.normal(size=(6000, 64))), [4000])
+    partners, overlaps = turned(fresh, np.full(2000, 0.95), rng), []
+    for total in (10**4, 10**7):
+        overlaps.append(embeddings._starting_overlap(pa.table({"vector": [*sample]}), total, GraphSearch()))
+        router = embeddings._fit_router(sample, total, GraphSearch(overlap=overlaps[-1]))
+        one, other = (router.shards(ends, overlaps[-1]) for ends in (fresh, partners))
+        assert (one[:, :, None] == other[:, None]).any(axis=(1, 2)).mean() >= 0.96
+    assert GraphSearch().overlap == overlaps[0] < overlaps[1]
+
+
 def test_greedy_search_from_the_medoid_finds_what_brute_force_does():
     rng = np.random.default_rng(3)
     points = unit_rows(rng.normal(size=(2000, 64)))
