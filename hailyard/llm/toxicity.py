@@ -24,6 +24,7 @@ _TOKEN = re.compile(r"[^\W\d_]+(?:'(?:t|ll|re)\b)?|[^\w\s]")
 # A text's evidence is the sum of its clause weights. Before calibration, this much gives even odds.
 _EVEN_EVIDENCE = 0.4
 _LEAST_EVIDENCE = 0.02
+_WINDOW_SYMBOLS = 400
 
 
 @dataclass(frozen=True)
@@ -31,7 +32,7 @@ class ToxicityModel:
     """The grammar's `insults` and `weights`, and the `calibration` that turns its evidence into log odds.
 
     An insult is a lower-case word, or a stem and a `*` for all words that begin so.
-    The calibration is a slope for the amount of evidence, one for its density, and a shift.
+    The calibration is a slope for the amount of evidence, one for its density in the worst window, and a shift.
     """
 
     insults: frozenset[str]
@@ -68,7 +69,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Whole texts are scored; a clause ends at a line break or at one of `.!?;`. A null or empty text has no clause
     and the score of any other text without one. Null and repeated ids keep their rows, other columns are ignored,
-    and no rows give no rows.
+    and no rows give no rows. Density is that of the worst window of 400 words and marks, wherever it starts, so text
+    beyond that window does not dilute a toxic passage.
     """
     log_odds = sum(factor * signal for factor, signal in zip(model.calibration, [*_signals(), F.lit(1)]))
     score = 1 / (1 + F.exp(-log_odds))
@@ -83,14 +85,14 @@ def is_held_out(doc_id: Column, folds: int = 5) -> Column:
 
 
 def _signals() -> list[Column]:
-    """The log odds that a text's evidence gives on its own, and how densely the evidence lies."""
+    """The log odds that a text's evidence gives on its own, and how densely it lies in the worst window."""
     evidence = F.col("evidence")
     amount = F.log((evidence + _LEAST_EVIDENCE) / (_EVEN_EVIDENCE + _LEAST_EVIDENCE))
-    return [amount, F.log1p(100 * evidence / (F.col("n_symbols") + 100))]
+    return [amount, F.log1p(100 * F.col("peak") / (F.least("n_symbols", F.lit(_WINDOW_SYMBOLS)) + 100))]
 
 
 def _weigh_clauses(texts: DataFrame, model: ToxicityModel, carried: str) -> DataFrame:
-    """The `carried` column, the numbers of symbols and of clauses with any weight, and the sum of those weights."""
+    """The `carried` column, the numbers of symbols and of weighted clauses, and their weight in all and at its peak."""
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         read_symbols, grammar = _machines(model.insults, model.weights)
@@ -103,18 +105,30 @@ def _weigh_clauses(texts: DataFrame, model: ToxicityModel, carried: str) -> Data
             starts, stops = clause_bounds[clauses], clause_bounds[clauses + 1]
             weights = np.array([grammar.weigh(symbols[start:stop].tolist()) for start, stop in zip(starts, stops)])
             owners = np.searchsorted(bounds, starts, "right") - 1
+            places = triggers[np.searchsorted(triggers, starts)]
             yield dict(
                 zip(chunk.column_names, chunk.columns),
                 n_symbols=np.diff(bounds),
                 n_clauses=np.bincount(owners[weights > 0], minlength=len(chunk)),
                 evidence=np.bincount(owners, weights, len(chunk)),
+                peak=_peaks(places, weights, owners, bounds),
             )
 
     ended = F.replace(F.concat("text", F.lit("\n")), F.lit("\n"), F.lit(" . "))
-    columns = f"{carried}, n_symbols bigint, n_clauses bigint, evidence double"
+    columns = f"{carried}, n_symbols bigint, n_clauses bigint, evidence double, peak double"
     return map_batches(texts.withColumn("text", ended), weigh, columns)
 
 
+def _peaks(places: np.ndarray, weights: np.ndarray, owners: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each text the most weight that one window holds. Only windows that start at a weight need be tried."""
+    stops = np.searchsorted(places, np.minimum(places + _WINDOW_SYMBOLS, bounds[owners + 1]))
+    before = np.concatenate([[0], np.cumsum(weights)])
+    peaks = np.zeros(len(bounds) - 1)
+    # Rounding keeps the texts earlier in the chunk from showing in the last digits.
+    np.maximum.at(peaks, owners, (before[stops] - before[:-1]).round(6))
+    return peaks
+
+
 @lru_cache(maxsize=1)
 def _machines(insults: frozenset[str], weights: Weights) -> tuple[WordCoder, ClauseGrammar]:
     is_insult = insult_test(insults)

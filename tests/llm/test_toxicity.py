@@ -108,6 +108,17 @@ def test_odd_rows_get_scores_even_from_a_model_without_labels(spark):
     assert score_toxicity(rows.limit(0), model).collect() == []
 
 
+def test_a_fitted_model_finds_a_toxic_passage_anywhere_in_a_long_clean_text(spark):
+    passage = ". You moron! " * 3
+    texts = [prose(20 * n, n) + passage for n in range(30)]
+    texts += [prose(600, n) + f"{prose(600, n)}. You moron! " * (n % 4) for n in range(30)]
+    model = fit_toxicity(documents(spark, texts), frame(spark, LABELS, [(n, int(n < 30)) for n in range(60)]))
+    fresh = ["tea " * place + passage + "tea " * (20_000 - place) for place in (0, 395, 10_000, 20_000)]
+    fresh += [f"You moron! {'tea ' * 7000}. " * 3, "tea " * 20_000]
+    scored = score_toxicity(documents(spark, fresh), model)
+    assert [row[2] for row in tuples(scored)] == [1, 1, 1, 1, 0, 0]
+
+
 def test_held_out_documents_are_classified_well(spark):
     """Junk is left out: some of it keeps the label of a text of which no insult is left."""
     data_dir = sample_data("sf0.1")
