@@ -25,7 +25,7 @@ def randomness():
 
 def by_hand(text):
     kinds = {
-        "assign": [match.span(2) for match in re.finditer(ASSIGN, text) if len(match[2]) >= 8],
+        "assign": [match.span() for match in re.finditer(ASSIGN, text) if len(match[2]) >= 8],
         "access": [match.span() for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 16],
         "hex": [match.span() for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 32],
     }
@@ -49,6 +49,15 @@ def test_known_patterns_equal_a_plain_search(spark, randomness):
     assert all(sum(row[kind] for row in found) > 10 for kind in (1, 2, 3))
 
 
+def test_an_assignment_is_reported_whole_and_loses_only_its_value(spark, randomness):
+    rows = documents(spark, [f"🙂 Token = '{'ab12' * 8}' end", "password=short"])
+    found = summarize_secrets(find_secrets(rows, randomness)).select("doc_id", "spans", "base_sha256")
+    listed = ["assign:2:43,hex:11:43", ""]
+    assert tuples(found) == [(n, spans, sha256(spans.encode()).hexdigest()) for n, spans in enumerate(listed)]
+    redacted = redact_secrets(rows, randomness).select("doc_id", "text")
+    assert tuples(redacted) == [(0, "🙂 Token = '[SECRET]' end"), (1, "password=short")]
+
+
 def test_the_sample_has_only_the_secrets_that_patterns_find(spark, data_dir):
     expected = sorted((row["doc_id"], *by_hand(row["text"]), 0) for row in sample_rows(data_dir, "documents"))
     assert tuples(secret_findings(spark, data_dir).drop("spans")) == expected
