@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from hailyard.functions.times import wall_clock
 from hailyard.loads.issues import is_due, issue_cursor, load_open_issues, merge_comments
 from hailyard.operators.frames import no_rows
+from hailyard.session import scoped_settings
 from hailyard.sources.crawler import Api
 from hailyard.sources.datasets import SCHEMAS
 from hailyard.sources.pages import Paging, listing_ends, listing_records
@@ -21,6 +22,9 @@ from hailyard.storage.warehouse import Warehouse
 # What trackers usually call the columns that the tables name differently.
 SOURCE_KEYS = {"issue_number": "number", "issue_state": "state"}
 
+# Unless this is set, every read of a table starts a task for each partition, only to list its files.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 @dataclass(frozen=True)
 class Tracker:
@@ -38,7 +42,8 @@ class Tracker:
         """
         cursor, paging = issue_cursor(warehouse, run_date), f"per_page={self.page_size}&page={{page_no}}"
         since = warehouse.spark.range(1).select(F.lit(f"{cursor.isoformat()}Z").alias("since"))
-        with working_tables(warehouse.spark, "tracker") as store:
+        settings = {_LISTING_TASKS: str(warehouse.spark.sparkContext.defaultParallelism)}
+        with scoped_settings(warehouse.spark, settings), working_tables(warehouse.spark, "tracker") as store:
             path = f"issues?state=open&since={{since}}&sort=updated&direction=desc&{paging}"
             listed = self._fetch(since, path, self.api.connections, store).withColumn("poll_date", F.lit(run_date))
             served = self._typed(listed, "issue_versions", ["id", "issue_number", "issue_state", "updated_at"], store)

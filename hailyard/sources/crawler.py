@@ -28,6 +28,10 @@ RETRY_STATUSES = frozenset({NO_RESPONSE, 403, 408, 429, 500, 502, 503, 504})
 _ANSWER = pa.schema({"page_no": pa.int64(), "attempt": pa.int64(), "http_status": pa.int32(), "body": pa.string()})
 _ANSWER_COLUMNS = "page_no bigint, attempt bigint, http_status int, body string"
 
+# A task hands its log to Spark whenever it has gathered this many tries, or bodies of this many characters.
+_BATCH_TRIES = 10_000
+_BATCH_CHARS = 4 * 1024 * 1024
+
 
 class Answer(NamedTuple):
     """What came back for a request. The status is 0 if no whole answer came."""
@@ -91,15 +95,22 @@ class Api:
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for row_no, row in enumerate(batch.to_pylist()):
-                    for tries in self._read_lane(path, row, paging, row["_lane"], lanes):
-                        listing = batch.select(names).take([row_no] * len(tries))
-                        answers = pa.RecordBatch.from_pylist(tries, _ANSWER)
-                        yield pa.RecordBatch.from_arrays([*listing.columns, *answers.columns], [*names, *_ANSWER.names])
+                log = (
+                    {"row_no": row_no, **entry}
+                    for row_no, row in enumerate(batch.to_pylist())
+                    for tries in self._read_lane(path, row, paging, row["_lane"], lanes)
+                    for entry in tries
+                )
+                for entries in _in_batches(log):
+                    listing = batch.select(names).take([entry["row_no"] for entry in entries])
+                    answers = pa.RecordBatch.from_pylist(entries, _ANSWER)
+                    yield pa.RecordBatch.from_arrays([*listing.columns, *answers.columns], [*names, *_ANSWER.names])
 
         work = listings.distinct().withColumn("_lane", F.explode(F.sequence(F.lit(1), F.lit(lanes))))
+        # Lanes take the connections in turn. Hashed with the listing, some would share one and leave others idle.
+        connection = F.pmod(F.hash(*names).cast("bigint") + F.col("_lane"), F.lit(self.connections)).cast("int")
         log_columns = f"{listings.schema.toNullable().toDDL()}, {_ANSWER_COLUMNS}"
-        return stored(work.repartition(self.connections, *work.columns).mapInArrow(fetch, log_columns), "requests")
+        return stored(work.repartitionById(self.connections, connection).mapInArrow(fetch, log_columns), "requests")
 
     def _read_lane(self, path: str, listing: Mapping, paging: Paging, page_no: int, stride: int) -> Iterator[list]:
         """The tries for each page in turn, until a page leads nowhere or back to one already read."""
@@ -133,6 +144,18 @@ class Api:
             time.sleep(self.first_pause * 2 ** (attempt - 1) if asked is None else asked)
 
 
+def _in_batches(log: Iterator[dict]) -> Iterator[list[dict]]:
+    entries, chars = [], 0
+    for entry in log:
+        entries.append(entry)
+        chars += len(entry["body"] or "")
+        if len(entries) >= _BATCH_TRIES or chars >= _BATCH_CHARS:
+            yield entries
+            entries, chars = [], 0
+    if entries:
+        yield entries
+
+
 def _parsed(body: str | None) -> object:
     try:
         return json.loads(body or "")

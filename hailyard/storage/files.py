@@ -10,7 +10,7 @@ FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that serves `path`, and `path` in its terms."""
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = _java_path(spark, path)
     return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located
 
 
@@ -40,7 +40,8 @@ def make_folder(spark: SparkSession, path: str) -> None:
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new path, at which nothing may exist."""
     system, located = hadoop_path(spark, source)
-    if exists(spark, target) or not system.rename(located, hadoop_path(spark, target)[1]):
+    destination = _java_path(spark, target)
+    if system.exists(destination) or not system.rename(located, destination):
         raise OSError(f"could not move {source} to {target}")
 
 
@@ -88,6 +89,11 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def _java_path(spark: SparkSession, path: str):
+    # Named piece by piece, each package would first be searched for as a class, which takes milliseconds.
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+
 def _glob(spark: SparkSession, pattern: str):
     system, located = hadoop_path(spark, pattern)
     return system.globStatus(located) or []

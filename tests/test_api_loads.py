@@ -4,6 +4,7 @@ from types import SimpleNamespace
 from urllib.parse import parse_qs, urlsplit
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from hailyard.expected import expected_sql
@@ -128,6 +129,22 @@ def test_the_crawler_retries_and_stays_on_its_host(spark, resource, paging, lane
     assert tuples(ends) == [(1, 2, outcome), (5, 6, outcome)]
 
 
+def test_every_lane_of_a_listing_gets_its_own_connection(spark):
+    client = Api("https://api.invalid/", transport=lambda _: Answer(404, str(TaskContext.get().partitionId())))
+    log = client.crawl(spark.range(1), "{id}?page={page_no}", Paging.NUMBERED, lanes=client.connections)
+    assert tuples(log.select("body")) == [(str(task),) for task in range(client.connections)]
+
+
+def test_a_log_of_many_batches_keeps_each_answer_with_its_listing(spark):
+    def answer(request):
+        number = int(urlsplit(request.full_url).path[1:])
+        return Answer(404, str(number).ljust(1 if number % 10_000 else 3_000_000))
+
+    client = Api("https://api.invalid/", connections=1, transport=answer)
+    log = client.crawl(spark.range(25_000), "{id}?page={page_no}", Paging.NUMBERED)
+    assert tuples(log.select("id", F.trim("body"))) == [(number, str(number)) for number in range(25_000)]
+
+
 def test_the_crawler_gives_up_on_lasting_refusals(spark):
     parents, path = frame(spark, "number int", [(1,)]), "{number}/comments?page={page_no}"
     for client, status in ((fake_api(token=None), 401), (fake_api(attempts=1), 429)):
