@@ -3,20 +3,29 @@
 An export replaces an earlier export in its folder, and refuses a folder that holds anything else.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hailyard.operators.frames import union_all
 from hailyard.operators.ranking import number_rows
+from hailyard.session import scoped_settings, unique_name
 from hailyard.storage.files import holds_only
+from hailyard.storage.scratch import working_folder
+
+_MOST_STAGED_SHARES = 16
+# The lower bits of `monotonically_increasing_id` count the rows of a task.
+_IDS_PER_TASK = 2**33
 
 
 def write_even_files(rows: DataFrame, folder: str, files: int) -> DataFrame:
     """Overwrite `folder` with that many evenly filled Parquet files, and report on each from what was written."""
     spark = rows.sparkSession
     _require_export_folder(spark, folder)
-    rows.repartition(files).write.option("maxRecordsPerFile", 0).parquet(folder, mode="overwrite")
+    with _in_even_shares(rows, files) as shares:
+        shares.write.option("maxRecordsPerFile", 0).parquet(folder, mode="overwrite")
     per_file = (
         spark.read.schema(rows.schema)
         .parquet(folder)
@@ -50,6 +59,32 @@ def write_json_lines(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).json(folder, mode="FAILFAST")
 
 
+@contextmanager
+def _in_even_shares(rows: DataFrame, shares: int) -> Iterator[DataFrame]:
+    """Inside the block, `rows` in that many evenly filled partitions.
+
+    A file is written by one task, which must read its whole share. A few large shares are therefore staged as
+    Parquet, at a fraction of the size that they have row by row in a shuffle. Many small ones are shuffled,
+    as every task would stage a file for each.
+    """
+    if not 0 < shares <= _MOST_STAGED_SHARES:
+        yield rows.repartition(shares)
+        return
+    spark, share = rows.sparkSession, unique_name("share")
+    turn = F.monotonically_increasing_id() % _IDS_PER_TASK + F.spark_partition_id()
+    dealt = rows.withColumn(share, turn % shares)
+    settings = {
+        # With a file open for every share, a task need not sort its rows.
+        "spark.sql.maxConcurrentOutputFileWriters": str(shares + 1),
+        # Otherwise a union of single partitions is itself a single partition.
+        "spark.sql.unionOutputPartitioning": "false",
+    }
+    with working_folder(spark, "shares") as folder, scoped_settings(spark, settings):
+        dealt.write.parquet(f"{folder}/rows", partitionBy=share, compression="zstd")
+        staged = spark.read.schema(dealt.schema).parquet(f"{folder}/rows")
+        yield union_all(staged.where(F.col(share) == number).drop(share).coalesce(1) for number in range(shares))
+
+
 def _require_export_folder(spark: SparkSession, folder: str) -> None:
     if not holds_only(spark, folder, "{part-*,_SUCCESS,_temporary}"):
         raise FileExistsError(f"{folder} holds something other than an earlier export")

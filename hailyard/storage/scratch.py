@@ -29,17 +29,24 @@ def stored_at(rows: DataFrame, path: str) -> DataFrame:
 
 
 @contextmanager
-def working_tables(spark: SparkSession, label: str) -> Iterator[Store]:
-    """A function like `stored`, for tables needed only inside the block. Their new folder is removed afterwards."""
+def working_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new folder inside the shared one, which is removed after the block."""
     folder = scratch_folder(spark, label)
     system, made = hadoop_path(spark, folder)
     system.mkdirs(made)
     try:
-        yield lambda rows: stored_at(rows, f"{folder}/{unique_name('table')}")
+        yield folder
     finally:
         system.delete(made, True)
 
 
+@contextmanager
+def working_tables(spark: SparkSession, label: str) -> Iterator[Store]:
+    """A function like `stored`, for tables needed only inside the block. Their new folder is removed afterwards."""
+    with working_folder(spark, label) as folder:
+        yield lambda rows: stored_at(rows, f"{folder}/{unique_name('table')}")
+
+
 def compacting(store: Store, source: DataFrame) -> Store:
     """Like `store`, for tables derived from the rows of `source`, which it counts.
 

@@ -16,7 +16,7 @@ from hailyard.storage.merge import KeyedTable, append_new_rows
 from hailyard.storage.scratch import working_tables
 from hailyard.storage.warehouse import Table, Warehouse
 from tests.samples import at, frame
-from tests.support import tuples
+from tests.support import final_plan, tuples
 
 
 def test_scratch_folders_lie_in_the_folder_that_the_session_names(spark, tmp_path, monkeypatch):
@@ -162,6 +162,28 @@ def test_even_files_are_overwritten_and_measured(spark, tmp_path):
     assert all(abs(row.row_count - 250) <= 4 for row in report)
 
 
+def test_a_few_even_files_are_written_without_shuffling_rows(spark, tmp_path, monkeypatch):
+    write, plans = DataFrameWriter.parquet, []
+
+    def watched(writer, *args, **options):
+        plans.append(final_plan(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    report = write_even_files(spark.range(1000, numPartitions=7), str(tmp_path / "out"), 4)
+    assert report.count() == 4
+    assert plans and not any("Exchange" in plan for plan in plans)
+
+
+@pytest.mark.parametrize("files, tasks", [(1, 5), (3, 60), (4, 1), (20, 1)])
+def test_even_files_keep_every_repeat_and_null(spark, tmp_path, files, tasks):
+    rows = spark.range(60, numPartitions=tasks).selectExpr("if(id < 50, 7, null) AS share", "array('é') AS `a.b`")
+    report = write_even_files(rows, str(tmp_path / "out"), files)
+    assert tuples(report.select("row_count")) == [(60 // files,)] * files
+    written = spark.read.parquet(str(tmp_path / "out"))
+    assert written.dtypes == rows.dtypes and tuples(written) == tuples(rows)
+
+
 def test_an_export_refuses_to_replace_anything_but_an_export(spark, tmp_path):
     notes = tmp_path / "notes.txt"
     notes.write_text("keep")
