@@ -36,16 +36,19 @@ def merge_issues(warehouse: Warehouse, served: DataFrame, table: str = "issues")
 
 def issue_cursor(warehouse: Warehouse, run_date: date) -> datetime:
     """The update time from which the next run takes issues: the saved one, or 30 days before the first run."""
-    saved = _cursors(warehouse).read().agg(F.max("updated_at")).first()[0]
-    return saved or _initial_cursor(run_date)
+    saved = _cursors(warehouse).read().orderBy(F.desc("updated_at")).first()
+    return saved.updated_at if saved else _initial_cursor(run_date)
 
 
-def load_open_issues(warehouse: Warehouse, served: DataFrame, run_date: date) -> KeyedTable:
+def load_open_issues(
+    warehouse: Warehouse, served: DataFrame, run_date: date, since: datetime | None = None
+) -> KeyedTable:
     """Merge the open issues updated at or after the cursor, and advance the cursor.
 
-    The cursor is saved after the merge, so a run that stops takes the same rows when it is repeated.
+    The cursor is saved after the merge, so a run that stops takes the same rows when it is repeated. A caller that
+    has already read it passes it as `since`.
     """
-    cursor = wall_clock(issue_cursor(warehouse, run_date))
+    cursor = wall_clock(since or issue_cursor(warehouse, run_date))
     taken = served.where(is_due(cursor))
     issues = merge_issues(warehouse, taken)
     _cursors(warehouse).append(

@@ -16,7 +16,7 @@ from hailyard.sources.crawler import Api
 from hailyard.sources.datasets import SCHEMAS
 from hailyard.sources.pages import Paging, listing_ends, listing_records
 from hailyard.storage.merge import KeyedTable
-from hailyard.storage.scratch import Store, working_tables
+from hailyard.storage.scratch import Store, store_observed, working_tables
 from hailyard.storage.warehouse import Warehouse
 
 # What trackers usually call the columns that the tables name differently.
@@ -52,12 +52,14 @@ class Tracker:
             children = self._fetch(changed.select("issue_number"), path, 1, store)
             comments = self._typed(children, "issue_comments", ["id", "updated_at"], store)
             merge_comments(warehouse, changed, comments, ties=("body", "issue_number"))
-            load_open_issues(warehouse, served, run_date)
+            load_open_issues(warehouse, served, run_date, cursor)
 
     def _fetch(self, listings: DataFrame, path: str, lanes: int, store: Store) -> DataFrame:
         requests = self.api.crawl(listings, path, Paging.NUMBERED, lanes)
-        ends = store(listing_ends(requests, listings.columns, Paging.NUMBERED))
-        if failed := ends.where(F.col("outcome") != "complete").first():
+        ends = listing_ends(requests, listings.columns, Paging.NUMBERED)
+        incomplete = F.when(F.col("outcome") != "complete", F.struct(*ends.columns))
+        ends, seen = store_observed(store, ends, F.min(incomplete).alias("failed"))
+        if failed := seen["failed"]:
             raise ConnectionError(f"the tracker did not serve all of {path}: {failed.asDict()}")
         return listing_records(requests, ends, listings.columns, Paging.NUMBERED)
 
@@ -71,9 +73,9 @@ class Tracker:
             return F.col(column) if column in records.columns else member(column)
 
         schema = StructType.fromDDL(SCHEMAS[table])
-        rows = store(records.select(*(value(each.name).cast(each.dataType).alias(each.name) for each in schema)))
-        absent = rows.agg(*(F.count_if(F.isnull(column)) for column in required)).first()
-        if lacking := [self._key(column) for column, count in zip(required, absent) if count]:
+        rows = records.select(*(value(each.name).cast(each.dataType).alias(each.name) for each in schema))
+        rows, absent = store_observed(store, rows, *(F.count_if(F.isnull(column)).alias(column) for column in required))
+        if lacking := [self._key(column) for column in required if absent[column]]:
             raise ValueError(f"records for {table} lack the required keys {lacking}")
         return rows
 

@@ -93,10 +93,11 @@ class KeyedTable:
         if prefer:
             batch = first_per_key(batch, self.key, prefer)
         with cached(self._partitioned(batch)) as incoming:
-            if not (touched := self._partitions_of(incoming)):
+            (touched,) = self._partitions_of(incoming)
+            if not touched:
                 return
             stored = self.table.read().where(self._is_in(touched))
-            if stored.isEmpty():
+            if not stored.inputFiles():
                 self.table.refill(incoming)
                 return
             rivals = join_summary(stored, broadcast_if_small(incoming.select(*self.key)), self.key, "left_semi")
@@ -105,23 +106,30 @@ class KeyedTable:
             compared = join_summary(winners, rivals.select(*self.key, content.alias("_stored")), self.key, "left")
             changes = compared.where(~content.eqNullSafe(F.col("_stored")))
             with cached(changes.select(*winners.columns, F.isnotnull("_stored").alias("_replaces"))) as marked:
-                self._apply(marked.drop("_replaces"), self._partitions_of(marked.where("_replaces")))
+                self._apply(marked, stored)
         self._publish()
 
-    def _apply(self, changes: DataFrame, to_rewrite: list) -> None:
-        """Stage the partitions `to_rewrite` with their changes, and append the changes to all others."""
-        rewritten = F.coalesce(self._is_in(to_rewrite), F.lit(False))
+    def _apply(self, marked: DataFrame, stored: DataFrame) -> None:
+        """Stage the partitions in which a change `_replaces` a `stored` row, and append the changes to all others.
+
+        The table must not be read anew here: that refreshes it, which empties the cache of `marked`.
+        """
+        changed, to_rewrite = self._partitions_of(marked, F.col("_replaces"))
+        changes, rewritten = marked.drop("_replaces"), F.coalesce(self._is_in(to_rewrite), F.lit(False))
         if to_rewrite:
             changed_keys = broadcast_if_small(changes.select(*self.key))
-            kept = join_summary(self.table.read().where(rewritten), changed_keys, self.key, "left_anti")
+            kept = join_summary(stored.where(rewritten), changed_keys, self.key, "left_anti")
             self.table.write_files(kept, self._staged("kept"))
             changes.where(rewritten).write.parquet(self._staged("changes"), mode="overwrite")
             write_marker(self.table.spark, self._staged("state"), _STAGED)
-        if not changes.where(~rewritten).isEmpty():
+        if len(to_rewrite) < len(changed):
             self.table.append(changes.where(~rewritten))
 
-    def _partitions_of(self, rows: DataFrame) -> list:
-        return [value for (value,) in rows.agg(F.collect_set(F.struct(*self.table.partition_by))).first()[0]]
+    def _partitions_of(self, rows: DataFrame, *subsets: Column) -> list[list]:
+        """The partitions that all `rows` fall in, and then those of each subset of them, from one pass."""
+        partition = F.struct(*self.table.partition_by)
+        found = rows.agg(F.collect_set(partition), *(F.collect_set(F.when(subset, partition)) for subset in subsets))
+        return [[value for (value,) in partitions] for partitions in found.first()]
 
     def _is_in(self, partitions: list) -> Column:
         return among(F.col(self.table.partition_by[0]), partitions)

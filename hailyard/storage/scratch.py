@@ -7,7 +7,7 @@ import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from hailyard.session import scratch_folder, unique_name
 from hailyard.storage.files import hadoop_path
@@ -47,6 +47,12 @@ def working_tables(spark: SparkSession, label: str) -> Iterator[Store]:
         yield lambda rows: stored_at(rows, f"{folder}/{unique_name('table')}")
 
 
+def store_observed(store: Store, rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, dict]:
+    """Store `rows`, and take named aggregates of them while they are written instead of reading them back."""
+    observation = Observation()
+    return store(rows.observe(observation, *aggregates)), observation.get
+
+
 def compacting(store: Store, source: DataFrame) -> Store:
     """Like `store`, for tables derived from the rows of `source`, which it counts.
 

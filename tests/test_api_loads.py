@@ -307,7 +307,7 @@ def fake_tracker(comment_status=200, **options):
 
 def test_a_live_sync_resolves_comments_and_keeps_its_cursor_on_failure(warehouse):
     run_date, updated = date(2025, 2, 4), at("2025-02-01 10:00:00")
-    with pytest.raises(ConnectionError, match="comments"):
+    with pytest.raises(ConnectionError, match="comments.*'issue_number': 7, 'last_page': 1, 'outcome': 'no_answer'"):
         fake_tracker(403).sync(warehouse, run_date)
     with pytest.raises(ValueError, match="issue_number.*status"):
         fake_tracker(source_keys={"issue_state": "status"}).sync(warehouse, run_date)
@@ -321,6 +321,44 @@ def test_a_live_sync_resolves_comments_and_keeps_its_cursor_on_failure(warehouse
     ]
 
 
+def test_a_sync_checks_what_it_fetched_without_reading_it_back(spark, warehouse, monkeypatch):
+    frames, plans = type(spark.range(0)), []
+    collect = frames.collect
+
+    def watched(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return collect(rows)
+
+    monkeypatch.setattr(frames, "collect", watched)
+    fake_tracker().sync(warehouse, date(2025, 2, 4))
+    scans = [plan for plan in plans if "FileScan" in plan and "InMemoryTableScan" not in plan]
+    assert len(scans) == 1 and "issue_cursors" in scans[0]
+
+
+def test_a_sync_takes_empty_polls_repeated_ids_and_null_texts_but_no_null_id(warehouse):
+    def sync(listed, comments):
+        def answer(request):
+            url = urlsplit(request.full_url)
+            records = listed if url.path == "/issues" else comments
+            return Answer(200, json.dumps(records if parse_qs(url.query)["page"] == ["1"] else []))
+
+        Tracker(Api("https://tracker.invalid/", connections=2, transport=answer)).sync(warehouse, date(2025, 2, 4))
+        return tuples(synced_records(warehouse).select("resource", "id", "_issues_id", "content"))
+
+    # The tracker's address and its records are made up for the test.
+    comment = {"id": 1, "updated_at": "2025-02-01T10:00:00Z"}
+    issue = {**comment, "id": 70, "number": 7, "state": "open"}
+    with pytest.raises(ValueError, match=r"issue_comments lack the required keys \['id'\]"):
+        sync([issue], [comment, {**comment, "id": None}])
+    assert sync([], []) == []
+    assert sync([issue, issue], [comment, {**comment, "body": ""}, {**comment, "id": 2}]) == [
+        ("issue_comments", 1, 70, ""),
+        ("issue_comments", 2, 70, None),
+        ("issues", 70, None, None),
+    ]
+    assert issues.issue_cursor(warehouse, date(2025, 2, 11)) == at("2025-02-01 10:00:00")
+
+
 def test_downloaded_files_become_typed_products_or_are_set_aside(warehouse, tmp_path):
     typed = {"id": str(2**63 - 1), "title": " É\n", "brand": 5, "price": " 1.50", "size": {"width": 1e2}}
     # All but the first are deliberately unusable.

@@ -128,6 +128,31 @@ def test_new_keys_and_unchanged_rows_leave_all_stored_files_untouched(spark, war
     assert tuples(keyed.read()) == [(1, 1), (2, None), (3, 1), (4, 1), (11, 2), (12, 1), (13, 1)]
 
 
+def test_an_upsert_compares_its_batch_with_the_table_only_once(spark, warehouse, monkeypatch):
+    keyed, write, plans = KeyedTable.by_id_range(warehouse, "t", range_size=10), Table.write_files, []
+    keyed.upsert(frame(spark, "id int, v string", [(1, "old"), (2, "kept")]))
+
+    def watched(table, rows, folder):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        write(table, rows, folder)
+
+    monkeypatch.setattr(Table, "write_files", watched)
+    keyed.upsert(frame(spark, "id int, v string", [(1, None), (11, "added"), (None, "added")]))
+    (rewrite,) = plans
+    # A cached plan is final once it has been computed.
+    assert "InMemoryRelation" in rewrite and "isFinalPlan=false" not in rewrite
+    assert tuples(keyed.read()) == [(1, None), (2, "kept"), (11, "added"), (None, "added")]
+
+
+def test_an_upsert_takes_an_empty_batch_and_fills_an_emptied_partition(spark, warehouse):
+    keyed = KeyedTable.by_id_range(warehouse, "t")
+    keyed.upsert(frame(spark, "id int, v string", [(1, "old")]))
+    keyed.table.empty_partition((0,))
+    keyed.upsert(frame(spark, "id int, v string", []))
+    keyed.upsert(frame(spark, "id int, v string", [(2, "new")]))
+    assert tuples(keyed.read()) == [(2, "new")]
+
+
 def test_an_upsert_that_stops_while_publishing_loses_nothing(spark, warehouse, monkeypatch):
     keyed = KeyedTable.by_id_range(warehouse, "t")
     keyed.upsert(frame(spark, "id int, v string", [(1, "old"), (2, "bystander")]))
