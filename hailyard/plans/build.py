build_all_models: regroup trips by month before widening them

Symptom: A full build shuffled about ten times what it read.
Evidence: At 10 times sf0.1 (0.06 GB) it wrote 604 MB of shuffle and read 605 MB; 375 MB of that only laid trips out by month, after they had got their MD5 key, exact decimals and zone names.
Fix: The two trip tables run the staging SQL in two halves and regroup the kept raw rows in between; writers keep a file open per month instead of sorting the wide rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 819 -> 880 s, shuffle 5.78 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.23 GB, longest task 13 -> 21 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2901 -> 2609 s, shuffle 30.04 -> 19.11 GB, spill 0.00 -> 0.00 GB, read 7.29 -> 7.27 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 917 -> 842 s, shuffle 5.74 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.23 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailyard.operators.frames import union_all
-from hailyard.operators.layout import regroup_by_count
+from hailyard.operators.layout import Regrouping, regroup_by_count, regroup_by_size
 from hailyard.plans import core, marts
 from hailyard.plans.staging import staging_query
 from hailyard.services import FHV, METERED, SERVICES, Service
-from hailyard.session import run_concurrently
+from hailyard.session import run_concurrently, scoped_settings
 from hailyard.sources.datasets import SCHEMAS, read_zones, table_path
 from hailyard.storage.warehouse import Table, Warehouse
 
@@ -24,6 +24,9 @@ TABLES = (
     "fhv_slowest_routes",
 )
 
+# A task that writes trips has few months. With a file open for each, it need not hold its rows to sort them by month.
+_WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 
 @dataclass(frozen=True)
 class ModelParameters:
@@ -45,14 +48,14 @@ class ModelParameters:
 DEFAULTS = ModelParameters()
 
 
-def fact_table(warehouse: Warehouse) -> Table:
+def fact_table(warehouse: Warehouse, regroup: Regrouping | None = regroup_by_size) -> Table:
     """Where the trip facts are stored, by pickup month."""
-    return warehouse.table("fact_trips", core.MONTH_PARTITIONS)
+    return warehouse.table("fact_trips", core.MONTH_PARTITIONS, regroup=regroup)
 
 
-def for_hire_table(warehouse: Warehouse) -> Table:
+def for_hire_table(warehouse: Warehouse, regroup: Regrouping | None = regroup_by_count) -> Table:
     """Where the for-hire trips are stored, by pickup month. Unlike the facts, they keep their repeats."""
-    return warehouse.table("dim_fhv_trips", core.MONTH_PARTITIONS, regroup=regroup_by_count)
+    return warehouse.table("dim_fhv_trips", core.MONTH_PARTITIONS, regroup=regroup)
 
 
 def publish_staging_view(
@@ -73,24 +76,33 @@ def store_metered_marts(warehouse: Warehouse, facts: DataFrame, parameters: Mode
 def build_models(warehouse: Warehouse, data_dir: str, parameters: ModelParameters = DEFAULTS) -> DataFrame:
     """Create or replace every model, and return each one's materialization and row count.
 
-    Each table is built from the stored models before it and never from itself, so a build that stopped is
-    completed by running it again. The metered and the for-hire line of models are built side by side.
+    Each table is built from the sources and models before it and never from itself, so a build that stopped is
+    completed by running it again. The metered and the for-hire line of models are built side by side. The two trip
+    tables run the SQL of the staging views on the views' sources, so that they can regroup the rows halfway through.
     """
     lookup = warehouse.table("taxi_zone_lookup").replace(read_zones(warehouse.spark, data_dir))
-    staged = {service: publish_staging_view(warehouse, data_dir, service, parameters) for service in SERVICES.values()}
+    for service in SERVICES.values():
+        publish_staging_view(warehouse, data_dir, service, parameters)
     zones = warehouse.table("dim_zones").replace(core.zone_dimension(lookup))
 
+    def staged(service: Service, regroup: Regrouping) -> DataFrame:
+        source = warehouse.spark.table(warehouse.qualified(f"src_{service.table}"))
+        return core.stage_by_month(source, service, zones, regroup, parameters.row_cap)
+
     def build_metered() -> None:
-        facts = fact_table(warehouse).replace(core.trip_facts({service: staged[service] for service in METERED}, zones))
+        by_month = {service: staged(service, regroup_by_size) for service in METERED}
+        facts = fact_table(warehouse, regroup=None).replace(core.trip_facts(by_month, zones))
         store_metered_marts(warehouse, facts, parameters)
 
     def build_for_hire() -> None:
-        trips = for_hire_table(warehouse).replace(core.for_hire_trips(staged[FHV], zones))
+        by_month = staged(FHV, regroup_by_count)
+        trips = for_hire_table(warehouse, regroup=None).replace(core.for_hire_trips(by_month, zones))
         warehouse.table("fhv_slowest_routes").replace(
             marts.slowest_routes(trips, *parameters.route_month, parameters.route_pickup_zones)
         )
 
-    run_concurrently(warehouse.spark, build_metered, build_for_hire)
+    with scoped_settings(warehouse.spark, _WRITE_SETTINGS):
+        run_concurrently(warehouse.spark, build_metered, build_for_hire)
     return union_all(
         warehouse.spark.table(warehouse.qualified(name)).agg(
             F.lit(name).alias("model_name"), F.lit(kind).alias("materialization"), F.count("*").alias("row_count")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hailyard.functions.times import calendar_columns, month_columns
 from hailyard.operators.frames import union_all
 from hailyard.operators.joins import broadcast_if_small
+from hailyard.operators.layout import Regrouping
 from hailyard.plans.staging import stage
 from hailyard.services import FHV, METERED, Service
 from hailyard.sources.datasets import read_table, read_zones
@@ -73,6 +74,23 @@ def for_hire_trips(staged: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def stage_by_month(
+    raw: DataFrame, service: Service, zones: DataFrame, regroup: Regrouping, row_cap: int | None = None
+) -> DataFrame:
+    """A service's staged trips between known zones, already regrouped for a table partitioned by pickup month.
+
+    They are shuffled while still raw, as trip key, exact decimals and zone names about triple their size.
+    """
+    known = zones.where(is_known(F.col("borough"))).select("locationid")
+
+    def by_month(kept: DataFrame) -> DataFrame:
+        wanted = join_both_ends(kept, known, "pulocationid", "dolocationid", "left_semi")
+        dated = wanted.select(*service.columns).withColumns(month_columns(F.col(service.pickup)))
+        return regroup(dated, MONTH_PARTITIONS, dated)
+
+    return stage(raw, service, row_cap, by_month)
+
+
 def plan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table as a plan over the raw tables, not stored."""
     staged = {service: stage(read_table(spark, data_dir, service.table), service) for service in METERED}

@@ -3,6 +3,8 @@
 They are written in SQL because a catalog view is stored as its text.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from hailyard.functions.macros import exact_decimal, integer_or_null, payment_description, surrogate_key
@@ -28,12 +30,29 @@ def staging_query(service: Service, source: str, row_cap: int | None = None) ->
 
     `row_cap` is for development runs: it keeps the earliest trips, the same ones every time.
     """
+    return _staged_columns(service, f"({_kept_rows(service, source, row_cap)})")
+
+
+def stage(
+    raw: DataFrame,
+    service: Service,
+    row_cap: int | None = None,
+    arrange: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """A service's raw trips, staged.
+
+    `arrange` may filter and shuffle the raw rows that are kept, before their key and exact types widen them.
+    """
+    kept = raw.sparkSession.sql(_kept_rows(service, "{raw}", row_cap), raw=raw)
+    return raw.sparkSession.sql(_staged_columns(service, "{kept}"), kept=arrange(kept) if arrange else kept)
+
+
+def _kept_rows(service: Service, source: str, row_cap: int | None) -> str:
     return _for_hire_query(source, row_cap) if service is FHV else _metered_query(service, source, row_cap)
 
 
-def stage(raw: DataFrame, service: Service, row_cap: int | None = None) -> DataFrame:
-    """A service's raw trips, staged."""
-    return raw.sparkSession.sql(staging_query(service, "{raw}", row_cap), raw=raw)
+def _staged_columns(service: Service, kept: str) -> str:
+    return _for_hire_columns(kept) if service is FHV else _metered_columns(service, kept)
 
 
 def _metered_query(service: Service, source: str, row_cap: int | None) -> str:
@@ -42,7 +61,6 @@ def _metered_query(service: Service, source: str, row_cap: int | None) -> str:
     Ordering by all columns makes the survivor independent of input order. Spark already drops the others
     within each map task, so a much-repeated key does not pile up in one reducer.
     """
-    column = {**_IMPLIED, **{name: name for name in service.columns}}
     key = (service.pickup, "vendorid")
     return f"""
         WITH numbered AS (
@@ -52,8 +70,14 @@ def _metered_query(service: Service, source: str, row_cap: int | None) -> str:
             ) AS copy_no
             FROM {source}
             WHERE vendorid IS NOT NULL
-        ),
-        kept AS (SELECT * FROM numbered WHERE copy_no = 1 {_first_rows(key, row_cap)})
+        )
+        SELECT * FROM numbered WHERE copy_no = 1 {_first_rows(key, row_cap)}
+    """
+
+
+def _metered_columns(service: Service, kept: str) -> str:
+    column = {**_IMPLIED, **{name: name for name in service.columns}}
+    return f"""
         SELECT
             {surrogate_key("vendorid", service.pickup)} AS tripid,
             {integer_or_null("vendorid")} AS vendorid,
@@ -69,15 +93,18 @@ def _metered_query(service: Service, source: str, row_cap: int | None) -> str:
             {", ".join(f"{exact_decimal(column[name])} AS {name}" for name in _AMOUNTS)},
             coalesce({integer_or_null("payment_type")}, 0) AS payment_type,
             {payment_description("payment_type")} AS payment_type_description
-        FROM kept
+        FROM {kept}
     """
 
 
 def _for_hire_query(source: str, row_cap: int | None) -> str:
     """Every trip with a dispatching base. Repeats stay: a base does send several cars in one second."""
     order = (FHV.pickup, *(name for name in FHV.columns if name != FHV.pickup))
+    return f"SELECT * FROM {source} WHERE dispatching_base_num IS NOT NULL {_first_rows(order, row_cap)}"
+
+
+def _for_hire_columns(kept: str) -> str:
     return f"""
-        WITH kept AS (SELECT * FROM {source} WHERE dispatching_base_num IS NOT NULL {_first_rows(order, row_cap)})
         SELECT
             {surrogate_key("dispatching_base_num", FHV.pickup, FHV.dropoff)} AS tripid,
             {integer_or_null("pulocationid")} AS pickup_locationid,
@@ -87,7 +114,7 @@ def _for_hire_query(source: str, row_cap: int | None) -> str:
             dispatching_base_num,
             sr_flag,
             affiliated_base_number
-        FROM kept
+        FROM {kept}
     """
 
 

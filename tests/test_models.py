@@ -1,5 +1,6 @@
 import hashlib
 import math
+import re
 from collections import defaultdict
 from datetime import date
 
@@ -12,6 +13,7 @@ from hailyard.plans.build import ModelParameters, build_models
 from hailyard.plans.refresh import refresh_facts, refresh_models
 from hailyard.plans.staging import stage
 from hailyard.services import FHV, GREEN, YELLOW
+from hailyard.storage.warehouse import Table
 from tests.samples import ZONES, frame, trip, write_tables
 from tests.support import connect, final_plan, tuples
 
@@ -118,6 +120,50 @@ def test_a_build_that_stopped_is_completed_by_running_it_again(spark, warehouse,
     assert spark.catalog.getTable(warehouse.qualified("stg_green_tripdata")).tableType == "VIEW"
 
 
+def test_a_build_shuffles_trips_before_they_get_keys_and_zone_names(warehouse, data_dir, monkeypatch, capsys):
+    lay_out, written = Table._laid_out, {}
+
+    def watched(table, rows, sized_like):
+        written[table.name] = lay_out(table, rows, sized_like)
+        return written[table.name]
+
+    monkeypatch.setattr(Table, "_laid_out", watched)
+    build_models(warehouse, data_dir)
+    for name, services in (("fact_trips", 2), ("dim_fhv_trips", 1)):
+        written[warehouse.qualified(name)].explain("formatted")
+        shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+        assert shuffled and not any(re.search("tripid|zone", columns) for columns in shuffled)
+        stored = warehouse.table(name).read()
+        months = stored.select(*core.MONTH_PARTITIONS).distinct().count()
+        # A month may be cut at each border between two tasks.
+        assert len(stored.inputFiles()) < services * months + warehouse.spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("test_run, row_counts", [(False, [3, 4]), (True, [2, 2])])
+def test_built_trip_tables_agree_with_the_staging_views_on_odd_rows(warehouse, zones, tmp_path, test_run, row_counts):
+    def odd_trips(service):
+        return [
+            trip(service, "2019-01-01", seconds=1, pulocationid=9),
+            trip(service, "2019-01-01", seconds=2),
+            *[trip(service, "2019-02-01", dolocationid=4)] * 2,
+            trip(service, "2019-02-01", vendorid="01", dispatching_base_num=None),
+            trip(service, "2019-03-01", dolocationid=None),
+            trip(service, "2019-04-01", vendorid=None, dispatching_base_num=None),
+            trip(service, None),
+        ]
+
+    def read(name):
+        return warehouse.spark.table(warehouse.qualified(name))
+
+    folder = write_tables(tmp_path, yellow_tripdata=odd_trips(YELLOW), fhv_tripdata=odd_trips(FHV))
+    build_models(warehouse, folder, ModelParameters(test_run=test_run, test_run_rows=3))
+    facts = core.trip_facts({service: read(f"stg_{service.table}") for service in (GREEN, YELLOW)}, zones)
+    from_views = {"fact_trips": facts, "dim_fhv_trips": core.for_hire_trips(read("stg_fhv_tripdata"), zones)}
+    for (name, expected), row_count in zip(from_views.items(), row_counts):
+        stored = tuples(read(name).select(expected.columns))
+        assert stored == tuples(expected) and len(stored) == row_count
+
+
 def test_a_refresh_equals_a_full_build_and_rewrites_only_touched_months(spark, warehouse, zones, facts_of):
     def refresh(rows):
         return refresh_facts(warehouse, {YELLOW: frame(spark, YELLOW.table, rows)}, zones).read()
