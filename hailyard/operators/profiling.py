taxi_key_audit: count nested keys one level at a time

Symptom: The audit spilled to disk on large tables.
Evidence: Every row was expanded into five keys that shared one hash table; at 10 times sf0.1, which is too small to spill, the largest task already held 201 MB and the shuffle was 355 MB.
Fix: duplicate_audit groups by the widest key and counts each narrower key from those groups, so a task holds at most two kinds of key; a key that is nested in no other gets its own narrow scan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 785 -> 597 s, shuffle 3.24 -> 3.36 GB, spill 2.14 -> 0.00 GB, read 0.46 -> 0.81 GB, longest task 45 -> 8 s, peak JVM execution memory of a task 872 -> 470 MB; at 6 GB of input CPU 3719 -> 2081 s, shuffle 18.56 -> 20.17 GB, spill 16.21 -> 0.00 GB, read 2.78 -> 4.84 GB, longest task 91 -> 22 s, peak JVM execution memory of a task 3188 -> 805 MB; with hot keys, at 1 GB of input CPU 770 -> 561 s, shuffle 3.22 -> 3.33 GB, spill 2.12 -> 0.00 GB, read 0.46 -> 0.80 GB, longest task 47 -> 8 s, peak JVM execution memory of a task 872 -> 470 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailyard.functions.macros import quote_name
+from hailyard.operators.frames import union_all
 from hailyard.operators.ranking import number_rows
 
 
@@ -36,22 +37,45 @@ def null_profile(rows: DataFrame) -> DataFrame:
 def duplicate_audit(rows: DataFrame, candidates: Mapping[str, Sequence[str]]) -> DataFrame:
     """One row per named candidate key, with the exact number of rows it would drop as duplicates.
 
-    Nulls equal each other. All candidates share one scan and one shuffle, in which repeats are already counted.
+    Nulls equal each other. A candidate whose columns are all in a wider one is counted from that one's groups
+    instead of from the rows. Each is shuffled by its own columns, with repeats already counted, so a task holds at
+    most two kinds of key, and rows that share a hot narrow key do not meet in one task.
     """
-    keys = rows.select(*(F.struct(*columns).alias(name) for name, columns in candidates.items()))
-    groups = keys.groupingSets([[name] for name in candidates], *candidates).agg(F.count("*").alias("_size"))
-
-    def figures(name: str) -> Column:
-        size = F.when(F.col(name).isNotNull(), F.col("_size"))
-        return F.struct(
-            F.lit(name).alias("key_name"),
-            F.coalesce(F.sum(size), F.lit(0)).alias("row_count"),
-            F.count(size).alias("distinct_keys"),
-            F.count_if(size > 1).alias("repeated_keys"),
-        )
+    audits = union_all(_audit_chain(rows, chain) for chain in _nested_chains(candidates))
+    return audits.withColumn("duplicate_rows", F.col("row_count") - F.col("distinct_keys"))
 
-    return (
-        groups.agg(F.array(*map(figures, candidates)).alias("audit"))
-        .select(F.inline("audit"))
-        .withColumn("duplicate_rows", F.col("row_count") - F.col("distinct_keys"))
-    )
+
+def _nested_chains(candidates: Mapping[str, Sequence[str]]) -> list[dict[str, Sequence[str]]]:
+    """The candidates in chains, in which each has only columns of those before it."""
+    chains = []
+    for name, columns in sorted(candidates.items(), key=lambda candidate: -len(candidate[1])):
+        for chain in chains:
+            if all(set(columns) <= set(wider) for wider in chain.values()):
+                chain[name] = columns
+                break
+        else:
+            chains.append({name: columns})
+    return chains
+
+
+def _audit_chain(rows: DataFrame, chain: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Group by each candidate in turn. The counts for the wider ones are summed along the way."""
+    groups, counts, figures = rows.withColumn("_size", F.lit(1)), ["_size"], []
+    for level, (name, columns) in enumerate(chain.items()):
+        distinct, repeated = f"_distinct_{level}", f"_repeated_{level}"
+        groups = (
+            groups.groupBy(*columns)
+            .agg(*(F.sum(count).alias(count) for count in counts))
+            .withColumns({distinct: F.lit(1), repeated: (F.col("_size") > 1).cast("int")})
+        )
+        counts += [distinct, repeated]
+        figures.append(
+            F.struct(
+                F.lit(name).alias("key_name"),
+                F.col("_size").alias("row_count"),
+                F.col(distinct).alias("distinct_keys"),
+                F.col(repeated).alias("repeated_keys"),
+            )
+        )
+    totals = groups.agg(*(F.coalesce(F.sum(count), F.lit(0)).alias(count) for count in counts))
+    return totals.select(F.inline(F.array(*figures)))

@@ -119,6 +119,18 @@ def test_profiles_count_nulls_and_duplicates(spark):
     assert tuples(duplicate_audit(rows.limit(0), candidates)) == [("by_a", 0, 0, 0, 0), ("by_both", 0, 0, 0, 0)]
 
 
+def test_duplicate_counts_equal_a_plain_count_for_nested_and_unrelated_keys(spark):
+    rng = random.Random(5)
+    values = {"a": ["x", "X", "", None], "b": [*range(20), None], "c": [0.0, -0.0, 1.5, float("nan"), None]}
+    rows = [{column: rng.choice(choices) for column, choices in values.items()} for _ in range(200)]
+    candidates = {name: list(name) for name in ("a", "abc", "bc", "ab", "ba", "c")}
+    expected = []
+    for name, columns in sorted(candidates.items()):
+        sizes = Counter(tuple(row[column] for column in columns) for row in rows).values()
+        expected.append((name, len(rows), len(sizes), sum(size > 1 for size in sizes), len(rows) - len(sizes)))
+    assert tuples(duplicate_audit(frame(spark, "a string, b int, c double", rows), candidates)) == expected
+
+
 def test_components_equal_a_flood_fill(spark):
     rng = random.Random(3)
     shuffled = rng.sample(range(100, 160), 60)

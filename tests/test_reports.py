@@ -45,6 +45,22 @@ def test_a_date_range_reaches_the_scan_with_two_columns(spark, data_dir):
     assert "ReadSchema: struct<vendorid:string,tpep_dropoff_datetime:timestamp_ntz>" in plan
 
 
+def test_the_key_audit_holds_no_copy_of_a_row_for_each_key(spark, data_dir):
+    plan = final_plan(audits.taxi_key_audit(spark, data_dir))
+    assert "Expand" not in plan
+    assert plan.count("FileScan") <= 4
+
+
+def test_the_key_audit_counts_collisions_nulls_and_an_empty_service(spark, tmp_path):
+    colliding = [trip(YELLOW, pulocationid=1, dolocationid=23), trip(YELLOW, pulocationid=12, dolocationid=3)]
+    undated = [trip(YELLOW, None, vendorid=vendor) for vendor in (None, None, "")]
+    resent = [trip(YELLOW), trip(YELLOW, fare_amount=None), trip(YELLOW, tip_amount=1.0)]
+    audit = tuples(audits.taxi_key_audit(spark, write_tables(tmp_path, yellow_tripdata=colliding + undated + resent)))
+    distinct = {"five_fields": 5, "five_fields_run_together": 3, "seven_fields": 6, "vendor_pickup": 3, "whole_row": 7}
+    assert audit[:5] == [("Green", name, 0, 0, 0) for name in distinct]
+    assert audit[5:] == [("Yellow", name, 8, keys, 8 - keys) for name, keys in distinct.items()]
+
+
 def test_sketches_are_close_to_the_exact_counts(spark, data_dir):
     exact = sorted(connect(data_dir).sql(expected_sql("reports/distinct_trips_per_file")).fetchall())
     estimated = tuples(audits.approx_distinct_trips(spark, data_dir))
